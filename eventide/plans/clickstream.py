@@ -9,11 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.operators.arrival import with_event_time
+from eventide.functions.time import with_processing_time
+from eventide.operators.arrival import arrival_watermark, with_event_time
+from eventide.operators.ordered import prefix_aggregate
 from eventide.operators.ranking import rank_rows, top_n_per_group
 from eventide.session import table_path
-from eventide.sources.sinks import upsert_table
-from eventide.sources.tables import read_events, views_exact
+from eventide.sources.sinks import merge_new_rows, upsert_table
+from eventide.sources.tables import read_events, read_table, views_exact
 
 _COLS = ["user_id", "item_id", "category_id", "behavior", "ts"]
 
@@ -54,3 +56,147 @@ def hot_items_sliding(spark: SparkSession, root: str) -> DataFrame:
     table's content."""
     result = hot_items(spark, root, "1 hour", "10 minutes", 3)
     return upsert_table(result, table_path(spark, "hot_items_sliding"), ["w_end", "rk"])
+
+
+def hot_items_hourly(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
+    """Top ``n`` viewed items per hour of event time, late rows dropped by a
+    5 s watermark: ``item_id, w_end_ms, item_count, rk``."""
+    counts = windowed_view_counts(spark, root, "item_id", "1 hour", None)
+    top = top_n_per_group(counts, ["w_end"], [F.desc("item_count"), F.asc("item_id")], n)
+    return top.select("item_id", (F.unix_millis("w_end")).alias("w_end_ms"), "item_count",
+                      F.col("rk").cast("int").alias("rk"))
+
+
+def rank_viewed_items_per_window(spark: SparkSession, root: str) -> DataFrame:
+    """Every viewed item numbered within its sliding hourly window by views."""
+    counts = windowed_view_counts(spark, root, "item_id", "1 hour", "10 minutes")
+    ranked = rank_rows(counts, ["w_end"], [F.desc("item_count"), F.asc("item_id")])
+    return ranked.select("w_end", "item_id", "item_count", F.col("rk").cast("int").alias("rk"))
+
+
+def hot_categories_sliding(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
+    """Top ``n`` categories by views over the last hour, every 10 minutes."""
+    counts = windowed_view_counts(spark, root, "category_id", "1 hour", "10 minutes", out="cat_count")
+    top = top_n_per_group(counts, ["w_end"], [F.desc("cat_count"), F.asc("category_id")], n)
+    return top.select("w_end", F.col("rk").cast("int").alias("rk"), "category_id", "cat_count")
+
+
+def page_view_count(spark: SparkSession, root: str) -> DataFrame:
+    """Number of page views (``pv`` in any case, spaces significant)."""
+    ev = read_events(spark, root, "user_behavior", ["behavior"])
+    views = ev.where(F.lower("behavior") == "pv")
+    return views.agg(F.count(F.lit(1)).alias("pv"))
+
+
+def unique_visitor_count(spark: SparkSession, root: str) -> DataFrame:
+    """Exact number of distinct users with a page view (any case)."""
+    ub = read_table(spark, root, "user_behavior", ["user_id", "behavior"])
+    views = ub.where(F.lower("behavior") == "pv")
+    # Copies of an event carry the same user, so no dedup by seq is needed.
+    return views.select("user_id").distinct().agg(F.count(F.lit(1)).alias("uv"))
+
+
+def windowed_unique_visitors(spark: SparkSession, root: str, size: str = "5 seconds",
+                             delay_s: int = 5) -> DataFrame:
+    """Distinct viewing users per tumbling window, late views dropped."""
+    ev = views_exact(timed_events(spark, root, ("user_id", "behavior")))
+    w = ev.select("user_id", "W", F.window("event_time", size).alias("win"))
+    kept = w.where(F.col("W").isNull() | (F.col("win.end") > F.timestamp_seconds(F.col("W") - delay_s)))
+    # Distinct (window, user) first: a partial aggregate, so a crawler's many
+    # views shrink map-side before the shuffle.
+    pairs = kept.select(F.col("win.start").alias("w_start"), F.col("win.end").alias("w_end"), "user_id").distinct()
+    return pairs.groupBy("w_start", "w_end").agg(F.count(F.lit(1)).alias("uv"))
+
+
+def cumulative_unique_visitors(spark: SparkSession, root: str, size: str = "5 seconds") -> DataFrame:
+    """Distinct viewing users seen so far, at each window holding a view."""
+    ub = views_exact(read_table(spark, root, "user_behavior", ["user_id", "behavior", "ts"]))
+    timed = ub.select("user_id", F.timestamp_seconds("ts").alias("t"))
+    windows = timed.select(F.window("t", size).alias("win")).distinct().select(
+        F.col("win.start").alias("w_start"), F.col("win.end").alias("w_end"))
+    first = timed.groupBy("user_id").agg(F.min("t").alias("t"))
+    new_users = (first.groupBy(F.window("t", size).alias("win")).agg(F.count(F.lit(1)).alias("new_users"))
+                 .select(F.col("win.start").alias("w_start"), "new_users"))
+    per_window = windows.join(new_users, "w_start", "left").fillna(0, ["new_users"])
+    # Running total over windows: one row per window, so its size follows the
+    # time span, not the data volume; still split by ranges of w_start.
+    run = prefix_aggregate(per_window, [], "w_start", [("uv", "sum", "new_users")])
+    return run.select("w_start", "w_end", F.col("uv").cast("long").alias("uv"))
+
+
+def _sketch_hourly(spark: SparkSession, root: str, lg_k: int) -> DataFrame:
+    ub = views_exact(read_table(spark, root, "user_behavior", ["user_id", "behavior", "ts"]))
+    return (ub.groupBy(F.window(F.timestamp_seconds("ts"), "1 hour").alias("win"))
+            .agg(F.hll_sketch_agg("user_id", lg_k).alias("sketch"))
+            .select(F.col("win.start").alias("w_start"), F.col("win.end").alias("w_end"), "sketch"))
+
+
+def approx_hourly_visitors(spark: SparkSession, root: str, lg_k: int = 14) -> DataFrame:
+    """Approximate distinct viewing users per hour from mergeable HLL
+    sketches (relative standard error about 0.8 % at ``lg_k`` 14; exact
+    while a sketch still lists its entries)."""
+    return _sketch_hourly(spark, root, lg_k).select(
+        "w_start", "w_end", F.hll_sketch_estimate("sketch").alias("uv_approx"))
+
+
+def approx_daily_visitors_merged(spark: SparkSession, root: str, lg_k: int = 14) -> DataFrame:
+    """Daily distinct viewing users by merging the stored hourly sketches:
+    the hourly table is written once and days are read back from it."""
+    path = table_path(spark, "hourly_visitor_sketches")
+    _sketch_hourly(spark, root, lg_k).write.mode("overwrite").parquet(path)
+    hourly = spark.read.parquet(path)
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("w_start") / 86400).cast("int"))
+    return (hourly.groupBy(day.alias("day")).agg(F.hll_union_agg("sketch", True).alias("sketch"))
+            .select("day", F.hll_sketch_estimate("sketch").alias("uv_approx")))
+
+
+def hourly_behavior_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Per hour and normalised behaviour: events and distinct users."""
+    ev = read_events(spark, root, "user_behavior", ["user_id", "behavior", "ts"])
+    norm = ev.select("user_id", F.lower(F.trim("behavior")).alias("behavior"),
+                     F.window(F.timestamp_seconds("ts"), "1 hour").start.alias("w_start"))
+    kept = norm.where(F.col("behavior").isin("pv", "cart", "fav", "buy"))
+    return kept.groupBy("w_start", "behavior").agg(F.count(F.lit(1)).alias("n_events"),
+                                                   F.count_distinct("user_id").alias("n_users"))
+
+
+def user_behavior_sessions(spark: SparkSession, root: str, gap_s: int = 1800) -> DataFrame:
+    """Per-user sessions split by more than ``gap_s`` seconds of inactivity."""
+    ev = read_events(spark, root, "user_behavior", ["user_id", "item_id", "behavior", "ts"])
+    timed = ev.withColumn("t", F.timestamp_seconds("ts"))
+    s = (timed.groupBy("user_id", F.session_window("t", f"{gap_s} seconds").alias("s"))
+         .agg(F.count(F.lit(1)).alias("n_events"),
+              F.count(F.when(F.col("behavior") == "pv", 1)).alias("n_views"),
+              F.count_distinct("item_id").alias("n_items")))
+    return s.select("user_id", F.col("s.start").alias("s_start"), F.col("s.end").alias("s_end"),
+                    "n_events", "n_views", "n_items")
+
+
+def dedup_redelivered_events(spark: SparkSession, root: str) -> DataFrame:
+    """Land the clickstream with one row per ``seq``: new rows are merged into
+    the landed table by ``seq``, so reruns add only unseen events."""
+    ev = read_events(spark, root, "user_behavior", _COLS)
+    return merge_new_rows(ev.select("seq", *_COLS), table_path(spark, "user_behavior_clean"), ["seq"])
+
+
+def epoch_to_timestamp(spark: SparkSession, root: str) -> DataFrame:
+    """Event time and its hour as timestamps."""
+    ev = read_events(spark, root, "user_behavior", ["ts"])
+    return ev.select("seq", F.timestamp_seconds("ts").alias("event_time"),
+                     F.timestamp_seconds(F.col("ts") - F.pmod("ts", F.lit(3600))).alias("event_hour"))
+
+
+def processing_time_stamp(spark: SparkSession, root: str) -> DataFrame:
+    """Every clickstream row with the processing wall-clock time."""
+    return with_processing_time(read_table(spark, root, "user_behavior", ["seq"]), "proc_time")
+
+
+def late_arrival_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Events per hour and lateness band against the arrival watermark."""
+    ev = read_events(spark, root, "user_behavior", ["ts"])
+    wm = arrival_watermark(ev, "ts")
+    lag = F.col("W") - F.col("ts")
+    band = (F.when(F.col("W").isNull() | (lag <= 5), "on_time")
+            .when(lag <= 3600, "late_minutes").otherwise("late_hours"))
+    hour = F.timestamp_seconds(F.col("ts") - F.pmod("ts", F.lit(3600)))
+    return wm.groupBy(hour.alias("w_start"), band.alias("band")).agg(F.count(F.lit(1)).alias("n"))
