@@ -43,7 +43,7 @@ def ad_click_blacklist(spark: SparkSession, root: str, limit: int = 100) -> Data
     the separate table ``ad_click_warnings``."""
     clicks = read_events(spark, root, "ad_click_log", ["user_id", "ad_id", "ts"])
     rows = blacklist_rows(daily_click_counts(clicks), limit)
-    write_table(rows.where(F.col("route") == "warn"), table_path(spark, "ad_click_warnings"))
+    write_table(rows.where(F.col("route") == "warn"), table_path(spark, "ad_click_warnings", root))
     return rows
 
 

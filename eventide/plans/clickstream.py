@@ -55,7 +55,7 @@ def hot_items_sliding(spark: SparkSession, root: str) -> DataFrame:
     the keyed table ``hot_items_sliding`` by ``(w_end, rk)``; returns the
     table's content."""
     result = hot_items(spark, root, "1 hour", "10 minutes", 3)
-    return upsert_table(result, table_path(spark, "hot_items_sliding"), ["w_end", "rk"])
+    return upsert_table(result, table_path(spark, "hot_items_sliding", root), ["w_end", "rk"])
 
 
 def hot_items_hourly(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
@@ -142,7 +142,7 @@ def approx_hourly_visitors(spark: SparkSession, root: str, lg_k: int = 14) -> Da
 def approx_daily_visitors_merged(spark: SparkSession, root: str, lg_k: int = 14) -> DataFrame:
     """Daily distinct viewing users by merging the stored hourly sketches:
     the hourly table is written once and days are read back from it."""
-    path = table_path(spark, "hourly_visitor_sketches")
+    path = table_path(spark, "hourly_visitor_sketches", root)
     _sketch_hourly(spark, root, lg_k).write.mode("overwrite").parquet(path)
     hourly = spark.read.parquet(path)
     day = F.date_from_unix_date(F.floor(F.unix_seconds("w_start") / 86400).cast("int"))
@@ -176,7 +176,7 @@ def dedup_redelivered_events(spark: SparkSession, root: str) -> DataFrame:
     """Land the clickstream with one row per ``seq``: new rows are merged into
     the landed table by ``seq``, so reruns add only unseen events."""
     ev = read_events(spark, root, "user_behavior", _COLS)
-    return merge_new_rows(ev.select("seq", *_COLS), table_path(spark, "user_behavior_clean"), ["seq"])
+    return merge_new_rows(ev.select("seq", *_COLS), table_path(spark, "user_behavior_clean", root), ["seq"])
 
 
 def epoch_to_timestamp(spark: SparkSession, root: str) -> DataFrame:

@@ -38,8 +38,8 @@ def parse_sensor_lines(spark: SparkSession, root: str) -> DataFrame:
     malformed lines, with their ``seq``, to ``readings_quarantine``."""
     lines = read_table(spark, root, "sensor_lines", ["seq", "line"])
     good, bad = parse_records(lines)
-    write_table(one_per_position(bad, ["seq"]), table_path(spark, "readings_quarantine"))
-    path = table_path(spark, "readings")
+    write_table(one_per_position(bad, ["seq"]), table_path(spark, "readings_quarantine", root))
+    path = table_path(spark, "readings", root)
     write_table(one_per_position(good, ["seq"]), path)
     return spark.read.parquet(path)
 
@@ -186,7 +186,7 @@ def retract_changelog_sums(spark: SparkSession, root: str) -> DataFrame:
 
 
 def running_top3_levels(spark: SparkSession, root: str) -> DataFrame:
-    return running_top_k(readings(spark, root), "id", "seq", "vc", 3, "top3")
+    return running_top_k(readings(spark, root), "id", "seq", "vc", 3, "top3").select("seq", "id", "top3")
 
 
 def top2_levels_per_sensor(spark: SparkSession, root: str) -> DataFrame:
@@ -265,7 +265,7 @@ def late_reading_side_output(spark: SparkSession, root: str) -> DataFrame:
     c = _window_classes(spark, root, 3000, 2000)
     accepted = c.where(F.col("class") != "dropped").groupBy("id", "w_start_ms", "w_end_ms").agg(
         F.sum(F.col("vc").cast("long")).alias("vc_sum"))
-    write_table(accepted, table_path(spark, "window_sums_accepted"))
+    write_table(accepted, table_path(spark, "window_sums_accepted", root))
     late = c.where(F.col("class") == "dropped")
     return late.select("seq", "id", "ts", "vc", F.timestamp_millis("w_end_ms").alias("w_end"))
 
@@ -294,7 +294,7 @@ def event_time_timer_markers(spark: SparkSession, root: str, after_ms: int = 500
     """One marker per sensor and timer instant (reading time + 5 s); the
     readings pass through unchanged to the table ``timer_readings``."""
     r = readings(spark, root)
-    write_table(r, table_path(spark, "timer_readings"))
+    write_table(r, table_path(spark, "timer_readings", root))
     return r.select("id", (F.col("ts") + after_ms).alias("fire_ts")).distinct()
 
 
@@ -318,10 +318,10 @@ def sensor_side_output_routing(spark: SparkSession, root: str) -> DataFrame:
     """``sensor_1`` readings to the main output, ``sensor_2`` to the side
     output (case ignored); the two are written as separate tables."""
     r = route(readings(spark, root), [("main", F.lower("id") == "sensor_1"), ("side", F.lower("id") == "sensor_2")])
-    write_table(r.where(F.col("route") == "main"), table_path(spark, "routed_main"))
-    write_table(r.where(F.col("route") == "side"), table_path(spark, "routed_side"))
-    return spark.read.parquet(table_path(spark, "routed_main")).unionByName(
-        spark.read.parquet(table_path(spark, "routed_side")))
+    write_table(r.where(F.col("route") == "main"), table_path(spark, "routed_main", root))
+    write_table(r.where(F.col("route") == "side"), table_path(spark, "routed_side", root))
+    return spark.read.parquet(table_path(spark, "routed_main", root)).unionByName(
+        spark.read.parquet(table_path(spark, "routed_side", root)))
 
 
 def sensor_topic_window_sums(spark: SparkSession, root: str) -> DataFrame:
@@ -343,7 +343,7 @@ def sensor_topic_window_sums(spark: SparkSession, root: str) -> DataFrame:
 def sensor_pipe_export(spark: SparkSession, root: str) -> DataFrame:
     """``sensor_1`` readings written as headerless ``id|ts|vc`` files, read
     back with that schema."""
-    path = table_path(spark, "sensor_pipe_export")
+    path = table_path(spark, "sensor_pipe_export", root)
     r = readings(spark, root).where(F.col("id") == "sensor_1").select("id", "ts", "vc")
     write_delimited(r, path, "|")
     return read_delimited(spark, path, "id string, ts bigint, vc int", "|")
@@ -351,7 +351,7 @@ def sensor_pipe_export(spark: SparkSession, root: str) -> DataFrame:
 
 def topic_publish_readings(spark: SparkSession, root: str) -> DataFrame:
     """Every reading published as one keyless JSON message."""
-    path = table_path(spark, "readings_topic")
+    path = table_path(spark, "readings_topic", root)
     msgs = to_messages(readings(spark, root), ["id", "ts", "vc"])
     msgs.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
@@ -359,7 +359,7 @@ def topic_publish_readings(spark: SparkSession, root: str) -> DataFrame:
 
 def topic_filter_relay(spark: SparkSession, root: str) -> DataFrame:
     """``sensor_1`` messages of the input topic copied to an output topic."""
-    path = table_path(spark, "sensor_1_topic")
+    path = table_path(spark, "sensor_1_topic", root)
     m = topic_readings(spark, root).where(F.col("id") == "sensor_1")
     to_messages(m, ["id", "ts", "vc"]).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
@@ -372,7 +372,7 @@ def sensor_running_sum_store(spark: SparkSession, root: str) -> DataFrame:
     r = readings(spark, root)
     final = r.groupBy("id").agg(F.min_by("ts", "seq").alias("ts"), F.sum(F.col("vc").cast("long")).alias("vc_sum"))
     entries = final.select(F.col("id").alias("field"), to_json_record("ts", "vc_sum").alias("value"))
-    store = upsert_table(entries, table_path(spark, "sensor_sum_hash"), ["field"])
+    store = upsert_table(entries, table_path(spark, "sensor_sum_hash", root), ["field"])
     v = from_json_record(F.col("value"), "ts bigint, vc_sum bigint")
     return store.select(F.col("field").alias("id"), v["ts"].alias("ts"), v["vc_sum"].alias("vc_sum"))
 
@@ -383,7 +383,7 @@ def sensor_latest_document(spark: SparkSession, root: str) -> DataFrame:
     r = readings(spark, root)
     latest = r.groupBy("id").agg(F.max_by(F.struct("seq", "ts", "vc"), "seq").alias("d"))
     docs = latest.select("id", "d.seq", "d.ts", "d.vc")
-    return upsert_table(docs, table_path(spark, "sensor_documents"), ["id"])
+    return upsert_table(docs, table_path(spark, "sensor_documents", root), ["id"])
 
 
 # ---------------------------------------------------------------- user functions

@@ -30,7 +30,7 @@ def word_count_batch(spark: SparkSession, root: str) -> DataFrame:
     """Occurrences of every word over all lines, written as the table
     ``word_totals``."""
     lines = read_table(spark, root, "word_lines", ["line"])
-    path = table_path(spark, "word_totals")
+    path = table_path(spark, "word_totals", root)
     write_table(word_totals(lines), path)
     return spark.read.parquet(path)
 

@@ -68,9 +68,20 @@ def warehouse_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
-def table_path(spark: SparkSession, name: str) -> str:
-    """Location of the written table ``name``."""
-    return f"{warehouse_dir(spark)}/{name}"
+def source_tag(root: str) -> str:
+    """Short stable name for an input folder, so tables written from different
+    inputs never mix."""
+    import hashlib
+
+    clean = root.rstrip("/")
+    base = "".join(ch if ch.isalnum() else "_" for ch in os.path.basename(clean))[:40]
+    return f"{base}-{hashlib.sha1(clean.encode()).hexdigest()[:10]}"
+
+
+def table_path(spark: SparkSession, name: str, root: str | None = None) -> str:
+    """Location of the written table ``name`` (per input folder ``root``)."""
+    path = f"{warehouse_dir(spark)}/{name}"
+    return f"{path}/{source_tag(root)}" if root else path
 
 
 def is_local_path(path: str) -> bool:
