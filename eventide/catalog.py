@@ -5,6 +5,7 @@ maps a job name to DuckDB SQL over the input tables (views named after them)
 that returns the same rows, for the jobs whose result SQL can state.
 """
 
+from eventide.streaming import jobs as streams
 from eventide.plans import ads, clickstream, events_sql, logins, marketing, orders, sensors, sensors_sql, words
 
 JOBS = {
@@ -75,10 +76,10 @@ JOBS = {
     "processing_time_timer_markers": sensors.processing_time_timer_markers,
     "switch_controlled_readings": sensors.switch_controlled_readings,
     "sensor_side_output_routing": sensors.sensor_side_output_routing,
-    "sensor_topic_window_sums": sensors.sensor_topic_window_sums,
+    "sensor_topic_window_sums": streams.sensor_topic_window_sums_stream,
     "sensor_pipe_export": sensors.sensor_pipe_export,
     "topic_publish_readings": sensors.topic_publish_readings,
-    "topic_filter_relay": sensors.topic_filter_relay,
+    "topic_filter_relay": streams.topic_filter_relay_stream,
     "sensor_running_sum_store": sensors.sensor_running_sum_store,
     "sensor_latest_document": sensors.sensor_latest_document,
     "sensor_id_length_udf": sensors.sensor_id_length_udf,
@@ -94,6 +95,15 @@ JOBS = {
     "match_combinations": sensors.match_combinations,
     "match_optional_next": sensors.match_optional_next,
     "match_greedy": sensors.match_greedy,
+    "word_count_stream": streams.word_count_stream,
+    "channel_counts_stream": streams.channel_counts_stream,
+    "unique_visitor_stream": streams.unique_visitor_stream,
+    "sensor_quarantine_stream": streams.sensor_quarantine_stream,
+    "payment_reconciliation_stream": streams.payment_reconciliation_stream,
+    "hot_items_sliding_stream": streams.hot_items_sliding_stream,
+    "login_alert_stream": streams.login_alert_stream,
+    "ad_blacklist_stream": streams.ad_blacklist_stream,
+    "order_timeout_stream": streams.order_timeout_stream,
 }
 
 REFERENCE_SQL = {
@@ -174,4 +184,12 @@ REFERENCE_SQL = {
     "match_consecutive": sensors_sql.MATCH_CONSECUTIVE_SQL,
     "match_combinations": sensors_sql.MATCH_COMBINATIONS_SQL,
     "match_optional_next": sensors_sql.MATCH_OPTIONAL_NEXT_SQL,
+    "word_count_stream": events_sql.WORD_COUNT_STREAM_SQL,
+    "channel_counts_stream": events_sql.CHANNEL_COUNTS_STREAM_SQL,
+    "unique_visitor_stream": events_sql.UNIQUE_VISITOR_STREAM_SQL,
+    "sensor_quarantine_stream": sensors_sql.SENSOR_QUARANTINE_STREAM_SQL,
+    "hot_items_sliding_stream": events_sql.HOT_ITEMS_SLIDING_STREAM_SQL,
+    "login_alert_stream": events_sql.LOGIN_ALERT_STREAM_SQL,
+    "ad_blacklist_stream": events_sql.AD_BLACKLIST_STREAM_SQL,
+    "order_timeout_stream": events_sql.ORDER_TIMEOUT_STREAM_SQL,
 }

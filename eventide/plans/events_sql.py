@@ -221,3 +221,52 @@ SELECT w.line_no, CAST(length(w.line) AS INTEGER) AS n_chars, CAST(len(t) AS INT
        t[1] AS first_token, t[-1] AS last_token, lower(t[1]) = lower(t[-1]) AS same_ends,
        t[1] || '_' || t[-1] AS joined
 FROM tok JOIN word_lines w USING (line_no)""")
+
+# ------------------------------------------------------------- continuous forms (final results)
+
+WORD_COUNT_STREAM_SQL = WORD_COUNT_BATCH_SQL
+
+CHANNEL_COUNTS_STREAM_SQL = CHANNEL_BEHAVIOR_COUNTS_SQL
+
+UNIQUE_VISITOR_STREAM_SQL = UNIQUE_VISITOR_COUNT_SQL
+
+HOT_ITEMS_SLIDING_STREAM_SQL = HOT_ITEMS_SLIDING_SQL
+
+LOGIN_ALERT_STREAM_SQL = """
+WITH a AS (SELECT DISTINCT seq, user_id, event_type, ts FROM login_log),
+t AS (SELECT *, max(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS W FROM a),
+k AS (SELECT * FROM t WHERE (W IS NULL OR ts >= W - 5) AND event_type IN ('fail', 'success')),
+n AS (SELECT *, lead(seq) OVER w AS nseq, lead(ts) OVER w AS nts, lead(event_type) OVER w AS ntype
+      FROM k WINDOW w AS (PARTITION BY user_id ORDER BY ts, seq))
+SELECT user_id, seq AS first_seq, nseq AS second_seq, ts AS first_ts, nts AS second_ts
+FROM n WHERE event_type = 'fail' AND ntype = 'fail' AND nts - ts <= 2"""
+
+AD_BLACKLIST_STREAM_SQL = """
+WITH clicks AS (SELECT DISTINCT seq, user_id, ad_id, ts FROM ad_click_log),
+t AS (SELECT *, max(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS W,
+             (floor((ts + 28800) / 86400)::BIGINT + 1) * 86400 - 28800 AS next_midnight FROM clicks),
+c AS (SELECT user_id, ad_id, CAST(make_timestamp((ts + 28800) * 1000000) AS DATE) AS day, count(*) AS c
+      FROM t WHERE W IS NULL OR W - 20 < next_midnight GROUP BY ALL)
+SELECT user_id, ad_id, day, k AS n, 'pass' AS route FROM c, range(1, 100) r(k) WHERE k <= c
+UNION ALL
+SELECT user_id, ad_id, day, 100, 'warn' FROM c WHERE c >= 100"""
+
+ORDER_TIMEOUT_STREAM_SQL = """
+WITH e AS (SELECT DISTINCT seq, order_id, event_type, ts FROM order_log),
+o AS (SELECT *, max(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS W,
+             row_number() OVER (PARTITION BY order_id ORDER BY seq) AS k FROM e),
+p AS (SELECT a.order_id, a.event_type AS t1, a.ts AS ts1, b.event_type AS t2, b.ts AS ts2,
+             b.ts IS NOT NULL AND a.ts + 1200 <= b.W - 20 AS fired
+      FROM o a LEFT JOIN o b ON a.order_id = b.order_id AND b.k = 2 WHERE a.k = 1),
+q AS (SELECT *, CASE WHEN t1 = 'create' THEN ts1 ELSE ts2 END AS c,
+             CASE WHEN t1 = 'create' THEN ts2 ELSE ts1 END AS pp FROM p)
+SELECT order_id, CASE WHEN t1 = 'create' THEN 'timed_out' ELSE 'pay_without_create' END AS status
+FROM q WHERE t2 IS NULL OR fired
+UNION ALL
+SELECT order_id, CASE WHEN t2 = 'create' THEN 'timed_out' ELSE 'pay_without_create' END FROM q WHERE fired
+UNION ALL
+SELECT order_id, CASE WHEN pp - c <= 900 THEN 'paid' ELSE 'paid_late' END
+FROM q WHERE t2 IS NOT NULL AND NOT fired AND abs(pp - c) <= 1200
+UNION ALL
+SELECT order_id, s FROM q, (VALUES ('timed_out'), ('pay_without_create')) v(s)
+WHERE t2 IS NOT NULL AND NOT fired AND abs(pp - c) > 1200"""

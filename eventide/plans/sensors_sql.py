@@ -258,3 +258,5 @@ SELECT a2.id, e.seq, [a1.seq, a2.seq]
 FROM hp a1 JOIN hp a2 ON a1.id = a2.id AND a2.hpos = a1.hpos + 1
 JOIN kept e ON e.id = a2.id AND e.pos = a2.pos + 1
 WHERE e.vc <= 80""")
+
+SENSOR_QUARANTINE_STREAM_SQL = PARSE_SENSOR_LINES_SQL

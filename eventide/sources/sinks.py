@@ -51,6 +51,14 @@ def _write_text(spark: SparkSession, path: str, text: str) -> None:
     fs.rename(tmp, p)
 
 
+def _anti_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows of ``left`` whose key is absent from ``right``; null keys compare
+    equal (a null group is a key like any other)."""
+    r = right.select(*[F.col(k).alias(f"__k_{k}") for k in keys])
+    cond = [left[k].eqNullSafe(r[f"__k_{k}"]) for k in keys]
+    return left.join(r, cond, "left_anti")
+
+
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write a plain Parquet table."""
     df.write.mode(mode).parquet(path)
@@ -80,7 +88,7 @@ def upsert_table(df: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
         merged, number = df, 1
     else:
         old = spark.read.parquet(f"{path}/{version}")
-        merged = old.join(df.select(*keys), keys, "left_anti").unionByName(df)
+        merged = _anti_join(old, df.select(*keys).distinct(), keys).unionByName(df)
         number = int(version[1:]) + 1
     target = f"v{number:08d}"
     merged.write.mode("overwrite").parquet(f"{path}/{target}")
@@ -98,7 +106,7 @@ def merge_new_rows(df: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
     if version is None:
         return upsert_table(df, path, keys)
     old = spark.read.parquet(f"{path}/{version}")
-    fresh = df.join(old.select(*keys), keys, "left_anti")
+    fresh = _anti_join(df, old.select(*keys), keys)
     merged = old.unionByName(fresh)
     number = int(version[1:]) + 1
     target = f"v{number:08d}"
