@@ -41,6 +41,7 @@ JOBS = {
     "payment_receipt_window_join": orders.payment_receipt_window_join,
     "payment_receipt_interval_join": orders.payment_receipt_interval_join,
     "connect_orders_receipts": orders.connect_orders_receipts,
+    "keyed_process_function": orders.keyed_process_function,
     "parse_sensor_lines": sensors.parse_sensor_lines,
     "read_sensor_lines": sensors.read_sensor_lines,
     "sensor_csv_count_by_id": sensors.sensor_csv_count_by_id,
@@ -192,4 +193,5 @@ REFERENCE_SQL = {
     "login_alert_stream": events_sql.LOGIN_ALERT_STREAM_SQL,
     "ad_blacklist_stream": events_sql.AD_BLACKLIST_STREAM_SQL,
     "order_timeout_stream": events_sql.ORDER_TIMEOUT_STREAM_SQL,
+    "keyed_process_function": events_sql.ORDER_TIMEOUT_STREAM_SQL,
 }

@@ -31,7 +31,7 @@ def window_open(window_end: Column, watermark: Column, delay: Column | int) -> C
 
 def with_event_time(df: DataFrame, ts: str, unit: str, delay: str,
                     order: str | Sequence[str] = "seq", out_time: str = "event_time",
-                    out_wm: str = "W") -> DataFrame:
+                    out_wm: str = "W", **bucket_kw) -> DataFrame:
     """Declare the event time of a log and its watermark.
 
     Adds ``out_time``, the timestamp of epoch ``ts`` (``unit`` "s" or "ms").
@@ -45,4 +45,4 @@ def with_event_time(df: DataFrame, ts: str, unit: str, delay: str,
     timed = df.withColumn(out_time, epoch_to_time(F.col(ts), unit))
     if df.isStreaming:
         return timed.withWatermark(out_time, delay)
-    return arrival_watermark(timed, ts, order, out_wm)
+    return arrival_watermark(timed, ts, order, out_wm, **bucket_kw)

@@ -32,36 +32,49 @@ def interval_join(left: DataFrame, right: DataFrame, keys: Sequence[str], left_t
     return left.join(right, cond, "inner")
 
 
-def match_once(left: DataFrame, right: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """Pair rows of two sides sharing ``key`` the way a symmetric waiting
-    buffer does: rows are taken in ``order`` (columns present on both sides,
-    plus an implicit side rank: left first on ties); a row waits, a row of the
-    other side matches the waiting one and both are consumed, a newer row of
-    the same side replaces the waiting one.
+def pair_alternating(tagged: DataFrame, key: str, order: Sequence[Column]) -> tuple[DataFrame, DataFrame]:
+    """The symmetric waiting buffer over ``tagged`` rows (``__side`` 0 or 1,
+    payloads ``__l`` / ``__r``), taken per ``key`` in ``order``: a row
+    waits, a row of the other side matches the waiting one and both are
+    consumed, a newer row of the same side replaces the waiting one.
 
     Within a run of alternating sides the rows pair up two by two from its
-    start, so the second row of each pair is the one at an odd position of the
-    run.  Returns ``l_*`` / ``r_*`` columns for each match.
+    start, so the second row of each pair sits at an odd position of the run.
+    Returns ``(matches, waiting)``: ``matches`` has ``__lrow`` and ``__rrow``;
+    ``waiting`` is the row still waiting at the end of each key, if any.
     """
-    lcols, rcols = left.columns, right.columns
-    tagged = (left.select(F.col(key).alias("__k"), *[F.col(o).alias(f"__o{i}") for i, o in enumerate(order)],
-                          F.lit(0).alias("__side"), F.struct(*lcols).alias("__l"), F.lit(None).alias("__r"))
-              .unionByName(right.select(F.col(key).alias("__k"),
-                                        *[F.col(o).alias(f"__o{i}") for i, o in enumerate(order)],
-                                        F.lit(1).alias("__side"), F.lit(None).alias("__l"),
-                                        F.struct(*rcols).alias("__r")), allowMissingColumns=True))
-    ords = [f"__o{i}" for i in range(len(order))]
-    w = Window.partitionBy("__k").orderBy(*ords[:1], "__side", *ords[1:])
+    w = Window.partitionBy(key).orderBy(*order)
     prev_side = F.lag("__side").over(w)
     runs = tagged.withColumn("__start", F.when(prev_side.isNull() | (prev_side == F.col("__side")), 1).otherwise(0))
     runs = runs.withColumn("__run", F.sum("__start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    wr = Window.partitionBy("__k", "__run").orderBy(*ords[:1], "__side", *ords[1:])
-    pos = runs.withColumn("__pos", F.row_number().over(wr) - 1)
-    pos = pos.withColumn("__pl", F.lag("__l").over(wr)).withColumn("__pr", F.lag("__r").over(wr))
-    m = pos.where(F.col("__pos") % 2 == 1)
-    lrow = F.coalesce(F.col("__l"), F.col("__pl"))
-    rrow = F.coalesce(F.col("__r"), F.col("__pr"))
-    return m.select(*[lrow[c].alias(f"l_{c}") for c in lcols], *[rrow[c].alias(f"r_{c}") for c in rcols])
+    wr = Window.partitionBy(key, "__run").orderBy(*order)
+    pos = (runs.withColumn("__pos", F.row_number().over(wr) - 1)
+           .withColumn("__pl", F.lag("__l").over(wr)).withColumn("__pr", F.lag("__r").over(wr))
+           .withColumn("__last", F.lead("__side").over(w).isNull()))
+    matches = pos.where(F.col("__pos") % 2 == 1).select(
+        "*", F.coalesce(F.col("__l"), F.col("__pl")).alias("__lrow"), F.coalesce(F.col("__r"), F.col("__pr")).alias("__rrow"))
+    waiting = pos.where((F.col("__pos") % 2 == 0) & F.col("__last"))
+    return matches, waiting
+
+
+def match_once(left: DataFrame, right: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """Pair rows of two sides sharing ``key`` as a symmetric waiting buffer
+    does (see :func:`pair_alternating`).  Rows are taken in ``order``
+    (columns on both sides); on ties in the first column left rows go first.
+    Returns ``l_*`` / ``r_*`` columns for each match."""
+    lcols, rcols = left.columns, right.columns
+    ords = [f"__o{i}" for i in range(len(order))]
+    l_struct = left.select(F.struct(*lcols).alias("s")).schema["s"].dataType
+    r_struct = right.select(F.struct(*rcols).alias("s")).schema["s"].dataType
+    tagged = (left.select(F.col(key).alias("__k"), *[F.col(o).alias(a) for o, a in zip(order, ords)],
+                          F.lit(0).alias("__side"), F.struct(*lcols).alias("__l"), F.lit(None).cast(r_struct).alias("__r"))
+              .unionByName(right.select(F.col(key).alias("__k"), *[F.col(o).alias(a) for o, a in zip(order, ords)],
+                                        F.lit(1).alias("__side"), F.lit(None).cast(l_struct).alias("__l"),
+                                        F.struct(*rcols).alias("__r"))))
+    sort = [F.col(ords[0]), F.col("__side"), *[F.col(o) for o in ords[1:]]]
+    m, _ = pair_alternating(tagged, "__k", sort)
+    return m.select(*[F.col(f"__lrow.{c}").alias(f"l_{c}") for c in lcols],
+                    *[F.col(f"__rrow.{c}").alias(f"r_{c}") for c in rcols])
 
 
 def as_of_lookup(data: DataFrame, control: DataFrame, time: str, value: str, out: str,

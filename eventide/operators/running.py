@@ -11,12 +11,11 @@ from __future__ import annotations
 import heapq
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventide.operators.ordered import BUCKET, _numeric, plan_buckets, prefix_aggregate
-from eventide.session import ship_package
+from eventide.operators.udfs import KeyScanner, scan_sorted_keys
 
 
 def rolling_aggregate(df: DataFrame, keys, order, specs) -> DataFrame:
@@ -50,63 +49,62 @@ def retract_changelog(df: DataFrame, keys, order: str, value: str, out: str = "v
     return run.select(order, *keys, F.inline(entries))
 
 
-def _top_k_running(pdf: pd.DataFrame, k: int, value: str, order: str, out: str) -> pd.DataFrame:
-    pdf = pdf.sort_values(order)
-    heap: list[int] = []
-    tops = []
-    for v in pdf[value].tolist():
-        if len(heap) < k:
-            heapq.heappush(heap, v)
-        elif v > heap[0]:
-            heapq.heapreplace(heap, v)
-        tops.append(sorted(heap, reverse=True))
-    res = pdf.drop(columns=[value]).copy()
-    res[out] = tops
-    return res
+class _TopKScanner(KeyScanner):
+    """Running k largest values of a key's rows, one output row per input row
+    (``emit_before`` instead gives the k largest of the rows strictly before
+    each row, for the summary pass)."""
+
+    def __init__(self, k: int, value: str, passthrough: Sequence[str], emit_before: bool = False):
+        self.k, self.value, self.passthrough, self.emit_before = k, value, list(passthrough), emit_before
+        self.heap: list = []
+
+    def start(self, key):
+        self.heap = []
+        return []
+
+    def _push(self, v) -> None:
+        if len(self.heap) < self.k:
+            heapq.heappush(self.heap, v)
+        elif v > self.heap[0]:
+            heapq.heapreplace(self.heap, v)
+
+    def row(self, r):
+        vals = r[self.value]
+        if self.emit_before:
+            out = [tuple(r[c] for c in self.passthrough) + (sorted(self.heap, reverse=True),)]
+            for v in vals:
+                self._push(v)
+            return out
+        self._push(vals)
+        return [tuple(r[c] for c in self.passthrough) + (sorted(self.heap, reverse=True),)]
 
 
 def running_top_k(df: DataFrame, keys, order: str, value: str, k: int, out: str = "top") -> DataFrame:
     """After each row, the key's ``k`` largest ``value`` so far (descending,
     repeats kept).
 
-    Inside each (key, order range) a k-sized heap runs over the sorted rows; the
-    k largest values of every earlier range are merged in by a second small
-    pass over one summary row per range.
+    Rows are split into (key, order range) slices; a k-sized heap runs over
+    each sorted slice in one pass, and the k largest values of every earlier
+    slice of the key are merged in from a second pass over one summary row
+    per slice.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
+    vt = df.schema[value].dataType.simpleString()
     buckets = plan_buckets(df, order)
     if buckets is None:
-        return df.select(*keys, order).withColumn(out, F.array().cast(f"array<{df.schema[value].dataType.simpleString()}>"))
-    ship_package(df.sparkSession)
-    vt = df.schema[value].dataType.simpleString()
+        return df.select(*keys, order).withColumn(out, F.array().cast(f"array<{vt}>"))
     b = df.select(*keys, order, value).withColumn(BUCKET, buckets.column(_numeric(df, order)))
-    local_schema = ", ".join([f"{f.name} {f.dataType.simpleString()}" for f in b.schema.fields if f.name != value]
-                             + [f"__local array<{vt}>"])
-    local = b.groupBy(*keys, BUCKET).applyInPandas(
-        lambda p: _top_k_running(p, k, value, order, "__local"), local_schema)
-    # k largest of each range, then the running merge over ranges of a key.
+    pass_cols = [*keys, BUCKET, order]
+    types = {f.name: f.dataType.simpleString() for f in b.schema.fields}
+    local_schema = ", ".join(f"{c} {types[c]}" for c in pass_cols) + f", __local array<{vt}>"
+    local = scan_sorted_keys(b, [*keys, BUCKET], [order],
+                             lambda: _TopKScanner(k, value, pass_cols), local_schema)
     from eventide.operators.ranking import top_n_per_group
     per_range = (top_n_per_group(b, [*keys, BUCKET], [F.desc(value)], k, "__r")
-                 .groupBy(*keys, BUCKET).agg(F.collect_list(value).alias("__vals")))
-
-    def _merge(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(BUCKET)
-        heap: list[int] = []
-        before = []
-        for vals in pdf["__vals"].tolist():
-            before.append(sorted(heap, reverse=True))
-            for v in vals:
-                if len(heap) < k:
-                    heapq.heappush(heap, v)
-                elif v > heap[0]:
-                    heapq.heapreplace(heap, v)
-        res = pdf.drop(columns=["__vals"]).copy()
-        res["__earlier"] = before
-        return res
-
-    earlier_schema = ", ".join([f"{f.name} {f.dataType.simpleString()}" for f in per_range.schema.fields
-                                if f.name != "__vals"] + [f"__earlier array<{vt}>"])
-    earlier = per_range.groupBy(*keys).applyInPandas(_merge, earlier_schema)
+                 .groupBy(*keys, BUCKET).agg(F.collect_list(value).alias(value)))
+    earlier_schema = ", ".join(f"{c} {types[c]}" for c in [*keys, BUCKET]) + f", __earlier array<{vt}>"
+    earlier = scan_sorted_keys(per_range, keys, [BUCKET],
+                               lambda: _TopKScanner(k, value, [*keys, BUCKET], emit_before=True), earlier_schema)
     joined = local.join(earlier, [*keys, BUCKET], "left")
     merged = F.slice(F.sort_array(F.concat(F.col("__local"), F.coalesce(F.col("__earlier"),
                                                                         F.array().cast(f"array<{vt}>"))), False), 1, k)

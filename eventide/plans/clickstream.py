@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.time import with_processing_time
 from eventide.operators.arrival import arrival_watermark, with_event_time
-from eventide.operators.ordered import prefix_aggregate
+from eventide.operators.ordered import plan_buckets, prefix_aggregate
 from eventide.operators.ranking import rank_rows, top_n_per_group
 from eventide.session import table_path
 from eventide.sources.sinks import merge_new_rows, upsert_table
@@ -24,7 +24,9 @@ def timed_events(spark: SparkSession, root: str, columns=("item_id", "behavior")
     """Clickstream events with ``event_time`` and the arrival watermark ``W``
     (largest ``ts`` of any earlier event, seconds)."""
     ev = read_events(spark, root, "user_behavior", list(dict.fromkeys([*columns, "ts"])))
-    return with_event_time(ev, "ts", "s", "5 seconds")
+    # Bucket ranges of seq from the raw scan: copies do not move quantiles.
+    ranges = plan_buckets(read_table(spark, root, "user_behavior", ["seq"]), "seq")
+    return with_event_time(ev, "ts", "s", "5 seconds", buckets=ranges)
 
 
 def windowed_view_counts(spark: SparkSession, root: str, key: str, size: str, slide: str | None,

@@ -87,9 +87,13 @@ def upsert_table(df: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
     if version is None:
         merged, number = df, 1
     else:
+        number = int(version[1:]) + 1
+        # Stage the update once: it is read twice (its keys and its rows).
+        staged = f"{path}/_staging/v{number:08d}"
+        df.write.mode("overwrite").parquet(staged)
+        df = spark.read.parquet(staged)
         old = spark.read.parquet(f"{path}/{version}")
         merged = _anti_join(old, df.select(*keys).distinct(), keys).unionByName(df)
-        number = int(version[1:]) + 1
     target = f"v{number:08d}"
     merged.write.mode("overwrite").parquet(f"{path}/{target}")
     _write_text(spark, f"{path}/{_POINTER}", target)
@@ -105,10 +109,10 @@ def merge_new_rows(df: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
     version = current_version(spark, path)
     if version is None:
         return upsert_table(df, path, keys)
+    number = int(version[1:]) + 1
     old = spark.read.parquet(f"{path}/{version}")
     fresh = _anti_join(df, old.select(*keys), keys)
     merged = old.unionByName(fresh)
-    number = int(version[1:]) + 1
     target = f"v{number:08d}"
     merged.write.mode("overwrite").parquet(f"{path}/{target}")
     _write_text(spark, f"{path}/{_POINTER}", target)

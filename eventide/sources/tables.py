@@ -55,11 +55,13 @@ def read_stream(spark: SparkSession, root: str, name: str, max_files: int | None
 def one_per_position(df: DataFrame, position: Sequence[str] = ("seq",)) -> DataFrame:
     """Keep one row per arrival position.
 
-    Copies are identical, so any of them may stand for the event.  This is an
-    aggregate, so Spark removes copies map-side before the shuffle and a hot
-    group of copies never reaches one task whole.
+    Copies of an event are identical in every column, so distinct rows are
+    one per position.  ``distinct`` is a hash aggregate with no buffer: Spark
+    drops copies map-side before the shuffle, so a hot group of copies never
+    reaches one task whole (``dropDuplicates`` would keep a ``first`` of each
+    string column and fall back to a sort-based aggregate).
     """
-    return df.dropDuplicates(list(position))
+    return df.distinct()
 
 
 def read_events(spark: SparkSession, root: str, name: str,

@@ -15,13 +15,14 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from eventide.functions.text import tokens
 from eventide.functions.time import local_day, next_local_midnight_seconds
+from eventide.operators.joins import pair_alternating
 from eventide.operators.ranking import top_n_per_group
 from eventide.plans.ads import blacklist_rows
 from eventide.plans.logins import failure_pairs
+from eventide.operators.udfs import KeyScanner, scan_sorted_keys
 from eventide.session import ship_package
 from eventide.sources.sensors import classify_lines, decode_messages
 from eventide.sources.sinks import read_keyed_table, to_messages, upsert_table
@@ -101,54 +102,48 @@ def topic_filter_relay_stream(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- match-once pairing
 
-_PENDING = "side int, seq bigint, ts bigint, order_id bigint, pay_channel string"
 _MATCH = "tx_id string, order_seq bigint, receipt_seq bigint, order_id bigint, pay_channel string"
-
-
-def _match_pending(key, batches, state):
-    """Per transaction id: one pending row; the other side matches it, the
-    same side replaces it."""
-    pending = state.get if state.exists else None
-    rows = pd.concat(list(batches)).sort_values(["ts", "side", "seq"])
-    out = []
-    for r in rows.itertuples(index=False):
-        cur = (int(r.side), int(r.seq), int(r.ts),
-               None if pd.isna(r.order_id) else int(r.order_id),
-               None if r.pay_channel is None or (isinstance(r.pay_channel, float) and pd.isna(r.pay_channel))
-               else r.pay_channel)
-        if pending is None or pending[0] == cur[0]:
-            pending = cur
-            continue
-        o, rc = (pending, cur) if pending[0] == 0 else (cur, pending)
-        out.append((key[0], o[1], rc[1], o[3], rc[4]))
-        pending = None
-    if pending is None:
-        if state.exists:
-            state.remove()
-    else:
-        state.update(pending)
-    yield pd.DataFrame(out, columns=["tx_id", "order_seq", "receipt_seq", "order_id", "pay_channel"])
+_SIDE_ROW = "struct<seq: bigint, ts: bigint, order_id: bigint, pay_channel: string>"
 
 
 def payment_reconciliation_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Match order events and receipts by transaction id as either arrives;
-    one pending row per id is kept in checkpointed state."""
-    ship_package(spark)
+    """Match order events and receipts by transaction id as either arrives.
+
+    State is the one row per transaction id still waiting (kept per batch
+    beside the checkpoint).  Each micro-batch takes the waiting rows first,
+    then its new rows by time (orders before receipts on ties) and pairs them
+    with the waiting-buffer rule; matches are written once per batch."""
     base = stream_dir(spark, "payment_reconciliation_stream", root)
+    prog = Progress(spark, f"{base}/progress")
     orders = stream_table(spark, root, "order_log").where(F.col("tx_id").isNotNull() & (F.col("tx_id") != ""))
     receipts = stream_table(spark, root, "receipt_log")
-    o = orders.select("tx_id", F.lit(0).alias("side"), "seq", "ts", "order_id",
+    o = orders.select("tx_id", F.lit(0).alias("__side"), "seq", "ts", "order_id",
                       F.lit(None).cast("string").alias("pay_channel"))
-    r = receipts.select("tx_id", F.lit(1).alias("side"), "seq", "ts", F.lit(None).cast("bigint").alias("order_id"),
+    r = receipts.select("tx_id", F.lit(1).alias("__side"), "seq", "ts", F.lit(None).cast("bigint").alias("order_id"),
                         "pay_channel")
-    u = o.unionByName(r).dropDuplicates(["side", "seq"])
-    m = u.groupBy("tx_id").applyInPandasWithState(_match_pending, _MATCH, _PENDING, "append",
-                                                  GroupStateTimeout.NoTimeout)
-    run_available(m, f"{base}/checkpoint", sink=f"{base}/matches")
-    try:
-        return spark.read.parquet(f"{base}/matches")
-    except Exception:
-        return spark.createDataFrame([], _MATCH)
+    u = o.unionByName(r).dropDuplicates(["__side", "seq"])
+    wait_schema = f"tx_id string, __side int, __row {_SIDE_ROW}"
+
+    def batch(b: DataFrame, bid: int) -> None:
+        prev = prog.before(bid).get("batch")
+        row = F.struct("seq", "ts", "order_id", "pay_channel")
+        new = b.select("tx_id", "__side", row.alias("__row"), F.lit(1).alias("__rank"))
+        if prev is not None:
+            old = read_batches(spark, f"{base}/waiting/batch_id={prev}", wait_schema)
+            new = new.unionByName(old.withColumn("__rank", F.lit(0)))
+        tagged = new.select("tx_id", "__side", "__rank", F.col("__row.ts").alias("__ts"),
+                            F.col("__row.seq").alias("__seq"),
+                            F.when(F.col("__side") == 0, F.col("__row")).alias("__l"),
+                            F.when(F.col("__side") == 1, F.col("__row")).alias("__r"), "__row")
+        m, waiting = pair_alternating(tagged, "tx_id", [F.col("__rank"), F.col("__ts"), F.col("__side"), F.col("__seq")])
+        write_batch(m.select("tx_id", F.col("__lrow.seq").alias("order_seq"), F.col("__rrow.seq").alias("receipt_seq"),
+                             F.col("__lrow.order_id").alias("order_id"),
+                             F.col("__rrow.pay_channel").alias("pay_channel")), f"{base}/matches", bid)
+        write_batch(waiting.select("tx_id", "__side", "__row"), f"{base}/waiting", bid)
+        prog.save(bid, {"batch": bid})
+
+    run_available(u, f"{base}/checkpoint", batch=batch)
+    return read_batches(spark, f"{base}/matches", _MATCH)
 
 
 # ---------------------------------------------------------------- arrival-watermark jobs
@@ -335,42 +330,55 @@ def ad_blacklist_stream(spark: SparkSession, root: str, limit: int = 100, delay_
     return read_batches(spark, f"{base}/passes", cols).unionByName(read_batches(spark, f"{base}/warnings", cols))
 
 
-def _decide_orders(pdf: pd.DataFrame, pay_within: int, wait: int, delay: int, wm_end, at_end: bool) -> pd.DataFrame:
-    """Per order: pending row (``pending``) and new rows with their arrival
-    watermark ``W``, in seq order."""
-    pdf = pdf.sort_values(["pending", "seq"], ascending=[False, True])
-    out: list[tuple] = []
-    pend = None
-    fire = {"create": "timed_out"}
-    oid = int(pdf["order_id"].iloc[0])
-    for r in pdf.itertuples(index=False):
-        side = "create" if r.event_type == "create" else "pay"
-        if r.pending:
-            pend = (side, int(r.seq), int(r.ts))
-            continue
-        wmx = None if pd.isna(r.W) else int(r.W) - delay
-        if pend is not None and wmx is not None and pend[2] + wait <= wmx:
-            out.append((oid, fire.get(pend[0], "pay_without_create"), None, None, None))
-            pend = None
-        cur = (side, int(r.seq), int(r.ts))
-        if pend is None:
-            pend = cur
-        elif pend[0] == cur[0]:
-            pend = min(pend, cur, key=lambda x: x[2])
+class _OrderDecider(KeyScanner):
+    """Per order: the pending row from state (``pending``) first, then the new
+    rows with their arrival watermark ``W`` in seq order."""
+
+    def __init__(self, pay_within: int, wait: int, delay: int, wm_end, at_end: bool):
+        self.pay_within, self.wait, self.delay, self.wm_end, self.at_end = pay_within, wait, delay, wm_end, at_end
+        self.pend = None
+        self.oid = None
+
+    def start(self, key):
+        self.oid = int(key[0])
+        self.pend = None
+        return []
+
+    def _fire(self, side):
+        return (self.oid, "timed_out" if side == "create" else "pay_without_create", None, None, None)
+
+    def row(self, r):
+        out = []
+        side = "create" if r["event_type"] == "create" else "pay"
+        cur = (side, int(r["seq"]), int(r["ts"]))
+        if r["pending"]:
+            self.pend = cur
+            return out
+        w = r["W"]
+        wmx = None if w is None or pd.isna(w) else int(w) - self.delay
+        if self.pend is not None and wmx is not None and self.pend[2] + self.wait <= wmx:
+            out.append(self._fire(self.pend[0]))
+            self.pend = None
+        if self.pend is None:
+            self.pend = cur
+        elif self.pend[0] == cur[0]:
+            self.pend = min(self.pend, cur, key=lambda x: x[2])
         else:
-            c, p = (pend[2], cur[2]) if pend[0] == "create" else (cur[2], pend[2])
-            if abs(p - c) <= wait:
-                out.append((oid, "paid" if p - c <= pay_within else "paid_late", None, None, None))
+            c, p = (self.pend[2], cur[2]) if self.pend[0] == "create" else (cur[2], self.pend[2])
+            if abs(p - c) <= self.wait:
+                out.append((self.oid, "paid" if p - c <= self.pay_within else "paid_late", None, None, None))
             else:
-                out.append((oid, "timed_out", None, None, None))
-                out.append((oid, "pay_without_create", None, None, None))
-            pend = None
-    if pend is not None and (at_end or (wm_end is not None and pend[2] + wait <= wm_end)):
-        out.append((oid, fire.get(pend[0], "pay_without_create"), None, None, None))
-        pend = None
-    if pend is not None:
-        out.append((oid, None, pend[1], "create" if pend[0] == "create" else "pay", pend[2]))
-    return pd.DataFrame(out, columns=["order_id", "status", "seq", "event_type", "ts"])
+                out.append((self.oid, "timed_out", None, None, None))
+                out.append((self.oid, "pay_without_create", None, None, None))
+            self.pend = None
+        return out
+
+    def end(self):
+        if self.pend is None:
+            return []
+        if self.at_end or (self.wm_end is not None and self.pend[2] + self.wait <= self.wm_end):
+            return [self._fire(self.pend[0])]
+        return [(self.oid, None, self.pend[1], self.pend[0], self.pend[2])]
 
 
 _DECIDED = "order_id bigint, status string, seq bigint, event_type string, ts bigint"
@@ -389,16 +397,18 @@ def order_timeout_stream(spark: SparkSession, root: str, pay_within: int = 900,
     pend_schema = "order_id bigint, seq bigint, event_type string, ts bigint"
 
     def decide(rows: DataFrame, wm_end, at_end: bool) -> DataFrame:
-        return rows.groupBy("order_id").applyInPandas(
-            lambda p: _decide_orders(p, pay_within, wait, delay, wm_end, at_end), _DECIDED)
+        return scan_sorted_keys(rows, ["order_id"], ["__rank", "seq"],
+                                lambda: _OrderDecider(pay_within, wait, delay, wm_end, at_end), _DECIDED)
 
     def batch(b: DataFrame, bid: int) -> None:
         st = prog.before(bid)
         carried, prev = st.get("max_ts"), st.get("batch")
-        wm = with_batch_watermark(b, "ts", "seq", carried).withColumn("pending", F.lit(False))
+        wm = (with_batch_watermark(b, "ts", "seq", carried).withColumn("pending", F.lit(False))
+              .withColumn("__rank", F.lit(1)))
         if prev is not None:
             old = read_batches(spark, f"{base}/pending/batch_id={prev}", pend_schema)
-            wm = wm.unionByName(old.withColumn("W", F.lit(None).cast("bigint")).withColumn("pending", F.lit(True)))
+            wm = wm.unionByName(old.withColumn("W", F.lit(None).cast("bigint")).withColumn("pending", F.lit(True))
+                                .withColumn("__rank", F.lit(0)))
         new_max = _batch_max(b, "ts", carried)
         d = decide(wm, None if new_max is None else new_max - delay, False).persist()
         write_batch(d.where(F.col("status").isNotNull()).select("order_id", "status"), f"{base}/decisions", bid)
