@@ -103,6 +103,6 @@ def as_of_lookup(data: DataFrame, control: DataFrame, time: str, value: str, out
               .unionByName(latest.select(F.col(ct).alias("__t"), F.lit(0).alias("__kind"), "__v",
                                          F.lit(True).alias("__ctl")), allowMissingColumns=True))
     tagged = tagged.withColumn("__id", F.monotonically_increasing_id())
-    carried = prefix_aggregate(tagged.withColumn("__vv", F.when("__ctl", F.struct(F.col("__v").alias("v")))),
+    carried = prefix_aggregate(tagged.withColumn("__vv", F.when(F.col("__ctl"), F.struct(F.col("__v").alias("v")))),
                                [], ["__t", "__kind", "__id"], [("__cur", "last", "__vv")])
     return carried.where(~F.col("__ctl")).select(*data.columns, F.col("__cur.v").alias(out))

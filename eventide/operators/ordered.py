@@ -69,6 +69,14 @@ def plan_buckets(df: DataFrame, order_col: str, *, rows_per_bucket: int = 1 << 2
     return Buckets(lo, width, nb)
 
 
+def join_on(left: DataFrame, right: DataFrame, cols: Sequence[str], how: str = "left") -> DataFrame:
+    """Join on ``cols`` with nulls equal to nulls (a null key is a key like
+    any other); the result keeps ``left``'s copy of the columns."""
+    r = right.select(*[F.col(c).alias(f"__j_{c}") if c in cols else F.col(c) for c in right.columns])
+    cond = [left[c].eqNullSafe(r[f"__j_{c}"]) for c in cols]
+    return left.join(r, cond, how).drop(*[f"__j_{c}" for c in cols])
+
+
 def _keys(keys) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys or [])
 
@@ -156,7 +164,7 @@ def prefix_aggregate(df: DataFrame, keys, order: str | Sequence[str],
                                               for name, fn, _ in specs])
     if not keys:
         earlier = F.broadcast(earlier)
-    joined = local.join(earlier, [*keys, BUCKET], "left")
+    joined = join_on(local, earlier, [*keys, BUCKET]) if keys else local.join(earlier, BUCKET, "left")
     out = joined.select(*df.columns, *[_merge(fn, F.col(f"__l_{name}"), F.col(f"__e_{name}")).alias(name)
                                       for name, fn, _ in specs])
     return out
@@ -188,7 +196,7 @@ def keyed_shift(df: DataFrame, keys, order: str | Sequence[str], columns: Sequen
     neighbour = summary.select(*keys, BUCKET, shift(F.col("__edge"), 1).over(sw).alias("__nb"))
     if not keys:
         neighbour = F.broadcast(neighbour)
-    joined = local.join(neighbour, [*keys, BUCKET], "left")
+    joined = join_on(local, neighbour, [*keys, BUCKET]) if keys else local.join(neighbour, BUCKET, "left")
     got = F.coalesce(F.col("__n"), F.col("__nb"))
     return joined.select(*df.columns, *[got[c].alias(f"{prefix}{c}") for c in columns],
                          F.coalesce(got["__present"], F.lit(False)).alias(f"{prefix}exists"))

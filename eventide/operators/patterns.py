@@ -24,7 +24,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventide.operators.ordered import keyed_shift, prefix_aggregate
+from eventide.operators.ordered import join_on, keyed_shift, prefix_aggregate
 
 Condition = Callable[[str], Column]
 
@@ -86,7 +86,7 @@ def band_pairs(left: DataFrame, right: DataFrame, keys: Sequence[str], time: str
     rb = right.select(*[F.col(k) for k in keys], F.struct(*right.columns).alias("r"),
                       F.explode(F.array(F.floor(F.col(time) / within), F.floor(F.col(time) / within) - 1))
                       .alias("__b"))
-    j = lb.join(rb, [*keys, "__b"])
+    j = join_on(lb, rb, [*keys, "__b"], "inner")
     after = (F.col(f"r.{time}") > F.col(f"l.{time}")) | (
         (F.col(f"r.{time}") == F.col(f"l.{time}")) & (F.col(f"r.{seq}") > F.col(f"l.{seq}")))
     j = j.where(after & (F.col(f"r.{time}") - F.col(f"l.{time}") <= within))
@@ -169,10 +169,10 @@ def match_greedy(df: DataFrame, keys, order: Sequence[str], loop: Condition, end
     breaker = F.when(~loop(""), F.col("__pos"))
     stop = prefix_aggregate(neg.withColumn("__brk", breaker), keys, rev, [("__stop", "last", "__brk")])
     totals = posd.groupBy(*keys).agg(F.max("__pos").alias("__total"))
-    runs = stop.join(totals, keys).where(loop(""))
+    runs = join_on(stop, totals, keys, "inner").where(loop(""))
     run_len = F.coalesce(F.col("__stop"), F.col("__total") + 1) - F.col("__pos")
     runs = runs.withColumn("n", F.least(run_len, F.lit(max_times))).where(F.col("n") >= min_times)
     runs = runs.withColumn("__end_pos", F.col("__pos") + F.col("n"))
     ends = posd.where(end("")).select(*keys, F.col("__pos").alias("__end_pos"), F.col(seq).alias("end_seq"))
-    hit = runs.join(ends, [*keys, "__end_pos"])
+    hit = join_on(runs, ends, [*keys, "__end_pos"], "inner")
     return hit.select(*keys, F.col(seq).alias("first_seq"), F.col("n").cast("int").alias("n"), "end_seq")

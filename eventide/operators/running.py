@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventide.operators.ordered import BUCKET, _numeric, plan_buckets, prefix_aggregate
+from eventide.operators.ordered import BUCKET, _numeric, join_on, plan_buckets, prefix_aggregate
 from eventide.operators.udfs import KeyScanner, scan_sorted_keys
 
 
@@ -26,7 +26,7 @@ def rolling_aggregate(df: DataFrame, keys, order, specs) -> DataFrame:
 def first_values(df: DataFrame, keys: Sequence[str], order: str, cols: Sequence[str], prefix: str = "first_") -> DataFrame:
     """Attach the key's first row (in ``order``) values of ``cols``."""
     firsts = df.groupBy(*keys).agg(*[F.min_by(c, order).alias(f"{prefix}{c}") for c in cols])
-    return df.join(firsts, list(keys), "left")
+    return join_on(df, firsts, list(keys))
 
 
 def rolling_max_by(df: DataFrame, keys, order: str, value: str, cols: Sequence[str], prefix: str = "max_") -> DataFrame:
@@ -105,7 +105,7 @@ def running_top_k(df: DataFrame, keys, order: str, value: str, k: int, out: str
     earlier_schema = ", ".join(f"{c} {types[c]}" for c in [*keys, BUCKET]) + f", __earlier array<{vt}>"
     earlier = scan_sorted_keys(per_range, keys, [BUCKET],
                                lambda: _TopKScanner(k, value, [*keys, BUCKET], emit_before=True), earlier_schema)
-    joined = local.join(earlier, [*keys, BUCKET], "left")
+    joined = join_on(local, earlier, [*keys, BUCKET])
     merged = F.slice(F.sort_array(F.concat(F.col("__local"), F.coalesce(F.col("__earlier"),
                                                                         F.array().cast(f"array<{vt}>"))), False), 1, k)
     return joined.select(*keys, order, merged.alias(out))
