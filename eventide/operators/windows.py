@@ -58,3 +58,24 @@ def window_collect(df: DataFrame, keys, time: str, size: str, value: str,
 def _flatten(g: DataFrame, start: str = "w_start", end: str = "w_end") -> DataFrame:
     rest = [c for c in g.columns if c != "window"]
     return g.select(F.col("window.start").alias(start), F.col("window.end").alias(end), *rest)
+
+
+def sessionize(df: DataFrame, keys, time: str, gap, order: Sequence[str] | None = None,
+               out: str = "session", buckets=None) -> DataFrame:
+    """Number each key's sessions: a new session starts where the gap to the
+    key's previous row (in ``order``, default ``time``) exceeds ``gap`` (same
+    units as ``time``; a gap of exactly ``gap`` stays in the session).
+
+    Built from the range-split neighbour lookup and running count, so a key
+    with a huge share of the rows is still spread over many tasks; the
+    per-session aggregates that follow are ordinary partial aggregates.
+    """
+    from eventide.operators.ordered import keyed_shift, plan_buckets, prefix_aggregate
+
+    order = list(order or [time])
+    if buckets is None:
+        buckets = plan_buckets(df, order[0])
+    prev = keyed_shift(df, keys, order, [time], "previous", "__prev_", buckets=buckets)
+    starts = prev.withColumn("__new", F.when(~F.col("__prev_exists") | (F.col(time) - F.col(f"__prev_{time}") > gap), 1)
+                             .otherwise(0)).drop(f"__prev_{time}", "__prev_exists")
+    return prefix_aggregate(starts, keys, order, [(out, "sum", "__new")], buckets=buckets).drop("__new")

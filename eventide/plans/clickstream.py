@@ -13,6 +13,7 @@ from eventide.functions.time import with_processing_time
 from eventide.operators.arrival import arrival_watermark, with_event_time
 from eventide.operators.ordered import plan_buckets, prefix_aggregate
 from eventide.operators.ranking import rank_rows, top_n_per_group
+from eventide.operators.windows import sessionize
 from eventide.session import table_path
 from eventide.sources.sinks import merge_new_rows, upsert_table
 from eventide.sources.tables import read_events, read_table, views_exact
@@ -163,15 +164,16 @@ def hourly_behavior_funnel(spark: SparkSession, root: str) -> DataFrame:
 
 
 def user_behavior_sessions(spark: SparkSession, root: str, gap_s: int = 1800) -> DataFrame:
-    """Per-user sessions split by more than ``gap_s`` seconds of inactivity."""
+    """Per-user sessions split by more than ``gap_s`` seconds of inactivity:
+    start, end (last event + gap), events, views and distinct items."""
     ev = read_events(spark, root, "user_behavior", ["user_id", "item_id", "behavior", "ts"])
-    timed = ev.withColumn("t", F.timestamp_seconds("ts"))
-    s = (timed.groupBy("user_id", F.session_window("t", f"{gap_s} seconds").alias("s"))
-         .agg(F.count(F.lit(1)).alias("n_events"),
-              F.count(F.when(F.col("behavior") == "pv", 1)).alias("n_views"),
-              F.count_distinct("item_id").alias("n_items")))
-    return s.select("user_id", F.col("s.start").alias("s_start"), F.col("s.end").alias("s_end"),
-                    "n_events", "n_views", "n_items")
+    ranges = plan_buckets(read_table(spark, root, "user_behavior", ["ts"]), "ts")
+    s = sessionize(ev, "user_id", "ts", gap_s, ["ts", "seq"], buckets=ranges)
+    g = s.groupBy("user_id", "session").agg(
+        F.min("ts").alias("first"), F.max("ts").alias("last"), F.count(F.lit(1)).alias("n_events"),
+        F.count(F.when(F.col("behavior") == "pv", 1)).alias("n_views"), F.count_distinct("item_id").alias("n_items"))
+    return g.select("user_id", F.timestamp_seconds("first").alias("s_start"),
+                    F.timestamp_seconds(F.col("last") + gap_s).alias("s_end"), "n_events", "n_views", "n_items")
 
 
 def dedup_redelivered_events(spark: SparkSession, root: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.text import code_points, equals_ignore_case, tokens
+from eventide.operators.windows import sessionize
 from eventide.session import table_path
 from eventide.sources.sinks import write_table
 from eventide.sources.tables import read_table
@@ -54,11 +55,16 @@ def sliding_window_word_count(spark: SparkSession, root: str, size: str = "10 se
     return w.select(F.col("win.start").alias("w_start"), F.col("win.end").alias("w_end"), "word", "n")
 
 
-def session_word_count(spark: SparkSession, root: str, gap: str = "5 seconds") -> DataFrame:
-    """Word occurrences per session of a word (gaps over ``gap`` split)."""
-    w = (_timed_words(spark, root).groupBy("word", F.session_window("t", gap).alias("s"))
-         .agg(F.count(F.lit(1)).alias("n")))
-    return w.select("word", F.col("s.start").alias("s_start"), F.col("s.end").alias("s_end"), "n")
+def session_word_count(spark: SparkSession, root: str, gap_ms: int = 5000) -> DataFrame:
+    """Word occurrences per session of a word (gaps over ``gap_ms`` split);
+    a session ends ``gap_ms`` after its last occurrence."""
+    lines = read_table(spark, root, "word_lines", ["line_no", "received_ms", "line"])
+    occ = lines.select("received_ms", "line_no", F.posexplode(tokens(F.col("line"))).alias("pos", "word"))
+    s = sessionize(occ, "word", "received_ms", gap_ms, ["received_ms", "line_no", "pos"])
+    g = s.groupBy("word", "session").agg(F.min("received_ms").alias("first"), F.max("received_ms").alias("last"),
+                                         F.count(F.lit(1)).alias("n"))
+    return g.select("word", F.timestamp_millis("first").alias("s_start"),
+                    F.timestamp_millis(F.col("last") + gap_ms).alias("s_end"), "n")
 
 
 def line_string_functions(spark: SparkSession, root: str) -> DataFrame:

@@ -38,6 +38,9 @@ def build_session(app: str = "eventide", master: str | None = None,
     return spark
 
 
+_LOCAL_CHECKPOINTS: dict[int, str] = {}
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
@@ -48,12 +51,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
     sc = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not path:
-        path = sc.getCheckpointDir()
+        path = _LOCAL_CHECKPOINTS.get(id(sc))
     if not path:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
         path = tempfile.mkdtemp(prefix="eventide-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", path)
+        _LOCAL_CHECKPOINTS[id(sc)] = path
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(path)
     return path.rstrip("/")

@@ -30,9 +30,16 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files: int | Non
     return reader.option("pathGlobFilter", os.path.basename(loc)).parquet(os.path.dirname(loc))
 
 
+STATE_LABEL_CONF = "spark.eventide.stateLabel"
+
+
 def stream_dir(spark: SparkSession, job: str, root: str) -> str:
-    """Folder holding a streaming job's checkpoint and state."""
-    return f"{checkpoint_dir(spark)}/eventide-streams/{job}/{source_tag(root)}"
+    """Folder holding a streaming job's checkpoint and state.  The optional
+    session setting ``spark.eventide.stateLabel`` names a separate set of
+    state, for example to replay the same input as a new job."""
+    label = spark.conf.get(STATE_LABEL_CONF, None)
+    suffix = f"/{label}" if label else ""
+    return f"{checkpoint_dir(spark)}/eventide-streams/{job}/{source_tag(root)}{suffix}"
 
 
 def run_available(df: DataFrame, checkpoint: str, *, output_mode: str = "append",
