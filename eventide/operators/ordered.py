@@ -134,13 +134,19 @@ def _merge(fn: str, local: Column, earlier: Column) -> Column:
 
 def prefix_aggregate(df: DataFrame, keys, order: str | Sequence[str],
                      specs: Sequence[tuple[str, str, str | Column]], *, inclusive: bool = True,
-                     buckets: Buckets | None = None, **bucket_kw) -> DataFrame:
+                     buckets: Buckets | None = None, summary_from: DataFrame | None = None,
+                     **bucket_kw) -> DataFrame:
     """Running aggregates per key in ``order``.
 
     ``specs`` are ``(out, fn, column)`` with ``fn`` one of ``max``, ``min``,
     ``sum``, ``count`` and ``last`` (last non-null value).  With ``inclusive``
     the current row counts, otherwise only strictly earlier rows do (null when
     there are none; zero for ``count``).  ``order`` must be unique within a key.
+
+    ``summary_from`` may name a cheaper table with the same rows up to exact
+    copies (for example the log before deduplication) to build the per-range
+    summaries from; only ``max``, ``min`` and ``last`` allow it, since copies
+    do not change them.
     """
     keys = _keys(keys)
     order = [order] if isinstance(order, str) else list(order)
@@ -156,8 +162,11 @@ def prefix_aggregate(df: DataFrame, keys, order: str | Sequence[str],
     frame = (Window.partitionBy(*keys, BUCKET).orderBy(*order)
              .rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1))
     local = b.select("*", *[_local(fn, cols[name], frame).alias(f"__l_{name}") for name, fn, _ in specs])
-    summary = b.groupBy(*keys, BUCKET).agg(*[_summary(fn, cols[name], order).alias(f"__s_{name}")
-                                             for name, fn, _ in specs])
+    src = b
+    if summary_from is not None and all(fn in ("max", "min", "last") for _, fn, _ in specs):
+        src = summary_from.withColumn(BUCKET, buckets.column(_numeric(summary_from, order[0])))
+    summary = src.groupBy(*keys, BUCKET).agg(*[_summary(fn, cols[name], order).alias(f"__s_{name}")
+                                               for name, fn, _ in specs])
     before = (Window.partitionBy(*keys).orderBy(BUCKET)
               .rowsBetween(Window.unboundedPreceding, -1))
     earlier = summary.select(*keys, BUCKET, *[_earlier(fn, F.col(f"__s_{name}"), before).alias(f"__e_{name}")

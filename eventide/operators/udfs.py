@@ -36,6 +36,19 @@ def table_udf(spark: SparkSession, cls: type, name: str):
     return cls
 
 
+def aggregate_udf(fn: Callable[[pd.Series], Any], return_type: str):
+    """A vectorised user aggregate (grouped-aggregate pandas function); it
+    sees each group whole, so keep it to bounded groups (windows)."""
+    return pandas_udf(fn, return_type)
+
+
+def table_aggregate(df: DataFrame, keys: Sequence[str], fn: Callable[[pd.DataFrame], pd.DataFrame],
+                    schema: str) -> DataFrame:
+    """A user table aggregate: each key's rows in, zero or more rows out."""
+    ship_package(df.sparkSession)
+    return df.groupBy(*keys).applyInPandas(fn, schema)
+
+
 def map_with_resource(df: DataFrame, open_fn: Callable[[], Any], fn: Callable[[Any, pd.DataFrame], pd.DataFrame],
                       close_fn: Callable[[Any], None], schema: str) -> DataFrame:
     """Map batches with a resource opened once per task and closed at task

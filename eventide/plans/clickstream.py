@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.time import with_processing_time
+from eventide.operators.aggregates import approx_distinct_window
 from eventide.operators.arrival import arrival_watermark, with_event_time
 from eventide.operators.ordered import plan_buckets, prefix_aggregate
 from eventide.operators.ranking import rank_rows, top_n_per_group
@@ -25,9 +26,11 @@ def timed_events(spark: SparkSession, root: str, columns=("item_id", "behavior")
     """Clickstream events with ``event_time`` and the arrival watermark ``W``
     (largest ``ts`` of any earlier event, seconds)."""
     ev = read_events(spark, root, "user_behavior", list(dict.fromkeys([*columns, "ts"])))
-    # Bucket ranges of seq from the raw scan: copies do not move quantiles.
-    ranges = plan_buckets(read_table(spark, root, "user_behavior", ["seq"]), "seq")
-    return with_event_time(ev, "ts", "s", "5 seconds", buckets=ranges)
+    # Ranges of seq and the per-range maxima come from the raw scan: copies
+    # move neither quantiles nor maxima, so no second deduplication is needed.
+    raw = read_table(spark, root, "user_behavior", ["seq", "ts"])
+    ranges = plan_buckets(raw, "seq")
+    return with_event_time(ev, "ts", "s", "5 seconds", buckets=ranges, summary_from=raw)
 
 
 def windowed_view_counts(spark: SparkSession, root: str, key: str, size: str, slide: str | None,
@@ -138,8 +141,9 @@ def approx_hourly_visitors(spark: SparkSession, root: str, lg_k: int = 14) -> Da
     """Approximate distinct viewing users per hour from mergeable HLL
     sketches (relative standard error about 0.8 % at ``lg_k`` 14; exact
     while a sketch still lists its entries)."""
-    return _sketch_hourly(spark, root, lg_k).select(
-        "w_start", "w_end", F.hll_sketch_estimate("sketch").alias("uv_approx"))
+    ub = views_exact(read_table(spark, root, "user_behavior", ["user_id", "behavior", "ts"]))
+    timed = ub.select("user_id", F.timestamp_seconds("ts").alias("t"))
+    return approx_distinct_window(timed, "t", "1 hour", "user_id", lg_k).select("w_start", "w_end", "uv_approx")
 
 
 def approx_daily_visitors_merged(spark: SparkSession, root: str, lg_k: int = 14) -> DataFrame:

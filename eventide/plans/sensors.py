@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from eventide.functions.codec import from_json_record, to_json_record
 from eventide.operators import patterns as P
+from eventide.operators.aggregates import group_aggregate, jump_alerts, over_rows, over_unbounded, rolling_reduce
 from eventide.operators.arrival import arrival_watermark
+from eventide.operators.lateness import allowed_lateness, event_time_timer, late_rows, processing_time_timer
 from eventide.operators.joins import as_of_lookup
 from eventide.operators.ordered import keyed_shift, prefix_aggregate
 from eventide.operators.ranking import top_n_per_group
@@ -24,8 +26,8 @@ from eventide.operators.udfs import SplitParts, code_point_length, map_with_reso
 from eventide.operators.windows import window_collect
 from eventide.session import table_path
 from eventide.sources.sensors import parse_records, quarantined_lines, readings, topic_readings
-from eventide.sources.sinks import (read_delimited, read_keyed_table, to_messages, upsert_table,
-                                    write_delimited, write_table, write_topic)
+from eventide.sources.sinks import (read_delimited, to_messages, upsert_table, write_delimited, write_documents,
+                                    write_table)
 from eventide.sources.tables import one_per_position, read_table
 
 WINDOW_MS = 5000
@@ -142,9 +144,8 @@ def collection_functions(spark: SparkSession, root: str) -> DataFrame:
 def sensor_jump_alerts(spark: SparkSession, root: str, threshold: int = 10) -> DataFrame:
     """Readings whose level moved by ``threshold`` or more from the sensor's
     previous reading (a first reading is compared with 0)."""
-    r = keyed_shift(readings(spark, root), "id", "seq", ["vc"], "previous", "prev_")
-    r = r.withColumn("prev_vc", F.coalesce(F.col("prev_vc"), F.lit(0)))
-    return r.where(F.abs(F.col("vc") - F.col("prev_vc")) >= threshold).select("seq", "id", "ts", "vc", "prev_vc")
+    r = jump_alerts(readings(spark, root), "id", "seq", "vc", threshold, 0)
+    return r.select("seq", "id", "ts", "vc", F.col("prev_vc").cast("int"))
 
 
 def first_distinct_readings(spark: SparkSession, root: str) -> DataFrame:
@@ -166,8 +167,7 @@ def rolling_max_by_reading(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rolling_reduce_readings(spark: SparkSession, root: str) -> DataFrame:
-    r = prefix_aggregate(readings(spark, root), "id", "seq", [("vc_sum", "sum", "vc")])
-    r = first_values(r, ["id"], "seq", ["ts"])
+    r = rolling_reduce(readings(spark, root), "id", "seq", "vc", ["ts"], "vc_sum")
     return r.select("seq", "id", F.col("first_ts").alias("ts"), F.col("vc_sum").cast("long").alias("vc_sum"))
 
 
@@ -197,7 +197,7 @@ def top2_levels_per_sensor(spark: SparkSession, root: str) -> DataFrame:
 
 def level_sum_at_least_20(spark: SparkSession, root: str) -> DataFrame:
     r = readings(spark, root).where(F.col("vc") >= 20)
-    return r.groupBy("id").agg(F.sum(F.col("vc").cast("long")).alias("vc_sum"))
+    return group_aggregate(r, ["id"], F.sum(F.col("vc").cast("long")).alias("vc_sum"))
 
 
 # ---------------------------------------------------------------- event time
@@ -222,10 +222,7 @@ def _window_classes(spark: SparkSession, root: str, delay_ms: int, lateness_ms:
     r = timed_readings(spark, root)
     start, end = _window_cols(F.col("ts"))
     r = r.withColumn("w_start_ms", start).withColumn("w_end_ms", end)
-    mark = F.col("W") - delay_ms
-    cls = (F.when(F.col("W").isNull() | (mark < F.col("w_end_ms")), "on_time")
-           .when(mark < F.col("w_end_ms") + lateness_ms, "late").otherwise("dropped"))
-    return r.withColumn("class", cls)
+    return allowed_lateness(r, "w_end_ms", "W", delay_ms, lateness_ms, "class")
 
 
 def watermarked_window_sums(spark: SparkSession, root: str) -> DataFrame:
@@ -266,7 +263,7 @@ def late_reading_side_output(spark: SparkSession, root: str) -> DataFrame:
     accepted = c.where(F.col("class") != "dropped").groupBy("id", "w_start_ms", "w_end_ms").agg(
         F.sum(F.col("vc").cast("long")).alias("vc_sum"))
     write_table(accepted, table_path(spark, "window_sums_accepted", root))
-    late = c.where(F.col("class") == "dropped")
+    late = late_rows(c, "w_end_ms", "W", 3000, 2000)
     return late.select("seq", "id", "ts", "vc", F.timestamp_millis("w_end_ms").alias("w_end"))
 
 
@@ -279,15 +276,14 @@ def over_running_sum(spark: SparkSession, root: str) -> DataFrame:
     """Running sum per sensor in event-time order, readings behind a 1 s
     watermark dropped."""
     k = _kept_by_watermark(spark, root, 1000)
-    r = prefix_aggregate(k, "id", ["ts", "seq"], [("sum_vc", "sum", "vc")])
+    r = over_unbounded(k, "id", ["ts", "seq"], "vc", "sum", "sum_vc")
     return r.select("seq", "id", "ts", F.col("sum_vc").cast("long"))
 
 
 def over_two_row_sum(spark: SparkSession, root: str) -> DataFrame:
     """Each level plus the previous kept level of the sensor in event time."""
     k = _kept_by_watermark(spark, root, 5000)
-    r = keyed_shift(k, "id", ["ts", "seq"], ["vc"], "previous", "prev_")
-    return r.select("seq", "id", "ts", (F.col("vc") + F.coalesce(F.col("prev_vc"), F.lit(0))).cast("long").alias("vc_sum2"))
+    return over_rows(k, "id", ["ts", "seq"], "vc", "vc_sum2").select("seq", "id", "ts", "vc_sum2")
 
 
 def event_time_timer_markers(spark: SparkSession, root: str, after_ms: int = 5000) -> DataFrame:
@@ -295,13 +291,13 @@ def event_time_timer_markers(spark: SparkSession, root: str, after_ms: int = 500
     readings pass through unchanged to the table ``timer_readings``."""
     r = readings(spark, root)
     write_table(r, table_path(spark, "timer_readings", root))
-    return r.select("id", (F.col("ts") + after_ms).alias("fire_ts")).distinct()
+    return event_time_timer(r, "id", "ts", after_ms)
 
 
 def processing_time_timer_markers(spark: SparkSession, root: str, after_s: int = 5) -> DataFrame:
     """A marker 5 s of wall clock after each reading is processed."""
-    r = readings(spark, root).withColumn("proc_time", F.current_timestamp())
-    return r.select("seq", "id", "proc_time", (F.col("proc_time") + F.expr(f"INTERVAL {after_s} SECONDS")).alias("fire_time"))
+    r = processing_time_timer(readings(spark, root), after_s)
+    return r.select("seq", "id", "proc_time", "fire_time")
 
 
 def switch_controlled_readings(spark: SparkSession, root: str) -> DataFrame:
@@ -380,10 +376,8 @@ def sensor_running_sum_store(spark: SparkSession, root: str) -> DataFrame:
 def sensor_latest_document(spark: SparkSession, root: str) -> DataFrame:
     """One document per sensor holding its last-arrived reading, upserted
     into an index keyed by sensor id."""
-    r = readings(spark, root)
-    latest = r.groupBy("id").agg(F.max_by(F.struct("seq", "ts", "vc"), "seq").alias("d"))
-    docs = latest.select("id", "d.seq", "d.ts", "d.vc")
-    return upsert_table(docs, table_path(spark, "sensor_documents", root), ["id"])
+    r = readings(spark, root).select("id", "seq", "ts", "vc")
+    return write_documents(r, table_path(spark, "sensor_documents", root), "id", "seq")
 
 
 # ---------------------------------------------------------------- user functions

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.text import code_points, equals_ignore_case, tokens
+from eventide.operators.aggregates import word_count
 from eventide.operators.windows import sessionize
 from eventide.session import table_path
 from eventide.sources.sinks import write_table
@@ -24,7 +25,7 @@ def words_of(lines: DataFrame, *keep: str) -> DataFrame:
 
 
 def word_totals(lines: DataFrame) -> DataFrame:
-    return words_of(lines).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    return word_count(lines)
 
 
 def word_count_batch(spark: SparkSession, root: str) -> DataFrame:

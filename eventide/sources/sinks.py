@@ -232,3 +232,19 @@ def upsert_jdbc(df: DataFrame, url: str, table: str, keys: Sequence[str], proper
         stmt.close()
     finally:
         conn.close()
+
+
+def write_documents(df: DataFrame, path: str, doc_id: str, order: str) -> DataFrame:
+    """Index one document per ``doc_id``: the row with the largest ``order``
+    replaces earlier ones (upsert by id).  Returns the index content."""
+    latest = df.groupBy(doc_id).agg(F.max_by(F.struct(*[c for c in df.columns if c != doc_id]), order).alias("__d"))
+    return upsert_table(latest.select(doc_id, "__d.*"), path, [doc_id])
+
+
+def stream_etl(source: DataFrame, predicate, sink: str, checkpoint: str, columns: Sequence[str] | None = None):
+    """Continuously copy the rows of a stream meeting ``predicate`` to a sink
+    folder as JSON messages (exactly-once file sink); returns the query."""
+    kept = source.where(predicate)
+    out = to_messages(kept, list(columns or kept.columns))
+    return (out.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True).start())

@@ -82,3 +82,15 @@ def views_exact(df: DataFrame) -> DataFrame:
 def views_any_case(df: DataFrame) -> DataFrame:
     """Page views spelled ``pv`` in any case (surrounding spaces do count)."""
     return df.where(F.lower(F.col("behavior")) == "pv")
+
+
+def read_lines(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
+    """A text file or folder as one ``value`` row per line."""
+    return (spark.readStream if streaming else spark.read).text(path)
+
+
+def read_csv(spark: SparkSession, path: str, schema: str, sep: str = ",", streaming: bool = False) -> DataFrame:
+    """A headerless delimited table with a declared schema (no inference;
+    malformed values become null)."""
+    reader = spark.readStream if streaming else spark.read
+    return reader.schema(schema).option("sep", sep).option("header", "false").option("mode", "PERMISSIVE").csv(path)
