@@ -65,3 +65,11 @@ def dedup_first(df: DataFrame, keys: Sequence[str], order: str, cols: Sequence[s
     first = F.min_by(F.struct(F.col(order), *[F.col(c) for c in cols]), F.col(order))
     g = df.groupBy(*keys).agg(first.alias("__f"))
     return g.select(*keys, F.col(f"__f.{order}").alias(order), *[F.col(f"__f.{c}").alias(c) for c in cols])
+
+
+def sql_query(spark, text: str, **views: DataFrame) -> DataFrame:
+    """Run Spark SQL over DataFrames registered as temporary views under the
+    given names."""
+    for name, df in views.items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(text)

@@ -39,7 +39,11 @@ def table_udf(spark: SparkSession, cls: type, name: str):
 def aggregate_udf(fn: Callable[[pd.Series], Any], return_type: str):
     """A vectorised user aggregate (grouped-aggregate pandas function); it
     sees each group whole, so keep it to bounded groups (windows)."""
-    return pandas_udf(fn, return_type)
+
+    def aggregate(values: pd.Series) -> object:
+        return fn(values)
+
+    return pandas_udf(aggregate, return_type)
 
 
 def table_aggregate(df: DataFrame, keys: Sequence[str], fn: Callable[[pd.DataFrame], pd.DataFrame],
