@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -62,20 +62,43 @@ def _flatten(g: DataFrame, start: str = "w_start", end: str = "w_end") -> DataFr
 
 def sessionize(df: DataFrame, keys, time: str, gap, order: Sequence[str] | None = None,
                out: str = "session", buckets=None) -> DataFrame:
-    """Number each key's sessions: a new session starts where the gap to the
-    key's previous row (in ``order``, default ``time``) exceeds ``gap`` (same
-    units as ``time``; a gap of exactly ``gap`` stays in the session).
-
-    Built from the range-split neighbour lookup and running count, so a key
-    with a huge share of the rows is still spread over many tasks; the
-    per-session aggregates that follow are ordinary partial aggregates.
+    """Number each key's sessions 1, 2, 3 ...: a new session starts where the
+    gap to the key's previous row (in ``order``, default ``time``) exceeds
+    ``gap`` (same units as ``time``; a gap of exactly ``gap`` stays in the
+    session).
+
+    One pass per (key, range of the order column) finds the gaps inside the
+    range and counts them; one summary row per range (first and last time,
+    gaps inside) is aggregated from that pass without another shuffle, and a
+    small per-key pass over the summaries decides whether each range starts a
+    session and how many sessions came before it.  A key with a huge share of
+    the rows is therefore spread over many tasks; per-session aggregates that
+    follow are ordinary partial aggregates.
     """
-    from eventide.operators.ordered import keyed_shift, plan_buckets, prefix_aggregate
+    from eventide.operators.ordered import BUCKET, _numeric, join_on, plan_buckets
 
+    keys = [keys] if isinstance(keys, str) else list(keys or [])
     order = list(order or [time])
     if buckets is None:
         buckets = plan_buckets(df, order[0])
-    prev = keyed_shift(df, keys, order, [time], "previous", "__prev_", buckets=buckets)
-    starts = prev.withColumn("__new", F.when(~F.col("__prev_exists") | (F.col(time) - F.col(f"__prev_{time}") > gap), 1)
-                             .otherwise(0)).drop(f"__prev_{time}", "__prev_exists")
-    return prefix_aggregate(starts, keys, order, [(out, "sum", "__new")], buckets=buckets).drop("__new")
+    if buckets is None:
+        return df.withColumn(out, F.lit(None).cast("long"))
+    b = df.withColumn(BUCKET, buckets.column(_numeric(df, order[0])))
+    w = Window.partitionBy(*keys, BUCKET).orderBy(*order)
+    prev_t = F.lag(time).over(w)
+    local = (b.withColumn("__first", prev_t.isNull())
+             .withColumn("__gap", F.when(~F.col("__first") & (F.col(time) - prev_t > gap), 1).otherwise(0))
+             .withColumn("__inner", F.sum("__gap").over(w.rowsBetween(Window.unboundedPreceding, 0))))
+    pos = F.struct(*[F.col(o) for o in order])
+    summary = local.groupBy(*keys, BUCKET).agg(F.min_by(time, pos).alias("__t0"), F.max_by(time, pos).alias("__t1"),
+                                               F.sum("__gap").alias("__gaps"))
+    sw = Window.partitionBy(*keys).orderBy(BUCKET)
+    prev_last = F.lag("__t1").over(sw)
+    summary = summary.withColumn("__opens", F.when(prev_last.isNull() | (F.col("__t0") - prev_last > gap), 1)
+                                 .otherwise(0))
+    summary = summary.withColumn("__before", F.coalesce(
+        F.sum(F.col("__opens") + F.col("__gaps")).over(sw.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    offsets = summary.select(*keys, BUCKET, "__opens", "__before")
+    joined = join_on(local, offsets, [*keys, BUCKET]) if keys else local.join(F.broadcast(offsets), BUCKET, "left")
+    sid = (F.col("__before") + F.col("__opens") + F.col("__inner")).cast("long")
+    return joined.select(*df.columns, sid.alias(out))

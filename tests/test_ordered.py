@@ -64,3 +64,28 @@ def test_empty_input(spark):
     assert prefix_aggregate(df, "k", "seq", [("s", "sum", "v")]).count() == 0
     assert prior_max(df, "v", "seq").count() == 0
     assert F is not None
+
+
+@settings(max_examples=6, deadline=None)
+@given(st.integers(0, 10_000), st.integers(1, 50))
+def test_sessionize_matches_brute_force(spark, seed, n):
+    from eventide.operators.windows import sessionize
+
+    rnd = random.Random(seed)
+    # Times with many gaps exactly equal to the session gap (5).
+    rows = [(i, "hot" if rnd.random() < 0.6 else rnd.choice(["a", None]), rnd.choice([0, 5, 5, 6, 1, 40]))
+            for i in range(n)]
+    t, out = 0, []
+    for seq, k, step in rows:
+        t += step
+        out.append((seq, k, t))
+    df = spark.createDataFrame(out, "seq bigint, k string, t bigint")
+    got = {r.seq: r.session for r in sessionize(df, "k", "t", 5, ["t", "seq"], buckets=Buckets(0, 7, 60 * n // 7 + 2)).collect()}
+    for k in {r[1] for r in out}:
+        mine = sorted((r for r in out if r[1] == k), key=lambda r: (r[2], r[0]))
+        sid, prev = 0, None
+        for seq, _, tt in mine:
+            if prev is None or tt - prev > 5:
+                sid += 1
+            prev = tt
+            assert got[seq] == sid
