@@ -35,6 +35,8 @@ JOBS = {
     "local_click_day": ads.local_click_day,
     "province_ad_clicks_hourly": ads.province_ad_clicks_hourly,
     "top_ads_per_province_day": ads.top_ads_per_province_day,
+    "ad_click_bursts": ads.ad_click_bursts,
+    "login_attack_bursts": logins.login_attack_bursts,
     "login_failure_alerts": logins.login_failure_alerts,
     "order_timeout_watch": orders.order_timeout_watch,
     "payment_reconciliation": orders.payment_reconciliation,
@@ -194,4 +196,6 @@ REFERENCE_SQL = {
     "ad_blacklist_stream": events_sql.AD_BLACKLIST_STREAM_SQL,
     "order_timeout_stream": events_sql.ORDER_TIMEOUT_STREAM_SQL,
     "keyed_process_function": events_sql.ORDER_TIMEOUT_STREAM_SQL,
+    "ad_click_bursts": events_sql.AD_CLICK_BURSTS_SQL,
+    "login_attack_bursts": events_sql.LOGIN_ATTACK_BURSTS_SQL,
 }

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from eventide.functions.text import normalise
 from eventide.functions.time import local_day, next_local_midnight
 from eventide.operators.ranking import top_n_per_group
+from eventide.operators.windows import sessionize
 from eventide.session import table_path
 from eventide.sources.sinks import write_table
 from eventide.sources.tables import read_events
@@ -69,3 +70,17 @@ def top_ads_per_province_day(spark: SparkSession, root: str, n: int = 3) -> Data
                              "ad_id").agg(F.count(F.lit(1)).alias("clicks")))
     top = top_n_per_group(counts, ["province", "day"], [F.desc("clicks"), F.asc("ad_id")], n)
     return top.select("province", "day", F.col("rk").cast("int").alias("rk"), "ad_id", "clicks")
+
+
+def ad_click_bursts(spark: SparkSession, root: str, gap_s: int = 10, min_clicks: int = 100) -> DataFrame:
+    """Click-bot bursts: runs of one user's clicks on one ad with at most
+    ``gap_s`` seconds between consecutive clicks, holding at least
+    ``min_clicks`` clicks.  Bursts may cross local midnight, unlike the daily
+    blacklist.  Output ``user_id, ad_id, burst_start, burst_end, clicks``."""
+    clicks = read_events(spark, root, "ad_click_log", ["user_id", "ad_id", "ts"])
+    s = sessionize(clicks, ["user_id", "ad_id"], "ts", gap_s, ["ts", "seq"])
+    g = s.groupBy("user_id", "ad_id", "session").agg(F.min("ts").alias("first"), F.max("ts").alias("last"),
+                                                     F.count(F.lit(1)).alias("clicks"))
+    return g.where(F.col("clicks") >= min_clicks).select(
+        "user_id", "ad_id", F.timestamp_seconds("first").alias("burst_start"),
+        F.timestamp_seconds("last").alias("burst_end"), "clicks")

@@ -270,3 +270,23 @@ FROM q WHERE t2 IS NOT NULL AND NOT fired AND abs(pp - c) <= 1200
 UNION ALL
 SELECT order_id, s FROM q, (VALUES ('timed_out'), ('pay_without_create')) v(s)
 WHERE t2 IS NOT NULL AND NOT fired AND abs(pp - c) > 1200"""
+
+# ------------------------------------------------------------- bursts
+
+AD_CLICK_BURSTS_SQL = """
+WITH c AS (SELECT DISTINCT seq, user_id, ad_id, ts FROM ad_click_log),
+g AS (SELECT *, CASE WHEN ts - lag(ts) OVER (PARTITION BY user_id, ad_id ORDER BY ts, seq) <= 10 THEN 0 ELSE 1 END
+             AS brk FROM c),
+s AS (SELECT *, sum(brk) OVER (PARTITION BY user_id, ad_id ORDER BY ts, seq) AS sid FROM g)
+SELECT user_id, ad_id, make_timestamp(min(ts) * 1000000) AS burst_start, make_timestamp(max(ts) * 1000000) AS burst_end,
+       count(*) AS clicks
+FROM s GROUP BY user_id, ad_id, sid HAVING count(*) >= 100"""
+
+LOGIN_ATTACK_BURSTS_SQL = """
+WITH a AS (SELECT DISTINCT seq, user_id, event_type, ts FROM login_log),
+g AS (SELECT *, CASE WHEN ts - lag(ts) OVER (PARTITION BY user_id ORDER BY ts, seq) <= 5 THEN 0 ELSE 1 END AS brk
+      FROM a),
+s AS (SELECT *, sum(brk) OVER (PARTITION BY user_id ORDER BY ts, seq) AS sid FROM g)
+SELECT user_id, make_timestamp(min(ts) * 1000000) AS burst_start, make_timestamp(max(ts) * 1000000) AS burst_end,
+       count(*) AS attempts, count(*) FILTER (WHERE lower(event_type) = 'fail') AS fails
+FROM s GROUP BY user_id, sid HAVING count(*) >= 5"""

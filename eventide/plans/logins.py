@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators.ordered import keyed_shift
+from eventide.operators.windows import sessionize
 from eventide.sources.tables import read_events
 
 
@@ -26,3 +27,18 @@ def login_failure_alerts(spark: SparkSession, root: str, within_s: int = 2) -> D
     ``within_s`` seconds apart (a success in between resets)."""
     attempts = read_events(spark, root, "login_log", ["user_id", "event_type", "ts"])
     return failure_pairs(attempts, within_s)
+
+
+def login_attack_bursts(spark: SparkSession, root: str, gap_s: int = 5, min_attempts: int = 5) -> DataFrame:
+    """Attack bursts: runs of a user's login attempts (any event type) at most
+    ``gap_s`` seconds apart holding at least ``min_attempts`` attempts, with
+    how many failed (``fail`` in any case).  Output ``user_id, burst_start,
+    burst_end, attempts, fails``."""
+    attempts = read_events(spark, root, "login_log", ["user_id", "event_type", "ts"])
+    s = sessionize(attempts, "user_id", "ts", gap_s, ["ts", "seq"])
+    g = s.groupBy("user_id", "session").agg(
+        F.min("ts").alias("first"), F.max("ts").alias("last"), F.count(F.lit(1)).alias("attempts"),
+        F.count(F.when(F.lower("event_type") == "fail", 1)).alias("fails"))
+    return g.where(F.col("attempts") >= min_attempts).select(
+        "user_id", F.timestamp_seconds("first").alias("burst_start"), F.timestamp_seconds("last").alias("burst_end"),
+        "attempts", "fails")
