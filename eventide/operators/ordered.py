@@ -51,6 +51,40 @@ class Buckets:
         return F.least(F.greatest(raw, F.lit(-1)), F.lit(self.count))
 
 
+@dataclass(frozen=True)
+class Ranges:
+    """Which rows are split into ranges: every row (``hot`` None) or only the
+    rows of the hot keys listed in ``hot`` (a small table of key values)."""
+    buckets: Buckets
+    hot: DataFrame | None = None
+    hot_count: int = 0
+
+
+HOT_KEY_ROWS = 1 << 20
+MAX_HOT_KEYS = 1 << 16
+
+
+def plan_ranges(df: DataFrame, keys, order_col: str, *, hot_key_rows: int = HOT_KEY_ROWS,
+                **bucket_kw) -> Ranges | None:
+    """Plan the split of a keyed, ordered computation.
+
+    Without keys every row is split by ranges of ``order_col``.  With keys,
+    only keys holding more than ``hot_key_rows`` rows are split (found by one
+    partial count per key); all other keys are handled whole by one task each,
+    which needs no summaries at all.  If there are too many hot keys to list,
+    every key is split.
+    """
+    keys = _keys(keys)
+    buckets = plan_buckets(df, order_col, **bucket_kw)
+    if buckets is None or not keys:
+        return None if buckets is None else Ranges(buckets)
+    hot = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > hot_key_rows).select(*keys)
+    hot_count = hot.count()
+    if hot_count > MAX_HOT_KEYS:
+        return Ranges(buckets)
+    return Ranges(buckets, hot, hot_count)
+
+
 def plan_buckets(df: DataFrame, order_col: str, *, rows_per_bucket: int = 1 << 20,
                  max_buckets: int = 1 << 16, min_buckets: int | None = None) -> Buckets | None:
     """Choose ranges of ``order_col`` (one aggregate pass over that column)."""
@@ -81,6 +115,37 @@ def _keys(keys) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys or [])
 
 
+def _as_ranges(df: DataFrame, keys: list[str], order_col: str, buckets, bucket_kw) -> Ranges | None:
+    if isinstance(buckets, Ranges):
+        return buckets
+    if isinstance(buckets, Buckets):
+        return Ranges(buckets)
+    return plan_ranges(df, keys, order_col, **bucket_kw)
+
+
+def _with_bucket(df: DataFrame, keys: list[str], order_col: str, ranges: Ranges) -> DataFrame:
+    """Add the range number (``BUCKET``) and whether the row's key is split
+    (``__split``); rows of unsplit keys all get range 0."""
+    rng = ranges.buckets.column(_numeric(df, order_col))
+    if ranges.hot is None:
+        return df.withColumn(BUCKET, rng).withColumn("__split", F.lit(True))
+    if ranges.hot_count == 0:
+        return df.withColumn(BUCKET, F.lit(0).cast("long")).withColumn("__split", F.lit(False))
+    flagged = join_on(df, F.broadcast(ranges.hot.withColumn("__split", F.lit(True))), keys)
+    flagged = flagged.withColumn("__split", F.coalesce(F.col("__split"), F.lit(False)))
+    return flagged.withColumn(BUCKET, F.when(F.col("__split"), rng).otherwise(F.lit(0).cast("long")))
+
+
+def _join_summary(local: DataFrame, summary: DataFrame, keys: list[str], ranges: Ranges) -> DataFrame:
+    """Join per-range summaries back: broadcast when their size is bounded
+    (no keys, or few hot keys), otherwise a shuffle join."""
+    if not keys:
+        return local.join(F.broadcast(summary), BUCKET, "left")
+    if ranges.hot is not None and ranges.hot_count * (ranges.buckets.count + 2) <= 2_000_000:
+        return join_on(local, F.broadcast(summary), [*keys, BUCKET])
+    return join_on(local, summary, [*keys, BUCKET])
+
+
 # Aggregates that can be split by bucket: (within-bucket, bucket summary,
 # combine-over-earlier-buckets, merge(local, earlier)).
 def _local(fn: str, col: Column, frame) -> Column:
@@ -134,7 +199,7 @@ def _merge(fn: str, local: Column, earlier: Column) -> Column:
 
 def prefix_aggregate(df: DataFrame, keys, order: str | Sequence[str],
                      specs: Sequence[tuple[str, str, str | Column]], *, inclusive: bool = True,
-                     buckets: Buckets | None = None, summary_from: DataFrame | None = None,
+                     buckets: "Buckets | Ranges | None" = None, summary_from: DataFrame | None = None,
                      **bucket_kw) -> DataFrame:
     """Running aggregates per key in ``order``.
 
@@ -150,30 +215,27 @@ def prefix_aggregate(df: DataFrame, keys, order: str | Sequence[str],
     """
     keys = _keys(keys)
     order = [order] if isinstance(order, str) else list(order)
-    if buckets is None:
-        buckets = plan_buckets(df, order[0], **bucket_kw)
-    if buckets is None:
+    ranges = _as_ranges(df, keys, order[0], buckets, bucket_kw)
+    if ranges is None:
         out = df
         for name, fn, _ in specs:
             out = out.withColumn(name, F.lit(0 if fn == "count" else None).cast("long"))
         return out
     cols = {name: (F.col(c) if isinstance(c, str) else c) for name, _, c in specs}
-    b = df.withColumn(BUCKET, buckets.column(_numeric(df, order[0])))
+    b = _with_bucket(df, keys, order[0], ranges)
     frame = (Window.partitionBy(*keys, BUCKET).orderBy(*order)
              .rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1))
     local = b.select("*", *[_local(fn, cols[name], frame).alias(f"__l_{name}") for name, fn, _ in specs])
     src = b
     if summary_from is not None and all(fn in ("max", "min", "last") for _, fn, _ in specs):
-        src = summary_from.withColumn(BUCKET, buckets.column(_numeric(summary_from, order[0])))
-    summary = src.groupBy(*keys, BUCKET).agg(*[_summary(fn, cols[name], order).alias(f"__s_{name}")
-                                               for name, fn, _ in specs])
+        src = _with_bucket(summary_from, keys, order[0], ranges)
+    summary = (src.where("__split").groupBy(*keys, BUCKET)
+               .agg(*[_summary(fn, cols[name], order).alias(f"__s_{name}") for name, fn, _ in specs]))
     before = (Window.partitionBy(*keys).orderBy(BUCKET)
               .rowsBetween(Window.unboundedPreceding, -1))
     earlier = summary.select(*keys, BUCKET, *[_earlier(fn, F.col(f"__s_{name}"), before).alias(f"__e_{name}")
                                               for name, fn, _ in specs])
-    if not keys:
-        earlier = F.broadcast(earlier)
-    joined = join_on(local, earlier, [*keys, BUCKET]) if keys else local.join(earlier, BUCKET, "left")
+    joined = _join_summary(local, earlier, keys, ranges)
     out = joined.select(*df.columns, *[_merge(fn, F.col(f"__l_{name}"), F.col(f"__e_{name}")).alias(name)
                                       for name, fn, _ in specs])
     return out
@@ -181,31 +243,28 @@ def prefix_aggregate(df: DataFrame, keys, order: str | Sequence[str],
 
 def keyed_shift(df: DataFrame, keys, order: str | Sequence[str], columns: Sequence[str],
                 direction: str = "previous", prefix: str = "prev_", *,
-                buckets: Buckets | None = None, **bucket_kw) -> DataFrame:
+                buckets: "Buckets | Ranges | None" = None, **bucket_kw) -> DataFrame:
     """Add the ``columns`` of the previous (or next) row of the same key in
     ``order`` as ``prefix + column``; null for the first (last) row.  Also adds
     ``prefix + "exists"``."""
     keys = _keys(keys)
     order = [order] if isinstance(order, str) else list(order)
     forward = direction == "next"
-    if buckets is None:
-        buckets = plan_buckets(df, order[0], **bucket_kw)
+    ranges = _as_ranges(df, keys, order[0], buckets, bucket_kw)
     names = [f"{prefix}{c}" for c in columns] + [f"{prefix}exists"]
-    if buckets is None:
+    if ranges is None:
         return df.select("*", *[F.lit(None).alias(n) for n in names])
-    b = df.withColumn(BUCKET, buckets.column(_numeric(df, order[0])))
+    b = _with_bucket(df, keys, order[0], ranges)
     w = Window.partitionBy(*keys, BUCKET).orderBy(*order)
     shift = F.lead if forward else F.lag
     row = F.struct(*[F.col(c) for c in columns], F.lit(True).alias("__present"))
     local = b.withColumn("__n", shift(row, 1).over(w))
     pos = F.struct(*[F.col(o) for o in order])
     pick = F.min_by if forward else F.max_by
-    summary = b.groupBy(*keys, BUCKET).agg(pick(row, pos).alias("__edge"))
+    summary = b.where("__split").groupBy(*keys, BUCKET).agg(pick(row, pos).alias("__edge"))
     sw = Window.partitionBy(*keys).orderBy(BUCKET)
     neighbour = summary.select(*keys, BUCKET, shift(F.col("__edge"), 1).over(sw).alias("__nb"))
-    if not keys:
-        neighbour = F.broadcast(neighbour)
-    joined = join_on(local, neighbour, [*keys, BUCKET]) if keys else local.join(neighbour, BUCKET, "left")
+    joined = _join_summary(local, neighbour, keys, ranges)
     got = F.coalesce(F.col("__n"), F.col("__nb"))
     return joined.select(*df.columns, *[got[c].alias(f"{prefix}{c}") for c in columns],
                          F.coalesce(got["__present"], F.lit(False)).alias(f"{prefix}exists"))

@@ -75,22 +75,21 @@ def sessionize(df: DataFrame, keys, time: str, gap, order: Sequence[str] | None
     the rows is therefore spread over many tasks; per-session aggregates that
     follow are ordinary partial aggregates.
     """
-    from eventide.operators.ordered import BUCKET, _numeric, join_on, plan_buckets
+    from eventide.operators.ordered import BUCKET, _as_ranges, _join_summary, _with_bucket
 
     keys = [keys] if isinstance(keys, str) else list(keys or [])
     order = list(order or [time])
-    if buckets is None:
-        buckets = plan_buckets(df, order[0])
-    if buckets is None:
+    ranges = _as_ranges(df, keys, order[0], buckets, {})
+    if ranges is None:
         return df.withColumn(out, F.lit(None).cast("long"))
-    b = df.withColumn(BUCKET, buckets.column(_numeric(df, order[0])))
+    b = _with_bucket(df, keys, order[0], ranges)
     w = Window.partitionBy(*keys, BUCKET).orderBy(*order)
     prev_t = F.lag(time).over(w)
     local = (b.withColumn("__first", prev_t.isNull())
              .withColumn("__gap", F.when(~F.col("__first") & (F.col(time) - prev_t > gap), 1).otherwise(0))
              .withColumn("__inner", F.sum("__gap").over(w.rowsBetween(Window.unboundedPreceding, 0))))
     pos = F.struct(*[F.col(o) for o in order])
-    summary = local.groupBy(*keys, BUCKET).agg(F.min_by(time, pos).alias("__t0"), F.max_by(time, pos).alias("__t1"),
+    summary = local.where("__split").groupBy(*keys, BUCKET).agg(F.min_by(time, pos).alias("__t0"), F.max_by(time, pos).alias("__t1"),
                                                F.sum("__gap").alias("__gaps"))
     sw = Window.partitionBy(*keys).orderBy(BUCKET)
     prev_last = F.lag("__t1").over(sw)
@@ -99,6 +98,8 @@ def sessionize(df: DataFrame, keys, time: str, gap, order: Sequence[str] | None
     summary = summary.withColumn("__before", F.coalesce(
         F.sum(F.col("__opens") + F.col("__gaps")).over(sw.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
     offsets = summary.select(*keys, BUCKET, "__opens", "__before")
-    joined = join_on(local, offsets, [*keys, BUCKET]) if keys else local.join(F.broadcast(offsets), BUCKET, "left")
-    sid = (F.col("__before") + F.col("__opens") + F.col("__inner")).cast("long")
+    joined = _join_summary(local, offsets, keys, ranges)
+    # Keys kept whole have no summary: their first row opens session 1.
+    sid = (F.coalesce(F.col("__before"), F.lit(0)) + F.coalesce(F.col("__opens"), F.lit(1))
+           + F.col("__inner")).cast("long")
     return joined.select(*df.columns, sid.alias(out))

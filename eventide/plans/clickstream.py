@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from eventide.functions.time import with_processing_time
 from eventide.operators.aggregates import approx_distinct_window
 from eventide.operators.arrival import arrival_watermark, with_event_time
-from eventide.operators.ordered import plan_buckets, prefix_aggregate
+from eventide.operators.ordered import plan_buckets, plan_ranges, prefix_aggregate
 from eventide.operators.ranking import rank_rows, top_n_per_group
 from eventide.operators.windows import sessionize
 from eventide.session import table_path
@@ -171,7 +171,7 @@ def user_behavior_sessions(spark: SparkSession, root: str, gap_s: int = 1800) ->
     """Per-user sessions split by more than ``gap_s`` seconds of inactivity:
     start, end (last event + gap), events, views and distinct items."""
     ev = read_events(spark, root, "user_behavior", ["user_id", "item_id", "behavior", "ts"])
-    ranges = plan_buckets(read_table(spark, root, "user_behavior", ["ts"]), "ts")
+    ranges = plan_ranges(read_table(spark, root, "user_behavior", ["user_id", "ts"]), "user_id", "ts")
     s = sessionize(ev, "user_id", "ts", gap_s, ["ts", "seq"], buckets=ranges)
     g = s.groupBy("user_id", "session").agg(
         F.min("ts").alias("first"), F.max("ts").alias("last"), F.count(F.lit(1)).alias("n_events"),

@@ -24,12 +24,15 @@ def test_prefix_aggregate_matches_brute_force(spark, seed, n):
     rows = _rows(seed, n, ["a", "b", None])
     df = spark.createDataFrame(rows, "seq bigint, k string, v int")
     b = Buckets(lo=0, width=37, count=50 * n // 37 + 1)
-    got = prefix_aggregate(df, "k", "seq", [("s", "sum", "v"), ("mx", "max", "v"), ("c", "count", "v")],
-                           inclusive=False, buckets=b).collect()
-    out = {r.seq: (r.s, r.mx, r.c) for r in got}
-    for s, k, v in rows:
-        before = [x[2] for x in rows if x[1] == k and x[0] < s]
-        assert out[s] == (sum(before) if before else None, max(before) if before else None, len(before))
+    specs = [("s", "sum", "v"), ("mx", "max", "v"), ("c", "count", "v")]
+    every_key_split = prefix_aggregate(df, "k", "seq", specs, inclusive=False, buckets=b).collect()
+    hot_keys_split = prefix_aggregate(df, "k", "seq", specs, inclusive=False, hot_key_rows=3,
+                                      rows_per_bucket=4, min_buckets=1).collect()
+    for got in (every_key_split, hot_keys_split):
+        out = {r.seq: (r.s, r.mx, r.c) for r in got}
+        for s, k, v in rows:
+            before = [x[2] for x in rows if x[1] == k and x[0] < s]
+            assert out[s] == (sum(before) if before else None, max(before) if before else None, len(before))
 
 
 @settings(max_examples=6, deadline=None)
@@ -39,6 +42,9 @@ def test_keyed_shift_and_prior_max(spark, seed, n):
     df = spark.createDataFrame(rows, "seq bigint, k string, v int")
     b = Buckets(lo=0, width=23, count=50 * n // 23 + 1)
     prev = {r.seq: (r.prev_v, r.prev_exists) for r in keyed_shift(df, "k", "seq", ["v"], buckets=b).collect()}
+    hot = {r.seq: (r.prev_v, r.prev_exists) for r in keyed_shift(df, "k", "seq", ["v"], hot_key_rows=3,
+                                                                   rows_per_bucket=4, min_buckets=1).collect()}
+    assert hot == prev
     nxt = {r.seq: r.next_v for r in keyed_shift(df, "k", "seq", ["v"], "next", "next_", buckets=b).collect()}
     wm = {r.seq: r.W for r in prior_max(df, "v", "seq", buckets=b).collect()}
     for s, k, v in rows:
@@ -81,6 +87,10 @@ def test_sessionize_matches_brute_force(spark, seed, n):
         out.append((seq, k, t))
     df = spark.createDataFrame(out, "seq bigint, k string, t bigint")
     got = {r.seq: r.session for r in sessionize(df, "k", "t", 5, ["t", "seq"], buckets=Buckets(0, 7, 60 * n // 7 + 2)).collect()}
+    from eventide.operators.ordered import plan_ranges
+    ranges = plan_ranges(df, "k", "t", hot_key_rows=3, rows_per_bucket=4, min_buckets=1)
+    hot = {r.seq: r.session for r in sessionize(df, "k", "t", 5, ["t", "seq"], buckets=ranges).collect()}
+    assert hot == got
     for k in {r[1] for r in out}:
         mine = sorted((r for r in out if r[1] == k), key=lambda r: (r[2], r[0]))
         sid, prev = 0, None
