@@ -30,6 +30,20 @@ from eventide.streaming.runner import (Progress, read_batches, run_available, st
                                        with_batch_watermark, write_batch)
 
 
+def persisted(fn):
+    """Run a micro-batch function on the batch kept in memory: the batch is
+    used by several actions and would otherwise be recomputed for each."""
+
+    def run(b: DataFrame, bid: int) -> None:
+        b = b.persist()
+        try:
+            fn(b, bid)
+        finally:
+            b.unpersist()
+
+    return run
+
+
 def _keyed_result(spark: SparkSession, path: str, schema: str) -> DataFrame:
     try:
         return read_keyed_table(spark, path)
@@ -142,7 +156,7 @@ def payment_reconciliation_stream(spark: SparkSession, root: str) -> DataFrame:
         write_batch(waiting.select("tx_id", "__side", "__row"), f"{base}/waiting", bid)
         prog.save(bid, {"batch": bid})
 
-    run_available(u, f"{base}/checkpoint", batch=batch)
+    run_available(u, f"{base}/checkpoint", batch=persisted(batch))
     return read_batches(spark, f"{base}/matches", _MATCH)
 
 
@@ -205,7 +219,7 @@ def hot_items_sliding_stream(spark: SparkSession, root: str, size_s: int = 3600,
             closed = upto
         prog.save(bid, {"max_ts": new_max, "closed_upto": closed})
 
-    run_available(src, f"{base}/checkpoint", batch=batch)
+    run_available(src, f"{base}/checkpoint", batch=persisted(batch))
     st = prog.latest()
     landed = read_batches(spark, landed_path, schema)
     if landed.head(1):
@@ -236,7 +250,7 @@ def sensor_topic_window_sums_stream(spark: SparkSession, root: str, delay_ms: in
         write_batch(partial, f"{base}/partials", bid)
         prog.save(bid, {"max_ts": _batch_max(b, "ts", carried)})
 
-    run_available(m, f"{base}/checkpoint", batch=batch)
+    run_available(m, f"{base}/checkpoint", batch=persisted(batch))
     p = read_batches(spark, f"{base}/partials", "id string, w_start_ms bigint, n bigint, vc_sum bigint")
     g = p.groupBy("id", "w_start_ms").agg(F.sum("n").alias("n"), F.sum("vc_sum").alias("vc_sum"))
     return g.select("id", F.timestamp_millis("w_start_ms").alias("w_start"),
@@ -272,7 +286,7 @@ def login_alert_stream(spark: SparkSession, root: str, within_s: int = 2, delay_
         write_batch(keep, f"{base}/buffer", bid)
         prog.save(bid, {"max_ts": new_max, "bound": new_bound if new_bound is not None else bound, "batch": bid})
 
-    run_available(src, f"{base}/checkpoint", batch=batch)
+    run_available(src, f"{base}/checkpoint", batch=persisted(batch))
     st = prog.latest()
     alerts = read_batches(spark, f"{base}/alerts",
                           "user_id bigint, first_seq bigint, second_seq bigint, first_ts bigint, second_ts bigint")
@@ -325,7 +339,7 @@ def ad_blacklist_stream(spark: SparkSession, root: str, limit: int = 100, delay_
         write_batch(state, f"{base}/state", bid)
         prog.save(bid, {"max_ts": new_max, "batch": bid})
 
-    run_available(src, f"{base}/checkpoint", batch=batch)
+    run_available(src, f"{base}/checkpoint", batch=persisted(batch))
     cols = "user_id bigint, ad_id bigint, day date, n bigint, route string"
     return read_batches(spark, f"{base}/passes", cols).unionByName(read_batches(spark, f"{base}/warnings", cols))
 
@@ -417,7 +431,7 @@ def order_timeout_stream(spark: SparkSession, root: str, pay_within: int = 900,
         d.unpersist()
         prog.save(bid, {"max_ts": new_max, "batch": bid})
 
-    run_available(src, f"{base}/checkpoint", batch=batch)
+    run_available(src, f"{base}/checkpoint", batch=persisted(batch))
     st = prog.latest()
     out = read_batches(spark, f"{base}/decisions", "order_id bigint, status string")
     if st.get("batch") is not None:
