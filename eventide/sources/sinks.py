@@ -155,8 +155,18 @@ def write_topic(messages: DataFrame, target: str, servers: str | None = None) ->
 
 
 def read_topic(spark: SparkSession, source: str, servers: str | None = None, streaming: bool = False,
-               starting: str = "latest") -> DataFrame:
-    """Read a topic's messages (``value`` as text) from Kafka or a folder."""
+               starting: str = "latest", schema: str | None = None) -> DataFrame:
+    """Read a topic's messages (``value`` as text) from Kafka or a folder;
+    with ``schema`` the JSON values are decoded into typed columns (null
+    when malformed)."""
+    raw = _read_topic_raw(spark, source, servers, streaming, starting)
+    if schema is None:
+        return raw
+    return raw.select("*", F.from_json(F.col("value"), schema).alias("record")).select("*", "record.*").drop("record")
+
+
+def _read_topic_raw(spark: SparkSession, source: str, servers: str | None, streaming: bool,
+                    starting: str) -> DataFrame:
     if servers:
         reader = spark.readStream if streaming else spark.read
         raw = (reader.format("kafka").option("kafka.bootstrap.servers", servers)

@@ -91,3 +91,57 @@ def test_sources_and_sinks(spark, tmp_path):
                    F.col("id") == "sensor_1", str(tmp_path / "out"), str(tmp_path / "ck"))
     q.awaitTermination()
     assert [json.loads(r.value) for r in spark.read.parquet(str(tmp_path / "out")).collect()] == [{"id": "sensor_1", "ts": 1}]
+
+
+def test_over_rows_frames(spark):
+    from eventide.operators.aggregates import over_rows
+
+    rows = [(i, "a" if i % 2 else "b", v) for i, v in enumerate([1, 2, 3, 4, 5, 6, 7, 8])]
+    df = spark.createDataFrame(rows, "seq bigint, k string, v int")
+    got = {r.seq: r.s for r in over_rows(df, "k", ["seq"], "v", "s", n=2).collect()}
+    for s, k, _ in rows:
+        mine = [x[2] for x in rows if x[1] == k and x[0] <= s][-3:]
+        assert got[s] == sum(mine)
+
+
+class FileHash:
+    """A made-up hash store client for the test: appends field/value pairs to
+    one file per writer; the latest write of a field wins when read back."""
+
+    def __init__(self, folder):
+        import uuid
+        self.path = f"{folder}/{uuid.uuid4()}.jsonl"
+
+    def hset_many(self, name, entries):
+        import time
+        with open(self.path, "a") as f:
+            for k, v in entries:
+                f.write(json.dumps([name, k, v, time.time_ns()]) + "\n")
+
+    def close(self):
+        pass
+
+
+def test_write_hash_is_idempotent(spark, tmp_path):
+    from eventide.sources.sinks import write_hash
+
+    folder = str(tmp_path)
+    df = spark.createDataFrame([("s1", '{"sum": 3}'), ("s2", '{"sum": 5}')], "field string, value string").repartition(2)
+    write_hash(df, "sums", "field", "value", lambda: FileHash(folder), batch=1)
+    write_hash(df, "sums", "field", "value", lambda: FileHash(folder), batch=1)
+    latest = {}
+    for p in tmp_path.iterdir():
+        for line in p.read_text().splitlines():
+            name, k, v, t = json.loads(line)
+            if k not in latest or t > latest[k][1]:
+                latest[k] = (v, t)
+    assert {k: v for k, (v, _) in latest.items()} == {"s1": '{"sum": 3}', "s2": '{"sum": 5}'}
+
+
+def test_read_topic_with_schema(spark, tmp_path):
+    from eventide.sources.sinks import read_topic, to_messages, write_topic
+
+    df = spark.createDataFrame([("sensor_1", 5, 7)], "id string, ts bigint, vc int")
+    write_topic(to_messages(df, ["id", "ts", "vc"]), str(tmp_path / "t"))
+    got = read_topic(spark, str(tmp_path / "t"), schema="id string, ts bigint, vc int").collect()
+    assert [(r.id, r.ts, r.vc) for r in got] == [("sensor_1", 5, 7)]
