@@ -92,7 +92,7 @@ def level_arithmetic(spark: SparkSession, root: str) -> DataFrame:
     r = readings(spark, root)
     v = F.col("vc").cast("long")
     return r.select("seq", (v * v).alias("vc_sq"), (F.col("vc") % 2 == 0).alias("is_even"),
-                    (F.col("ts") / 1000).cast("long").alias("ts_s"),
+                    F.expr("ts div 1000").alias("ts_s"),
                     F.abs(F.col("vc") - 50).alias("dist50"))
 
 

@@ -24,6 +24,9 @@ DEFAULT_CONF = {
 
 WAREHOUSE_CONF = "spark.eventide.warehouse"
 
+# Layout version of the tables jobs write (keyed tables, landed logs).
+TABLES_VERSION = 1
+
 
 def build_session(app: str = "eventide", master: str | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:
@@ -67,7 +70,7 @@ def warehouse_dir(spark: SparkSession) -> str:
     sub-folder of the checkpoint folder."""
     path = spark.conf.get(WAREHOUSE_CONF, None)
     if not path:
-        path = checkpoint_dir(spark) + "/eventide-tables"
+        path = checkpoint_dir(spark) + f"/eventide-tables-v{TABLES_VERSION}"
     return path.rstrip("/")
 
 

@@ -32,6 +32,10 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files: int | Non
 
 STATE_LABEL_CONF = "spark.eventide.stateLabel"
 
+# Layout version of the state kept by continuous jobs; a new layout starts
+# new state instead of resuming an incompatible one.
+STATE_VERSION = 1
+
 
 def stream_dir(spark: SparkSession, job: str, root: str) -> str:
     """Folder holding a streaming job's checkpoint and state.  The optional
@@ -39,7 +43,7 @@ def stream_dir(spark: SparkSession, job: str, root: str) -> str:
     state, for example to replay the same input as a new job."""
     label = spark.conf.get(STATE_LABEL_CONF, None)
     suffix = f"/{label}" if label else ""
-    return f"{checkpoint_dir(spark)}/eventide-streams/{job}/{source_tag(root)}{suffix}"
+    return f"{checkpoint_dir(spark)}/eventide-streams-v{STATE_VERSION}/{job}/{source_tag(root)}{suffix}"
 
 
 def run_available(df: DataFrame, checkpoint: str, *, output_mode: str = "append",
