@@ -100,23 +100,32 @@ def upsert_table(df: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
     return spark.read.parquet(f"{path}/{target}")
 
 
+_PARTS = "_PARTS"
+
+
+def read_ledger(spark: SparkSession, path: str) -> DataFrame:
+    """Content of an append-only ledger: the union of its committed parts."""
+    listed = _read_text(spark, f"{path}/{_PARTS}")
+    if not listed:
+        raise FileNotFoundError(f"no ledger at {path}")
+    return spark.read.parquet(*[f"{path}/{p}" for p in listed.split(",")])
+
+
 def merge_new_rows(df: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
-    """Add the rows of ``df`` whose key the keyed table lacks (insert-only
-    merge): rerunning on the same or extended input never adds a second row
-    for a key.  Returns the new content."""
+    """Insert-only merge into an append-only ledger: the rows of ``df`` whose
+    key the ledger lacks are written as one new part, then the part list is
+    updated atomically.  A rerun on the same or extended input writes only
+    unseen keys (never rewriting what is there).  ``df`` must hold one row
+    per key.  Returns the ledger content."""
     spark = df.sparkSession
     keys = list(keys)
-    version = current_version(spark, path)
-    if version is None:
-        return upsert_table(df, path, keys)
-    number = int(version[1:]) + 1
-    old = spark.read.parquet(f"{path}/{version}")
-    fresh = _anti_join(df, old.select(*keys), keys)
-    merged = old.unionByName(fresh)
-    target = f"v{number:08d}"
-    merged.write.mode("overwrite").parquet(f"{path}/{target}")
-    _write_text(spark, f"{path}/{_POINTER}", target)
-    return spark.read.parquet(f"{path}/{target}")
+    listed = _read_text(spark, f"{path}/{_PARTS}")
+    parts = listed.split(",") if listed else []
+    fresh = df if not parts else _anti_join(df, read_ledger(spark, path).select(*keys), keys)
+    name = f"part-{len(parts) + 1:08d}"
+    fresh.write.mode("overwrite").parquet(f"{path}/{name}")
+    _write_text(spark, f"{path}/{_PARTS}", ",".join([*parts, name]))
+    return read_ledger(spark, path)
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = "|", mode: str = "overwrite") -> None:

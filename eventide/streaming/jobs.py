@@ -174,10 +174,11 @@ def _hot_windows(landed: DataFrame, lo, hi, size_s: int, slide_s: int, delay_s:
     views ``(item_id, ts, W)``."""
     per = size_s // slide_s
     rows = landed
+    # Landed views are partitioned by hour of ts: the hour bounds prune them.
     if lo is not None:
-        rows = rows.where(F.col("ts") > lo - size_s)
+        rows = rows.where((F.col("hour") >= (lo - size_s) // 3600) & (F.col("ts") > lo - size_s))
     if hi is not None:
-        rows = rows.where(F.col("ts") < hi)
+        rows = rows.where((F.col("hour") <= hi // 3600) & (F.col("ts") < hi))
     base = F.floor(F.col("ts") / slide_s)
     ends = rows.select("item_id", "W", F.explode(F.sequence(F.lit(1), F.lit(per))).alias("k"), base.alias("b"))
     ends = ends.select("item_id", "W", ((F.col("b") + F.col("k")) * slide_s).alias("e"))
@@ -201,13 +202,15 @@ def hot_items_sliding_stream(spark: SparkSession, root: str, size_s: int = 3600,
     landed_path, result = f"{base}/landed", f"{base}/result"
     prog = Progress(spark, f"{base}/progress")
     src = stream_table(spark, root, "user_behavior").select("seq", "item_id", "behavior", "ts").dropDuplicates(["seq"])
-    schema = "item_id bigint, ts bigint, W bigint"
+    schema = "item_id bigint, ts bigint, W bigint, hour bigint"
 
     def batch(b: DataFrame, bid: int) -> None:
         st = prog.before(bid)
         carried, closed = st.get("max_ts"), st.get("closed_upto")
         wm = with_batch_watermark(b, "ts", "seq", carried)
-        write_batch(wm.where(F.col("behavior") == "pv").select("item_id", "ts", "W"), landed_path, bid)
+        views = wm.where(F.col("behavior") == "pv").select("item_id", "ts", "W",
+                                                          F.floor(F.col("ts") / 3600).alias("hour"))
+        write_batch(views, landed_path, bid, partition_by="hour")
         new_max = _batch_max(b, "ts", carried)
         if new_max is None:
             prog.save(bid, st)

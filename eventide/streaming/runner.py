@@ -61,10 +61,14 @@ def run_available(df: DataFrame, checkpoint: str, *, output_mode: str = "append"
     q.awaitTermination()
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch's rows to their own partition, replacing what a
-    replay of the same batch wrote before."""
-    df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: str | None = None) -> None:
+    """Write one micro-batch's rows to their own folder, replacing what a
+    replay of the same batch wrote before; ``partition_by`` sub-divides it
+    so later reads can skip what they do not need."""
+    w = df.write.mode("overwrite")
+    if partition_by:
+        w = w.partitionBy(partition_by)
+    w.parquet(f"{path}/batch_id={batch_id}")
 
 
 def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:

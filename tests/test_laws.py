@@ -175,3 +175,19 @@ def test_greedy_matches_brute_force(spark, root_odd):
                 want.append((sid, seq, n, rows[i + n][0]))
     got = sorted((r.id, r.first_seq, r.n, r.end_seq) for r in sensors.match_greedy(spark, root_odd).collect())
     assert got == sorted(want)
+
+
+def test_landing_rerun_adds_only_unseen_events(spark, root_odd, tmp_path):
+    import os
+
+    src = spark.read.parquet(os.path.join(root_odd, "user_behavior.parquet"))
+    cut = src.approxQuantile("seq", [0.5], 0.0)[0]
+    root = str(tmp_path)
+    src.where(src.seq <= cut).write.parquet(os.path.join(root, "user_behavior.parquet"))
+    first = clickstream.dedup_redelivered_events(spark, root).count()
+    again = clickstream.dedup_redelivered_events(spark, root).count()
+    assert first == again
+    src.where(src.seq > cut).write.mode("append").parquet(os.path.join(root, "user_behavior.parquet"))
+    full = clickstream.dedup_redelivered_events(spark, root)
+    _, n = duck_rows("SELECT count(DISTINCT seq) FROM user_behavior", root_odd)
+    assert full.count() == n[0][0] == full.select("seq").distinct().count()
