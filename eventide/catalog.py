@@ -36,6 +36,8 @@ JOBS = {
     "province_ad_clicks_hourly": ads.province_ad_clicks_hourly,
     "top_ads_per_province_day": ads.top_ads_per_province_day,
     "ad_click_bursts": ads.ad_click_bursts,
+    "unmatched_receipts": orders.unmatched_receipts,
+    "sensor_hourly_levels": sensors.sensor_hourly_levels,
     "login_attack_bursts": logins.login_attack_bursts,
     "login_failure_alerts": logins.login_failure_alerts,
     "order_timeout_watch": orders.order_timeout_watch,
@@ -197,5 +199,7 @@ REFERENCE_SQL = {
     "order_timeout_stream": events_sql.ORDER_TIMEOUT_STREAM_SQL,
     "keyed_process_function": events_sql.ORDER_TIMEOUT_STREAM_SQL,
     "ad_click_bursts": events_sql.AD_CLICK_BURSTS_SQL,
+    "unmatched_receipts": events_sql.UNMATCHED_RECEIPTS_SQL,
+    "sensor_hourly_levels": sensors_sql.SENSOR_HOURLY_LEVELS_SQL,
     "login_attack_bursts": events_sql.LOGIN_ATTACK_BURSTS_SQL,
 }

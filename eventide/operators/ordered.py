@@ -45,6 +45,7 @@ class Buckets:
     lo: int
     width: int
     count: int
+    rows: int = 0
 
     def column(self, x: Column) -> Column:
         raw = F.floor((x - F.lit(self.lo)) / F.lit(self.width)).cast("long")
@@ -78,6 +79,9 @@ def plan_ranges(df: DataFrame, keys, order_col: str, *, hot_key_rows: int = HOT_
     buckets = plan_buckets(df, order_col, **bucket_kw)
     if buckets is None or not keys:
         return None if buckets is None else Ranges(buckets)
+    if buckets.rows <= hot_key_rows:
+        # No key can hold more rows than the whole input.
+        return Ranges(buckets, df.select(*keys).limit(0), 0)
     hot = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > hot_key_rows).select(*keys)
     hot_count = hot.count()
     if hot_count > MAX_HOT_KEYS:
@@ -100,7 +104,7 @@ def plan_buckets(df: DataFrame, order_col: str, *, rows_per_bucket: int = 1 << 2
     nb = min(max(min_buckets, math.ceil(n / rows_per_bucket)), max_buckets)
     width = max(1, math.ceil((hi - lo + 1) / nb))
     nb = max(1, math.ceil((hi - lo + 1) / width))
-    return Buckets(lo, width, nb)
+    return Buckets(lo, width, nb, n)
 
 
 def join_on(left: DataFrame, right: DataFrame, cols: Sequence[str], how: str = "left") -> DataFrame:

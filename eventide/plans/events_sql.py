@@ -290,3 +290,7 @@ s AS (SELECT *, sum(brk) OVER (PARTITION BY user_id ORDER BY ts, seq) AS sid FRO
 SELECT user_id, make_timestamp(min(ts) * 1000000) AS burst_start, make_timestamp(max(ts) * 1000000) AS burst_end,
        count(*) AS attempts, count(*) FILTER (WHERE lower(event_type) = 'fail') AS fails
 FROM s GROUP BY user_id, sid HAVING count(*) >= 5"""
+
+UNMATCHED_RECEIPTS_SQL = """
+SELECT seq, tx_id, pay_channel, ts FROM (SELECT DISTINCT seq, tx_id, pay_channel, ts FROM receipt_log) r
+WHERE NOT EXISTS (SELECT 1 FROM order_log o WHERE o.tx_id = r.tx_id)"""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from eventide.operators.arrival import arrival_watermark
 from eventide.operators.joins import match_once, window_join
 from eventide.operators.udfs import KeyedProcessFunction, keyed_process
-from eventide.sources.tables import read_events
+from eventide.sources.tables import read_events, read_table
 
 
 def classify_orders(events: DataFrame, pay_within: int = 900, wait: int = 1200) -> DataFrame:
@@ -142,3 +142,12 @@ def keyed_process_function(spark: SparkSession, root: str, pay_within: int = 900
     timed = arrival_watermark(events, "ts")
     return keyed_process(timed, ["order_id"], ["seq"], "ts", lambda: OrderWatch(pay_within, wait),
                          "order_id bigint, status string", delay=delay, watermark="W")
+
+
+def unmatched_receipts(spark: SparkSession, root: str) -> DataFrame:
+    """Receipts naming no payment: their ``tx_id`` (exact) appears on no
+    order event.  Output ``seq, tx_id, pay_channel, ts``, one per receipt."""
+    receipts = read_events(spark, root, "receipt_log", ["tx_id", "pay_channel", "ts"])
+    known = read_table(spark, root, "order_log", ["tx_id"]).where(
+        F.col("tx_id").isNotNull() & (F.col("tx_id") != "")).distinct()
+    return receipts.join(known, "tx_id", "left_anti").select("seq", "tx_id", "pay_channel", "ts")

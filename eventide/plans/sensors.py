@@ -195,6 +195,16 @@ def top2_levels_per_sensor(spark: SparkSession, root: str) -> DataFrame:
     return t.select("id", "vc", F.col("rnk").cast("int"))
 
 
+def sensor_hourly_levels(spark: SparkSession, root: str) -> DataFrame:
+    """Per sensor and hour of reading time: readings, lowest, highest and mean
+    level."""
+    r = readings(spark, root)
+    hour = F.timestamp_millis(F.col("ts") - F.pmod("ts", F.lit(3_600_000)))
+    return r.groupBy("id", hour.alias("w_start")).agg(
+        F.count(F.lit(1)).alias("n"), F.min("vc").alias("vc_min"), F.max("vc").alias("vc_max"),
+        F.avg("vc").alias("vc_avg"))
+
+
 def level_sum_at_least_20(spark: SparkSession, root: str) -> DataFrame:
     r = readings(spark, root).where(F.col("vc") >= 20)
     return group_aggregate(r, ["id"], F.sum(F.col("vc").cast("long")).alias("vc_sum"))

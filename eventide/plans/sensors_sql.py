@@ -260,3 +260,8 @@ JOIN kept e ON e.id = a2.id AND e.pos = a2.pos + 1
 WHERE e.vc <= 80""")
 
 SENSOR_QUARANTINE_STREAM_SQL = PARSE_SENSOR_LINES_SQL
+
+SENSOR_HOURLY_LEVELS_SQL = ("WITH " + READINGS + """
+SELECT id, make_timestamp((ts - ((ts % 3600000) + 3600000) % 3600000) * 1000) AS w_start, count(*) AS n,
+       min(vc) AS vc_min, max(vc) AS vc_max, avg(vc) AS vc_avg
+FROM readings GROUP BY ALL""")

@@ -66,3 +66,27 @@ def test_reconciliation_stream_laws(spark, root_odd):
     # In one micro-batch the stream pairs exactly as the batch job does.
     batch = {(r.tx_id, r.order_seq, r.receipt_seq) for r in orders.payment_reconciliation(spark, root_odd).collect()}
     assert pairs == batch
+
+
+def test_reconciliation_stream_resumes(spark, root_odd, tmp_path):
+    import os
+
+    root = str(tmp_path)
+    halves = {}
+    for name in ("order_log", "receipt_log"):
+        df = spark.read.parquet(os.path.join(root_odd, f"{name}.parquet"))
+        cut = df.approxQuantile("seq", [0.5], 0.0)[0]
+        df.where(df.seq <= cut).write.parquet(os.path.join(root, f"{name}.parquet"))
+        halves[name] = df.where(df.seq > cut)
+    streams.payment_reconciliation_stream(spark, root).count()
+    for name, rest in halves.items():
+        rest.write.mode("append").parquet(os.path.join(root, f"{name}.parquet"))
+    got = streams.payment_reconciliation_stream(spark, root).collect()
+    assert len({r.order_seq for r in got}) == len(got) == len({r.receipt_seq for r in got})
+    _, one_each = duck_rows("""
+        WITH o AS (SELECT DISTINCT seq, tx_id FROM order_log WHERE tx_id IS NOT NULL AND tx_id <> ''),
+        r AS (SELECT DISTINCT seq, tx_id FROM receipt_log),
+        oc AS (SELECT tx_id, count(*) n, min(seq) s FROM o GROUP BY tx_id),
+        rc AS (SELECT tx_id, count(*) n, min(seq) s FROM r GROUP BY tx_id)
+        SELECT oc.tx_id, oc.s, rc.s FROM oc JOIN rc USING (tx_id) WHERE oc.n = 1 AND rc.n = 1""", root_odd)
+    assert set(one_each) <= {(r.tx_id, r.order_seq, r.receipt_seq) for r in got}
