@@ -18,14 +18,14 @@ from eventide.operators.aggregates import group_aggregate, jump_alerts, over_row
 from eventide.operators.arrival import arrival_watermark
 from eventide.operators.lateness import allowed_lateness, event_time_timer, late_rows, processing_time_timer
 from eventide.operators.joins import as_of_lookup
-from eventide.operators.ordered import keyed_shift, prefix_aggregate
+from eventide.operators.ordered import prefix_aggregate
 from eventide.operators.ranking import top_n_per_group
 from eventide.operators.relational import dedup_first, partition_by_key, rebalance, route, union_all
 from eventide.operators.running import first_values, retract_changelog, rolling_max_by, running_top_k
 from eventide.operators.udfs import SplitParts, code_point_length, map_with_resource, scalar_udf, table_udf
 from eventide.operators.windows import window_collect
 from eventide.session import table_path
-from eventide.sources.sensors import parse_records, quarantined_lines, readings, topic_readings
+from eventide.sources.sensors import parse_records, readings, topic_readings
 from eventide.sources.sinks import (read_delimited, to_messages, upsert_table, write_delimited, write_documents,
                                     write_table)
 from eventide.sources.tables import one_per_position, read_table
