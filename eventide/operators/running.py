@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventide.operators.ordered import BUCKET, _numeric, join_on, plan_buckets, prefix_aggregate
+from eventide.operators.ordered import BUCKET, _join_summary, _with_bucket, join_on, plan_ranges, prefix_aggregate
 from eventide.operators.udfs import KeyScanner, scan_sorted_keys
 
 
@@ -79,7 +79,7 @@ class _TopKScanner(KeyScanner):
         return [tuple(r[c] for c in self.passthrough) + (sorted(self.heap, reverse=True),)]
 
 
-def running_top_k(df: DataFrame, keys, order: str, value: str, k: int, out: str = "top") -> DataFrame:
+def running_top_k(df: DataFrame, keys, order: str, value: str, k: int, out: str = "top", **range_kw) -> DataFrame:
     """After each row, the key's ``k`` largest ``value`` so far (descending,
     repeats kept).
 
@@ -90,22 +90,23 @@ def running_top_k(df: DataFrame, keys, order: str, value: str, k: int, out: str
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     vt = df.schema[value].dataType.simpleString()
-    buckets = plan_buckets(df, order)
-    if buckets is None:
+    ranges = plan_ranges(df, keys, order, **range_kw)
+    if ranges is None:
         return df.select(*keys, order).withColumn(out, F.array().cast(f"array<{vt}>"))
-    b = df.select(*keys, order, value).withColumn(BUCKET, buckets.column(_numeric(df, order)))
+    b = _with_bucket(df.select(*keys, order, value), keys, order, ranges)
     pass_cols = [*keys, BUCKET, order]
     types = {f.name: f.dataType.simpleString() for f in b.schema.fields}
     local_schema = ", ".join(f"{c} {types[c]}" for c in pass_cols) + f", __local array<{vt}>"
-    local = scan_sorted_keys(b, [*keys, BUCKET], [order],
+    local = scan_sorted_keys(b.drop("__split"), [*keys, BUCKET], [order],
                              lambda: _TopKScanner(k, value, pass_cols), local_schema)
     from eventide.operators.ranking import top_n_per_group
-    per_range = (top_n_per_group(b, [*keys, BUCKET], [F.desc(value)], k, "__r")
+    # Only keys split into ranges need the k largest of their earlier ranges.
+    per_range = (top_n_per_group(b.where("__split"), [*keys, BUCKET], [F.desc(value)], k, "__r")
                  .groupBy(*keys, BUCKET).agg(F.collect_list(value).alias(value)))
     earlier_schema = ", ".join(f"{c} {types[c]}" for c in [*keys, BUCKET]) + f", __earlier array<{vt}>"
     earlier = scan_sorted_keys(per_range, keys, [BUCKET],
                                lambda: _TopKScanner(k, value, [*keys, BUCKET], emit_before=True), earlier_schema)
-    joined = join_on(local, earlier, [*keys, BUCKET])
+    joined = _join_summary(local, earlier, keys, ranges)
     merged = F.slice(F.sort_array(F.concat(F.col("__local"), F.coalesce(F.col("__earlier"),
                                                                         F.array().cast(f"array<{vt}>"))), False), 1, k)
     return joined.select(*keys, order, merged.alias(out))

@@ -59,10 +59,13 @@ def test_keyed_shift_and_prior_max(spark, seed, n):
 def test_running_top_k_with_ties(spark):
     rows = [(i, "a" if i % 3 else "b", v) for i, v in enumerate([5, 9, 9, 1, 9, 7, 3, 12, 0, 12, 2, 4])]
     df = spark.createDataFrame(rows, "seq bigint, id string, vc int")
-    got = {r.seq: r.top for r in running_top_k(df, "id", "seq", "vc", 3, "top").collect()}
-    for s, k, v in rows:
-        so_far = sorted((x[2] for x in rows if x[1] == k and x[0] <= s), reverse=True)[:3]
-        assert got[s] == so_far
+    whole = {r.seq: r.top for r in running_top_k(df, "id", "seq", "vc", 3, "top").collect()}
+    split = {r.seq: r.top for r in running_top_k(df, "id", "seq", "vc", 3, "top", hot_key_rows=2,
+                                                 rows_per_bucket=2, min_buckets=1).collect()}
+    for got in (whole, split):
+        for s, k, v in rows:
+            so_far = sorted((x[2] for x in rows if x[1] == k and x[0] <= s), reverse=True)[:3]
+            assert got[s] == so_far
 
 
 def test_empty_input(spark):
