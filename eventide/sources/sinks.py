@@ -201,6 +201,27 @@ class HashStore:
         pass
 
 
+class RedisHashStore(HashStore):
+    """``HashStore`` on a Redis server (needs the ``redis`` package on the
+    executors): one pipelined ``HSET`` per batch of entries."""
+
+    def __init__(self, host: str = "localhost", port: int = 6379, db: int = 0):
+        try:
+            import redis
+        except ImportError as e:
+            raise RuntimeError("the redis package is not installed") from e
+        self.client = redis.Redis(host=host, port=port, db=db)
+
+    def hset_many(self, name: str, entries: Iterable[tuple[str, str]]) -> None:
+        pipe = self.client.pipeline(transaction=False)
+        for k, v in entries:
+            pipe.hset(name, k, v)
+        pipe.execute()
+
+    def close(self) -> None:
+        self.client.close()
+
+
 def write_hash(df: DataFrame, name: str, field: str, value: str,
                client_factory: Callable[[], HashStore], batch: int = 1000) -> None:
     """Write ``(field, value)`` pairs to the hash ``name``, one pipelined
