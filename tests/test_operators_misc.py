@@ -145,3 +145,23 @@ def test_read_topic_with_schema(spark, tmp_path):
     write_topic(to_messages(df, ["id", "ts", "vc"]), str(tmp_path / "t"))
     got = read_topic(spark, str(tmp_path / "t"), schema="id string, ts bigint, vc int").collect()
     assert [(r.id, r.ts, r.vc) for r in got] == [("sensor_1", 5, 7)]
+
+
+def test_registered_functions_agree_in_sql_and_inline(spark):
+    from eventide.operators.udfs import SplitParts, code_point_length, scalar_udf, table_udf
+
+    # Ids made up for the test, with accents, Chinese script and odd underscores.
+    ids = [("sensor_12",), ("é_x",), ("传感器_1",), ("__a__b_",), ("___",), ("plain",)]
+    df = spark.createDataFrame(ids, "id string")
+    length = scalar_udf(spark, code_point_length, "int", "id_len_t")
+    inline = {r.id: r.n for r in df.select("id", length("id").alias("n")).collect()}
+    df.createOrReplaceTempView("ids_t")
+    in_sql = {r.id: r.n for r in spark.sql("SELECT id, id_len_t(id) AS n FROM ids_t").collect()}
+    assert inline == in_sql == {i: len(i) for (i,) in ids}
+
+    table_udf(spark, SplitParts, "split_parts_t")
+    sql_rows = sorted(map(tuple, spark.sql("SELECT i.id, p.word FROM ids_t i, LATERAL split_parts_t(i.id) p").collect()))
+    api_rows = sorted(map(tuple, df.lateralJoin(SplitParts(F.col("id").outer())).select("id", "word").collect()))
+    assert sql_rows == api_rows
+    assert sorted(w for i, w in sql_rows if i == "__a__b_") == sorted(["", "", "a", "", "b"])
+    assert all(i != "___" for i, _ in sql_rows)
