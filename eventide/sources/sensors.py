@@ -19,24 +19,43 @@ from eventide.sources.tables import one_per_position, read_table
 
 READING_SCHEMA = "id string, ts bigint, vc int"
 
-# Whole-line shape of a valid reading; trailing commas are empty trailing fields.
-LINE_PATTERN = r"^([^,]+),(-?[0-9]+),(-?[0-9]+),*\z"
-
-
-def parse_line(line: Column) -> tuple[Column, Column, Column, Column]:
-    """(valid, id, ts, vc) of one raw line."""
-    shaped = F.coalesce(line.rlike(LINE_PATTERN), F.lit(False))
-    sid = F.regexp_extract(line, LINE_PATTERN, 1)
-    ts = F.regexp_extract(line, LINE_PATTERN, 2).try_cast("bigint")
-    vc = F.regexp_extract(line, LINE_PATTERN, 3).try_cast("int")
-    valid = shaped & ts.isNotNull() & vc.isNotNull()
-    return valid, sid, ts, vc
+_INTEGRAL = {"tinyint", "smallint", "int", "bigint"}
+
+
+def parse_delimited(lines: DataFrame, schema: str, sep: str = ",", line: str = "line",
+                    nonempty_text: bool = True) -> DataFrame:
+    """Parse delimited text lines into typed fields, marking each line valid.
+
+    A line is split on ``sep`` with empty trailing fields dropped; it is valid
+    when exactly as many fields remain as ``schema`` has, every integral field
+    is an optional ``-`` and ASCII digits that fit its type, and (with
+    ``nonempty_text``) every text field is non-empty.  Adds ``valid`` and the
+    typed fields (null where invalid); nothing is trimmed.  ``schema`` holds
+    text and integral fields, for example ``"id string, ts bigint, vc int"``.
+    """
+    from eventide.functions.text import split_keep_inner
+
+    fields = [f.strip().split() for f in schema.split(",")]
+    parts = split_keep_inner(F.col(line), sep)
+    valid = F.size(parts) == len(fields)
+    typed = []
+    for i, (name, typ) in enumerate(fields):
+        raw = F.try_element_at(parts, F.lit(i + 1))
+        if typ.lower() in _INTEGRAL:
+            value = raw.try_cast(typ)
+            ok = F.coalesce(raw.rlike(r"^-?[0-9]+\z"), F.lit(False)) & value.isNotNull()
+        else:
+            value = raw.cast(typ)
+            ok = (F.length(raw) > 0) if nonempty_text else F.lit(True)
+        valid = valid & F.coalesce(ok, F.lit(False))
+        typed.append(value.alias(name))
+    keep = [c for c in lines.columns if c not in {"valid", *[n for n, _ in fields]}]
+    return lines.select(*keep, F.coalesce(valid, F.lit(False)).alias("valid"), *typed)
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Add ``valid``, ``id``, ``ts`` and ``vc`` to a table of ``line`` values."""
-    valid, sid, ts, vc = parse_line(F.col("line"))
-    return lines.select("*", valid.alias("valid"), sid.alias("id"), ts.alias("ts"), vc.alias("vc"))
+    return parse_delimited(lines, READING_SCHEMA, ",")
 
 
 def parse_records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -49,3 +49,14 @@ def test_local_day_and_next_midnight(spark):
     assert got[0].d == dt.date(2026, 3, 2) and got[1].d == dt.date(2026, 3, 3)
     assert got[0].m == dt.datetime(2026, 3, 2, 16, 0, 0) and got[1].m == dt.datetime(2026, 3, 3, 16, 0, 0)
     assert got[2].d == dt.date(1970, 1, 1)
+
+
+def test_parse_delimited_other_schema(spark):
+    from eventide.sources.sensors import parse_delimited
+
+    # Pipe-separated lines made up for the test.
+    lines = [("a|1|x|2",), ("a|1||2||",), ("|1|x|2",), ("a|1|x",), ("a|+1|x|2",), ("a|1|x|2|3",), ("a|128|x|2",)]
+    df = spark.createDataFrame(lines, "line string")
+    got = parse_delimited(df, "k string, n bigint, t string, m tinyint", "|", nonempty_text=False).collect()
+    assert [r.valid for r in got] == [True, True, True, False, False, False, False]
+    assert (got[1].k, got[1].n, got[1].t, got[1].m) == ("a", 1, "", 2)
