@@ -55,7 +55,7 @@ def test_parse_delimited_other_schema(spark):
     from eventide.sources.sensors import parse_delimited
 
     # Pipe-separated lines made up for the test.
-    lines = [("a|1|x|2",), ("a|1||2||",), ("|1|x|2",), ("a|1|x",), ("a|+1|x|2",), ("a|1|x|2|3",), ("a|128|x|2",)]
+    lines = [("a|1|x|2",), ("a|1||2||",), ("|1|x|2",), ("a|1|x",), ("a|+1|x|2",), ("a|1|x|2|3",), ("a|1|x|128",)]
     df = spark.createDataFrame(lines, "line string")
     got = parse_delimited(df, "k string, n bigint, t string, m tinyint", "|", nonempty_text=False).collect()
     assert [r.valid for r in got] == [True, True, True, False, False, False, False]
