@@ -26,8 +26,8 @@ from eventide.operators.udfs import KeyScanner, scan_sorted_keys
 from eventide.session import ship_package
 from eventide.sources.sensors import classify_lines, decode_messages
 from eventide.sources.sinks import read_keyed_table, to_messages, upsert_table
-from eventide.streaming.runner import (Progress, read_batches, run_available, stream_dir, stream_table,
-                                       with_batch_watermark, write_batch)
+from eventide.streaming.runner import (Progress, dedup_stream, read_batches, run_available, stream_dir,
+                                       stream_table, with_batch_watermark, write_batch)
 
 
 def persisted(fn):
@@ -64,10 +64,11 @@ def word_count_stream(spark: SparkSession, root: str) -> DataFrame:
     return _keyed_result(spark, f"{base}/result", "word string, n bigint")
 
 
-def channel_counts_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Running marketing counts per channel and action (one per seq)."""
+def channel_counts_stream(spark: SparkSession, root: str, dedup_within: str | None = None) -> DataFrame:
+    """Running marketing counts per channel and action (one per seq).
+    ``dedup_within`` bounds the deduplication state (see ``dedup_stream``)."""
     base = stream_dir(spark, "channel_counts_stream", root)
-    ev = stream_table(spark, root, "marketing_log").dropDuplicates(["seq"])
+    ev = dedup_stream(stream_table(spark, root, "marketing_log"), "seq", F.timestamp_millis("ts"), dedup_within)
     counts = ev.groupBy("channel", "behavior").agg(F.count(F.lit(1)).alias("n"))
     run_available(counts, f"{base}/checkpoint", output_mode="update",
                   batch=lambda b, _: upsert_table(b, f"{base}/result", ["channel", "behavior"]))
@@ -90,7 +91,7 @@ def sensor_quarantine_stream(spark: SparkSession, root: str) -> DataFrame:
     """Parse the raw sensor feed continuously: typed readings to one table,
     malformed lines to a quarantine table, one row per seq."""
     base = stream_dir(spark, "sensor_quarantine_stream", root)
-    c = classify_lines(stream_table(spark, root, "sensor_lines")).dropDuplicates(["seq"])
+    c = dedup_stream(classify_lines(stream_table(spark, root, "sensor_lines")), "seq")
 
     def batch(b: DataFrame, bid: int) -> None:
         b = b.persist()
@@ -194,14 +195,14 @@ def _hot_windows(landed: DataFrame, lo, hi, size_s: int, slide_s: int, delay_s:
 
 
 def hot_items_sliding_stream(spark: SparkSession, root: str, size_s: int = 3600, slide_s: int = 600,
-                             n: int = 3, delay_s: int = 5) -> DataFrame:
+                             n: int = 3, delay_s: int = 5, dedup_within: str | None = None) -> DataFrame:
     """Sliding top-3 hot items as a continuous job: windows are written when
     the watermark closes them (and the rest at the end of input), upserted by
     ``(w_end, rk)``."""
     base = stream_dir(spark, "hot_items_sliding_stream", root)
     landed_path, result = f"{base}/landed", f"{base}/result"
     prog = Progress(spark, f"{base}/progress")
-    src = stream_table(spark, root, "user_behavior").select("seq", "item_id", "behavior", "ts").dropDuplicates(["seq"])
+    src = dedup_stream(stream_table(spark, root, "user_behavior").select("seq", "item_id", "behavior", "ts"), "seq", F.timestamp_seconds("ts"), dedup_within)
     schema = "item_id bigint, ts bigint, W bigint, hour bigint"
 
     def batch(b: DataFrame, bid: int) -> None:
@@ -261,13 +262,14 @@ def sensor_topic_window_sums_stream(spark: SparkSession, root: str, delay_ms: in
                     F.col("n").cast("long"), F.col("vc_sum").cast("long"))
 
 
-def login_alert_stream(spark: SparkSession, root: str, within_s: int = 2, delay_s: int = 5) -> DataFrame:
+def login_alert_stream(spark: SparkSession, root: str, within_s: int = 2, delay_s: int = 5,
+                       dedup_within: str | None = None) -> DataFrame:
     """Two failures within 2 s, continuously: late attempts (behind the
     arrival watermark by more than 5 s) are dropped, and an alert is emitted
     once no later attempt can come between its two failures."""
     base = stream_dir(spark, "login_alert_stream", root)
     prog = Progress(spark, f"{base}/progress")
-    src = stream_table(spark, root, "login_log").select("seq", "user_id", "event_type", "ts").dropDuplicates(["seq"])
+    src = dedup_stream(stream_table(spark, root, "login_log").select("seq", "user_id", "event_type", "ts"), "seq", F.timestamp_seconds("ts"), dedup_within)
     buf_schema = "seq bigint, user_id bigint, event_type string, ts bigint"
 
     def batch(b: DataFrame, bid: int) -> None:
@@ -303,14 +305,15 @@ def login_alert_stream(spark: SparkSession, root: str, within_s: int = 2, delay_
     return alerts
 
 
-def ad_blacklist_stream(spark: SparkSession, root: str, limit: int = 100, delay_s: int = 20) -> DataFrame:
+def ad_blacklist_stream(spark: SparkSession, root: str, limit: int = 100, delay_s: int = 20,
+                        dedup_within: str | None = None) -> DataFrame:
     """Per-day click counting with one warning at ``limit``: a click is
     dropped once its local day has closed under the watermark, and the
     counts of closed days are cleared.  Warnings also go to their own
     output."""
     base = stream_dir(spark, "ad_blacklist_stream", root)
     prog = Progress(spark, f"{base}/progress")
-    src = stream_table(spark, root, "ad_click_log").select("seq", "user_id", "ad_id", "ts").dropDuplicates(["seq"])
+    src = dedup_stream(stream_table(spark, root, "ad_click_log").select("seq", "user_id", "ad_id", "ts"), "seq", F.timestamp_seconds("ts"), dedup_within)
     state_schema = "user_id bigint, ad_id bigint, day date, c bigint, close_s bigint"
 
     def batch(b: DataFrame, bid: int) -> None:
@@ -402,7 +405,7 @@ _DECIDED = "order_id bigint, status string, seq bigint, event_type string, ts bi
 
 
 def order_timeout_stream(spark: SparkSession, root: str, pay_within: int = 900, wait: int = 1200,
-                         delay: int = 20) -> DataFrame:
+                         delay: int = 20, dedup_within: str | None = None) -> DataFrame:
     """Continuous order watch: a lone side waits with a timer at its time +
     ``wait``, fired by the watermark (largest earlier event time minus
     ``delay``); its counterpart decides paid or paid late, or both timeouts;
@@ -410,7 +413,7 @@ def order_timeout_stream(spark: SparkSession, root: str, pay_within: int = 900,
     ship_package(spark)
     base = stream_dir(spark, "order_timeout_stream", root)
     prog = Progress(spark, f"{base}/progress")
-    src = stream_table(spark, root, "order_log").select("seq", "order_id", "event_type", "ts").dropDuplicates(["seq"])
+    src = dedup_stream(stream_table(spark, root, "order_log").select("seq", "order_id", "event_type", "ts"), "seq", F.timestamp_seconds("ts"), dedup_within)
     pend_schema = "order_id bigint, seq bigint, event_type string, ts bigint"
 
     def decide(rows: DataFrame, wm_end, at_end: bool) -> DataFrame:

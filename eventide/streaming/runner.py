@@ -122,3 +122,19 @@ def with_batch_watermark(batch: DataFrame, time: str, order, carried: int | None
     if carried is None:
         return wm
     return wm.withColumn(out, F.greatest(F.col(out), F.lit(carried).cast(batch.schema[time].dataType)))
+
+
+def dedup_stream(df: DataFrame, keys, event_time=None, within: str | None = None) -> DataFrame:
+    """One row per ``keys`` on a stream.
+
+    Exact by default: the state holds every key seen, forever.  With
+    ``within`` (for example ``"2 hours"``) and ``event_time`` (a column
+    expression for a timestamp) the state only remembers keys for that long
+    past the watermark, which bounds it; a copy arriving later than that is
+    then kept a second time, so results can change.
+    """
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    if within is None:
+        return df.dropDuplicates(keys)
+    timed = df.withColumn("__dedup_time", event_time).withWatermark("__dedup_time", within)
+    return timed.dropDuplicatesWithinWatermark(keys).drop("__dedup_time")

@@ -90,3 +90,22 @@ def test_reconciliation_stream_resumes(spark, root_odd, tmp_path):
         rc AS (SELECT tx_id, count(*) n, min(seq) s FROM r GROUP BY tx_id)
         SELECT oc.tx_id, oc.s, rc.s FROM oc JOIN rc USING (tx_id) WHERE oc.n = 1 AND rc.n = 1""", root_odd)
     assert set(one_each) <= {(r.tx_id, r.order_seq, r.receipt_seq) for r in got}
+
+
+def test_bounded_dedup_keeps_one_row_per_key_within_bound(spark, tmp_path):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from eventide.streaming.runner import dedup_stream
+
+    # Events made up for the test: seq 1 repeats within the bound.
+    t0 = dt.datetime(2026, 3, 2)
+    rows = [(1, t0), (1, t0), (2, t0 + dt.timedelta(minutes=1))]
+    spark.createDataFrame(rows, "seq bigint, t timestamp").write.parquet(str(tmp_path / "in"))
+    s = spark.readStream.schema("seq bigint, t timestamp").parquet(str(tmp_path / "in"))
+    out = dedup_stream(s, "seq", F.col("t"), "1 hour")
+    q = (out.writeStream.format("parquet").option("path", str(tmp_path / "out"))
+         .option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).start())
+    q.awaitTermination()
+    assert sorted(r.seq for r in spark.read.parquet(str(tmp_path / "out")).collect()) == [1, 2]
