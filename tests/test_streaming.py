@@ -109,3 +109,37 @@ def test_bounded_dedup_keeps_one_row_per_key_within_bound(spark, tmp_path):
          .option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).start())
     q.awaitTermination()
     assert sorted(r.seq for r in spark.read.parquet(str(tmp_path / "out")).collect()) == [1, 2]
+
+
+def test_window_operators_on_a_watermarked_stream(spark, tmp_path):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from eventide.operators.aggregates import approx_distinct_window
+    from eventide.operators.windows import sliding_window, tumbling_window
+
+    # Readings made up for the test; a final row far ahead closes every window.
+    t0 = dt.datetime(2026, 3, 2)
+    rows = [("a", t0 + dt.timedelta(seconds=s), u) for s, u in [(1, 1), (2, 2), (6, 1), (7, 3), (12, 2)]]
+    rows.append(("a", t0 + dt.timedelta(hours=3), 9))
+    schema = "k string, t timestamp, u bigint"
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(str(tmp_path / "in"))
+    batch = spark.read.parquet(str(tmp_path / "in"))
+
+    def run(name, build):
+        s = spark.readStream.schema(schema).parquet(str(tmp_path / "in")).withWatermark("t", "1 second")
+        q = (build(s).writeStream.outputMode("append").format("parquet").option("path", str(tmp_path / name))
+             .option("checkpointLocation", str(tmp_path / f"ck-{name}")).trigger(availableNow=True).start())
+        q.awaitTermination()
+        return spark.read.parquet(str(tmp_path / name))
+
+    counts = lambda d: tumbling_window(d, "k", "t", "5 seconds", F.count(F.lit(1)).alias("n"))
+    slides = lambda d: sliding_window(d, "k", "t", "10 seconds", "5 seconds", F.sum("u").alias("s"))
+    sketch = lambda d: approx_distinct_window(d, "t", "5 seconds", "u").drop("sketch")
+    for name, build in [("counts", counts), ("slides", slides), ("sketch", sketch)]:
+        streamed = sorted(map(tuple, run(name, build).collect()))
+        # The last window stays open (nothing after it moves the watermark past its end).
+        still_open = 2 if name == "slides" else 1
+        expected = sorted(map(tuple, build(batch).collect()))[:-still_open]
+        assert streamed == expected, name
