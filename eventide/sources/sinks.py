@@ -1,11 +1,12 @@
 """Sinks: plain and keyed tables, delimited files, message topics, hash
 stores, document indexes and JDBC tables.
 
-A keyed table is a folder of immutable versions (``v00000001`` ...) and a
-pointer to the current one.  An upsert writes a new version holding the old
-rows whose key is not in the update plus the update, then moves the pointer,
-so a rerun or a replayed micro-batch leaves one row per key and readers never
-see a half-written version.
+A keyed table is a folder of immutable versions (``v00000001`` ...), each
+marked committed by an empty marker file created after it is complete; the
+current version is the newest committed one.  An upsert writes a new version
+holding the old rows whose key is not in the update plus the update, then
+marks it, so a rerun or a replayed micro-batch leaves one row per key, and
+readers never see a half-written version or a missing pointer.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from collections.abc import Callable, Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_POINTER = "_CURRENT"
+_MARK = "_COMMITTED_"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -38,19 +39,42 @@ def _read_text(spark: SparkSession, path: str) -> str | None:
 
 
 def _write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a one-line file atomically (write aside, then rename over)."""
+    """Write a one-line file that appears whole: written aside, then renamed
+    to its name.  If the file already exists (a replay of the same step) it
+    is left as it is."""
     fs, p = _fs(spark, path)
+    if fs.exists(p):
+        return
     tmp = spark._jvm.org.apache.hadoop.fs.Path(path + ".tmp")
     out = fs.create(tmp, True)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(p):
-        fs.delete(p, False)
     fs.rename(tmp, p)
 
 
+def _markers(spark: SparkSession, path: str, prefix: str) -> list[int]:
+    """Numbers of the commit markers ``_COMMITTED_<prefix><n>`` in ``path``."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    head = _MARK + prefix
+    out = []
+    for st in fs.listStatus(p):
+        name = st.getPath().getName()
+        if name.startswith(head) and name[len(head):].isdigit():
+            out.append(int(name[len(head):]))
+    return sorted(out)
+
+
+def _commit(spark: SparkSession, path: str, prefix: str, n: int) -> None:
+    """Mark ``<prefix><n>`` as complete (an empty marker file: created once,
+    never rewritten)."""
+    fs, p = _fs(spark, f"{path}/{_MARK}{prefix}{n}")
+    fs.create(p, True).close()
+
+
 def _anti_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows of ``left`` whose key is absent from ``right``; null keys compare
     equal (a null group is a key like any other)."""
@@ -65,7 +89,9 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 
 def current_version(spark: SparkSession, path: str) -> str | None:
-    return _read_text(spark, f"{path}/{_POINTER}")
+    """The newest committed version folder of a keyed table, if any."""
+    done = _markers(spark, path, "v")
+    return f"v{done[-1]:08d}" if done else None
 
 
 def read_keyed_table(spark: SparkSession, path: str) -> DataFrame:
@@ -96,19 +122,16 @@ def upsert_table(df: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
         merged = _anti_join(old, df.select(*keys).distinct(), keys).unionByName(df)
     target = f"v{number:08d}"
     merged.write.mode("overwrite").parquet(f"{path}/{target}")
-    _write_text(spark, f"{path}/{_POINTER}", target)
+    _commit(spark, path, "v", number)
     return spark.read.parquet(f"{path}/{target}")
 
 
-_PARTS = "_PARTS"
-
-
 def read_ledger(spark: SparkSession, path: str) -> DataFrame:
     """Content of an append-only ledger: the union of its committed parts."""
-    listed = _read_text(spark, f"{path}/{_PARTS}")
-    if not listed:
+    parts = _markers(spark, path, "part-")
+    if not parts:
         raise FileNotFoundError(f"no ledger at {path}")
-    return spark.read.parquet(*[f"{path}/{p}" for p in listed.split(",")])
+    return spark.read.parquet(*[f"{path}/part-{n:08d}" for n in parts])
 
 
 def merge_new_rows(df: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
@@ -119,12 +142,11 @@ def merge_new_rows(df: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
     per key.  Returns the ledger content."""
     spark = df.sparkSession
     keys = list(keys)
-    listed = _read_text(spark, f"{path}/{_PARTS}")
-    parts = listed.split(",") if listed else []
+    parts = _markers(spark, path, "part-")
     fresh = df if not parts else _anti_join(df, read_ledger(spark, path).select(*keys), keys)
-    name = f"part-{len(parts) + 1:08d}"
-    fresh.write.mode("overwrite").parquet(f"{path}/{name}")
-    _write_text(spark, f"{path}/{_PARTS}", ",".join([*parts, name]))
+    number = (parts[-1] if parts else 0) + 1
+    fresh.write.mode("overwrite").parquet(f"{path}/part-{number:08d}")
+    _commit(spark, path, "part-", number)
     return read_ledger(spark, path)
 
 

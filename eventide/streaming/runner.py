@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.session import checkpoint_dir, source_tag
-from eventide.sources.sinks import _read_text, _write_text
+from eventide.sources.sinks import _fs, _read_text, _write_text
 from eventide.sources.tables import SCHEMAS, table_location
 
 
@@ -34,7 +34,7 @@ STATE_LABEL_CONF = "spark.eventide.stateLabel"
 
 # Layout version of the state kept by continuous jobs; a new layout starts
 # new state instead of resuming an incompatible one.
-STATE_VERSION = 1
+STATE_VERSION = 2
 
 
 def stream_dir(spark: SparkSession, job: str, root: str) -> str:
@@ -93,24 +93,27 @@ class Progress:
         self.spark = spark
         self.folder = folder
 
+    def _saved(self) -> list[int]:
+        fs, p = _fs(self.spark, self.folder)
+        if not fs.exists(p):
+            return []
+        names = [st.getPath().getName() for st in fs.listStatus(p)]
+        return sorted(int(n[:-5]) for n in names if n.endswith(".json") and n[:-5].isdigit())
+
     def before(self, batch_id: int) -> dict:
-        latest = _read_text(self.spark, f"{self.folder}/_LATEST")
-        n = int(latest) if latest is not None else -1
-        n = min(n, batch_id - 1)
-        while n >= 0:
-            text = _read_text(self.spark, f"{self.folder}/{n}.json")
-            if text is not None:
-                return json.loads(text)
-            n -= 1
-        return {}
+        earlier = [n for n in self._saved() if n < batch_id]
+        if not earlier:
+            return {}
+        return json.loads(_read_text(self.spark, f"{self.folder}/{earlier[-1]}.json"))
 
     def save(self, batch_id: int, state: dict) -> None:
+        """Saved once per batch; a replay of the batch computes the same
+        state and finds it already there."""
         _write_text(self.spark, f"{self.folder}/{batch_id}.json", json.dumps(state))
-        _write_text(self.spark, f"{self.folder}/_LATEST", str(batch_id))
 
     def latest(self) -> dict:
-        latest = _read_text(self.spark, f"{self.folder}/_LATEST")
-        return self.before(int(latest) + 1) if latest is not None else {}
+        saved = self._saved()
+        return self.before(saved[-1] + 1) if saved else {}
 
 
 def with_batch_watermark(batch: DataFrame, time: str, order, carried: int | None, out: str = "W") -> DataFrame:
