@@ -143,3 +143,46 @@ def test_window_operators_on_a_watermarked_stream(spark, tmp_path):
         still_open = 2 if name == "slides" else 1
         expected = sorted(map(tuple, build(batch).collect()))[:-still_open]
         assert streamed == expected, name
+
+
+def test_reconciliation_stream_matches_waiting_buffer_per_batch(spark, tmp_path):
+    import random
+
+    rnd = random.Random(7)
+    # Order events and receipts made up for the test, over a few transaction ids.
+    orders_rows, receipt_rows, seq = [], [], 0
+    segments = []
+    for segment in range(3):
+        o, r = [], []
+        for _ in range(rnd.randint(5, 15)):
+            seq += 1
+            tx = rnd.choice(["a", "b", "c", "d"])
+            ts = rnd.randint(0, 50) + 100 * segment
+            if rnd.random() < 0.5:
+                o.append((seq, seq, "pay", tx, ts))
+            else:
+                r.append((seq, tx, rnd.choice(["card", "wallet"]), ts))
+        segments.append((o, r))
+    root = str(tmp_path / "logs")
+    got = None
+    for o, r in segments:
+        spark.createDataFrame(o or [], "seq bigint, order_id bigint, event_type string, tx_id string, ts bigint") \
+            .write.mode("append").parquet(f"{root}/order_log.parquet")
+        spark.createDataFrame(r or [], "seq bigint, tx_id string, pay_channel string, ts bigint") \
+            .write.mode("append").parquet(f"{root}/receipt_log.parquet")
+        got = streams.payment_reconciliation_stream(spark, root).collect()
+    # Brute force: one micro-batch per segment; the waiting row of a
+    # transaction id comes before the new rows, which go by (ts, side, seq).
+    waiting, want = {}, set()
+    for o, r in segments:
+        rows = sorted([(t, 0, s, tx) for s, _, _, tx, t in o] + [(t, 1, s, tx) for s, tx, _, t in r])
+        for tx in sorted({x[3] for x in rows}):
+            pend = waiting.get(tx)
+            for t, side, s, _ in [x for x in rows if x[3] == tx]:
+                if pend is None or pend[0] == side:
+                    pend = (side, s)
+                else:
+                    want.add((tx, pend[1], s) if pend[0] == 0 else (tx, s, pend[1]))
+                    pend = None
+            waiting[tx] = pend
+    assert {(x.tx_id, x.order_seq, x.receipt_seq) for x in got} == want
