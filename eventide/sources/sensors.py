@@ -22,6 +22,25 @@ READING_SCHEMA = "id string, ts bigint, vc int"
 _INTEGRAL = {"tinyint", "smallint", "int", "bigint"}
 
 
+def line_pattern(schema: str, sep: str = ",", nonempty_text: bool = True) -> str:
+    """Whole-line pattern of a delimited record: one group per field of
+    ``schema`` (text: anything but the separator; integral: an optional
+    ``-`` and ASCII digits), then any number of trailing separators, which
+    stand for empty trailing fields.  The last field may not be empty, since
+    an empty trailing field does not count."""
+    fields = [f.strip().split() for f in schema.split(",")]
+    sep_re = "".join("\\" + ch if ch in ".$|()[]{}^?*+\\" else ch for ch in sep)
+    neg = f"[^{sep_re}]"
+    groups = []
+    for i, (_, typ) in enumerate(fields):
+        last = i == len(fields) - 1
+        if typ.lower() in _INTEGRAL:
+            groups.append("(-?[0-9]+)")
+        else:
+            groups.append(f"({neg}+)" if nonempty_text or last else f"({neg}*)")
+    return "^" + sep_re.join(groups) + f"(?:{sep_re})*\\z"
+
+
 def parse_delimited(lines: DataFrame, schema: str, sep: str = ",", line: str = "line",
                     nonempty_text: bool = True) -> DataFrame:
     """Parse delimited text lines into typed fields, marking each line valid.
@@ -30,27 +49,25 @@ def parse_delimited(lines: DataFrame, schema: str, sep: str = ",", line: str = "
     when exactly as many fields remain as ``schema`` has, every integral field
     is an optional ``-`` and ASCII digits that fit its type, and (with
     ``nonempty_text``) every text field is non-empty.  Adds ``valid`` and the
-    typed fields (null where invalid); nothing is trimmed.  ``schema`` holds
-    text and integral fields, for example ``"id string, ts bigint, vc int"``.
+    typed fields; nothing is trimmed.  ``schema`` holds text and integral
+    fields, for example ``"id string, ts bigint, vc int"``.  One whole-line
+    regular expression does the splitting and the shape checks.
     """
-    from eventide.functions.text import split_keep_inner
-
     fields = [f.strip().split() for f in schema.split(",")]
-    parts = split_keep_inner(F.col(line), sep)
-    valid = F.size(parts) == len(fields)
+    pat = line_pattern(schema, sep, nonempty_text)
+    src = F.col(line)
+    valid = F.coalesce(src.rlike(pat), F.lit(False))
     typed = []
     for i, (name, typ) in enumerate(fields):
-        raw = F.try_element_at(parts, F.lit(i + 1))
+        raw = F.regexp_extract(src, pat, i + 1)
         if typ.lower() in _INTEGRAL:
             value = raw.try_cast(typ)
-            ok = F.coalesce(raw.rlike(r"^-?[0-9]+\z"), F.lit(False)) & value.isNotNull()
+            valid = valid & value.isNotNull()
         else:
             value = raw.cast(typ)
-            ok = (F.length(raw) > 0) if nonempty_text else F.lit(True)
-        valid = valid & F.coalesce(ok, F.lit(False))
         typed.append(value.alias(name))
     keep = [c for c in lines.columns if c not in {"valid", *[n for n, _ in fields]}]
-    return lines.select(*keep, F.coalesce(valid, F.lit(False)).alias("valid"), *typed)
+    return lines.select(*keep, valid.alias("valid"), *typed)
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
