@@ -18,7 +18,7 @@ from eventide.operators.aggregates import group_aggregate, jump_alerts, over_row
 from eventide.operators.arrival import arrival_watermark
 from eventide.operators.lateness import allowed_lateness, event_time_timer, late_rows, processing_time_timer
 from eventide.operators.joins import as_of_lookup
-from eventide.operators.ordered import prefix_aggregate
+from eventide.operators.ordered import plan_buckets, prefix_aggregate
 from eventide.operators.ranking import top_n_per_group
 from eventide.operators.relational import dedup_first, partition_by_key, rebalance, route, union_all
 from eventide.operators.running import first_values, retract_changelog, rolling_max_by, running_top_k
@@ -213,8 +213,12 @@ def level_sum_at_least_20(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- event time
 
 def timed_readings(spark: SparkSession, root: str) -> DataFrame:
-    """Readings with the arrival watermark ``W`` (ms)."""
-    return arrival_watermark(readings(spark, root), "ts")
+    """Readings with the arrival watermark ``W`` (ms).  Ranges of ``seq`` and
+    per-range maxima come from the parsed lines before deduplication: copies
+    move neither quantiles nor maxima."""
+    raw, _ = parse_records(read_table(spark, root, "sensor_lines", ["seq", "line"]))
+    raw = raw.select("seq", "ts")
+    return arrival_watermark(readings(spark, root), "ts", buckets=plan_buckets(raw, "seq"), summary_from=raw)
 
 
 def _window_cols(ts: F.Column) -> tuple[F.Column, F.Column]:
