@@ -60,3 +60,17 @@ def test_parse_delimited_other_schema(spark):
     got = parse_delimited(df, "k string, n bigint, t string, m tinyint", "|", nonempty_text=False).collect()
     assert [r.valid for r in got] == [True, True, True, False, False, False, False]
     assert (got[1].k, got[1].n, got[1].t, got[1].m) == ("a", 1, "", 2)
+
+
+def test_separators_that_are_pattern_characters(spark):
+    from eventide.functions.text import split_keep_inner
+    from eventide.sources.sensors import parse_delimited
+
+    # Lines made up for the test.
+    df = spark.createDataFrame([("a.1.2",), ("a.1.2..",), ("a$1$2",), ("a.b.1",)], "line string")
+    dots = parse_delimited(df, "k string, n int, m int", ".").collect()
+    assert [r.valid for r in dots] == [True, True, False, False]
+    dollars = parse_delimited(df, "k string, n int, m int", "$").collect()
+    assert [r.valid for r in dollars] == [False, False, True, False]
+    parts = [r.p for r in df.select(split_keep_inner(F.col("line"), ".").alias("p")).collect()]
+    assert parts == [["a", "1", "2"], ["a", "1", "2"], ["a$1$2"], ["a", "b", "1"]]
