@@ -27,7 +27,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.llm.common import read_documents, sliced, staged
@@ -230,14 +230,20 @@ def signatures(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Reco
 
 
 def keyed(batches: Iterator[pa.RecordBatch], size: int, threshold: float) -> Iterator[pa.RecordBatch]:
-    """A row ``key, h1`` for each part of each text's set."""
+    """A row ``key, h1`` for each part of each text's set; copies within a task give
+    their rows once."""
+    seen: set[int] = set()
     for part in sliced(batches, 2 << 20):
         keys, ids = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)]
         for text in part.column(0).to_pylist():
             s = shingles(text, size)
-            if len(s):
+            own = mixed(s + np.uint64(1)).sum(dtype=np.uint64)
+            if len(s) and int(own) not in seen:
                 keys.append(part_keys(s, threshold))
-                ids.append(np.full(len(keys[-1]), mixed(s + np.uint64(1)).sum(dtype=np.uint64)))
+                ids.append(np.full(len(keys[-1]), own))
+                seen.add(int(own))
+        if len(seen) > REMEMBERED:
+            seen.clear()
         yield batch("key h1", np.concatenate(keys).view(np.int64), np.concatenate(ids).view(np.int64))
 
 
@@ -262,11 +268,11 @@ def linked_documents(docs: DataFrame, size: int = 5, threshold: float = 0.8) ->
     same = ["n", "h1", "h2"]
     classes = sets.where("n > 0").groupBy(*same).agg(F.min("doc_id").alias("first_id"))
 
-    # 1. Clusters of sets that share a part; copies fold into one row before the shuffle.
+    # 1. Clusters of sets that share a part.  The window sorts and may spill, so the sets
+    # that share one part are never held in memory, however many they are.
     keys = texts.select("text").mapInArrow(lambda b: keyed(b, size, threshold), "key long, h1 long")
-    shared = keys.groupBy("key").agg(F.min("h1").alias("low"), F.max("h1").alias("high"), F.collect_set("h1").alias("all"))
-    shared = shared.where("low != high").select("low", F.explode("all").alias("h1"))
-    clusters = connected_components(shared.distinct())
+    low = F.min("h1").over(Window.partitionBy("key"))
+    clusters = connected_components(keys.select("h1", low.alias("low")).where("low != h1"))
     clusters = staged(clusters.union(clusters.select("root", "root").distinct()).toDF("h1", "cluster"), "clusters")
 
     # 2. The sets of each cluster, one for each class of copies, joined block by block.
