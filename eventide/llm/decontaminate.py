@@ -113,7 +113,7 @@ class Automaton:
 
     def find(self, words: list[bytes]) -> tuple[list[tuple[int, int]], set[int], int]:
         """Hit word ranges (end exclusive), the items whose windows occur, and
-        the longest match.  Only runs of words known to the items, as long as the
+        the longest match of a window's length or more (else 0).  Only runs of words known to the items, as long as the
         shortest window at least, can hold a hit; the rest is skipped."""
         known = np.fromiter(map(self.ids.get, words, (-1 for _ in words)), np.int64, len(words))
         edges = np.flatnonzero(np.diff(np.concatenate(([False], known >= 0, [False]))))
@@ -130,7 +130,7 @@ class Automaton:
                             items.add(item)
                             ranges.append((start + at + 1 - size, start + at + 1))
                     state = self.near[self.link[state]]
-        return ranges, items, longest
+        return ranges, items, longest if longest >= self.window else 0
 
 
 def joined(ranges: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -209,7 +209,7 @@ def find_contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW,
     ``docs`` needs ``text``, ``items`` needs ``item_id, text``.  Returns the
     columns of ``docs`` (its text dropped, kept or cleaned of the passages) and:
     ``n_words``, ``n_hit`` (words inside a passage), ``longest`` (longest run of
-    words shared with an item), ``items`` (whose windows occur) and ``spans``
+    ``window`` words or more shared with an item, 0 without one), ``items`` (whose windows occur) and ``spans``
     (start and end word of each passage in turn).  Columns of ``docs`` with one
     of these names are replaced.  Null and empty texts have no words, null and
     empty items no windows; repeated rows are each searched; without documents

@@ -248,9 +248,16 @@ def keyed(batches: Iterator[pa.RecordBatch], size: int, threshold: float) -> Ite
 
 
 def packed_sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Each text's set; a row repeated within a task gives its set once."""
+    seen: set[tuple] = set()
     for part in sliced(batches, 4 << 20):
         sets = [shingles(t, size).tobytes() for t in part.column(3).to_pylist()]
-        yield batch("cluster blocks doc_id hashes", *(part.column(i) for i in range(3)), pa.array(sets, pa.binary()))
+        rows = [(*row, xxhash.xxh3_64_intdigest(s)) for *row, s in zip(part.column(0).to_pylist(), part.column(2).to_pylist(), sets)]
+        new = [i for i, row in enumerate(rows) if not (row in seen or seen.add(row))]
+        if len(seen) > REMEMBERED:
+            seen.clear()
+        yield batch("cluster blocks doc_id hashes", *(part.column(i).take(pa.array(new, pa.int64())) for i in range(3)),
+                    pa.array([sets[i] for i in new], pa.binary()))
 
 
 def linked_documents(docs: DataFrame, size: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -260,8 +267,12 @@ def linked_documents(docs: DataFrame, size: int = 5, threshold: float = 0.8) ->
     smallest ``doc_id`` that is reachable over links of ``threshold`` or more between
     sets of ``size``-word shingles, and the document's own if there is none.  Null
     and empty texts have no shingles and no links; repeated rows are each returned;
-    an empty table gives no rows.  No link is lost to sampling or size limits.
+    different texts under one ``doc_id`` are one document with the links of all; a row
+    without ``doc_id`` joins the group of its exact copies only; an empty table gives
+    no rows.  No link is lost to sampling or size limits.
     """
+    if not 0.7 <= threshold <= 1:
+        raise ValueError("threshold must lie between 0.7 and 1")
     ship_package(docs.sparkSession)
     texts = docs.select("doc_id", "text")
     sets = staged(texts.mapInArrow(lambda b: signatures(b, size), "doc_id long, n long, h1 long, h2 long"), "signatures")
@@ -278,15 +289,15 @@ def linked_documents(docs: DataFrame, size: int = 5, threshold: float = 0.8) ->
     # 2. The sets of each cluster, one for each class of copies, joined block by block.
     inside = classes.join(clusters, "h1").select("first_id", "n", "cluster")
     blocks = inside.groupBy("cluster").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    inside = inside.join(blocks, "cluster").select("cluster", "blocks", F.col("first_id").alias("doc_id"))
-    packed = (texts.join(inside, "doc_id").select("cluster", "blocks", "doc_id", "text").dropDuplicates(["doc_id"])
+    inside = inside.join(blocks, "cluster").select("cluster", "blocks", F.col("first_id").alias("doc_id")).distinct()
+    packed = (texts.join(inside, "doc_id").select("cluster", "blocks", "doc_id", "text")
               .mapInArrow(lambda b: packed_sets(b, size), "cluster long, blocks int, doc_id long, hashes binary"))
     own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
     pairs = (packed.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .select("cluster", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"), "doc_id", "hashes"))
 
     def join_group(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values("doc_id")
+        group = group.drop_duplicates().sort_values("doc_id")
         root = join_sets([np.frombuffer(h, np.uint64) for h in group["hashes"]], threshold)
         ids = group["doc_id"].to_numpy()
         return pd.DataFrame({"a": ids, "b": ids[root]})[root != np.arange(len(root))]

@@ -10,7 +10,8 @@ A record file is a plain sequence of frames:
 All numbers are little-endian.  The checksum is rotated and offset ("masked")
 so that checksums of data which itself holds checksums stay useful.  Beside
 ``x.rec`` lies ``x.idx`` with three int64 per record (doc_id, byte offset,
-number of ids), so that a shuffled reader can seek to any record.
+number of ids), so that a shuffled reader can seek to any record.  The lowest
+int64 stands for a missing doc_id.
 
 The manifest, an ordinary Parquet table, names the files that count.  A task
 that runs again after a lost executor writes files under new names, and those
@@ -38,6 +39,7 @@ from eventide.llm.common import new_folder, read_documents, sliced, staged, utf8
 from eventide.session import ship_package
 
 END_ID = 0
+NO_ID = -1 << 63
 # Chunks whose ids one worker remembers; the memory is emptied when full.
 REMEMBERED = 300_000
 # Text that one round of encoding takes.
@@ -122,6 +124,7 @@ def write_part(batches: Iterator[pa.RecordBatch], spec: str, folder: str, end_id
         ids = batch.column(0).to_pylist()
         first = ids[0] if first is None else first
         for doc, data in zip(ids, coder.encode([b.decode() for b in batch.column(1).to_pylist()])):
+            doc = NO_ID if doc is None else doc
             payload = HEAD.pack(doc, coder.width) + data + end
             size = len(payload).to_bytes(8, "little")
             count = (len(payload) - HEAD.size) // coder.width
@@ -142,7 +145,7 @@ def write_records(docs: DataFrame, tokenizer_file: str, folder: str | None = Non
     ``file, first_id, records, tokens, bytes, start``, where ``start`` counts the
     ids of all files before.  Each text, null as empty, ends with ``end_id``.
     Repeated ids are written each time, in the order of their texts; rows without
-    a ``doc_id`` are refused by the writer; an empty table gives no files.
+    a ``doc_id`` come first; an empty table gives no files.
     ``folder`` must be storage that every executor reaches.
     """
     spark = docs.sparkSession
@@ -159,7 +162,7 @@ def write_records(docs: DataFrame, tokenizer_file: str, folder: str | None = Non
             .withColumn("start", F.coalesce(F.sum("tokens").over(before), F.lit(0))))
 
 
-def parse_record(stream) -> tuple[int, np.ndarray] | None:
+def parse_record(stream) -> tuple[int | None, np.ndarray] | None:
     """The next record of an open file as ``(doc_id, ids)``; None at the end."""
     head = stream.read(FRAME.size)
     if not head:
@@ -171,10 +174,10 @@ def parse_record(stream) -> tuple[int, np.ndarray] | None:
     if len(payload) != size or masked_crc(payload) != int.from_bytes(stream.read(4), "little"):
         raise ValueError("record payload is damaged")
     doc, width = HEAD.unpack_from(payload)
-    return doc, np.frombuffer(payload, f"<u{width}", offset=HEAD.size)
+    return None if doc == NO_ID else doc, np.frombuffer(payload, f"<u{width}", offset=HEAD.size)
 
 
-def read_file(file: str) -> Iterator[tuple[int, np.ndarray]]:
+def read_file(file: str) -> Iterator[tuple[int | None, np.ndarray]]:
     """All records of one file, in order."""
     store, path = open_folder(file + ".rec")
     with store.open_input_stream(path, buffer_size=1 << 20) as stream:
@@ -189,7 +192,7 @@ def read_index(file: str) -> np.ndarray:
         return np.frombuffer(stream.read(), "<i8").reshape(-1, 3)
 
 
-def read_shuffled(file: str, seed: int) -> Iterator[tuple[int, np.ndarray]]:
+def read_shuffled(file: str, seed: int) -> Iterator[tuple[int | None, np.ndarray]]:
     """All records of one file in a random order, by seeking to each."""
     store, path = open_folder(file + ".rec")
     offsets = read_index(file)[:, 1]
