@@ -3,10 +3,9 @@
 Two texts link when their sets of n-grams (shingles) have a Jaccard similarity
 of at least a threshold.  The join is exact and takes three steps:
 
-1. Sets that differ in at most ``d`` shingles agree on one of ``d + 1`` parts of
-   the hash space, so texts that share no part cannot link.  The parts that texts
-   share join them into clusters; a passage common to many texts does not, since
-   the rest of each part differs.
+1. A text can only link if most of its shingles occur in other texts, and linked
+   texts have one of their rarest such shingles in common.  These shingles join texts
+   into clusters; a passage common to many texts does not.
 2. In a cluster, the sets lie in a prefix tree, rarest shingles first.  One walk
    compares a set with all others: sets with a common beginning share the count of
    common shingles, and a branch ends where what remains cannot reach the
@@ -19,7 +18,6 @@ of blocks.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -82,47 +80,24 @@ def shingles(text: str | None, size: int) -> np.ndarray:
     return np.unique(mixed(out))
 
 
-def size_class(n: int, threshold: float) -> int:
-    """Classes of set sizes; sizes of linked sets lie in the same or the next one."""
-    return int(math.log(n) / (-math.log(threshold) * 1.0001))
-
-
-@lru_cache(maxsize=4096)
-def part_counts(smaller: int, threshold: float) -> tuple[int, int]:
-    """Into how many parts to cut sets, the smaller being of class ``smaller``, and
-    how many parts may be empty.  0 parts: only equal sets link.
-
-    Linked sets differ in at most ``d`` shingles, so with ``d + 1 + empty`` parts at
-    least ``empty + 1`` are equal."""
-    width = -math.log(threshold) * 1.0001
-    most = math.exp((smaller + 1) * width) + 1e-6
-    d = int(most * (1 - threshold) / threshold + 1e-6)
-    if d == 0:
-        return 0, 0
-    empty = int(2 * (d + 1) * math.exp(-math.exp(smaller * width) / (d + 1)) + 0.5)
-    return d + 1 + empty, empty
-
-
-def part_keys(hashes: np.ndarray, threshold: float) -> np.ndarray:
-    """Keys of the parts of a set; linked sets have a key in common.
-
-    Empty parts tell nothing and give no key.  A set with more of them than allowed
-    is cut again in another way: a partner with which it shares empty parts only has
-    as many and is cut again too."""
-    own, keys = size_class(len(hashes), threshold), []
-    for smaller in (own - 1, own):
-        parts, allowed = part_counts(smaller, threshold) if smaller >= 0 else (0, 0)
-        values, turn = hashes, 0
-        while parts:
-            cuts = np.searchsorted(values, np.arange(parts, dtype=np.uint64) * np.uint64((1 << 64) // parts))
-            full = np.flatnonzero(np.diff(np.append(cuts, len(values))))
-            sums = np.add.reduceat(mixed(values + ODD), cuts[full])
-            keys.append(mixed(sums + mixed(full.astype(np.uint64) + np.uint64((turn << 52) + (smaller << 32)))))
-            if parts - len(full) <= allowed:
-                break
-            turn += 1
-            values = np.sort(mixed(hashes + np.uint64(turn)))
-    return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
+def least_common(n: int, threshold: float) -> int:
+    """Shingles that a set of ``n`` has in common with any set it links with, at least."""
+    return -(-round(threshold * 10_000) * n // 10_000)
+
+
+def watched(hashes: np.ndarray, threshold: float) -> list[tuple[np.ndarray, int]]:
+    """Shingles to look up in other sets, and how many of them a partner must have.
+
+    A partner lacks few of a set's shingles, so those in one range of the hash space
+    tell enough: of these it has two thirds or so.  A set with too few there shows
+    them all, and all its shingles once more under other numbers, where it meets
+    partners that have too few as well."""
+    lacking = len(hashes) - least_common(len(hashes), threshold)
+    share = min(1.0, 3 * (1 - threshold))
+    some = hashes[:np.searchsorted(hashes, np.uint64(share * float((1 << 64) - (1 << 12))))]
+    if len(some) > lacking:
+        return [(some, len(some) - lacking)]
+    return [(some, 0), (mixed(hashes + ODD), len(hashes) - lacking)]
 
 
 def linked(common, a, b, threshold: float):
@@ -229,22 +204,46 @@ def signatures(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Reco
         yield batch("doc_id n h1 h2", part.column(0), np.array([len(s) for s in sets], np.int64), *sums)
 
 
-def keyed(batches: Iterator[pa.RecordBatch], size: int, threshold: float) -> Iterator[pa.RecordBatch]:
-    """A row ``key, h1`` for each part of each text's set; copies within a task give
-    their rows once."""
+def watched_rows(batches: Iterator[pa.RecordBatch], size: int, threshold: float) -> Iterator[pa.RecordBatch]:
+    """A row ``key, h1, need`` for each watched shingle of each text's set; copies
+    within a task give their rows once."""
     seen: set[int] = set()
     for part in sliced(batches, 2 << 20):
-        keys, ids = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)]
+        keys, ids, needs = [np.zeros(0, np.uint64)], [], []
         for text in part.column(0).to_pylist():
             s = shingles(text, size)
-            own = mixed(s + np.uint64(1)).sum(dtype=np.uint64)
-            if len(s) and int(own) not in seen:
-                keys.append(part_keys(s, threshold))
-                ids.append(np.full(len(keys[-1]), own))
-                seen.add(int(own))
+            own = int(mixed(s + np.uint64(1)).sum(dtype=np.uint64))
+            if len(s) and own not in seen:
+                seen.add(own)
+                for some, need in watched(s, threshold):
+                    keys.append(some)
+                    ids.append(own)
+                    needs.append(need)
         if len(seen) > REMEMBERED:
             seen.clear()
-        yield batch("key h1", np.concatenate(keys).view(np.int64), np.concatenate(ids).view(np.int64))
+        sizes = [len(k) for k in keys[1:]]
+        yield batch("key h1 need", np.concatenate(keys).view(np.int64), np.repeat(np.array(ids, np.uint64), sizes).view(np.int64),
+                    np.repeat(np.array(needs, np.int32), sizes))
+
+
+def clusters_of(rows: DataFrame) -> DataFrame:
+    """Sets that may link, by cluster: ``h1, cluster``; takes rows ``key, h1, need``.
+
+    Sets with a common shingle are neighbours only if it is among the rarest of both:
+    with the shingles of a set ordered from rare to frequent, a partner that has
+    ``need`` of them has one before the last ``need - 1``.  Passages that many texts
+    share come last and so join nothing.  All steps are windows that sort and may
+    spill; what shares a shingle is never held in memory."""
+    together = Window.partitionBy("key")
+    shared = (rows.withColumns({"low": F.min("h1").over(together), "high": F.max("h1").over(together),
+                                "often": F.floor(F.log2(F.count("*").over(together)))})
+              .where("low != high").select("key", "h1", "need", "often"))
+    own = Window.partitionBy("h1", "need")
+    rare = (shared.withColumn("rank", F.dense_rank().over(own.orderBy("often", "key")))
+            .withColumn("all", F.max("rank").over(own))
+            .where("all >= need AND rank <= all - need + 1").select("key", "h1"))
+    found = connected_components(rare.select("h1", F.min("h1").over(together).alias("low")).where("low != h1"))
+    return found.union(found.select("root", "root").distinct()).toDF("h1", "cluster")
 
 
 def packed_sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
@@ -279,12 +278,9 @@ def linked_documents(docs: DataFrame, size: int = 5, threshold: float = 0.8) ->
     same = ["n", "h1", "h2"]
     classes = sets.where("n > 0").groupBy(*same).agg(F.min("doc_id").alias("first_id"))
 
-    # 1. Clusters of sets that share a part.  The window sorts and may spill, so the sets
-    # that share one part are never held in memory, however many they are.
-    keys = texts.select("text").mapInArrow(lambda b: keyed(b, size, threshold), "key long, h1 long")
-    low = F.min("h1").over(Window.partitionBy("key"))
-    clusters = connected_components(keys.select("h1", low.alias("low")).where("low != h1"))
-    clusters = staged(clusters.union(clusters.select("root", "root").distinct()).toDF("h1", "cluster"), "clusters")
+    # 1. Clusters of sets that have enough rare shingles in common.
+    rows = texts.select("text").mapInArrow(lambda b: watched_rows(b, size, threshold), "key long, h1 long, need int")
+    clusters = staged(clusters_of(rows), "clusters")
 
     # 2. The sets of each cluster, one for each class of copies, joined block by block.
     inside = classes.join(clusters, "h1").select("first_id", "n", "cluster")
@@ -312,9 +308,12 @@ def linked_documents(docs: DataFrame, size: int = 5, threshold: float = 0.8) ->
 
 
 def keep_one_of_each(docs: DataFrame, size: int = 5, threshold: float = 0.8) -> DataFrame:
-    """One document of each group, the one with the smallest ``doc_id``."""
+    """One document of each group, the one with the smallest ``doc_id``.
+
+    Rows without a ``doc_id`` cannot be told apart and stay."""
     found = linked_documents(docs, size, threshold).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id"])
+    kept = docs.join(found, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id"])
+    return kept.union(docs.where("doc_id IS NULL"))
 
 
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from eventide.llm.common import read_documents
 from eventide.llm.components import connected_components
-from eventide.llm.near_duplicates import join_sets, keep_one_of_each, linked_documents, part_keys
+from eventide.llm.near_duplicates import join_sets, keep_one_of_each, linked_documents, watched
 
 SCHEMA = "doc_id long, text string"
 
@@ -58,9 +58,9 @@ def varied(seed, groups=12):
     return list(enumerate(rows)) + [(900, None), (901, ""), (902, " \t\n"), (903, "One"), (904, "one\x0b"), (905, "ÀB c"), (906, "àb C")]
 
 
-@pytest.mark.parametrize("size,percent", [(3, 90), (5, 80)])
-def test_equals_all_pairs(spark, size, percent):
-    rows = varied(size)
+@pytest.mark.parametrize("size,percent,seed", [(3, 90, 1), (5, 80, 2), (1, 70, 3)])
+def test_equals_all_pairs(spark, size, percent, seed):
+    rows = varied(seed, 40)
     assert found(linked_documents(spark.createDataFrame(rows, SCHEMA), size, percent / 100)) == brute_force(rows, size, percent)
 
 
@@ -93,7 +93,7 @@ def test_one_document_of_each_group_stays(spark):
 
 @given(st.integers(0, 10_000), st.sampled_from([0.7, 0.8, 0.9]))
 @settings(max_examples=40, deadline=None)
-def test_linked_sets_meet_in_the_tree_and_share_a_part(seed, threshold):
+def test_linked_sets_meet_in_the_tree_and_have_watched_shingles_in_common(seed, threshold):
     rng = np.random.default_rng(seed)
     sets = []
     for _ in range(6):
@@ -109,7 +109,9 @@ def test_linked_sets_meet_in_the_tree_and_share_a_part(seed, threshold):
         for j in range(i):
             assert reach[i, j] == (root[i] == root[j])
             if similar[i][j] and not np.array_equal(sets[i], sets[j]):
-                assert np.intersect1d(part_keys(sets[i], threshold), part_keys(sets[j], threshold)).size
+                ours, theirs = watched(sets[i], threshold), watched(sets[j], threshold)
+                common = [np.intersect1d(a, b).size for (a, _), (b, _) in zip(ours, theirs)]
+                assert all(c >= max(a[1], b[1]) for c, a, b in zip(common, ours, theirs)) and max(common) > 0
 
 
 def test_components_of_a_long_path(spark):
