@@ -26,8 +26,8 @@ from eventide.operators.udfs import SplitParts, code_point_length, map_with_reso
 from eventide.operators.windows import window_collect
 from eventide.session import table_path
 from eventide.sources.sensors import parse_records, readings, topic_readings
-from eventide.sources.sinks import (read_delimited, to_messages, upsert_table, write_delimited, write_documents,
-                                    write_table)
+from eventide.sources.sinks import (current_version, read_delimited, read_keyed_table, to_messages, upsert_table, write_delimited,
+                                    write_documents, write_table)
 from eventide.sources.tables import one_per_position, read_table
 
 WINDOW_MS = 5000
@@ -56,11 +56,6 @@ def sensor_csv_count_by_id(spark: SparkSession, root: str) -> DataFrame:
     return readings(spark, root).groupBy("id").agg(F.count(F.lit(1)).alias("cnt"))
 
 
-def topic_count_by_id(spark: SparkSession, root: str) -> DataFrame:
-    """Valid JSON messages of the sensor topic counted per id."""
-    return topic_readings(spark, root).groupBy("id").agg(F.count(F.lit(1)).alias("cnt"))
-
-
 def union_sensor_sources(spark: SparkSession, root: str) -> DataFrame:
     """Readings from the line feed and the topic in one table, duplicates kept."""
     a = readings(spark, root).select("id", "ts", "vc", F.lit("lines").alias("source"))
@@ -334,11 +329,10 @@ def sensor_side_output_routing(spark: SparkSession, root: str) -> DataFrame:
         spark.read.parquet(table_path(spark, "routed_side", root)))
 
 
-def sensor_topic_window_sums(spark: SparkSession, root: str) -> DataFrame:
-    """Per-sensor 5 s sums from the topic; a message is dropped when its
+def topic_window_sums(messages: DataFrame) -> DataFrame:
+    """Per-sensor 5 s sums of topic messages; a message is dropped when its
     window had closed under the watermark of messages appended before it."""
-    m = topic_readings(spark, root)
-    m = arrival_watermark(m, "ts", ["msg_time", "msg_partition", "msg_offset"])
+    m = arrival_watermark(messages, "ts", ["msg_time", "msg_partition", "msg_offset"])
     start, end = _window_cols(F.col("ts"))
     m = m.withColumn("w_start_ms", start).withColumn("w_end_ms", end)
     kept = m.where(F.col("W").isNull() | (F.col("w_end_ms") > F.col("W") - 3000))
@@ -367,24 +361,30 @@ def topic_publish_readings(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def topic_filter_relay(spark: SparkSession, root: str) -> DataFrame:
-    """``sensor_1`` messages of the input topic copied to an output topic."""
-    path = table_path(spark, "sensor_1_topic", root)
-    m = topic_readings(spark, root).where(F.col("id") == "sensor_1")
-    to_messages(m, ["id", "ts", "vc"]).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
-
-
 def sensor_running_sum_store(spark: SparkSession, root: str) -> DataFrame:
-    """Each sensor's running level sum kept in a hash keyed by sensor id
-    (value: JSON of first time and sum), last write wins; returns the
-    store's content."""
-    r = readings(spark, root)
-    final = r.groupBy("id").agg(F.min_by("ts", "seq").alias("ts"), F.sum(F.col("vc").cast("long")).alias("vc_sum"))
-    entries = final.select(F.col("id").alias("field"), to_json_record("ts", "vc_sum").alias("value"))
-    store = upsert_table(entries, table_path(spark, "sensor_sum_hash", root), ["field"])
-    v = from_json_record(F.col("value"), "ts bigint, vc_sum bigint")
-    return store.select(F.col("field").alias("id"), v["ts"].alias("ts"), v["vc_sum"].alias("vc_sum"))
+    """Each sensor's running level sum kept in a hash keyed by sensor id;
+    returns the store's content."""
+    return add_to_sum_store(readings(spark, root), table_path(spark, "sensor_sums", root))
+
+
+def add_to_sum_store(new: DataFrame, path: str) -> DataFrame:
+    """Add readings to the hash of running sums at ``path``: ``id, ts, vc_sum``.
+
+    An entry's value is JSON of the first reading's time, the sum and the ``seq`` of
+    the last reading added.  Readings up to that ``seq`` are in the sum already, so
+    replaying any part of the input changes nothing."""
+    spark, fields = new.sparkSession, "ts bigint, vc_sum bigint, last_seq bigint"
+    if current_version(spark, path) is None:
+        old = spark.createDataFrame([], f"id string, {fields}")
+    else:
+        old = read_keyed_table(spark, path).select(F.col("field").alias("id"), from_json_record(F.col("value"), fields).alias("v")).select("id", "v.*")
+    added = (new.join(old.select("id", "last_seq"), "id", "left").where("last_seq IS NULL OR seq > last_seq")
+             .groupBy("id").agg(F.min_by("ts", "seq").alias("new_ts"), F.sum(F.col("vc").cast("long")).alias("new_sum"), F.max("seq").alias("new_seq")))
+    entries = added.join(old, "id", "left").select(
+        F.col("id").alias("field"), F.coalesce("ts", "new_ts").alias("ts"),
+        (F.coalesce("vc_sum", F.lit(0)) + F.col("new_sum")).alias("vc_sum"), F.col("new_seq").alias("last_seq"))
+    store = upsert_table(entries.select("field", to_json_record("ts", "vc_sum", "last_seq").alias("value")), path, ["field"])
+    return store.select(F.col("field").alias("id"), from_json_record(F.col("value"), fields).alias("v")).select("id", "v.ts", "v.vc_sum")
 
 
 def sensor_latest_document(spark: SparkSession, root: str) -> DataFrame:

@@ -22,6 +22,7 @@ from eventide.operators.joins import pair_alternating
 from eventide.operators.ranking import top_n_per_group
 from eventide.plans.ads import blacklist_rows
 from eventide.plans.logins import failure_pairs
+from eventide.plans.sensors import topic_window_sums
 from eventide.operators.udfs import KeyScanner, scan_sorted_keys
 from eventide.session import ship_package
 from eventide.sources.sensors import classify_lines, decode_messages
@@ -109,10 +110,18 @@ def topic_filter_relay_stream(spark: SparkSession, root: str) -> DataFrame:
     m = decode_messages(stream_table(spark, root, "sensor_messages"))
     kept = m.where(F.col("valid") & (F.col("id") == "sensor_1")).dropDuplicates(["msg_partition", "msg_offset"])
     run_available(to_messages(kept, ["id", "ts", "vc"]), f"{base}/checkpoint", sink=f"{base}/topic")
-    try:
-        return spark.read.parquet(f"{base}/topic")
-    except Exception:
-        return spark.createDataFrame([], "value string")
+    return read_batches(spark, f"{base}/topic", "value string")
+
+
+def topic_count_by_id_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Valid messages of the sensor topic counted per id; a restart goes on from the
+    saved offsets and counts."""
+    base = stream_dir(spark, "topic_count_by_id", root)
+    m = decode_messages(stream_table(spark, root, "sensor_messages")).where("valid")
+    counts = m.dropDuplicates(["msg_partition", "msg_offset"]).groupBy("id").agg(F.count(F.lit(1)).alias("cnt"))
+    run_available(counts, f"{base}/checkpoint", output_mode="update",
+                  batch=lambda b, _: upsert_table(b, f"{base}/result", ["id"]))
+    return _keyed_result(spark, f"{base}/result", "id string, cnt bigint")
 
 
 # ---------------------------------------------------------------- match-once pairing
@@ -232,34 +241,19 @@ def hot_items_sliding_stream(spark: SparkSession, root: str, size_s: int = 3600,
     return _keyed_result(spark, result, "w_end timestamp, rk int, item_id bigint, item_count bigint")
 
 
-def sensor_topic_window_sums_stream(spark: SparkSession, root: str, delay_ms: int = 3000) -> DataFrame:
-    """Per-sensor 5 s sums from the topic read as a stream; a message is
-    dropped when its window had closed under the watermark of the messages
-    appended before it."""
-    base = stream_dir(spark, "sensor_topic_window_sums", root)
-    prog = Progress(spark, f"{base}/progress")
+def sensor_topic_window_sums_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Per-sensor 5 s sums from the topic read as a stream.
+
+    Partitions of a topic may progress unevenly, so a message can arrive after others
+    that were appended later.  Messages are therefore landed as they come, and late
+    ones are told by append time over all that has landed."""
+    base = stream_dir(spark, "sensor_topic_window_messages", root)
     m = decode_messages(stream_table(spark, root, "sensor_messages")).where("valid")
     m = m.select("msg_partition", "msg_offset", "msg_time", "id", "ts", "vc").dropDuplicates(
         ["msg_partition", "msg_offset"])
-
-    def batch(b: DataFrame, bid: int) -> None:
-        st = prog.before(bid)
-        carried = st.get("max_ts")
-        wm = with_batch_watermark(b, "ts", ["msg_time", "msg_partition", "msg_offset"], carried)
-        start = F.col("ts") - F.pmod("ts", F.lit(5000))
-        kept = wm.withColumn("w_start_ms", start).where(
-            F.col("W").isNull() | (F.col("w_start_ms") + 5000 > F.col("W") - delay_ms))
-        partial = kept.groupBy("id", "w_start_ms").agg(F.count(F.lit(1)).alias("n"),
-                                                      F.sum(F.col("vc").cast("long")).alias("vc_sum"))
-        write_batch(partial, f"{base}/partials", bid)
-        prog.save(bid, {"max_ts": _batch_max(b, "ts", carried)})
-
-    run_available(m, f"{base}/checkpoint", batch=persisted(batch))
-    p = read_batches(spark, f"{base}/partials", "id string, w_start_ms bigint, n bigint, vc_sum bigint")
-    g = p.groupBy("id", "w_start_ms").agg(F.sum("n").alias("n"), F.sum("vc_sum").alias("vc_sum"))
-    return g.select("id", F.timestamp_millis("w_start_ms").alias("w_start"),
-                    F.timestamp_millis(F.col("w_start_ms") + 5000).alias("w_end"),
-                    F.col("n").cast("long"), F.col("vc_sum").cast("long"))
+    run_available(m, f"{base}/checkpoint", batch=lambda b, bid: write_batch(b, f"{base}/messages", bid))
+    return topic_window_sums(read_batches(
+        spark, f"{base}/messages", "msg_partition int, msg_offset bigint, msg_time timestamp, id string, ts bigint, vc int"))
 
 
 def login_alert_stream(spark: SparkSession, root: str, within_s: int = 2, delay_s: int = 5,

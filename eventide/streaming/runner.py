@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import json
-import os
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,9 +25,10 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files: int | Non
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     loc = table_location(root, name)
-    if os.path.isdir(loc) or "://" in loc and not loc.startswith("file:"):
+    fs, path = _fs(spark, loc)
+    if fs.exists(path) and fs.getFileStatus(path).isDirectory():
         return reader.parquet(loc)
-    return reader.option("pathGlobFilter", os.path.basename(loc)).parquet(os.path.dirname(loc))
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
 
 
 STATE_LABEL_CONF = "spark.eventide.stateLabel"
@@ -72,11 +73,15 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: str | Non
 
 
 def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """All rows written by :func:`write_batch` (without the batch column)."""
+    """All rows written by :func:`write_batch` (without the batch column).
+
+    With a ``schema``, a folder that is missing or holds no data file yet gives no
+    rows.  Any other trouble with reading is an error: taken for an empty table, it
+    would silently drop a job's state."""
     try:
         df = spark.read.parquet(path)
-    except Exception:
-        if schema is None:
+    except AnalysisException as error:
+        if schema is None or error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise
         return spark.createDataFrame([], schema)
     return df.drop("batch_id")

@@ -11,7 +11,8 @@ from eventide.streaming import jobs as streams
 from tests.reference_check import compare, duck_rows
 
 LOGS = {"word_lines": "line_no", "user_behavior": "seq", "login_log": "seq", "ad_click_log": "seq",
-        "order_log": "seq", "receipt_log": "seq", "marketing_log": "seq", "sensor_lines": "seq"}
+        "order_log": "seq", "receipt_log": "seq", "marketing_log": "seq", "sensor_lines": "seq",
+        "sensor_messages": "msg_partition"}
 
 
 @pytest.fixture(scope="module")
@@ -34,7 +35,9 @@ def segmented(spark, root_odd, tmp_path_factory):
 
 
 JOBS = ["word_count_stream", "channel_counts_stream", "unique_visitor_stream", "sensor_quarantine_stream",
-        "hot_items_sliding_stream", "login_alert_stream", "ad_blacklist_stream", "order_timeout_stream"]
+        "hot_items_sliding_stream", "login_alert_stream", "ad_blacklist_stream", "order_timeout_stream",
+        # Of the topic, one part of the partitions arrives before all others.
+        "topic_count_by_id", "sensor_topic_window_sums"]
 
 
 def test_resume_after_stop_equals_batch(spark, segmented, root_odd):
@@ -186,3 +189,36 @@ def test_reconciliation_stream_matches_waiting_buffer_per_batch(spark, tmp_path)
                     pend = None
             waiting[tx] = pend
     assert {(x.tx_id, x.order_seq, x.receipt_seq) for x in got} == want
+
+
+def test_damaged_state_is_an_error_and_missing_state_is_empty(spark, tmp_path):
+    from eventide.streaming.runner import read_batches, write_batch
+
+    path, schema = str(tmp_path / "state"), "a bigint"
+    assert read_batches(spark, path, schema).count() == 0
+    write_batch(spark.range(10).toDF("a").coalesce(1), path, 0)
+    assert read_batches(spark, path, schema).count() == 10
+    # Deliberately corrupted: the file keeps its name and loses its content.
+    for part in (tmp_path / "state").rglob("*"):
+        if part.is_file():
+            part.write_bytes(b"damaged") if part.suffix == ".parquet" else part.unlink()
+    with pytest.raises(Exception):
+        read_batches(spark, path, schema).count()
+
+
+def test_folder_of_segments_under_a_file_uri(spark, root_odd, tmp_path):
+    spark.read.parquet(os.path.join(root_odd, "user_behavior.parquet")).repartition(3).write.parquet(str(tmp_path / "user_behavior.parquet"))
+    plain = streams.unique_visitor_stream(spark, str(tmp_path)).first().uv
+    assert plain > 0 and streams.unique_visitor_stream(spark, f"file:{tmp_path}").first().uv == plain
+
+
+def test_replaying_readings_leaves_the_running_sums(spark, root_odd, tmp_path):
+    from eventide.plans.sensors import add_to_sum_store
+    from eventide.sources.sensors import readings
+
+    r, path = readings(spark, root_odd), str(tmp_path / "sums")
+    cut = r.approxQuantile("seq", [0.5], 0.0)[0]
+    whole = sorted(map(tuple, add_to_sum_store(r, str(tmp_path / "whole")).collect()))
+    add_to_sum_store(r.where(r.seq <= cut), path)
+    assert sorted(map(tuple, add_to_sum_store(r, path).collect())) == whole
+    assert sorted(map(tuple, add_to_sum_store(r.where(r.seq > cut), path).collect())) == whole
