@@ -10,9 +10,6 @@ from pyspark.sql import functions as F
 
 from eventide.operators.ordered import prefix_aggregate
 
-# Broadcast the control side of an as-of join only below this many rows.
-BROADCAST_ROWS = 100_000
-
 
 def window_join(left: DataFrame, right: DataFrame, keys: Sequence[str], left_time: str, right_time: str,
                 size: str) -> DataFrame:
@@ -78,31 +75,19 @@ def match_once(left: DataFrame, right: DataFrame, key: str, order: Sequence[str]
 
 
 def as_of_lookup(data: DataFrame, control: DataFrame, time: str, value: str, out: str,
-                 control_order: Sequence[str] = ("ts", "seq")) -> DataFrame:
+                 control_order: Sequence[str] = ("ts", "seq"), **range_kw) -> DataFrame:
     """Attach to each ``data`` row the ``value`` of the latest ``control`` row
     at or before its ``time`` (ties by the later control ``seq``); null before
-    the first control row.
+    the first control row and for a null ``time``.
 
-    A small control table (checked against ``BROADCAST_ROWS``) becomes
-    validity ranges joined by broadcast; a large one is interleaved with the
-    data in time order and carried forward range by range.
+    Control rows are interleaved with the data in time order, before data of the
+    same time, and carried forward range by range of time.  ``range_kw`` are
+    those of :func:`prefix_aggregate`.
     """
     ct, cseq = control_order
-    latest = control.groupBy(ct).agg(F.max_by(value, cseq).alias("__v"))
-    n = latest.count()
-    if n <= BROADCAST_ROWS:
-        ranges = latest.withColumn("__next", F.lead(ct).over(Window.orderBy(ct)))
-        ranges = ranges.select(F.col(ct).alias("__from"), "__next", "__v")
-        cond = (data[time] >= ranges["__from"]) & (ranges["__next"].isNull() | (data[time] < ranges["__next"]))
-        joined = data.join(F.broadcast(ranges), cond, "left")
-        return joined.select(*data.columns, F.col("__v").alias(out))
-    # Interleave: control rows sort before data rows at the same time.
-    tagged = (data.select("*", F.col(time).alias("__t"), F.lit(1).alias("__kind"),
-                          F.lit(None).cast(latest.schema["__v"].dataType).alias("__v"),
-                          F.lit(False).alias("__ctl"))
-              .unionByName(latest.select(F.col(ct).alias("__t"), F.lit(0).alias("__kind"), "__v",
-                                         F.lit(True).alias("__ctl")), allowMissingColumns=True))
-    tagged = tagged.withColumn("__id", F.monotonically_increasing_id())
-    carried = prefix_aggregate(tagged.withColumn("__vv", F.when(F.col("__ctl"), F.struct(F.col("__v").alias("v")))),
-                               [], ["__t", "__kind", "__id"], [("__cur", "last", "__vv")])
-    return carried.where(~F.col("__ctl")).select(*data.columns, F.col("__cur.v").alias(out))
+    latest = (control.where(F.col(ct).isNotNull()).groupBy(F.col(ct).alias("__t"))
+              .agg(F.struct(F.max_by(value, cseq).alias("v")).alias("__set")))
+    rows = (data.withColumn("__t", F.col(time)).withColumn("__is_data", F.lit(True))
+            .unionByName(latest.withColumn("__is_data", F.lit(False)), allowMissingColumns=True))
+    carried = prefix_aggregate(rows, [], ["__t", "__is_data"], [("__now", "last", "__set")], **range_kw)
+    return carried.where("__is_data").select(*data.columns, F.col("__now.v").alias(out))

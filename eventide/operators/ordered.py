@@ -12,12 +12,11 @@ first order column:
   bucket, gives each bucket what came before it;
 * the two are combined with a join on (key, bucket).
 
-A key's summary has at most one row per bucket, and the bucket count is capped,
-so the summary windows are small even for the hottest key.  Bucket boundaries
-come from approximate quantiles of the order column, with values outside the
-0.1 % tails clamped into two edge buckets, so outliers (broken clocks) cannot
-squash the data into one bucket.  Without keys the summary has at most
-``max_buckets + 2`` rows and is broadcast.
+A key's summary has at most one row per bucket, so the summary windows are
+small even for the hottest key.  Bucket boundaries are approximate quantiles of
+the order column: gaps, distant blocks and broken clocks change how wide a
+bucket is, not how many rows it holds.  Only rows that share one value of that
+column cannot be parted.
 """
 
 from __future__ import annotations
@@ -42,14 +41,30 @@ def _numeric(df: DataFrame, name: str) -> Column:
 
 @dataclass(frozen=True)
 class Buckets:
-    lo: int
-    width: int
-    count: int
+    """Ranges of an order column.  ``starts`` holds, ascending, the smallest
+    value of every range but the first; ``rows`` is the number of rows seen
+    when they were planned."""
+    starts: tuple[int, ...]
     rows: int = 0
 
+    @property
+    def count(self) -> int:
+        return len(self.starts) + 1
+
     def column(self, x: Column) -> Column:
-        raw = F.floor((x - F.lit(self.lo)) / F.lit(self.width)).cast("long")
-        return F.least(F.greatest(raw, F.lit(-1)), F.lit(self.count))
+        """Number of the range of ``x`` (nulls are in the first): how many
+        ``starts`` are at most ``x``, by binary search."""
+        if not self.starts:
+            return F.lit(0).cast("long")
+        starts = _numbers(self.starts, "bigint")
+        steps = _numbers([1 << b for b in reversed(range(len(self.starts).bit_length()))], "int")
+        return F.aggregate(steps, F.lit(0), lambda at, step: F.when(
+            x >= F.get(starts, at + step - 1), at + step).otherwise(at)).cast("long")
+
+
+def _numbers(values: Sequence[float], dtype: str) -> Column:
+    """A constant array, passed to Spark as one string."""
+    return F.split(F.lit(",".join(map(str, values))), ",").cast(f"array<{dtype}>")
 
 
 @dataclass(frozen=True)
@@ -89,22 +104,39 @@ def plan_ranges(df: DataFrame, keys, order_col: str, *, hot_key_rows: int = HOT_
     return Ranges(buckets, hot, hot_count)
 
 
+# Quantiles taken in one pass over the order column.
+QUANTILES = 1000
+
+
+def _quantiles(x: Column, parts: int) -> Column:
+    """The values that cut ``x`` into ``parts`` of equal size, to a tenth of a part."""
+    return F.call_function("percentile_approx", x, _numbers([i / parts for i in range(1, parts)], "double"),
+                           F.lit(10 * parts))
+
+
 def plan_buckets(df: DataFrame, order_col: str, *, rows_per_bucket: int = 1 << 20,
-                 max_buckets: int = 1 << 16, min_buckets: int | None = None) -> Buckets | None:
-    """Choose ranges of ``order_col`` (one aggregate pass over that column)."""
+                 min_buckets: int | None = None) -> Buckets | None:
+    """Choose ranges of ``order_col`` that hold about ``rows_per_bucket`` rows
+    each, or fewer to get ``min_buckets`` ranges.
+
+    One aggregate pass finds up to ``QUANTILES`` ranges; where more are needed, a
+    second pass cuts each of these again.  The result has one number per range.
+    """
     x = _numeric(df, order_col)
-    stats = df.agg(F.percentile_approx(x, [0.001, 0.999], 10000).alias("q"),
-                   F.count(x).alias("n")).first()
+    stats = df.agg(_quantiles(x, QUANTILES).alias("q"), F.count(x).alias("n")).first()
     if not stats or not stats["n"]:
         return None
-    lo, hi = int(stats["q"][0]), int(stats["q"][1])
     n = int(stats["n"])
     if min_buckets is None:
         min_buckets = 4 * df.sparkSession.sparkContext.defaultParallelism
-    nb = min(max(min_buckets, math.ceil(n / rows_per_bucket)), max_buckets)
-    width = max(1, math.ceil((hi - lo + 1) / nb))
-    nb = max(1, math.ceil((hi - lo + 1) / width))
-    return Buckets(lo, width, nb, n)
+    parts = max(min_buckets, math.ceil(n / rows_per_bucket))
+    taken = min(parts, QUANTILES)
+    starts = {int(stats["q"][i * QUANTILES // taken - 1]) for i in range(1, taken)}
+    if parts > QUANTILES:
+        finer = df.groupBy(Buckets(tuple(sorted(starts))).column(x).alias(BUCKET)).agg(
+            _quantiles(x, math.ceil(parts / QUANTILES)).alias("q"))
+        starts.update(int(v) for row in finer.collect() for v in row["q"] or [])
+    return Buckets(tuple(sorted(starts)), n)
 
 
 def join_on(left: DataFrame, right: DataFrame, cols: Sequence[str], how: str = "left") -> DataFrame:
@@ -145,7 +177,7 @@ def _join_summary(local: DataFrame, summary: DataFrame, keys: list[str], ranges:
     (no keys, or few hot keys), otherwise a shuffle join."""
     if not keys:
         return local.join(F.broadcast(summary), BUCKET, "left")
-    if ranges.hot is not None and ranges.hot_count * (ranges.buckets.count + 2) <= 2_000_000:
+    if ranges.hot is not None and ranges.hot_count * ranges.buckets.count <= 2_000_000:
         return join_on(local, F.broadcast(summary), [*keys, BUCKET])
     return join_on(local, summary, [*keys, BUCKET])
 
@@ -161,16 +193,17 @@ def _local(fn: str, col: Column, frame) -> Column:
         return F.sum(col).over(frame)
     if fn == "count":
         return F.count(col).over(frame)
-    if fn == "last":
-        return F.last(col, ignorenulls=True).over(frame)
+    if fn in ("first", "last"):
+        return getattr(F, fn)(col, ignorenulls=True).over(frame)
     raise ValueError(fn)
 
 
 def _summary(fn: str, col: Column, order: list[str]) -> Column:
     if fn in ("max", "min", "sum", "count"):
         return getattr(F, fn)(col)
-    if fn == "last":
-        return F.max_by(col, F.when(col.isNotNull(), F.struct(*[F.col(o) for o in order])))
+    if fn in ("first", "last"):
+        pick = F.min_by if fn == "first" else F.max_by
+        return pick(col, F.when(col.isNotNull(), F.struct(*[F.col(o) for o in order])))
     raise ValueError(fn)
 
 
@@ -181,8 +214,8 @@ def _earlier(fn: str, col: Column, frame) -> Column:
         return F.min(col).over(frame)
     if fn in ("sum", "count"):
         return F.sum(col).over(frame)
-    if fn == "last":
-        return F.last(col, ignorenulls=True).over(frame)
+    if fn in ("first", "last"):
+        return getattr(F, fn)(col, ignorenulls=True).over(frame)
     raise ValueError(fn)
 
 
@@ -198,6 +231,8 @@ def _merge(fn: str, local: Column, earlier: Column) -> Column:
         return F.coalesce(local, F.lit(0)) + F.coalesce(earlier, F.lit(0))
     if fn == "last":
         return F.coalesce(local, earlier)
+    if fn == "first":
+        return F.coalesce(earlier, local)
     raise ValueError(fn)
 
 
@@ -208,13 +243,13 @@ def prefix_aggregate(df: DataFrame, keys, order: str | Sequence[str],
     """Running aggregates per key in ``order``.
 
     ``specs`` are ``(out, fn, column)`` with ``fn`` one of ``max``, ``min``,
-    ``sum``, ``count`` and ``last`` (last non-null value).  With ``inclusive``
+    ``sum``, ``count``, ``first`` and ``last`` (first and last non-null value).  With ``inclusive``
     the current row counts, otherwise only strictly earlier rows do (null when
     there are none; zero for ``count``).  ``order`` must be unique within a key.
 
     ``summary_from`` may name a cheaper table with the same rows up to exact
     copies (for example the log before deduplication) to build the per-range
-    summaries from; only ``max``, ``min`` and ``last`` allow it, since copies
+    summaries from; only ``max``, ``min``, ``first`` and ``last`` allow it, since copies
     do not change them.
     """
     keys = _keys(keys)
@@ -231,7 +266,7 @@ def prefix_aggregate(df: DataFrame, keys, order: str | Sequence[str],
              .rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1))
     local = b.select("*", *[_local(fn, cols[name], frame).alias(f"__l_{name}") for name, fn, _ in specs])
     src = b
-    if summary_from is not None and all(fn in ("max", "min", "last") for _, fn, _ in specs):
+    if summary_from is not None and all(fn in ("max", "min", "first", "last") for _, fn, _ in specs):
         src = _with_bucket(summary_from, keys, order[0], ranges)
     summary = (src.where("__split").groupBy(*keys, BUCKET)
                .agg(*[_summary(fn, cols[name], order).alias(f"__s_{name}") for name, fn, _ in specs]))

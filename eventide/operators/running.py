@@ -8,14 +8,13 @@ ordered ranges instead of landing in one task.
 
 from __future__ import annotations
 
-import heapq
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventide.operators.ordered import BUCKET, _join_summary, _with_bucket, join_on, plan_ranges, prefix_aggregate
-from eventide.operators.udfs import KeyScanner, scan_sorted_keys
+from eventide.operators.ordered import BUCKET, _join_summary, _with_bucket, plan_ranges, prefix_aggregate
+from eventide.operators.ranking import top_n_per_group
 
 
 def rolling_aggregate(df: DataFrame, keys, order, specs) -> DataFrame:
@@ -23,12 +22,6 @@ def rolling_aggregate(df: DataFrame, keys, order, specs) -> DataFrame:
     return prefix_aggregate(df, keys, order, specs, inclusive=True)
 
 
-def first_values(df: DataFrame, keys: Sequence[str], order: str, cols: Sequence[str], prefix: str = "first_") -> DataFrame:
-    """Attach the key's first row (in ``order``) values of ``cols``."""
-    firsts = df.groupBy(*keys).agg(*[F.min_by(c, order).alias(f"{prefix}{c}") for c in cols])
-    return join_on(df, firsts, list(keys))
-
-
 def rolling_max_by(df: DataFrame, keys, order: str, value: str, cols: Sequence[str], prefix: str = "max_") -> DataFrame:
     """The whole row holding the largest ``value`` so far; on ties the later
     row (larger ``order``) wins."""
@@ -49,64 +42,45 @@ def retract_changelog(df: DataFrame, keys, order: str, value: str, out: str = "v
     return run.select(order, *keys, F.inline(entries))
 
 
-class _TopKScanner(KeyScanner):
-    """Running k largest values of a key's rows, one output row per input row
-    (``emit_before`` instead gives the k largest of the rows strictly before
-    each row, for the summary pass)."""
-
-    def __init__(self, k: int, value: str, passthrough: Sequence[str], emit_before: bool = False):
-        self.k, self.value, self.passthrough, self.emit_before = k, value, list(passthrough), emit_before
-        self.heap: list = []
+def _with_largest(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, k: int, out: str) -> DataFrame:
+    """Add ``out``: the ``k`` largest ``value`` of the key up to each row.
 
-    def start(self, key):
-        self.heap = []
-        return []
-
-    def _push(self, v) -> None:
-        if len(self.heap) < self.k:
-            heapq.heappush(self.heap, v)
-        elif v > self.heap[0]:
-            heapq.heapreplace(self.heap, v)
-
-    def row(self, r):
-        vals = r[self.value]
-        if self.emit_before:
-            out = [tuple(r[c] for c in self.passthrough) + (sorted(self.heap, reverse=True),)]
-            for v in vals:
-                self._push(v)
-            return out
-        self._push(vals)
-        return [tuple(r[c] for c in self.passthrough) + (sorted(self.heap, reverse=True),)]
+    The largest is a running maximum.  The smaller of a row's value and the
+    maximum before it is what the first rank gives away; the second rank is the
+    running maximum of these, and so on.  All ranks share one sort.
+    """
+    before = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    run = df.withColumn("__in", F.col(value))
+    for i in range(k):
+        run = run.withColumn("__before", F.max("__in").over(before))
+        both = F.col("__in").isNotNull() & F.col("__before").isNotNull()
+        run = run.withColumn(f"__top{i}", F.greatest("__in", "__before")).withColumn(
+            "__in", F.when(both, F.least("__in", "__before")))
+    tops = [f"__top{i}" for i in range(k)]
+    return run.withColumn(out, F.array_compact(F.array(*tops))).drop("__in", "__before", *tops)
 
 
 def running_top_k(df: DataFrame, keys, order: str, value: str, k: int, out: str = "top", **range_kw) -> DataFrame:
     """After each row, the key's ``k`` largest ``value`` so far (descending,
-    repeats kept).
+    repeats kept, nulls left out).
 
-    Rows are split into (key, order range) slices; a k-sized heap runs over
-    each sorted slice in one pass, and the k largest values of every earlier
-    slice of the key are merged in from a second pass over one summary row
-    per slice.
+    Keys too large for one task are cut into order ranges; the ``k`` largest
+    values of a key's earlier ranges, found from ``k`` rows per range, are
+    merged into each row's own.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     vt = df.schema[value].dataType.simpleString()
+    none = F.array().cast(f"array<{vt}>")
     ranges = plan_ranges(df, keys, order, **range_kw)
     if ranges is None:
-        return df.select(*keys, order).withColumn(out, F.array().cast(f"array<{vt}>"))
+        return df.select(*keys, order).withColumn(out, none)
     b = _with_bucket(df.select(*keys, order, value), keys, order, ranges)
-    pass_cols = [*keys, BUCKET, order]
-    types = {f.name: f.dataType.simpleString() for f in b.schema.fields}
-    local_schema = ", ".join(f"{c} {types[c]}" for c in pass_cols) + f", __local array<{vt}>"
-    local = scan_sorted_keys(b.drop("__split"), [*keys, BUCKET], [order],
-                             lambda: _TopKScanner(k, value, pass_cols), local_schema)
-    from eventide.operators.ranking import top_n_per_group
-    # Only keys split into ranges need the k largest of their earlier ranges.
-    per_range = (top_n_per_group(b.where("__split"), [*keys, BUCKET], [F.desc(value)], k, "__r")
-                 .groupBy(*keys, BUCKET).agg(F.collect_list(value).alias(value)))
-    earlier_schema = ", ".join(f"{c} {types[c]}" for c in [*keys, BUCKET]) + f", __earlier array<{vt}>"
-    earlier = scan_sorted_keys(per_range, keys, [BUCKET],
-                               lambda: _TopKScanner(k, value, [*keys, BUCKET], emit_before=True), earlier_schema)
+    local = _with_largest(b, [*keys, BUCKET], [order], value, k, "__local")
+    best = top_n_per_group(b.where("__split"), [*keys, BUCKET], [F.desc(value)], k, "__r")
+    ends = (_with_largest(best, keys, [BUCKET, "__r"], value, k, "__so_far")
+            .groupBy(*keys, BUCKET).agg(F.max_by("__so_far", "__r").alias("__so_far")))
+    earlier = ends.select(*keys, BUCKET, F.lag("__so_far").over(
+        Window.partitionBy(*keys).orderBy(BUCKET)).alias("__earlier"))
     joined = _join_summary(local, earlier, keys, ranges)
-    merged = F.slice(F.sort_array(F.concat(F.col("__local"), F.coalesce(F.col("__earlier"),
-                                                                        F.array().cast(f"array<{vt}>"))), False), 1, k)
-    return joined.select(*keys, order, merged.alias(out))
+    merged = F.concat(F.col("__local"), F.coalesce(F.col("__earlier"), none))
+    return joined.select(*keys, order, F.slice(F.sort_array(merged, False), 1, k).alias(out))

@@ -21,7 +21,7 @@ from eventide.operators.joins import as_of_lookup
 from eventide.operators.ordered import plan_buckets, prefix_aggregate
 from eventide.operators.ranking import top_n_per_group
 from eventide.operators.relational import dedup_first, partition_by_key, rebalance, route, union_all
-from eventide.operators.running import first_values, retract_changelog, rolling_max_by, running_top_k
+from eventide.operators.running import retract_changelog, rolling_max_by, running_top_k
 from eventide.operators.udfs import SplitParts, code_point_length, map_with_resource, scalar_udf, table_udf
 from eventide.operators.windows import window_collect
 from eventide.session import table_path
@@ -150,8 +150,8 @@ def first_distinct_readings(spark: SparkSession, root: str) -> DataFrame:
 
 def rolling_sum_min_max(spark: SparkSession, root: str) -> DataFrame:
     r = readings(spark, root)
-    run = prefix_aggregate(r, "id", "seq", [("vc_sum", "sum", "vc"), ("vc_max", "max", "vc"), ("vc_min", "min", "vc")])
-    run = first_values(run, ["id"], "seq", ["ts"])
+    run = prefix_aggregate(r, "id", "seq", [("vc_sum", "sum", "vc"), ("vc_max", "max", "vc"), ("vc_min", "min", "vc"),
+                                            ("first_ts", "first", "ts")])
     return run.select("seq", "id", F.col("first_ts"), F.col("vc_sum").cast("long").alias("vc_sum"),
                       F.col("vc_max").cast("int").alias("vc_max"), F.col("vc_min").cast("int").alias("vc_min"))
 
@@ -314,7 +314,8 @@ def switch_controlled_readings(spark: SparkSession, root: str) -> DataFrame:
     before its time: ``one`` for ``1``, ``zero`` for ``0``, else ``other``."""
     r = readings(spark, root)
     ctl = read_table(spark, root, "control_switch", ["seq", "ts", "value"])
-    tagged = as_of_lookup(r, ctl, "ts", "value", "switch")
+    parsed, _ = parse_records(read_table(spark, root, "sensor_lines", ["seq", "line"]))
+    tagged = as_of_lookup(r, ctl, "ts", "value", "switch", buckets=plan_buckets(parsed, "ts"))
     branch = F.when(F.col("switch") == "1", "one").when(F.col("switch") == "0", "zero").otherwise("other")
     return tagged.select("seq", "id", "ts", branch.alias("branch"))
 

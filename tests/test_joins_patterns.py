@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from eventide.operators import patterns as P
 from eventide.operators.joins import as_of_lookup, match_once
-from eventide.operators import joins
+from eventide.operators.ordered import Buckets
 
 
 def _waiting_buffer(rows):
@@ -37,17 +37,16 @@ def test_match_once_matches_waiting_buffer(spark, seed):
     assert got == _waiting_buffer(rows)
 
 
-def test_as_of_lookup_both_paths(spark, monkeypatch):
+def test_as_of_lookup(spark):
     ctl = spark.createDataFrame([(1, 100, "1"), (2, 200, "0"), (3, 200, "on"), (4, 300, None)],
                                 "seq bigint, ts bigint, value string")
-    data = spark.createDataFrame([(10, 50), (11, 100), (12, 199), (13, 200), (14, 250), (15, 300), (16, 999)],
+    data = spark.createDataFrame([(10, 50), (11, 100), (12, 199), (13, 200), (14, 250), (15, 300), (16, 999), (17, None)],
                                  "seq bigint, ts bigint")
-    want = {10: None, 11: "1", 12: "1", 13: "on", 14: "on", 15: None, 16: None}
-    got = {r.seq: r.v for r in as_of_lookup(data, ctl, "ts", "value", "v").collect()}
-    assert got == want
-    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
-    got = {r.seq: r.v for r in as_of_lookup(data, ctl, "ts", "value", "v").collect()}
-    assert got == want
+    want = {10: None, 11: "1", 12: "1", 13: "on", 14: "on", 15: None, 16: None, 17: None}
+    for ranges in (None, Buckets((150, 200, 260))):
+        joined = as_of_lookup(data, ctl, "ts", "value", "v", buckets=ranges)
+        assert {r.seq: r.v for r in joined.collect()} == want
+        assert "NestedLoop" not in joined._jdf.queryExecution().executedPlan().toString()
 
 
 # Sensor readings in file order: sensor 1 is "A", sensor 2 is "B"; lines 3 and

@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from eventide.operators.ordered import Buckets, keyed_shift, prefix_aggregate, prior_max
+from eventide.operators.ordered import Buckets, keyed_shift, plan_buckets, prefix_aggregate, prior_max
 from eventide.operators.running import running_top_k
 
 
@@ -23,7 +23,7 @@ def _rows(seed, n, keys):
 def test_prefix_aggregate_matches_brute_force(spark, seed, n):
     rows = _rows(seed, n, ["a", "b", None])
     df = spark.createDataFrame(rows, "seq bigint, k string, v int")
-    b = Buckets(lo=0, width=37, count=50 * n // 37 + 1)
+    b = Buckets(tuple(range(0, 50 * n, 37)))
     specs = [("s", "sum", "v"), ("mx", "max", "v"), ("c", "count", "v")]
     every_key_split = prefix_aggregate(df, "k", "seq", specs, inclusive=False, buckets=b).collect()
     hot_keys_split = prefix_aggregate(df, "k", "seq", specs, inclusive=False, hot_key_rows=3,
@@ -40,7 +40,7 @@ def test_prefix_aggregate_matches_brute_force(spark, seed, n):
 def test_keyed_shift_and_prior_max(spark, seed, n):
     rows = _rows(seed, n, ["a", "b"])
     df = spark.createDataFrame(rows, "seq bigint, k string, v int")
-    b = Buckets(lo=0, width=23, count=50 * n // 23 + 1)
+    b = Buckets(tuple(range(0, 50 * n, 23)))
     prev = {r.seq: (r.prev_v, r.prev_exists) for r in keyed_shift(df, "k", "seq", ["v"], buckets=b).collect()}
     hot = {r.seq: (r.prev_v, r.prev_exists) for r in keyed_shift(df, "k", "seq", ["v"], hot_key_rows=3,
                                                                    rows_per_bucket=4, min_buckets=1).collect()}
@@ -89,7 +89,7 @@ def test_sessionize_matches_brute_force(spark, seed, n):
         t += step
         out.append((seq, k, t))
     df = spark.createDataFrame(out, "seq bigint, k string, t bigint")
-    got = {r.seq: r.session for r in sessionize(df, "k", "t", 5, ["t", "seq"], buckets=Buckets(0, 7, 60 * n // 7 + 2)).collect()}
+    got = {r.seq: r.session for r in sessionize(df, "k", "t", 5, ["t", "seq"], buckets=Buckets(tuple(range(0, 60 * n, 7)))).collect()}
     from eventide.operators.ordered import plan_ranges
     ranges = plan_ranges(df, "k", "t", hot_key_rows=3, rows_per_bucket=4, min_buckets=1)
     hot = {r.seq: r.session for r in sessionize(df, "k", "t", 5, ["t", "seq"], buckets=ranges).collect()}
@@ -102,3 +102,22 @@ def test_sessionize_matches_brute_force(spark, seed, n):
                 sid += 1
             prev = tt
             assert got[seq] == sid
+
+
+def test_ranges_hold_similar_numbers_of_rows(spark):
+    """Two distant blocks of positions, and outliers at both ends."""
+    position = F.when(F.col("id") < 50, F.col("id") - 10**15).when(F.col("id") >= 99_950, F.col("id") + 10**15).when(
+        F.col("id") < 30_000, F.col("id")).otherwise(F.col("id") * 3 + 10**12)
+    df = spark.range(100_000).select(position.alias("seq"))
+    for rows_per_bucket in (1000, 40):  # the second needs more ranges than one pass gives
+        ranges = plan_buckets(df, "seq", rows_per_bucket=rows_per_bucket, min_buckets=1)
+        sizes = [r["count"] for r in df.groupBy(ranges.column(F.col("seq"))).count().collect()]
+        assert len(sizes) >= 100_000 / rows_per_bucket / 2
+        assert max(sizes) <= 4 * rows_per_bucket
+
+
+def test_running_top_k_runs_without_python(spark):
+    df = spark.createDataFrame([(1, "a", 3), (2, "a", None), (3, "a", 1)], "seq bigint, id string, vc int")
+    top = running_top_k(df, "id", "seq", "vc", 2, "top")
+    assert {r.seq: r.top for r in top.collect()} == {1: [3], 2: [3], 3: [3, 1]}
+    assert "Python" not in top._jdf.queryExecution().executedPlan().toString()
