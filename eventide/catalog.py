@@ -36,6 +36,7 @@ JOBS = {
     "province_ad_clicks_hourly": ads.province_ad_clicks_hourly,
     "top_ads_per_province_day": ads.top_ads_per_province_day,
     "ad_click_bursts": ads.ad_click_bursts,
+    "daily_settlement_report": orders.daily_settlement_report,
     "unmatched_receipts": orders.unmatched_receipts,
     "sensor_hourly_levels": sensors.sensor_hourly_levels,
     "login_attack_bursts": logins.login_attack_bursts,
@@ -137,6 +138,7 @@ REFERENCE_SQL = {
     "top_ads_per_province_day": events_sql.TOP_ADS_PER_PROVINCE_DAY_SQL,
     "login_failure_alerts": events_sql.LOGIN_FAILURE_ALERTS_SQL,
     "order_timeout_watch": events_sql.ORDER_TIMEOUT_WATCH_SQL,
+    "daily_settlement_report": events_sql.DAILY_SETTLEMENT_REPORT_SQL,
     "payment_reconciliation": events_sql.PAYMENT_RECONCILIATION_SQL,
     "payment_receipt_window_join": events_sql.PAYMENT_RECEIPT_WINDOW_JOIN_SQL,
     "payment_receipt_interval_join": events_sql.PAYMENT_RECEIPT_INTERVAL_JOIN_SQL,

@@ -294,3 +294,11 @@ FROM s GROUP BY user_id, sid HAVING count(*) >= 5"""
 UNMATCHED_RECEIPTS_SQL = """
 SELECT seq, tx_id, pay_channel, ts FROM (SELECT DISTINCT seq, tx_id, pay_channel, ts FROM receipt_log) r
 WHERE NOT EXISTS (SELECT 1 FROM order_log o WHERE o.tx_id = r.tx_id)"""
+
+DAILY_SETTLEMENT_REPORT_SQL = """
+WITH p AS (SELECT tx_id, min(ts) AS t FROM order_log WHERE event_type = 'pay' AND tx_id <> '' GROUP BY tx_id),
+r AS (SELECT tx_id, min(ts) AS t FROM receipt_log WHERE tx_id <> '' GROUP BY tx_id)
+SELECT CAST(make_timestamp((coalesce(p.t, r.t) + 8 * 3600) * 1000000) AS DATE) AS day,
+       CASE WHEN r.t IS NULL THEN 'no_receipt' WHEN p.t IS NULL THEN 'no_payment' ELSE 'settled' END AS status,
+       count(*) AS n
+FROM p FULL JOIN r USING (tx_id) GROUP BY ALL"""

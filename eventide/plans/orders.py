@@ -10,9 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.functions.time import local_day
 from eventide.operators.arrival import arrival_watermark
 from eventide.operators.joins import match_once, window_join
 from eventide.operators.udfs import KeyedProcessFunction, keyed_process
+from eventide.session import table_path
+from eventide.sources.sinks import write_table
 from eventide.sources.tables import read_events, read_table
 
 
@@ -61,6 +64,26 @@ def payment_reconciliation(spark: SparkSession, root: str) -> DataFrame:
                     F.col("r_pay_channel").alias("pay_channel"))
 
 
+def daily_settlement_report(spark: SparkSession, root: str) -> DataFrame:
+    """Transactions per UTC+8 day and settlement status: ``settled`` (payment
+    and receipt), ``no_receipt`` or ``no_payment``.  The day is that of the
+    first payment, else of the first receipt.  Every unsettled transaction goes
+    to the table ``settlement_followup``."""
+    pays = read_table(spark, root, "order_log", ["event_type", "tx_id", "ts"]).where("event_type = 'pay'")
+    receipts = read_table(spark, root, "receipt_log", ["tx_id", "ts"])
+    none = F.lit(None).cast("long")
+    sides = (pays.select("tx_id", F.col("ts").alias("paid"), none.alias("received"))
+             .unionByName(receipts.select("tx_id", none.alias("paid"), F.col("ts").alias("received"))))
+    # Smallest times only, so copies of a row change nothing.
+    per_tx = sides.where(F.col("tx_id") != "").groupBy("tx_id").agg(
+        F.min("paid").alias("paid"), F.min("received").alias("received"))
+    status = (F.when(F.col("received").isNull(), "no_receipt").when(F.col("paid").isNull(), "no_payment")
+              .otherwise("settled"))
+    report = per_tx.select("tx_id", local_day(F.coalesce("paid", "received")).alias("day"), status.alias("status"))
+    write_table(report.where("status <> 'settled'"), table_path(spark, "settlement_followup", root))
+    return report.groupBy("day", "status").agg(F.count(F.lit(1)).alias("n"))
+
+
 def payment_receipt_window_join(spark: SparkSession, root: str) -> DataFrame:
     """Payments and receipts of the same transaction in the same 5 s window."""
     pays = _payments(spark, root, pay_only=True).select(
