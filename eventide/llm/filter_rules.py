@@ -1,11 +1,12 @@
 """Quality rules whose cutoffs carry a guarantee against rejecting good text.
 
-Each rule measures a share (symbols per word, repeated words, ...) and has a
-ladder of cutoffs from loose to strict.  A document stands on the highest rung
-that any of its measures reaches.  On labelled rows, an exact binomial test asks
-of rung after rung whether rejecting from there on costs more than the allowed
-share of good documents; the first rung that cannot be cleared ends the climb.
-Every stratum (length of the text) is tested on its own.
+Each rule measures a share (symbols per word, repeated words, ...) and has its own
+ladder of cutoffs from loose to strict.  A part of the labelled rows puts the rungs
+of all ladders in one order, those that good text reaches least first.  On the other
+labelled rows, an exact binomial test asks of step after step whether all cutoffs up
+to there together cost more than the allowed share of good documents; the first step
+that cannot be cleared ends the climb.  Every stratum (length of the text) is tested
+on its own.
 """
 
 from __future__ import annotations
@@ -17,16 +18,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.common import read_documents, staged, with_text_columns
+from eventide.llm.common import fold, read_documents, staged, with_text_columns
 from eventide.sources.tables import table_location
 
-# Good documents that the rules may reject in a stratum, and the chance that any
-# stratum exceeds it.
+# Share of the good documents passing the outright rules that all cutoffs together
+# may reject in a stratum, and the chance that any stratum exceeds it.
 MAX_FALSE_REJECTION = 0.01
 ERROR = 0.05
 # Texts of fewer words than these bounds form a stratum each, longer ones the last.
 STRATA = (150, 600)
 RUNGS = 20
+# One labelled row in so many helps to order the rungs; the others test them.
+ORDER_FOLDS = 4
 
 COUNTS = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
           "n_lines long, n_capitals long, n_marks long")
@@ -75,15 +78,19 @@ def stratum() -> Column:
     return sum(((F.col("n_words") >= b).cast("int") for b in STRATA), F.lit(0))
 
 
-def rung() -> Column:
-    """The highest rung that a document reaches with any measure: 0 is none, 1 the
+def failed_outright() -> Column:
+    return (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+
+
+def rungs() -> list[Column]:
+    """The rung that a document reaches with each measure: 0 is none, 1 the
     strictest cutoff and RUNGS the loosest.  Cutoffs lie on a geometric ladder."""
     def reached(sql: str, loose: float, strict: float) -> Column:
         share = F.coalesce(F.expr(f"try_divide({sql.replace(' / ', ', ')})"), F.lit(0.0))
         step = math.log(loose / strict) / (RUNGS - 1)
-        return F.when(share >= strict, F.least(F.floor(F.log(share / strict) / step + 1e-9) + 1, F.lit(RUNGS))).otherwise(0)
+        return F.when(share >= strict, F.least(F.floor(F.log(share / strict) / step + 1e-9) + 1, F.lit(RUNGS))).otherwise(0).cast("int")
 
-    return F.greatest(*[reached(*m) for m in MEASURES.values()]).cast("int")
+    return [reached(*m) for m in MEASURES.values()]
 
 
 def binomial_tail(k: int, n: int, p: float) -> float:
@@ -102,7 +109,7 @@ def certified_rung(good: Sequence[int], bad: Sequence[int], max_false: float, er
     cleared rungs the one with the most bad over good rejections is taken; ties go
     to the looser."""
     n, best, gain = sum(good), None, 0
-    for r in range(RUNGS, 0, -1):
+    for r in range(len(good) - 1, 0, -1):
         false = sum(good[r:])
         if false >= n * max_false or binomial_tail(false, n, max_false) > error:
             break
@@ -111,34 +118,67 @@ def certified_rung(good: Sequence[int], bad: Sequence[int], max_false: float, er
     return best
 
 
-def fit_cutoffs(counts: DataFrame, labels: DataFrame, max_false: float = MAX_FALSE_REJECTION, error: float = ERROR) -> dict[int, int]:
-    """The rung to reject from in each stratum that has a cleared one.
+def ordered_steps(good: Sequence[Sequence[int]], bad: Sequence[Sequence[int]]) -> list[tuple[int, int]]:
+    """Cutoffs ``(measure, rung)`` in the order of their test, given documents by
+    measure and rung: those that reject the fewest good documents first, then the
+    looser.  Rungs without bad documents gain nothing and are left out."""
+    steps = [(sum(good[m][r:]), -r, m) for m in range(len(good)) for r in range(1, RUNGS + 1) if bad[m][r]]
+    return [(m, -r) for _, r, m in sorted(steps)]
+
+
+def step_reached(steps: Sequence[tuple[int, int]]) -> Column:
+    """The first of ``steps`` that rejects a document, counted from the last (1); 0 if none does."""
+    levels = [[max([len(steps) - i for i, (k, limit) in enumerate(steps) if k == m and limit <= r], default=0)
+               for r in range(RUNGS + 1)] for m in range(len(MEASURES))]
+    return F.greatest(*[F.element_at(F.lit(level), F.col("rungs")[m] + 1) for m, level in enumerate(levels)])
+
+
+def fit_cutoffs(counts: DataFrame, labels: DataFrame, max_false: float = MAX_FALSE_REJECTION, error: float = ERROR) -> dict[int, list[int]]:
+    """The rung of each measure to reject from (above RUNGS: never) in each stratum
+    that has a cleared step.
 
     ``labels`` has ``doc_id, quality`` (1 good, 0 bad; null is left out).  All
-    labelled rows count; what reaches the driver is one count for each stratum,
-    rung and label.  The error is divided by the number of strata."""
-    rows = (counts.select("doc_id", stratum().alias("stratum"), rung().alias("rung"))
+    labelled rows count that pass the outright rules, as only these are left to the
+    cutoffs.  What reaches the driver is one count for each stratum, label and rung
+    or step.  The error is divided by the number of strata; measures need no share
+    of it, because each test is of all cutoffs together."""
+    rows = (counts.where(~failed_outright())
+            .select("doc_id", stratum().alias("stratum"), F.array(*rungs()).alias("rungs"))
             .join(labels.where("quality IS NOT NULL"), "doc_id")
-            .groupBy("stratum", "rung", "quality").count().collect())
-    tables = {s: ([0] * (RUNGS + 1), [0] * (RUNGS + 1)) for s in range(len(STRATA) + 1)}
-    for r in rows:
-        tables[r["stratum"]][int(r["quality"]) == 0][r["rung"]] += r["count"]
-    found = {s: certified_rung(good, bad, max_false, error / len(tables)) for s, (good, bad) in tables.items()}
-    return {s: r for s, r in found.items() if r is not None}
+            .select("stratum", "rungs", (F.col("quality") == 0).cast("int").alias("bad"), (fold(F.col("doc_id"), ORDER_FOLDS) == 0).alias("orders")))
+    strata = range(len(STRATA) + 1)
+    seen = {s: [[[0] * (RUNGS + 1) for _ in MEASURES] for _ in range(2)] for s in strata}
+    for r in rows.where("orders").select("stratum", "bad", F.posexplode("rungs").alias("measure", "rung")).groupBy("stratum", "bad", "measure", "rung").count().collect():
+        seen[r["stratum"]][r["bad"]][r["measure"]][r["rung"]] = r["count"]
+    steps = {s: ordered_steps(*seen[s]) for s in strata}
+    tables = {s: ([0] * (len(steps[s]) + 1), [0] * (len(steps[s]) + 1)) for s in strata}
+    step = F.coalesce(*[F.when(F.col("stratum") == s, step_reached(steps[s])) for s in strata])
+    for r in rows.where("NOT orders").groupBy("stratum", "bad", step.alias("step")).count().collect():
+        tables[r["stratum"]][r["bad"]][r["step"]] = r["count"]
+    found = {}
+    for s, (good, bad) in tables.items():
+        last = certified_rung(good, bad, max_false, error / len(tables))
+        if last is not None:
+            taken = steps[s][:len(steps[s]) - last + 1]
+            found[s] = [min([r for k, r in taken if k == m], default=RUNGS + 1) for m in range(len(MEASURES))]
+    return found
 
 
 def judge_documents(docs: DataFrame, labels: DataFrame, max_false: float = MAX_FALSE_REJECTION, error: float = ERROR) -> DataFrame:
     """Counts and verdict of every document: ``doc_id``, COUNTS, ``base_failed, rung, kept``.
 
     Texts of under 50 words, or repeated words by more than half, fail outright.
-    Null and empty texts have no words and so fail; repeated rows are judged alike;
-    without enough labelled rows only the outright rules reject."""
+    ``rung`` is the highest that any measure reaches; each measure rejects from its
+    own.  Null and empty texts have no words and so fail; repeated rows are judged
+    alike; without enough labelled rows only the outright rules reject."""
     counts = staged(with_text_columns(docs.select("doc_id", "text"), None, text_counts, COUNTS, keep_text=False), "text-counts")
     cutoffs = fit_cutoffs(counts, labels, max_false, error)
-    limit = F.coalesce(*[F.when(stratum() == s, F.lit(r)) for s, r in cutoffs.items()], F.lit(RUNGS + 1))
-    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    return (counts.withColumns({"base_failed": failed, "rung": rung()})
-            .withColumn("kept", ~F.col("base_failed") & (F.col("rung") < limit)))
+    rejected = F.lit(False)
+    for s, limits in cutoffs.items():
+        for reached, limit in zip(rungs(), limits):
+            rejected |= (stratum() == s) & (reached >= limit)
+    return (counts.withColumns({"base_failed": failed_outright(), "rung": F.greatest(*rungs())})
+            .withColumn("kept", ~F.col("base_failed") & ~rejected))
 
 
 def ruled_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -72,3 +72,36 @@ def test_cutoffs_seldom_reject_more_good_text_than_allowed():
 def test_nothing_is_certified_without_evidence():
     assert certified_rung([10] + [0] * RUNGS, [0] * RUNGS + [10], 0.01, 0.05) is None
     assert certified_rung([2000] + [0] * RUNGS, [0] * RUNGS + [10], 0.01, 0.05) == RUNGS
+
+
+def made_up_texts(n, first, tail):
+    """Texts made up for the test: 60 different words each, and ``tail``."""
+    return [(first + i, " ".join(f"w{first + i}x{k}" for k in range(60)) + tail) for i in range(n)]
+
+
+def test_outright_failures_do_not_block_the_cutoffs(spark):
+    good = made_up_texts(1200, 0, "") + made_up_texts(30, 2000, " same old words" * 25)
+    bad = made_up_texts(60, 3000, " #" + "#" * 80)
+    docs = spark.createDataFrame(good + bad, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i < 3000)) for i, _ in good + bad], "doc_id long, quality int")
+    kept = {r.doc_id for r in judge_documents(docs, labels).where("kept").collect()}
+    assert kept == set(range(1200))
+
+
+def test_a_measure_that_good_text_reaches_does_not_block_another(spark):
+    good = made_up_texts(1200, 0, "") + made_up_texts(60, 2000, " wow!!" * 2 + "!" * 70)
+    bad = made_up_texts(60, 3000, " #" + "#" * 80) + made_up_texts(20, 4000, "!" * 80)
+    docs = spark.createDataFrame(good + bad, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i < 3000)) for i, _ in good + bad], "doc_id long, quality int")
+    kept = {r.doc_id for r in judge_documents(docs, labels).where("kept").collect()}
+    assert kept == {i for i, _ in good} | set(range(4000, 4020))
+
+
+def test_all_measures_together_keep_to_the_limit(spark):
+    """Each measure alone would reject 0.7 % of the good texts, three of them 2.1 %."""
+    tails = [" #" + "#" * 80, "!" * 80, "\nsame" * 20 + "\n" + "A" * 9000]
+    good = made_up_texts(3000, 0, "") + [t for k, tail in enumerate(tails) for t in made_up_texts(21, 4000 + 100 * k, tail)]
+    bad = [t for k, tail in enumerate(tails) for t in made_up_texts(100, 5000 + 100 * k, tail)]
+    docs = spark.createDataFrame(good + bad, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i < 5000)) for i, _ in good + bad], "doc_id long, quality int")
+    assert judge_documents(docs, labels).where("doc_id < 5000 AND NOT kept").count() <= 0.01 * len(good)
