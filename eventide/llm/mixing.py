@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -78,25 +78,41 @@ def balanced_rates(targets: DataFrame) -> DataFrame:
     return targets.withColumn("rate", F.when((size > 0) & (target > 0), F.exp(multiplier)).otherwise(0.0))
 
 
-def round_copies(part: pd.DataFrame) -> pd.DataFrame:
+def round_copies(part: pa.Table) -> pa.Table:
     """Whole copies for the documents of one group.
 
     Each document gets the whole number below or above its rate, longest first,
     whichever brings the words taken nearer to the words wanted so far.  The
     error left is at most the size of the shortest documents.
     """
-    part = part.sort_values(["size", "doc_id"], ascending=[False, True], kind="stable")
-    low = np.floor(part["rate"].to_numpy() + 1e-9)
-    size = part["size"].to_numpy()
-    below = (part["rate"].to_numpy() - low) * size
+    part = part.sort_by([("size", "descending"), ("doc_id", "ascending"), ("text_hash", "ascending")])
+    rate, size = part["rate"].to_numpy(), part["size"].to_numpy()
+    low = np.floor(rate + 1e-9)
+    below = (rate - low) * size
     over, copies = 0.0, low.astype("int64")
     for i, (miss, words) in enumerate(zip(below.tolist(), size.tolist())):
         over -= miss
         if miss > 1e-6 and over + words / 2 <= 0:
             over += words
             copies[i] += 1
-    part["copies"] = copies
-    return part[["doc_id", "size", "source_size", "target", "copies"]]
+    return part.select(["row", "doc_id", "size", "source_size", "target"]).append_column("copies", pa.array(copies))
+
+
+def sized_rows() -> list[Column]:
+    """What the mix needs to know of a document; ``row`` tells rows apart once they are written."""
+    return [F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), F.col("source"),
+            word_count().alias("size"), F.xxhash64("text").alias("text_hash")]
+
+
+def row_copies(sizes: DataFrame, weights: Sequence[float], max_copies: int) -> DataFrame:
+    """Copies of each of the written ``sized_rows``: ``row, doc_id, size, source_size, target, copies``."""
+    rates = balanced_rates(source_targets(sizes, weights, max_copies))
+    groups = F.greatest(F.lit(1), F.ceil(F.col("n_docs") / ROUND_ROWS))
+    dealt = (sizes.join(rates, sizes["source"].eqNullSafe(rates["source"]))
+             .select("row", "doc_id", "size", "text_hash", "source_size", "target", "rate", sizes["source"],
+                     F.pmod(F.xxhash64(F.coalesce("doc_id", "text_hash")), groups).alias("part")))
+    return dealt.groupBy("source", "part").applyInArrow(
+        round_copies, "row long, doc_id long, size long, source_size long, target double, copies long")
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_copies: int = MAX_COPIES) -> DataFrame:
@@ -105,29 +121,24 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_copies:
     Takes ``doc_id, text, source`` (other columns are ignored) and returns
     ``doc_id, size, source_size, target, copies``, one row per input row.  A
     null source is a source of its own; null and empty texts have size 0 and no
-    effect; repeated rows count each time; an empty table gives no rows.  The
-    result depends on the rows alone, so reruns agree.
+    effect; repeated rows and rows without a ``doc_id`` count each time; an empty
+    table gives no rows.  The result depends on the rows alone, so reruns agree.
 
     A hot source is dealt into groups of about ``ROUND_ROWS`` documents by the
-    hash of their ids, and each group meets its own share of the target.
+    hash of their ids (of their texts where these are null), and each group meets
+    its own share of the target.
     """
-    sizes = staged(docs.select("doc_id", "source", word_count().alias("size")), "sizes")
-    rates = balanced_rates(source_targets(sizes, weights, max_copies))
-    groups = F.greatest(F.lit(1), F.ceil(F.col("n_docs") / ROUND_ROWS))
-    dealt = (sizes.join(rates, sizes["source"].eqNullSafe(rates["source"]))
-             .select("doc_id", "size", "source_size", "target", "rate", sizes["source"],
-                     F.pmod(F.xxhash64("doc_id"), groups).alias("part")))
-    return dealt.groupBy("source", "part").applyInPandas(
-        round_copies, "doc_id long, size long, source_size long, target double, copies long")
+    return row_copies(staged(docs.select(*sized_rows()), "sizes"), weights, max_copies).drop("row")
 
 
 def mixed_documents(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_copies: int = MAX_COPIES) -> DataFrame:
-    """The documents of the mix, each repeated as often as the mix takes it.  Rows
-    that share a ``doc_id`` are all repeated as often as the one taken most."""
-    copies = mix_sources(docs, weights, max_copies).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
-    return (docs.join(copies, "doc_id")
-            .withColumn("copies", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
-            .select(*docs.columns))
+    """The documents of the mix, each row repeated as often as the mix takes it,
+    whether its ``doc_id`` is null, shared or its own."""
+    rows = staged(docs.select(*sized_rows(), F.struct(*docs.columns).alias("document")), "sized-documents")
+    copies = row_copies(rows.drop("document"), weights, max_copies).where("copies > 0").select("row", "copies")
+    return (rows.select("row", "document").join(copies, "row")
+            .select("document", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
+            .select("document.*"))
 
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:

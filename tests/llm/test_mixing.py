@@ -67,3 +67,22 @@ def test_documents_are_repeated_as_counted(spark):
     want = {r.doc_id: r.copies for r in mix_sources(docs).collect() if r.copies}
     got = {r.doc_id: r["count"] for r in mixed_documents(docs).groupBy("doc_id").count().collect()}
     assert got == want and mixed_documents(docs).columns == docs.columns
+
+
+def test_rows_without_an_id_stay_in_the_mix(spark):
+    big = 2**53 + 1
+    texts = [(None, f"n{i} " * (i % 7 + 1), "a") for i in range(100)] + [(None, "w", "b"), (big, "w w", "b"), (big + 2, "w w w", "b")]
+    docs = spark.createDataFrame(texts, SCHEMA)
+    rows = mix_sources(docs).collect()
+    assert len(rows) == len(texts) and {r.doc_id for r in rows} == {None, big, big + 2}
+    mixed = mixed_documents(docs).collect()
+    assert len(mixed) == sum(r.copies for r in rows)
+    for source in "ab":
+        words = sum(len(r.text.split()) for r in mixed if r.source == source)
+        target = plain_targets({"a": sum(len(t.split()) for _, t, s in texts if s == "a"), "b": 6})[source]
+        assert abs(words - target) <= 4
+
+
+def test_rows_that_share_an_id_are_repeated_each_on_its_own(spark):
+    docs = spark.createDataFrame([(i // 2, "w " * (i % 5 + 1), "ab"[i % 9 == 0]) for i in range(200)], SCHEMA)
+    assert mixed_documents(docs).count() == sum(r.copies for r in mix_sources(docs).collect())
