@@ -308,11 +308,18 @@ def linked_documents(docs: DataFrame, size: int = 5, threshold: float = 0.8) ->
 
 
 def keep_one_of_each(docs: DataFrame, size: int = 5, threshold: float = 0.8) -> DataFrame:
-    """One document of each group, the one with the smallest ``doc_id``.
-
-    Rows without a ``doc_id`` cannot be told apart and stay."""
-    found = linked_documents(docs, size, threshold).where("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.join(found, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id"])
+    """One document of each group of similar texts, the one with the smallest ``doc_id``.
+
+    Different texts that share a ``doc_id`` are documents of their own here, so each
+    stays unless a similar text does.  Rows without a ``doc_id`` cannot be told apart
+    and stay."""
+    key = F.xxhash64("doc_id", F.coalesce("text", F.lit("")))
+    named = docs.where("doc_id IS NOT NULL")
+    groups = linked_documents(named.select(key.alias("doc_id"), "text"), size, threshold).select(F.col("doc_id").alias("key"), "component_id").distinct()
+    first = (named.select("doc_id", key.alias("key")).join(groups, "key")
+             .groupBy("component_id").agg(F.min(F.struct("doc_id", "key")).alias("first")).select("first.key"))
+    keyed = named.select(F.struct(*docs.columns).alias("document"), key.alias("key"))
+    kept = keyed.join(first, "key", "left_semi").dropDuplicates(["key"]).select("document.*")
     return kept.union(docs.where("doc_id IS NULL"))
 
 

@@ -119,3 +119,12 @@ def test_components_of_a_long_path(spark):
     random.Random(1).shuffle(path)
     links = spark.createDataFrame(list(zip(path, path[1:])) + [(200, 201), (201, 200), (300, 300)], "a long, b long")
     assert dict(map(tuple, connected_components(links).collect())) == {**{i: 0 for i in range(1, 100)}, 201: 200}
+
+
+def test_different_texts_under_one_id_each_keep_a_row(spark):
+    """Texts made up for the test; 1 and 2 have near copies of what id 1 holds twice."""
+    one, two = (" ".join(f"{c}{i}" for i in range(80)) for c in "xy")
+    rows = [(1, one), (1, two), (1, two), (2, two + " end"), (3, one + " end"), (4, ""), (5, None), (None, one)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in keep_one_of_each(docs).collect()]
+    assert sorted(kept, key=str) == sorted([(1, one), (1, two), (4, ""), (5, None), (None, one)], key=str)
