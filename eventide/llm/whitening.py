@@ -24,6 +24,7 @@ from eventide.session import ship_package
 from eventide.sources.tables import table_location
 
 BLOCK_BYTES = 1 << 20
+TASK_BYTES = 64 << 20  # packed rows for each task of a pass, at least, beyond one task a core
 
 
 @dataclass
@@ -128,7 +129,9 @@ def fit_whitening(vectors: DataFrame, column: str, components: int = 8, seed: in
     n, totals = only.count(), [r.total for r in sums]
     width = len(totals)
     mean = np.array(totals, float) / n
-    blocks = (centred_blocks(only, mean).rdd.map(lambda r: np.frombuffer(r.block).reshape(-1, width))
+    # Every pass visits every partition: small files are read together.
+    tasks = max(spark.sparkContext.defaultParallelism, n * width * 8 // TASK_BYTES)
+    blocks = (centred_blocks(only, mean).coalesce(tasks).rdd.map(lambda r: np.frombuffer(r.block).reshape(-1, width))
               .persist(StorageLevel.MEMORY_AND_DISK))
 
     def total(products: Callable) -> np.ndarray:
