@@ -139,7 +139,8 @@ def fit_whitening(vectors: DataFrame, column: str, components: int = 8, seed: in
             found = [products(b) for b in blocks]
             return iter([np.sum(found, axis=0)] if found else [])
 
-        return blocks.mapPartitions(partial).treeReduce(np.add)
+        # The sums of a few hundred tasks need no shuffle on their way.
+        return blocks.mapPartitions(partial).treeReduce(np.add, depth=1 if tasks <= 256 else 2)
 
     variance = float(total(lambda rows: np.array([np.sum(rows * rows)]))[0])
     if variance <= (1e-14 * n * np.abs(mean).max()) ** 2:
