@@ -16,6 +16,8 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -126,41 +128,46 @@ def to_rows(parts: Iterator[pd.DataFrame], index: dict[str, int], groups: Sequen
         yield pd.DataFrame(rows, columns=["label", "pair", "at", "value"])
 
 
-def flat(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sparse rows as (row, feature, value) arrays."""
-    sizes = rows["at"].map(len).to_numpy(dtype="int64")
-    join = lambda c, t: np.concatenate([np.asarray(v, t) for v in rows[c]]) if sizes.sum() else np.zeros(0, t)
-    return np.repeat(np.arange(len(rows)), sizes), join("at", np.int64), join("value", float)
+def blocks(rows: pa.Table, entries: int = 1 << 20) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Sparse rows as (row, feature, value) arrays of at most ``entries`` entries, so that
+    products with them need little room beside them."""
+    if not len(rows):
+        return []
+    at, value = (rows[c].combine_chunks() for c in ("at", "value"))
+    row = np.repeat(np.arange(len(rows), dtype=np.int32), np.diff(at.offsets.to_numpy()))
+    feature, size = at.flatten().to_numpy(), value.flatten().to_numpy()
+    return [(row[i:i + entries], feature[i:i + entries], size[i:i + entries]) for i in range(0, len(row), entries)]
 
 
-def train(rows: pd.DataFrame, n: int, swap_penalty: float, ridge: float = 2e-5, steps: int = 400) -> np.ndarray:
+def train(rows: pa.Table, n: int, swap_penalty: float, ridge: float = 2e-5, steps: int = 400) -> np.ndarray:
     """Logistic regression with the counterfactual penalty, by Adam on whole data.
 
     Minimises the mean log loss plus ``ridge`` times the squared weights plus
     ``swap_penalty`` times the mean squared score change of swapped sentences."""
-    texts, pairs = rows[rows["pair"] == 0], rows[rows["pair"] == 1]
-    (r, f, v), (pr, pf, pv) = flat(texts), flat(pairs)
+    texts, pairs = (rows.filter(pc.equal(rows["pair"], kind)) for kind in (0, 1))
+    text_blocks, pair_blocks = blocks(texts), blocks(pairs)
+    scores = lambda found, w, many: sum((np.bincount(r, w[f] * v, many) for r, f, v in found), np.zeros(many))
+    slopes = lambda found, by_row: sum((np.bincount(f, by_row[r] * v, n) for r, f, v in found), np.zeros(n))
     y, w, m, s = texts["label"].to_numpy(), np.zeros(n + 1), np.zeros(n + 1), np.zeros(n + 1)
     share = min(max(y.mean(), 1e-3), 1 - 1e-3)
     w[n] = math.log(share / (1 - share))
     for t in range(1, steps + 1):
-        z = np.bincount(r, w[f] * v, len(y)) + w[n]
+        z = scores(text_blocks, w, len(y)) + w[n]
         miss = 1 / (1 + np.exp(-np.clip(z, -30, 30))) - y
-        g = np.append(np.bincount(f, miss[r] * v, n) / len(y) + 2 * ridge * w[:n], miss.mean())
+        g = np.append(slopes(text_blocks, miss) / len(y) + 2 * ridge * w[:n], miss.mean())
         if len(pairs):
-            change = np.bincount(pr, w[pf] * pv, len(pairs))
-            g[:n] += 2 * swap_penalty * np.bincount(pf, change[pr] * pv, n) / len(pairs)
+            g[:n] += 2 * swap_penalty * slopes(pair_blocks, scores(pair_blocks, w, len(pairs))) / len(pairs)
         m, s = 0.9 * m + 0.1 * g, 0.99 * s + 0.01 * g * g
         w -= 0.1 * (1 - t / (steps + 1)) * (m / (1 - 0.9 ** t)) / (np.sqrt(s / (1 - 0.99 ** t)) + 1e-8)
     return w
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, groups: Sequence[Sequence[str]] = GROUPS,
-                 swap_penalty: float = 10.0, rows: int = SAMPLE_ROWS) -> ToxicityModel:
+                 swap_penalty: float = 10.0, rows: int = SAMPLE_ROWS, max_features: int = MAX_FEATURES) -> ToxicityModel:
     """Fit on at most ``rows`` labelled documents (``doc_id, toxic``; null is left out).
 
-    Features are counted with Spark over the sample; those that tell the labels
-    apart best are used.  The trainer gets their sparse rows only.  Without labels
+    Features are counted with Spark over the sample; the ``max_features`` that tell the
+    labels apart best are used.  The trainer gets their sparse rows only.  Without labels
     of both kinds, every text scores the share of toxic rows (0.5 without any).
     """
     sample = labelled_sample(docs, labels, "toxic", rows, "toxicity-sample")
@@ -171,11 +178,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, groups: Sequence[Sequence[s
     counts = (sample.mapInPandas(count_features, "feature string, toxic long, other long")
               .groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other")))
     odds = F.log((F.col("toxic") + 0.1) / (F.col("toxic") + F.col("other") + 1) / share)
-    best = (counts.where("toxic + other >= 3").orderBy(F.desc(F.col("toxic") * odds), "feature").limit(MAX_FEATURES))
+    best = (counts.where("toxic + other >= 3").orderBy(F.desc(F.col("toxic") * odds), "feature").limit(max_features))
     index = {r.feature: i for i, r in enumerate(best.select("feature").collect())}
     shared = sample.sparkSession.sparkContext.broadcast(index)
     found = sample.mapInPandas(lambda p: to_rows(p, shared.value, groups),
-                               "label double, pair int, at array<long>, value array<double>").toPandas()
+                               "label double, pair int, at array<int>, value array<float>").toArrow()
     w = train(found, len(index), swap_penalty)
     return ToxicityModel({f: float(w[i]) for f, i in index.items() if abs(w[i]) > 1e-4}, float(w[-1]))
 

@@ -90,3 +90,18 @@ def test_neutral_mentions_of_groups_do_not_count(spark):
         assert min(s[3], s[4]) > 0.5 > max(s[1], s[2])
     assert gap[10.0] < gap[0.0] / 2
     assert swapped("Muslims sang. Nothing here.")[1] == "christians sang."
+
+
+def test_toxicity_scores_equal_a_plain_sum_of_weights(spark):
+    import math
+    import re
+
+    docs = spark.createDataFrame([(i, f"{'vile filth' if i % 3 == 0 else 'quiet garden'} gardens number{i % 7} vile{i % 2}", int(i % 3 == 0)) for i in range(90)],
+                                 "doc_id long, text string, toxic int")
+    model = fit_toxicity(docs, docs, max_features=12)
+    assert 0 < len(model.weights) <= 12
+    for r in score_toxicity(docs, model).collect():
+        words, total = set(re.findall(r"[a-z]+", r.text)), model.offset
+        for name, weight in model.weights.items():
+            total += weight * math.log1p(sum(w + " " == name or w[:len(name)] == name and len(name) in (4, 5, 6, 7) for w in words))
+        assert r.score == pytest.approx(1 / (1 + math.exp(-total)), abs=1e-12)
