@@ -23,10 +23,10 @@ def window_join(left: DataFrame, right: DataFrame, keys: Sequence[str], left_tim
 def interval_join(left: DataFrame, right: DataFrame, keys: Sequence[str], left_time: Column,
                   right_time: Column, lower, upper) -> DataFrame:
     """Inner join on ``keys`` with ``left_time + lower <= right_time <=
-    left_time + upper`` (both bounds inclusive)."""
+    left_time + upper`` (both bounds inclusive); keeps one copy of ``keys``."""
     cond = [left[k] == right[k] for k in keys]
     cond.append(right_time.between(left_time + lower, left_time + upper))
-    return left.join(right, cond, "inner")
+    return left.join(right, cond, "inner").drop(*[right[k] for k in keys])
 
 
 def pair_alternating(tagged: DataFrame, key: str, order: Sequence[Column]) -> tuple[DataFrame, DataFrame]:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.time import local_day
 from eventide.operators.arrival import arrival_watermark
-from eventide.operators.joins import match_once, window_join
+from eventide.operators.joins import interval_join, match_once, window_join
 from eventide.operators.udfs import KeyedProcessFunction, keyed_process
 from eventide.session import table_path
 from eventide.sources.sinks import write_table
@@ -44,20 +44,12 @@ def order_timeout_watch(spark: SparkSession, root: str) -> DataFrame:
     return classify_orders(events)
 
 
-def _payments(spark: SparkSession, root: str, pay_only: bool) -> DataFrame:
-    orders = read_events(spark, root, "order_log", ["order_id", "event_type", "tx_id", "ts"])
-    orders = orders.where(F.col("tx_id").isNotNull() & (F.col("tx_id") != ""))
-    if pay_only:
-        orders = orders.where(F.col("event_type") == "pay")
-    return orders
-
-
 def payment_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Pair order events carrying a transaction id with receipts of the same
     id, whichever side comes first; unmatched rows give nothing."""
-    orders = _payments(spark, root, pay_only=False).select("tx_id", "seq", "ts", "order_id")
+    orders = read_events(spark, root, "order_log", ["order_id", "tx_id", "ts"]).where("tx_id <> ''")
     receipts = read_events(spark, root, "receipt_log", ["tx_id", "pay_channel", "ts"])
-    m = match_once(orders, receipts.select("tx_id", "seq", "ts", "pay_channel"), "tx_id", ["ts", "seq"])
+    m = match_once(orders.select("tx_id", "seq", "ts", "order_id"), receipts.select("tx_id", "seq", "ts", "pay_channel"), "tx_id", ["ts", "seq"])
     return m.select(F.col("l_tx_id").alias("tx_id"), F.col("l_order_id").alias("order_id"),
                     F.col("l_seq").alias("order_seq"), F.col("l_ts").alias("order_ts"),
                     F.col("r_seq").alias("receipt_seq"), F.col("r_ts").alias("receipt_ts"),
@@ -84,29 +76,44 @@ def daily_settlement_report(spark: SparkSession, root: str) -> DataFrame:
     return report.groupBy("day", "status").agg(F.count(F.lit(1)).alias("n"))
 
 
-def payment_receipt_window_join(spark: SparkSession, root: str) -> DataFrame:
-    """Payments and receipts of the same transaction in the same 5 s window."""
-    pays = _payments(spark, root, pay_only=True).select(
+PAIR = ["tx_id", "order_id", "order_seq", "receipt_seq", "pay_ts", "receipt_ts"]
+
+
+def payment_sides(orders: DataFrame, receipts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Payments and receipts (tables or streams) ready to be joined on ``tx_id``, with
+    their times as ``pay_time`` and ``receipt_time``."""
+    pays = orders.where("event_type = 'pay' AND tx_id <> ''").select(
         "tx_id", "order_id", F.col("seq").alias("order_seq"), F.col("ts").alias("pay_ts"),
         F.timestamp_seconds("ts").alias("pay_time"))
-    receipts = read_events(spark, root, "receipt_log", ["tx_id", "ts"]).select(
-        "tx_id", F.col("seq").alias("receipt_seq"), F.col("ts").alias("receipt_ts"),
-        F.timestamp_seconds("ts").alias("receipt_time"))
-    j = window_join(pays, receipts, ["tx_id"], "pay_time", "receipt_time", "5 seconds")
-    return j.select("tx_id", "order_id", "order_seq", "receipt_seq", "pay_ts", "receipt_ts", "w_start")
-
-
-def payment_receipt_interval_join(spark: SparkSession, root: str, lower: int = -2,
-                                  upper: int = 3) -> DataFrame:
-    """Each payment with the receipts of its transaction from ``lower`` to
-    ``upper`` seconds around it (inclusive)."""
-    pays = _payments(spark, root, pay_only=True).select(
-        "tx_id", "order_id", F.col("seq").alias("order_seq"), F.col("ts").alias("pay_ts"))
-    receipts = read_events(spark, root, "receipt_log", ["tx_id", "ts"]).select(
-        F.col("tx_id").alias("r_tx_id"), F.col("seq").alias("receipt_seq"), F.col("ts").alias("receipt_ts"))
-    j = pays.join(receipts, (pays["tx_id"] == receipts["r_tx_id"])
-                  & receipts["receipt_ts"].between(pays["pay_ts"] + lower, pays["pay_ts"] + upper))
-    return j.select("tx_id", "order_id", "order_seq", "receipt_seq", "pay_ts", "receipt_ts")
+    return pays, receipts.select("tx_id", F.col("seq").alias("receipt_seq"), F.col("ts").alias("receipt_ts"),
+                                 F.timestamp_seconds("ts").alias("receipt_time"))
+
+
+def pairs_in_window(pays: DataFrame, receipts: DataFrame, size: str = "5 seconds") -> DataFrame:
+    """Pairs of a transaction that fall in the same window."""
+    return window_join(pays, receipts, ["tx_id"], "pay_time", "receipt_time", size).select(*PAIR, "w_start")
+
+
+def pairs_in_interval(pays: DataFrame, receipts: DataFrame, lower: int = -2, upper: int = 3) -> DataFrame:
+    """Pairs whose receipt comes from ``lower`` to ``upper`` seconds after the payment (inclusive)."""
+    seconds = lambda n: F.make_dt_interval(secs=F.lit(n))
+    return interval_join(pays, receipts, ["tx_id"], pays["pay_time"], receipts["receipt_time"],
+                         seconds(lower), seconds(upper)).select(*PAIR)
+
+
+def _payment_tables(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    return payment_sides(read_events(spark, root, "order_log", ["order_id", "event_type", "tx_id", "ts"]),
+                         read_events(spark, root, "receipt_log", ["tx_id", "ts"]))
+
+
+def payment_receipt_window_join(spark: SparkSession, root: str) -> DataFrame:
+    """Payments and receipts of the same transaction in the same 5 s window."""
+    return pairs_in_window(*_payment_tables(spark, root))
+
+
+def payment_receipt_interval_join(spark: SparkSession, root: str) -> DataFrame:
+    """Each payment with the receipts of its transaction from 2 s before to 3 s after it."""
+    return pairs_in_interval(*_payment_tables(spark, root))
 
 
 def connect_orders_receipts(spark: SparkSession, root: str) -> DataFrame:
