@@ -1,207 +1,31 @@
 """Catalog of the named jobs and of the SQL that states their results.
 
-``JOBS`` maps a job name to its function of ``(spark, root)``; ``REFERENCE_SQL``
-maps a job name to DuckDB SQL over the input tables (views named after them)
-that returns the same rows, for the jobs whose result SQL can state.
+A job is a public function of ``(spark, root)`` in one of the job modules, and goes by
+the function's name.  ``REFERENCE_SQL`` maps a job's name to DuckDB SQL over the input
+tables (views named after them) that returns the same rows, for the jobs whose result
+SQL can state: the constant named after the job, or the one given in ``SAME_RESULT``.
 """
 
-from eventide.streaming import jobs as streams
+import inspect
+
 from eventide.plans import ads, clickstream, events_sql, logins, marketing, orders, sensors, sensors_sql, words
+from eventide.streaming import jobs, payments
+from eventide.streaming import sensors as live_sensors
 
-JOBS = {
-    "word_count_batch": words.word_count_batch,
-    "windowed_word_count": words.windowed_word_count,
-    "sliding_window_word_count": words.sliding_window_word_count,
-    "session_word_count": words.session_word_count,
-    "line_string_functions": words.line_string_functions,
-    "page_view_count": clickstream.page_view_count,
-    "unique_visitor_count": clickstream.unique_visitor_count,
-    "windowed_unique_visitors": clickstream.windowed_unique_visitors,
-    "cumulative_unique_visitors": clickstream.cumulative_unique_visitors,
-    "hot_items_hourly": clickstream.hot_items_hourly,
-    "hot_items_sliding": clickstream.hot_items_sliding,
-    "rank_viewed_items_per_window": clickstream.rank_viewed_items_per_window,
-    "hot_categories_sliding": clickstream.hot_categories_sliding,
-    "approx_hourly_visitors": clickstream.approx_hourly_visitors,
-    "approx_daily_visitors_merged": clickstream.approx_daily_visitors_merged,
-    "hourly_behavior_funnel": clickstream.hourly_behavior_funnel,
-    "user_behavior_sessions": clickstream.user_behavior_sessions,
-    "dedup_redelivered_events": clickstream.dedup_redelivered_events,
-    "epoch_to_timestamp": clickstream.epoch_to_timestamp,
-    "processing_time_stamp": clickstream.processing_time_stamp,
-    "late_arrival_profile": clickstream.late_arrival_profile,
-    "channel_behavior_counts": marketing.channel_behavior_counts,
-    "ad_click_blacklist": ads.ad_click_blacklist,
-    "local_click_day": ads.local_click_day,
-    "province_ad_clicks_hourly": ads.province_ad_clicks_hourly,
-    "top_ads_per_province_day": ads.top_ads_per_province_day,
-    "ad_click_bursts": ads.ad_click_bursts,
-    "daily_settlement_report": orders.daily_settlement_report,
-    "unmatched_receipts": orders.unmatched_receipts,
-    "sensor_hourly_levels": sensors.sensor_hourly_levels,
-    "login_attack_bursts": logins.login_attack_bursts,
-    "login_failure_alerts": logins.login_failure_alerts,
-    "order_timeout_watch": orders.order_timeout_watch,
-    "payment_reconciliation": orders.payment_reconciliation,
-    "payment_receipt_window_join": orders.payment_receipt_window_join,
-    "payment_receipt_interval_join": orders.payment_receipt_interval_join,
-    "connect_orders_receipts": orders.connect_orders_receipts,
-    "keyed_process_function": orders.keyed_process_function,
-    "parse_sensor_lines": sensors.parse_sensor_lines,
-    "read_sensor_lines": sensors.read_sensor_lines,
-    "sensor_csv_count_by_id": sensors.sensor_csv_count_by_id,
-    "topic_count_by_id": streams.topic_count_by_id_stream,
-    "union_sensor_sources": sensors.union_sensor_sources,
-    "rename_reading_columns": sensors.rename_reading_columns,
-    "even_level_filter": sensors.even_level_filter,
-    "level_square_cube_flat_map": sensors.level_square_cube_flat_map,
-    "level_arithmetic": sensors.level_arithmetic,
-    "sql_view_query": sensors.sql_view_query,
-    "partition_by_level_parity": sensors.partition_by_level_parity,
-    "rebalance_readings": sensors.rebalance_readings,
-    "json_record_codec": sensors.json_record_codec,
-    "collection_functions": sensors.collection_functions,
-    "sensor_jump_alerts": sensors.sensor_jump_alerts,
-    "first_distinct_readings": sensors.first_distinct_readings,
-    "rolling_sum_min_max": sensors.rolling_sum_min_max,
-    "rolling_max_by_reading": sensors.rolling_max_by_reading,
-    "rolling_reduce_readings": sensors.rolling_reduce_readings,
-    "running_reading_count": sensors.running_reading_count,
-    "retract_changelog_sums": sensors.retract_changelog_sums,
-    "running_top3_levels": sensors.running_top3_levels,
-    "top2_levels_per_sensor": sensors.top2_levels_per_sensor,
-    "level_sum_at_least_20": sensors.level_sum_at_least_20,
-    "event_time_watermarks": sensors.event_time_watermarks,
-    "watermarked_window_sums": sensors.watermarked_window_sums,
-    "window_reading_lists": sensors.window_reading_lists,
-    "allowed_lateness_window_sums": sensors.allowed_lateness_window_sums,
-    "late_reading_side_output": sensors.late_reading_side_output,
-    "over_running_sum": sensors.over_running_sum,
-    "over_two_row_sum": sensors.over_two_row_sum,
-    "event_time_timer_markers": sensors.event_time_timer_markers,
-    "processing_time_timer_markers": sensors.processing_time_timer_markers,
-    "switch_controlled_readings": sensors.switch_controlled_readings,
-    "sensor_side_output_routing": sensors.sensor_side_output_routing,
-    "sensor_topic_window_sums": streams.sensor_topic_window_sums_stream,
-    "sensor_pipe_export": sensors.sensor_pipe_export,
-    "topic_publish_readings": sensors.topic_publish_readings,
-    "topic_filter_relay": streams.topic_filter_relay_stream,
-    "sensor_running_sum_store": sensors.sensor_running_sum_store,
-    "sensor_latest_document": sensors.sensor_latest_document,
-    "sensor_id_length_udf": sensors.sensor_id_length_udf,
-    "sensor_id_split_udtf": sensors.sensor_id_split_udtf,
-    "levels_squared_with_resource": sensors.levels_squared_with_resource,
-    "match_single": sensors.match_single,
-    "match_conditions": sensors.match_conditions,
-    "match_next": sensors.match_next,
-    "match_followed_by": sensors.match_followed_by,
-    "match_followed_by_any": sensors.match_followed_by_any,
-    "match_repeat": sensors.match_repeat,
-    "match_consecutive": sensors.match_consecutive,
-    "match_combinations": sensors.match_combinations,
-    "match_optional_next": sensors.match_optional_next,
-    "match_greedy": sensors.match_greedy,
-    "word_count_stream": streams.word_count_stream,
-    "channel_counts_stream": streams.channel_counts_stream,
-    "unique_visitor_stream": streams.unique_visitor_stream,
-    "sensor_quarantine_stream": streams.sensor_quarantine_stream,
-    "payment_reconciliation_stream": streams.payment_reconciliation_stream,
-    "hot_items_sliding_stream": streams.hot_items_sliding_stream,
-    "login_alert_stream": streams.login_alert_stream,
-    "ad_blacklist_stream": streams.ad_blacklist_stream,
-    "order_timeout_stream": streams.order_timeout_stream,
-}
+JOBS = {name: fn for module in (words, clickstream, ads, logins, marketing, orders, sensors, jobs, payments, live_sensors)
+        for name, fn in vars(module).items()
+        if inspect.isfunction(fn) and fn.__module__ == module.__name__ and not name.startswith("_")
+        and list(inspect.signature(fn).parameters)[:2] == ["spark", "root"]}
 
-REFERENCE_SQL = {
-    "word_count_batch": events_sql.WORD_COUNT_BATCH_SQL,
-    "windowed_word_count": events_sql.WINDOWED_WORD_COUNT_SQL,
-    "sliding_window_word_count": events_sql.SLIDING_WINDOW_WORD_COUNT_SQL,
-    "session_word_count": events_sql.SESSION_WORD_COUNT_SQL,
-    "line_string_functions": events_sql.LINE_STRING_FUNCTIONS_SQL,
-    "page_view_count": events_sql.PAGE_VIEW_COUNT_SQL,
-    "unique_visitor_count": events_sql.UNIQUE_VISITOR_COUNT_SQL,
-    "windowed_unique_visitors": events_sql.WINDOWED_UNIQUE_VISITORS_SQL,
-    "cumulative_unique_visitors": events_sql.CUMULATIVE_UNIQUE_VISITORS_SQL,
-    "hot_items_hourly": events_sql.HOT_ITEMS_HOURLY_SQL,
-    "hot_items_sliding": events_sql.HOT_ITEMS_SLIDING_SQL,
-    "rank_viewed_items_per_window": events_sql.RANK_VIEWED_ITEMS_PER_WINDOW_SQL,
-    "hot_categories_sliding": events_sql.HOT_CATEGORIES_SLIDING_SQL,
-    "hourly_behavior_funnel": events_sql.HOURLY_BEHAVIOR_FUNNEL_SQL,
-    "user_behavior_sessions": events_sql.USER_BEHAVIOR_SESSIONS_SQL,
-    "dedup_redelivered_events": events_sql.DEDUP_REDELIVERED_EVENTS_SQL,
-    "epoch_to_timestamp": events_sql.EPOCH_TO_TIMESTAMP_SQL,
-    "late_arrival_profile": events_sql.LATE_ARRIVAL_PROFILE_SQL,
-    "channel_behavior_counts": events_sql.CHANNEL_BEHAVIOR_COUNTS_SQL,
-    "ad_click_blacklist": events_sql.AD_CLICK_BLACKLIST_SQL,
-    "local_click_day": events_sql.LOCAL_CLICK_DAY_SQL,
-    "province_ad_clicks_hourly": events_sql.PROVINCE_AD_CLICKS_HOURLY_SQL,
-    "top_ads_per_province_day": events_sql.TOP_ADS_PER_PROVINCE_DAY_SQL,
-    "login_failure_alerts": events_sql.LOGIN_FAILURE_ALERTS_SQL,
-    "order_timeout_watch": events_sql.ORDER_TIMEOUT_WATCH_SQL,
-    "daily_settlement_report": events_sql.DAILY_SETTLEMENT_REPORT_SQL,
-    "payment_reconciliation": events_sql.PAYMENT_RECONCILIATION_SQL,
-    "payment_receipt_window_join": events_sql.PAYMENT_RECEIPT_WINDOW_JOIN_SQL,
-    "payment_receipt_interval_join": events_sql.PAYMENT_RECEIPT_INTERVAL_JOIN_SQL,
-    "connect_orders_receipts": events_sql.CONNECT_ORDERS_RECEIPTS_SQL,
-    "parse_sensor_lines": sensors_sql.PARSE_SENSOR_LINES_SQL,
-    "read_sensor_lines": sensors_sql.READ_SENSOR_LINES_SQL,
-    "sensor_csv_count_by_id": sensors_sql.SENSOR_CSV_COUNT_BY_ID_SQL,
-    "topic_count_by_id": sensors_sql.TOPIC_COUNT_BY_ID_SQL,
-    "union_sensor_sources": sensors_sql.UNION_SENSOR_SOURCES_SQL,
-    "rename_reading_columns": sensors_sql.RENAME_READING_COLUMNS_SQL,
-    "even_level_filter": sensors_sql.EVEN_LEVEL_FILTER_SQL,
-    "level_square_cube_flat_map": sensors_sql.LEVEL_SQUARE_CUBE_FLAT_MAP_SQL,
-    "level_arithmetic": sensors_sql.LEVEL_ARITHMETIC_SQL,
-    "sql_view_query": sensors_sql.SQL_VIEW_QUERY_SQL,
-    "partition_by_level_parity": sensors_sql.PARTITION_BY_LEVEL_PARITY_SQL,
-    "rebalance_readings": sensors_sql.REBALANCE_READINGS_SQL,
-    "sensor_jump_alerts": sensors_sql.SENSOR_JUMP_ALERTS_SQL,
-    "first_distinct_readings": sensors_sql.FIRST_DISTINCT_READINGS_SQL,
-    "rolling_sum_min_max": sensors_sql.ROLLING_SUM_MIN_MAX_SQL,
-    "rolling_max_by_reading": sensors_sql.ROLLING_MAX_BY_READING_SQL,
-    "rolling_reduce_readings": sensors_sql.ROLLING_REDUCE_READINGS_SQL,
-    "running_reading_count": sensors_sql.RUNNING_READING_COUNT_SQL,
-    "retract_changelog_sums": sensors_sql.RETRACT_CHANGELOG_SUMS_SQL,
-    "running_top3_levels": sensors_sql.RUNNING_TOP3_LEVELS_SQL,
-    "top2_levels_per_sensor": sensors_sql.TOP2_LEVELS_PER_SENSOR_SQL,
-    "level_sum_at_least_20": sensors_sql.LEVEL_SUM_AT_LEAST_20_SQL,
-    "event_time_watermarks": sensors_sql.EVENT_TIME_WATERMARKS_SQL,
-    "watermarked_window_sums": sensors_sql.WATERMARKED_WINDOW_SUMS_SQL,
-    "window_reading_lists": sensors_sql.WINDOW_READING_LISTS_SQL,
-    "allowed_lateness_window_sums": sensors_sql.ALLOWED_LATENESS_WINDOW_SUMS_SQL,
-    "late_reading_side_output": sensors_sql.LATE_READING_SIDE_OUTPUT_SQL,
-    "over_running_sum": sensors_sql.OVER_RUNNING_SUM_SQL,
-    "over_two_row_sum": sensors_sql.OVER_TWO_ROW_SUM_SQL,
-    "event_time_timer_markers": sensors_sql.EVENT_TIME_TIMER_MARKERS_SQL,
-    "switch_controlled_readings": sensors_sql.SWITCH_CONTROLLED_READINGS_SQL,
-    "sensor_side_output_routing": sensors_sql.SENSOR_SIDE_OUTPUT_ROUTING_SQL,
-    "sensor_topic_window_sums": sensors_sql.SENSOR_TOPIC_WINDOW_SUMS_SQL,
-    "sensor_pipe_export": sensors_sql.SENSOR_PIPE_EXPORT_SQL,
-    "sensor_running_sum_store": sensors_sql.SENSOR_RUNNING_SUM_STORE_SQL,
-    "sensor_latest_document": sensors_sql.SENSOR_LATEST_DOCUMENT_SQL,
-    "sensor_id_length_udf": sensors_sql.SENSOR_ID_LENGTH_UDF_SQL,
-    "sensor_id_split_udtf": sensors_sql.SENSOR_ID_SPLIT_UDTF_SQL,
-    "levels_squared_with_resource": sensors_sql.LEVELS_SQUARED_WITH_RESOURCE_SQL,
-    "match_single": sensors_sql.MATCH_SINGLE_SQL,
-    "match_conditions": sensors_sql.MATCH_CONDITIONS_SQL,
-    "match_next": sensors_sql.MATCH_NEXT_SQL,
-    "match_followed_by": sensors_sql.MATCH_FOLLOWED_BY_SQL,
-    "match_followed_by_any": sensors_sql.MATCH_FOLLOWED_BY_ANY_SQL,
-    "match_repeat": sensors_sql.MATCH_REPEAT_SQL,
-    "match_consecutive": sensors_sql.MATCH_CONSECUTIVE_SQL,
-    "match_combinations": sensors_sql.MATCH_COMBINATIONS_SQL,
-    "match_optional_next": sensors_sql.MATCH_OPTIONAL_NEXT_SQL,
-    "word_count_stream": events_sql.WORD_COUNT_STREAM_SQL,
-    "channel_counts_stream": events_sql.CHANNEL_COUNTS_STREAM_SQL,
-    "unique_visitor_stream": events_sql.UNIQUE_VISITOR_STREAM_SQL,
-    "sensor_quarantine_stream": sensors_sql.SENSOR_QUARANTINE_STREAM_SQL,
-    "hot_items_sliding_stream": events_sql.HOT_ITEMS_SLIDING_STREAM_SQL,
-    "login_alert_stream": events_sql.LOGIN_ALERT_STREAM_SQL,
-    "ad_blacklist_stream": events_sql.AD_BLACKLIST_STREAM_SQL,
-    "order_timeout_stream": events_sql.ORDER_TIMEOUT_STREAM_SQL,
-    "keyed_process_function": events_sql.ORDER_TIMEOUT_STREAM_SQL,
-    "ad_click_bursts": events_sql.AD_CLICK_BURSTS_SQL,
-    "unmatched_receipts": events_sql.UNMATCHED_RECEIPTS_SQL,
-    "sensor_hourly_levels": sensors_sql.SENSOR_HOURLY_LEVELS_SQL,
-    "login_attack_bursts": events_sql.LOGIN_ATTACK_BURSTS_SQL,
+# Jobs that return what another one does.
+SAME_RESULT = {
+    "keyed_process_function": "order_timeout_stream",
+    "payment_receipt_window_join_stream": "payment_receipt_window_join",
+    "payment_receipt_interval_join_stream": "payment_receipt_interval_join",
+    "late_reading_stream": "late_reading_side_output",
+    "sensor_changelog_stream": "retract_changelog_sums",
 }
+
+_SQL = {name.removesuffix("_SQL").lower(): text for module in (events_sql, sensors_sql)
+        for name, text in vars(module).items() if name.endswith("_SQL")}
+REFERENCE_SQL = {job: _SQL[SAME_RESULT.get(job, job)] for job in JOBS if SAME_RESULT.get(job, job) in _SQL}

@@ -22,7 +22,7 @@ from eventide.sources.tables import read_events, read_table, views_exact
 _COLS = ["user_id", "item_id", "category_id", "behavior", "ts"]
 
 
-def timed_events(spark: SparkSession, root: str, columns=("item_id", "behavior")) -> DataFrame:
+def _timed_events(spark: SparkSession, root: str, columns=("item_id", "behavior")) -> DataFrame:
     """Clickstream events with ``event_time`` and the arrival watermark ``W``
     (largest ``ts`` of any earlier event, seconds)."""
     ev = read_events(spark, root, "user_behavior", list(dict.fromkeys([*columns, "ts"])))
@@ -33,11 +33,11 @@ def timed_events(spark: SparkSession, root: str, columns=("item_id", "behavior")
     return with_event_time(ev, "ts", "s", "5 seconds", buckets=ranges, summary_from=raw)
 
 
-def windowed_view_counts(spark: SparkSession, root: str, key: str, size: str, slide: str | None,
-                         delay_s: int = 5, out: str = "item_count") -> DataFrame:
+def _windowed_view_counts(spark: SparkSession, root: str, key: str, size: str, slide: str | None,
+                          delay_s: int = 5, out: str = "item_count") -> DataFrame:
     """Views per ``key`` and window, each view left out of the windows that
     had closed (end <= W - delay) when it arrived."""
-    ev = views_exact(timed_events(spark, root, (key, "behavior")))
+    ev = views_exact(_timed_events(spark, root, (key, "behavior")))
     if key != "item_id":
         ev = ev.where(F.col(key).isNotNull())
     win = F.window("event_time", size, slide) if slide else F.window("event_time", size)
@@ -51,7 +51,7 @@ def hot_items(spark: SparkSession, root: str, size: str = "1 hour", slide: str =
               n: int = 3) -> DataFrame:
     """Top ``n`` viewed items per sliding window end: ``w_end, rk, item_id,
     item_count`` (ties by ascending item id)."""
-    counts = windowed_view_counts(spark, root, "item_id", size, slide)
+    counts = _windowed_view_counts(spark, root, "item_id", size, slide)
     top = top_n_per_group(counts, ["w_end"], [F.desc("item_count"), F.asc("item_id")], n)
     return top.select("w_end", F.col("rk").cast("int").alias("rk"), "item_id", "item_count")
 
@@ -67,7 +67,7 @@ def hot_items_sliding(spark: SparkSession, root: str) -> DataFrame:
 def hot_items_hourly(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
     """Top ``n`` viewed items per hour of event time, late rows dropped by a
     5 s watermark: ``item_id, w_end_ms, item_count, rk``."""
-    counts = windowed_view_counts(spark, root, "item_id", "1 hour", None)
+    counts = _windowed_view_counts(spark, root, "item_id", "1 hour", None)
     top = top_n_per_group(counts, ["w_end"], [F.desc("item_count"), F.asc("item_id")], n)
     return top.select("item_id", (F.unix_millis("w_end")).alias("w_end_ms"), "item_count",
                       F.col("rk").cast("int").alias("rk"))
@@ -75,14 +75,14 @@ def hot_items_hourly(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
 
 def rank_viewed_items_per_window(spark: SparkSession, root: str) -> DataFrame:
     """Every viewed item numbered within its sliding hourly window by views."""
-    counts = windowed_view_counts(spark, root, "item_id", "1 hour", "10 minutes")
+    counts = _windowed_view_counts(spark, root, "item_id", "1 hour", "10 minutes")
     ranked = rank_rows(counts, ["w_end"], [F.desc("item_count"), F.asc("item_id")])
     return ranked.select("w_end", "item_id", "item_count", F.col("rk").cast("int").alias("rk"))
 
 
 def hot_categories_sliding(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
     """Top ``n`` categories by views over the last hour, every 10 minutes."""
-    counts = windowed_view_counts(spark, root, "category_id", "1 hour", "10 minutes", out="cat_count")
+    counts = _windowed_view_counts(spark, root, "category_id", "1 hour", "10 minutes", out="cat_count")
     top = top_n_per_group(counts, ["w_end"], [F.desc("cat_count"), F.asc("category_id")], n)
     return top.select("w_end", F.col("rk").cast("int").alias("rk"), "category_id", "cat_count")
 
@@ -105,7 +105,7 @@ def unique_visitor_count(spark: SparkSession, root: str) -> DataFrame:
 def windowed_unique_visitors(spark: SparkSession, root: str, size: str = "5 seconds",
                              delay_s: int = 5) -> DataFrame:
     """Distinct viewing users per tumbling window, late views dropped."""
-    ev = views_exact(timed_events(spark, root, ("user_id", "behavior")))
+    ev = views_exact(_timed_events(spark, root, ("user_id", "behavior")))
     w = ev.select("user_id", "W", F.window("event_time", size).alias("win"))
     kept = w.where(F.col("W").isNull() | (F.col("win.end") > F.timestamp_seconds(F.col("W") - delay_s)))
     # Distinct (window, user) first: a partial aggregate, so a crawler's many

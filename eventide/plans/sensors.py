@@ -166,14 +166,6 @@ def rolling_reduce_readings(spark: SparkSession, root: str) -> DataFrame:
     return r.select("seq", "id", F.col("first_ts").alias("ts"), F.col("vc_sum").cast("long").alias("vc_sum"))
 
 
-def running_reading_count(spark: SparkSession, root: str) -> DataFrame:
-    """Global and per-sensor running counts in arrival order."""
-    r = readings(spark, root).withColumn("__one", F.lit(1))
-    r = prefix_aggregate(r, [], "seq", [("n_all", "count", "__one")])
-    r = prefix_aggregate(r, "id", "seq", [("n_id", "count", "__one")])
-    return r.select("seq", "id", F.col("n_all").cast("long"), F.col("n_id").cast("long"))
-
-
 def retract_changelog_sums(spark: SparkSession, root: str) -> DataFrame:
     r = readings(spark, root).where(F.col("vc") >= 20).withColumn("vc", F.col("vc").cast("long"))
     c = retract_changelog(r, "id", "seq", "vc", "vc_sum")
@@ -207,7 +199,7 @@ def level_sum_at_least_20(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- event time
 
-def timed_readings(spark: SparkSession, root: str) -> DataFrame:
+def _timed_readings(spark: SparkSession, root: str) -> DataFrame:
     """Readings with the arrival watermark ``W`` (ms).  Ranges of ``seq`` and
     per-range maxima come from the parsed lines before deduplication: copies
     move neither quantiles nor maxima."""
@@ -222,13 +214,13 @@ def _window_cols(ts: F.Column) -> tuple[F.Column, F.Column]:
 
 
 def event_time_watermarks(spark: SparkSession, root: str, delay_ms: int = 3000) -> DataFrame:
-    r = timed_readings(spark, root)
+    r = _timed_readings(spark, root)
     wm = F.col("W") - delay_ms
     return r.select("seq", "id", "ts", wm.alias("wm"), F.coalesce(F.col("ts") <= wm, F.lit(False)).alias("late"))
 
 
 def _window_classes(spark: SparkSession, root: str, delay_ms: int, lateness_ms: int) -> DataFrame:
-    r = timed_readings(spark, root)
+    r = _timed_readings(spark, root)
     start, end = _window_cols(F.col("ts"))
     r = r.withColumn("w_start_ms", start).withColumn("w_end_ms", end)
     return allowed_lateness(r, "w_end_ms", "W", delay_ms, lateness_ms, "class")
@@ -277,7 +269,7 @@ def late_reading_side_output(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _kept_by_watermark(spark: SparkSession, root: str, delay_ms: int) -> DataFrame:
-    r = timed_readings(spark, root)
+    r = _timed_readings(spark, root)
     return r.where(F.col("W").isNull() | (F.col("ts") >= F.col("W") - delay_ms)).drop("W")
 
 
@@ -437,7 +429,7 @@ def levels_squared_with_resource(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- patterns
 
-def pattern_input(spark: SparkSession, root: str) -> DataFrame:
+def _pattern_input(spark: SparkSession, root: str) -> DataFrame:
     """Readings kept for matching: those not behind ``W - 5 s``."""
     return _kept_by_watermark(spark, root, 5000)
 
@@ -450,50 +442,50 @@ ORDER = ["ts", "seq"]
 
 
 def match_single(spark: SparkSession, root: str) -> DataFrame:
-    return P.match_single(pattern_input(spark, root), _vc(">=", 100)).select("id", "seq", "ts", "vc")
+    return P.match_single(_pattern_input(spark, root), _vc(">=", 100)).select("id", "seq", "ts", "vc")
 
 
 def match_conditions(spark: SparkSession, root: str) -> DataFrame:
-    m = P.match_conditions(pattern_input(spark, root), [_vc(">=", 60), _vc("<=", 80)],
+    m = P.match_conditions(_pattern_input(spark, root), [_vc(">=", 60), _vc("<=", 80)],
                            [lambda p: F.col(f"{p}vc") == 0])
     return m.select("id", "seq", "ts", "vc")
 
 
 def match_next(spark: SparkSession, root: str) -> DataFrame:
-    m = P.match_next(pattern_input(spark, root), "id", ORDER, _vc(">=", 60), _vc("<", 60), ["seq", "ts", "vc"])
+    m = P.match_next(_pattern_input(spark, root), "id", ORDER, _vc(">=", 60), _vc("<", 60), ["seq", "ts", "vc"])
     return m.select("id", F.col("seq").alias("a_seq"), F.col("next_seq").alias("b_seq"),
                     F.col("ts").alias("a_ts"), F.col("next_ts").alias("b_ts"))
 
 
 def match_followed_by(spark: SparkSession, root: str) -> DataFrame:
-    m = P.match_followed_by(pattern_input(spark, root), "id", ORDER, _vc(">=", 100), _vc("<=", 80),
+    m = P.match_followed_by(_pattern_input(spark, root), "id", ORDER, _vc(">=", 100), _vc("<=", 80),
                             ["seq", "ts"], "ts", 3_600_000)
     return m.select("id", F.col("seq").alias("a_seq"), F.col("b_seq"), F.col("ts").alias("a_ts"), F.col("b_ts"))
 
 
 def match_followed_by_any(spark: SparkSession, root: str) -> DataFrame:
-    m = P.match_followed_by_any(pattern_input(spark, root), "id", _vc(">=", 100), _vc("<=", 80), "ts", "seq",
+    m = P.match_followed_by_any(_pattern_input(spark, root), "id", _vc(">=", 100), _vc("<=", 80), "ts", "seq",
                                 3_600_000)
     return m.select(F.col("l_id").alias("id"), F.col("l_seq").alias("a_seq"), F.col("r_seq").alias("b_seq"),
                     F.col("l_ts").alias("a_ts"), F.col("r_ts").alias("b_ts"))
 
 
 def match_repeat(spark: SparkSession, root: str) -> DataFrame:
-    return P.match_repeat(pattern_input(spark, root), "id", _vc(">=", 100), "ts", "seq", 600_000)
+    return P.match_repeat(_pattern_input(spark, root), "id", _vc(">=", 100), "ts", "seq", 600_000)
 
 
 def match_consecutive(spark: SparkSession, root: str) -> DataFrame:
-    m = P.match_consecutive(pattern_input(spark, root), "id", ORDER, _vc(">=", 100), ["seq", "vc"])
+    m = P.match_consecutive(_pattern_input(spark, root), "id", ORDER, _vc(">=", 100), ["seq", "vc"])
     return m.select("id", F.col("seq").alias("first_seq"), F.col("next_seq").alias("second_seq"))
 
 
 def match_combinations(spark: SparkSession, root: str) -> DataFrame:
-    m = P.match_combinations(pattern_input(spark, root), "id", _vc(">=", 100), "ts", "seq", 600_000)
+    m = P.match_combinations(_pattern_input(spark, root), "id", _vc(">=", 100), "ts", "seq", 600_000)
     return m.select(F.col("l_id").alias("id"), F.col("l_seq").alias("first_seq"), F.col("r_seq").alias("second_seq"))
 
 
 def match_optional_next(spark: SparkSession, root: str) -> DataFrame:
-    m = P.match_optional_next(pattern_input(spark, root), "id", ORDER, _vc(">=", 100), _vc("<=", 80), "seq")
+    m = P.match_optional_next(_pattern_input(spark, root), "id", ORDER, _vc(">=", 100), _vc("<=", 80), "seq")
     return m.select("id", "e_seq", "a_seqs")
 
 
@@ -501,4 +493,4 @@ def match_greedy(spark: SparkSession, root: str) -> DataFrame:
     """Greedy loop of 2 to 4 readings of at least 100, then directly a
     reading of at least 60 (a reading of 100 or more extends the loop while
     it has room)."""
-    return P.match_greedy(pattern_input(spark, root), "id", ORDER, _vc(">=", 100), _vc(">=", 60), 2, 4, "seq")
+    return P.match_greedy(_pattern_input(spark, root), "id", ORDER, _vc(">=", 100), _vc(">=", 60), 2, 4, "seq")

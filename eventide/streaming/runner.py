@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -62,6 +63,18 @@ def run_available(df: DataFrame, checkpoint: str, *, output_mode: str = "append"
     q.awaitTermination()
 
 
+@contextmanager
+def keyed_state_store(spark: SparkSession) -> Iterator[None]:
+    """Start queries with the state store that typed keyed state needs (RocksDB)."""
+    name = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: str | None = None) -> None:
     """Write one micro-batch's rows to their own folder, replacing what a
     replay of the same batch wrote before; ``partition_by`` sub-divides it

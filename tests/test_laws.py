@@ -85,7 +85,7 @@ def test_published_messages_parse_back_to_readings(spark, root_odd):
 
 
 def test_relay_copies_sensor_1_messages(spark, root_odd):
-    out = streams.topic_filter_relay_stream(spark, root_odd).collect()
+    out = streams.topic_filter_relay(spark, root_odd).collect()
     parsed = Counter(tuple(json.loads(m.value)[k] for k in ("id", "ts", "vc")) for m in out)
     _, want = duck_rows("WITH " + __import__("eventide.plans.sensors_sql", fromlist=["x"]).TOPIC +
                         " SELECT id, ts, vc FROM topic WHERE id = 'sensor_1'", root_odd)
