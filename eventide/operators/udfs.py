@@ -12,8 +12,11 @@ from collections.abc import Callable, Iterator, Sequence
 from typing import Any
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.functions import pandas_udf, udtf
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from eventide.session import ship_package
 
@@ -45,6 +48,73 @@ def aggregate_udf(fn: Callable[[pd.Series], Any], return_type: str):
     return pandas_udf(aggregate, return_type)
 
 
+class MergeableAggregate:
+    """A user aggregate in four parts.  ``accumulator`` is the DDL of the tuple that the
+    parts exchange; merging in any order must give the same result."""
+
+    accumulator: str
+
+    def create(self) -> tuple:
+        raise NotImplementedError
+
+    def add(self, acc: tuple, *values: Any) -> tuple:
+        raise NotImplementedError
+
+    def merge(self, a: tuple, b: tuple) -> tuple:
+        raise NotImplementedError
+
+    def result(self, acc: tuple) -> Any:
+        raise NotImplementedError
+
+
+def mergeable_aggregate(df: DataFrame, keys: Sequence[str], columns: Sequence[str], aggregate: MergeableAggregate,
+                        out: str, held: int = 100_000) -> DataFrame:
+    """Aggregate ``columns`` per ``keys`` (null is a key) into ``out`` (DDL of one column).
+
+    Every task first folds its rows into one accumulator for each key, so only accumulators
+    are shuffled and a frequent key is no burden to one task.  A task holds at most about
+    ``held`` of them at once; further ones for the same key are merged later."""
+    ship_package(df.sparkSession)
+    keys, k = list(keys), len(keys)
+    fields = df.select(*keys).schema
+    partial_schema = StructType([*fields, *StructType.fromDDL(aggregate.accumulator)])
+    result_schema = StructType([*fields, *StructType.fromDDL(out)])
+
+    def batch(rows: list[tuple], schema: StructType) -> pa.RecordBatch:
+        arrow = to_arrow_schema(schema)
+        return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], f.type) for i, f in enumerate(arrow)], schema=arrow)
+
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        accs: dict[tuple, tuple] = {}
+        for part in batches:
+            for row in zip(*(column.to_pylist() for column in part.columns)):
+                key = row[:k]
+                accs[key] = aggregate.add(accs[key] if key in accs else aggregate.create(), *row[k:])
+            if len(accs) > held:
+                yield batch([(*key, *acc) for key, acc in accs.items()], partial_schema)
+                accs = {}
+        yield batch([(*key, *acc) for key, acc in accs.items()], partial_schema)
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Accumulators come sorted by key."""
+        current: list[tuple] = []
+        for part in batches:
+            done = []
+            for row in zip(*(column.to_pylist() for column in part.columns)):
+                key, acc = row[:k], row[k:]
+                if current and current[0][0] == key:
+                    current = [(key, aggregate.merge(current[0][1], acc))]
+                else:
+                    done += current
+                    current = [(key, acc)]
+            yield batch([(*key, aggregate.result(acc)) for key, acc in done], result_schema)
+        yield batch([(*key, aggregate.result(acc)) for key, acc in current], result_schema)
+
+    partials = df.select(*keys, *columns).mapInArrow(fold, partial_schema)
+    met = partials.repartition(*keys).sortWithinPartitions(*keys) if keys else partials.repartition(1)
+    return met.mapInArrow(merge, result_schema)
+
+
 def table_aggregate(df: DataFrame, keys: Sequence[str], fn: Callable[[pd.DataFrame], pd.DataFrame],
                     schema: str) -> DataFrame:
     """A user table aggregate: each key's rows in, zero or more rows out."""

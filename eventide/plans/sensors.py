@@ -22,7 +22,8 @@ from eventide.operators.ordered import plan_buckets, prefix_aggregate
 from eventide.operators.ranking import top_n_per_group
 from eventide.operators.relational import dedup_first, partition_by_key, rebalance, route, union_all
 from eventide.operators.running import retract_changelog, rolling_max_by, running_top_k
-from eventide.operators.udfs import SplitParts, code_point_length, map_with_resource, scalar_udf, table_udf
+from eventide.operators.udfs import (MergeableAggregate, SplitParts, code_point_length, map_with_resource,
+                                     mergeable_aggregate, scalar_udf, table_udf)
 from eventide.operators.windows import window_collect
 from eventide.session import table_path
 from eventide.sources.sensors import parse_records, readings, topic_readings
@@ -404,6 +405,33 @@ def sensor_id_split_udtf(spark: SparkSession, root: str) -> DataFrame:
     return spark.sql("SELECT r.seq, r.id, p.word FROM readings_for_udtf r, LATERAL split_parts(r.id) p")
 
 
+class LevelSpread(MergeableAggregate):
+    """The largest value minus the smallest."""
+
+    accumulator = "low bigint, high bigint"
+
+    def create(self) -> tuple:
+        return None, None
+
+    def add(self, acc: tuple, level: int) -> tuple:
+        return self.merge(acc, (level, level))
+
+    def merge(self, a: tuple, b: tuple) -> tuple:
+        if a[0] is None or b[0] is None:
+            return b if a[0] is None else a
+        return min(a[0], b[0]), max(a[1], b[1])
+
+    def result(self, acc: tuple) -> int | None:
+        return None if acc[0] is None else acc[1] - acc[0]
+
+
+def level_spread_udaf(spark: SparkSession, root: str) -> DataFrame:
+    """The spread of each sensor's levels per hour, from a user's mergeable aggregate."""
+    hour = F.timestamp_millis(F.col("ts") - F.pmod("ts", F.lit(3_600_000)))
+    levels = readings(spark, root).where("vc IS NOT NULL").select("id", hour.alias("w_start"), "vc")
+    return mergeable_aggregate(levels, ["id", "w_start"], ["vc"], LevelSpread(), "spread bigint")
+
+
 class _Squarer:
     """A per-task resource: counts the rows it mapped."""
 

@@ -265,3 +265,8 @@ SENSOR_HOURLY_LEVELS_SQL = ("WITH " + READINGS + """
 SELECT id, make_timestamp((ts - ((ts % 3600000) + 3600000) % 3600000) * 1000) AS w_start, count(*) AS n,
        min(vc) AS vc_min, max(vc) AS vc_max, avg(vc) AS vc_avg
 FROM readings GROUP BY ALL""")
+
+LEVEL_SPREAD_UDAF_SQL = ("WITH " + READINGS + """
+SELECT id, make_timestamp((ts - ((ts % 3600000) + 3600000) % 3600000) * 1000) AS w_start,
+       CAST(max(vc) AS BIGINT) - min(vc) AS spread
+FROM readings GROUP BY ALL""")
