@@ -47,6 +47,10 @@ class Buckets:
     starts: tuple[int, ...]
     rows: int = 0
 
+    def mirrored(self) -> "Buckets":
+        """The same ranges for the negated (whole-number) order column."""
+        return Buckets(tuple(sorted(1 - s for s in self.starts)), self.rows)
+
     @property
     def count(self) -> int:
         return len(self.starts) + 1
@@ -75,15 +79,22 @@ class Ranges:
     hot: DataFrame | None = None
     hot_count: int = 0
 
+    def mirrored(self) -> "Ranges":
+        return Ranges(self.buckets.mirrored(), self.hot, self.hot_count)
+
 
 HOT_KEY_ROWS = 1 << 20
 MAX_HOT_KEYS = 1 << 16
 
 
 def plan_ranges(df: DataFrame, keys, order_col: str, *, hot_key_rows: int = HOT_KEY_ROWS,
-                **bucket_kw) -> Ranges | None:
+                buckets: Buckets | None = None, **bucket_kw) -> Ranges | None:
     """Plan the split of a keyed, ordered computation.
 
+    ``df`` may be any table with about as many rows for each key and range as the one to
+    be split: where that one is costly to derive, plan on the log that it comes from and
+    hand the ranges to the operator.  ``buckets`` are ranges planned before.
+
     Without keys every row is split by ranges of ``order_col``.  With keys,
     only keys holding more than ``hot_key_rows`` rows are split (found by one
     partial count per key); all other keys are handled whole by one task each,
@@ -91,17 +102,18 @@ def plan_ranges(df: DataFrame, keys, order_col: str, *, hot_key_rows: int = HOT_
     every key is split.
     """
     keys = _keys(keys)
-    buckets = plan_buckets(df, order_col, **bucket_kw)
+    buckets = buckets or plan_buckets(df, order_col, **bucket_kw)
     if buckets is None or not keys:
         return None if buckets is None else Ranges(buckets)
     if buckets.rows <= hot_key_rows:
         # No key can hold more rows than the whole input.
         return Ranges(buckets, df.select(*keys).limit(0), 0)
-    hot = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > hot_key_rows).select(*keys)
-    hot_count = hot.count()
-    if hot_count > MAX_HOT_KEYS:
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > hot_key_rows)
+    hot = counts.select(*keys).limit(MAX_HOT_KEYS + 1).collect()
+    if len(hot) > MAX_HOT_KEYS:
         return Ranges(buckets)
-    return Ranges(buckets, hot, hot_count)
+    # Listed once, so that using the ranges doesn't count the keys again.
+    return Ranges(buckets, df.sparkSession.createDataFrame(hot, df.select(*keys).schema), len(hot))
 
 
 # Quantiles taken in one pass over the order column.
@@ -122,16 +134,26 @@ def plan_buckets(df: DataFrame, order_col: str, *, rows_per_bucket: int = 1 << 2
     One aggregate pass finds up to ``QUANTILES`` ranges; where more are needed, a
     second pass cuts each of these again.  The result has one number per range.
     """
-    x = _numeric(df, order_col)
-    stats = df.agg(_quantiles(x, QUANTILES).alias("q"), F.count(x).alias("n")).first()
-    if not stats or not stats["n"]:
+    return plan_orders(df, [order_col], rows_per_bucket=rows_per_bucket, min_buckets=min_buckets)[0]
+
+
+def plan_orders(df: DataFrame, order_cols: Sequence[str], **bucket_kw) -> list[Buckets | None]:
+    """:func:`plan_buckets` for several order columns of a table in one pass over it."""
+    stats = df.agg(*[a for i, c in enumerate(order_cols) for x in [_numeric(df, c)]
+                     for a in (_quantiles(x, QUANTILES).alias(f"q{i}"), F.count(x).alias(f"n{i}"))]).first()
+    return [_cut(df, c, stats[f"q{i}"], stats[f"n{i}"], **bucket_kw) for i, c in enumerate(order_cols)]
+
+
+def _cut(df: DataFrame, order_col: str, quantiles: Sequence | None, n: int, *, rows_per_bucket: int = 1 << 20,
+         min_buckets: int | None = None) -> Buckets | None:
+    if not n:
         return None
-    n = int(stats["n"])
+    x = _numeric(df, order_col)
     if min_buckets is None:
         min_buckets = 4 * df.sparkSession.sparkContext.defaultParallelism
     parts = max(min_buckets, math.ceil(n / rows_per_bucket))
     taken = min(parts, QUANTILES)
-    starts = {int(stats["q"][i * QUANTILES // taken - 1]) for i in range(1, taken)}
+    starts = {int(quantiles[i * QUANTILES // taken - 1]) for i in range(1, taken)}
     if parts > QUANTILES:
         finer = df.groupBy(Buckets(tuple(sorted(starts))).column(x).alias(BUCKET)).agg(
             _quantiles(x, math.ceil(parts / QUANTILES)).alias("q"))
@@ -309,6 +331,27 @@ def keyed_shift(df: DataFrame, keys, order: str | Sequence[str], columns: Sequen
                          F.coalesce(got["__present"], F.lit(False)).alias(f"{prefix}exists"))
 
 
+def following_rows(df: DataFrame, keys, order: str | Sequence[str], columns: dict[str, Column], n: int, out: str, *,
+                   buckets: "Buckets | Ranges | None" = None, **bucket_kw) -> DataFrame:
+    """Add ``out``: up to ``n`` next rows of the same key, as an array of structs of
+    ``columns``.  Of a split key's later ranges only the first ``n`` rows are looked at."""
+    keys, order = _keys(keys), [order] if isinstance(order, str) else list(order)
+    entry = F.struct(*[c.alias(name) for name, c in columns.items()])
+    ranges = _as_ranges(df, keys, order[0], buckets, bucket_kw)
+    if ranges is None:
+        return df.withColumn(out, F.array(entry))
+    b = _with_bucket(df.withColumn("__entry", entry), keys, order[0], ranges)
+    w = Window.partitionBy(*keys, BUCKET).orderBy(*order)
+    local = b.withColumn("__own", F.collect_list("__entry").over(w.rowsBetween(1, n)))
+    heads = b.where("__split").withColumn("__at", F.row_number().over(w)).where(F.col("__at") <= n)
+    later = heads.withColumn("__next", F.collect_list("__entry").over(
+        Window.partitionBy(*keys).orderBy(BUCKET, "__at").rowsBetween(1, n)))
+    after = later.groupBy(*keys, BUCKET).agg(F.max_by("__next", "__at").alias("__next"))
+    joined = _join_summary(local, after, keys, ranges)
+    return joined.select(*df.columns, F.when(F.col("__next").isNull(), F.col("__own")).otherwise(
+        F.slice(F.concat("__own", "__next"), 1, n)).alias(out))
+
+
 def prior_max(df: DataFrame, value: str, order: str | Sequence[str], out: str = "W",
               **bucket_kw) -> DataFrame:
     """``out`` = max of ``value`` over all rows strictly earlier in ``order``."""

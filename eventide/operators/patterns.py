@@ -24,7 +24,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventide.operators.ordered import join_on, keyed_shift, prefix_aggregate
+from eventide.operators.ordered import Ranges, following_rows, join_on, keyed_shift, prefix_aggregate
 
 Condition = Callable[[str], Column]
 
@@ -49,15 +49,16 @@ def match_conditions(df: DataFrame, all_of: Sequence[Condition], or_else: Sequen
 
 
 def match_next(df: DataFrame, keys, order: Sequence[str], a: Condition, b: Condition,
-               columns: Sequence[str]) -> DataFrame:
+               columns: Sequence[str], **range_kw) -> DataFrame:
     """Rows meeting ``a`` whose very next row of the key meets ``b``; adds
     ``next_*`` columns."""
-    nxt = keyed_shift(df, keys, order, columns, "next", "next_")
+    nxt = keyed_shift(df, keys, order, columns, "next", "next_", **range_kw)
     return nxt.where(a("") & F.col("next_exists") & b("next_"))
 
 
 def match_followed_by(df: DataFrame, keys, order: Sequence[str], a: Condition, b: Condition,
-                      columns: Sequence[str], time: str, within: int | None = None) -> DataFrame:
+                      columns: Sequence[str], time: str, within: int | None = None,
+                      ranges: Ranges | None = None) -> DataFrame:
     """Each row meeting ``a`` with the first later row of the key meeting
     ``b`` (rows between are skipped), if no more than ``within`` later;
     adds ``b_*`` columns."""
@@ -65,7 +66,7 @@ def match_followed_by(df: DataFrame, keys, order: Sequence[str], a: Condition, b
     neg = df.select("*", *[(-F.col(o)).alias(r) for o, r in zip(order, rev)])
     cand = F.when(b(""), F.struct(*[F.col(c) for c in columns]))
     carried = prefix_aggregate(neg.withColumn("__cand", cand), keys, rev, [("__b", "last", "__cand")],
-                               inclusive=False)
+                               inclusive=False, buckets=ranges and ranges.mirrored())
     hit = carried.where(a("") & F.col("__b").isNotNull())
     if within is not None:
         hit = hit.where(F.col(f"__b.{time}") - F.col(time) <= within)
@@ -127,21 +128,22 @@ def match_repeat(df: DataFrame, keys, cond: Condition, time: str, seq: str, with
                        F.slice("__all", 1, F.col("n")).alias("seqs"))
 
 
-def match_consecutive(df: DataFrame, keys, order: Sequence[str], cond: Condition, columns: Sequence[str]) -> DataFrame:
+def match_consecutive(df: DataFrame, keys, order: Sequence[str], cond: Condition, columns: Sequence[str],
+                      **range_kw) -> DataFrame:
     """Two rows directly after one another that both meet ``cond``."""
-    return match_next(df, keys, order, cond, cond, columns)
+    return match_next(df, keys, order, cond, cond, columns, **range_kw)
 
 
 def match_optional_next(df: DataFrame, keys, order: Sequence[str], a: Condition, e: Condition,
-                        seq: str) -> DataFrame:
+                        seq: str, **range_kw) -> DataFrame:
     """``a{2}`` optional, then ``next(e)``: each row meeting ``e`` alone, and
     also after exactly two ``a`` rows, consecutive among the ``a`` rows, when
     it directly follows the second.  Returns ``e_seq`` and ``a_seqs``."""
     keys = [keys] if isinstance(keys, str) else list(keys)
     alone = df.where(e("")).select(*keys, F.col(seq).alias("e_seq"), F.array().cast("array<bigint>").alias("a_seqs"))
-    nxt = keyed_shift(df, keys, order, [c for c in df.columns if c not in keys], "next", "next_")
+    nxt = keyed_shift(df, keys, order, [c for c in df.columns if c not in keys], "next", "next_", **range_kw)
     a_rows = nxt.where(a(""))
-    prev_a = keyed_shift(a_rows, keys, order, [seq], "previous", "preva_")
+    prev_a = keyed_shift(a_rows, keys, order, [seq], "previous", "preva_", **range_kw)
     paired = prev_a.where(F.col("preva_exists") & F.col("next_exists") & e("next_"))
     after = paired.select(*keys, F.col(f"next_{seq}").alias("e_seq"),
                           F.array(F.col(f"preva_{seq}"), F.col(seq)).alias("a_seqs"))
@@ -149,7 +151,7 @@ def match_optional_next(df: DataFrame, keys, order: Sequence[str], a: Condition,
 
 
 def match_greedy(df: DataFrame, keys, order: Sequence[str], loop: Condition, end: Condition,
-                 min_times: int, max_times: int, seq: str) -> DataFrame:
+                 min_times: int, max_times: int, seq: str, **range_kw) -> DataFrame:
     """``loop{min,max}`` greedy, then ``next(end)``.
 
     Starting at each row meeting ``loop``, the loop takes the following rows
@@ -158,21 +160,13 @@ def match_greedy(df: DataFrame, keys, order: Sequence[str], loop: Condition, end
     the loop must meet ``end``.  Returns ``first_seq``, ``n`` (loop length)
     and ``end_seq``.
 
-    Positions within the key come from a running count; the first position at
-    or after each row that breaks the loop is carried back over the reversed
-    order; the end row is found by an equi-join on (key, position).
+    A match reaches at most ``max_times`` rows beyond its first, so each row is
+    given whether these meet the two conditions.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    posd = prefix_aggregate(df.withColumn("__one", F.lit(1)), keys, order, [("__pos", "count", "__one")])
-    rev = [f"__neg{i}" for i in range(len(order))]
-    neg = posd.select("*", *[(-F.col(o)).alias(r) for o, r in zip(order, rev)])
-    breaker = F.when(~loop(""), F.col("__pos"))
-    stop = prefix_aggregate(neg.withColumn("__brk", breaker), keys, rev, [("__stop", "last", "__brk")])
-    totals = posd.groupBy(*keys).agg(F.max("__pos").alias("__total"))
-    runs = join_on(stop, totals, keys, "inner").where(loop(""))
-    run_len = F.coalesce(F.col("__stop"), F.col("__total") + 1) - F.col("__pos")
-    runs = runs.withColumn("n", F.least(run_len, F.lit(max_times))).where(F.col("n") >= min_times)
-    runs = runs.withColumn("__end_pos", F.col("__pos") + F.col("n"))
-    ends = posd.where(end("")).select(*keys, F.col("__pos").alias("__end_pos"), F.col(seq).alias("end_seq"))
-    hit = join_on(runs, ends, [*keys, "__end_pos"], "inner")
-    return hit.select(*keys, F.col(seq).alias("first_seq"), F.col("n").cast("int").alias("n"), "end_seq")
+    meets = {"loop": F.coalesce(loop(""), F.lit(False)), "end": F.coalesce(end(""), F.lit(False)), "seq": F.col(seq)}
+    rows = following_rows(df, keys, order, meets, max_times, "__next", **range_kw).where(loop(""))
+    stop = F.array_position(F.transform("__next", lambda r: r["loop"]), False)
+    n = F.least(F.when(stop > 0, stop).otherwise(F.size("__next") + 1), F.lit(max_times)).cast("int")
+    runs = rows.withColumn("n", n).where(F.col("n") >= min_times).withColumn("__end", F.get("__next", F.col("n") - 1))
+    return runs.where("__end.end").select(*keys, F.col(seq).alias("first_seq"), "n", F.col("__end.seq").alias("end_seq"))

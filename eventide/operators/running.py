@@ -13,27 +13,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventide.operators.ordered import BUCKET, _join_summary, _with_bucket, plan_ranges, prefix_aggregate
+from eventide.operators.ordered import BUCKET, _as_ranges, _join_summary, _with_bucket, prefix_aggregate
 from eventide.operators.ranking import top_n_per_group
 
 
-def rolling_aggregate(df: DataFrame, keys, order, specs) -> DataFrame:
-    """``specs`` as in ``prefix_aggregate``; the current row counts."""
-    return prefix_aggregate(df, keys, order, specs, inclusive=True)
-
-
-def rolling_max_by(df: DataFrame, keys, order: str, value: str, cols: Sequence[str], prefix: str = "max_") -> DataFrame:
+def rolling_max_by(df: DataFrame, keys, order: str, value: str, cols: Sequence[str], prefix: str = "max_",
+                   **range_kw) -> DataFrame:
     """The whole row holding the largest ``value`` so far; on ties the later
     row (larger ``order``) wins."""
     best = F.struct(F.col(value).alias("__v"), F.col(order).alias("__o"), *[F.col(c) for c in cols])
-    out = prefix_aggregate(df.withColumn("__best", best), keys, order, [("__run", "max", "__best")])
+    out = prefix_aggregate(df.withColumn("__best", best), keys, order, [("__run", "max", "__best")], **range_kw)
     return out.select(*df.columns, *[F.col(f"__run.{c}").alias(f"{prefix}{c}") for c in cols]).drop("__best")
 
 
-def retract_changelog(df: DataFrame, keys, order: str, value: str, out: str = "vc_sum") -> DataFrame:
+def retract_changelog(df: DataFrame, keys, order: str, value: str, out: str = "vc_sum", **range_kw) -> DataFrame:
     """Changelog of a running sum: each row gives ``(is_add false, old)`` when
     the key had a sum before, then ``(is_add true, new)``."""
-    run = prefix_aggregate(df, keys, order, [("__new", "sum", value), ("__n", "count", value)])
+    run = prefix_aggregate(df, keys, order, [("__new", "sum", value), ("__n", "count", value)], **range_kw)
     old = F.col("__new") - F.col(value)
     entries = F.when(F.col("__n") > 1, F.array(F.struct(F.lit(False).alias("is_add"), old.alias(out)),
                                                F.struct(F.lit(True).alias("is_add"), F.col("__new").alias(out)))
@@ -71,7 +67,7 @@ def running_top_k(df: DataFrame, keys, order: str, value: str, k: int, out: str
     keys = [keys] if isinstance(keys, str) else list(keys)
     vt = df.schema[value].dataType.simpleString()
     none = F.array().cast(f"array<{vt}>")
-    ranges = plan_ranges(df, keys, order, **range_kw)
+    ranges = _as_ranges(df, keys, order, range_kw.pop("buckets", None), range_kw)
     if ranges is None:
         return df.select(*keys, order).withColumn(out, none)
     b = _with_bucket(df.select(*keys, order, value), keys, order, ranges)

@@ -125,8 +125,9 @@ def cumulative_unique_visitors(spark: SparkSession, root: str, size: str = "5 se
                  .select(F.col("win.start").alias("w_start"), "new_users"))
     per_window = windows.join(new_users, "w_start", "left").fillna(0, ["new_users"])
     # Running total over windows: one row per window, so its size follows the
-    # time span, not the data volume; still split by ranges of w_start.
-    run = prefix_aggregate(per_window, [], "w_start", [("uv", "sum", "new_users")])
+    # time span, not the data volume; still split by ranges of w_start, which are
+    # planned on the times of the events.
+    run = prefix_aggregate(per_window, [], "w_start", [("uv", "sum", "new_users")], buckets=plan_buckets(timed, "t"))
     return run.select("w_start", "w_end", F.col("uv").cast("long").alias("uv"))
 
 

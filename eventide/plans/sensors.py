@@ -18,7 +18,7 @@ from eventide.operators.aggregates import group_aggregate, jump_alerts, over_row
 from eventide.operators.arrival import arrival_watermark
 from eventide.operators.lateness import allowed_lateness, event_time_timer, late_rows, processing_time_timer
 from eventide.operators.joins import as_of_lookup
-from eventide.operators.ordered import plan_buckets, prefix_aggregate
+from eventide.operators.ordered import Buckets, Ranges, plan_buckets, plan_orders, plan_ranges, prefix_aggregate
 from eventide.operators.ranking import top_n_per_group
 from eventide.operators.relational import dedup_first, partition_by_key, rebalance, route, union_all
 from eventide.operators.running import retract_changelog, rolling_max_by, running_top_k
@@ -140,7 +140,7 @@ def collection_functions(spark: SparkSession, root: str) -> DataFrame:
 def sensor_jump_alerts(spark: SparkSession, root: str, threshold: int = 10) -> DataFrame:
     """Readings whose level moved by ``threshold`` or more from the sensor's
     previous reading (a first reading is compared with 0)."""
-    r = jump_alerts(readings(spark, root), "id", "seq", "vc", threshold, 0)
+    r = jump_alerts(readings(spark, root), "id", "seq", "vc", threshold, 0, **_by_arrival(spark, root))
     return r.select("seq", "id", "ts", "vc", F.col("prev_vc").cast("int"))
 
 
@@ -152,29 +152,29 @@ def first_distinct_readings(spark: SparkSession, root: str) -> DataFrame:
 def rolling_sum_min_max(spark: SparkSession, root: str) -> DataFrame:
     r = readings(spark, root)
     run = prefix_aggregate(r, "id", "seq", [("vc_sum", "sum", "vc"), ("vc_max", "max", "vc"), ("vc_min", "min", "vc"),
-                                            ("first_ts", "first", "ts")])
+                                            ("first_ts", "first", "ts")], **_by_arrival(spark, root))
     return run.select("seq", "id", F.col("first_ts"), F.col("vc_sum").cast("long").alias("vc_sum"),
                       F.col("vc_max").cast("int").alias("vc_max"), F.col("vc_min").cast("int").alias("vc_min"))
 
 
 def rolling_max_by_reading(spark: SparkSession, root: str) -> DataFrame:
-    r = rolling_max_by(readings(spark, root), "id", "seq", "vc", ["seq", "ts", "vc"], "max_")
+    r = rolling_max_by(readings(spark, root), "id", "seq", "vc", ["seq", "ts", "vc"], "max_", **_by_arrival(spark, root))
     return r.select("seq", "id", "max_seq", "max_ts", "max_vc")
 
 
 def rolling_reduce_readings(spark: SparkSession, root: str) -> DataFrame:
-    r = rolling_reduce(readings(spark, root), "id", "seq", "vc", ["ts"], "vc_sum")
+    r = rolling_reduce(readings(spark, root), "id", "seq", "vc", ["ts"], "vc_sum", **_by_arrival(spark, root))
     return r.select("seq", "id", F.col("first_ts").alias("ts"), F.col("vc_sum").cast("long").alias("vc_sum"))
 
 
 def retract_changelog_sums(spark: SparkSession, root: str) -> DataFrame:
     r = readings(spark, root).where(F.col("vc") >= 20).withColumn("vc", F.col("vc").cast("long"))
-    c = retract_changelog(r, "id", "seq", "vc", "vc_sum")
+    c = retract_changelog(r, "id", "seq", "vc", "vc_sum", **_by_arrival(spark, root))
     return c.select("seq", "id", "is_add", F.col("vc_sum").cast("long"))
 
 
 def running_top3_levels(spark: SparkSession, root: str) -> DataFrame:
-    return running_top_k(readings(spark, root), "id", "seq", "vc", 3, "top3").select("seq", "id", "top3")
+    return running_top_k(readings(spark, root), "id", "seq", "vc", 3, "top3", **_by_arrival(spark, root)).select("seq", "id", "top3")
 
 
 def top2_levels_per_sensor(spark: SparkSession, root: str) -> DataFrame:
@@ -200,13 +200,22 @@ def level_sum_at_least_20(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- event time
 
-def _timed_readings(spark: SparkSession, root: str) -> DataFrame:
+def _parsed(spark: SparkSession, root: str) -> DataFrame:
+    """Readings as parsed from the feed, copies included: what ranges are planned on."""
+    return parse_records(read_table(spark, root, "sensor_lines", ["seq", "line"]))[0]
+
+
+def _by_arrival(spark: SparkSession, root: str) -> dict[str, Ranges | None]:
+    """Ranges of ``seq`` for keyed work on readings in arrival order."""
+    return {"buckets": plan_ranges(_parsed(spark, root), "id", "seq")}
+
+
+def _timed_readings(spark: SparkSession, root: str, buckets: Buckets | None = None) -> DataFrame:
     """Readings with the arrival watermark ``W`` (ms).  Ranges of ``seq`` and
     per-range maxima come from the parsed lines before deduplication: copies
     move neither quantiles nor maxima."""
-    raw, _ = parse_records(read_table(spark, root, "sensor_lines", ["seq", "line"]))
-    raw = raw.select("seq", "ts")
-    return arrival_watermark(readings(spark, root), "ts", buckets=plan_buckets(raw, "seq"), summary_from=raw)
+    raw = _parsed(spark, root).select("seq", "ts")
+    return arrival_watermark(readings(spark, root), "ts", buckets=buckets or plan_buckets(raw, "seq"), summary_from=raw)
 
 
 def _window_cols(ts: F.Column) -> tuple[F.Column, F.Column]:
@@ -269,23 +278,28 @@ def late_reading_side_output(spark: SparkSession, root: str) -> DataFrame:
     return late.select("seq", "id", "ts", "vc", F.timestamp_millis("w_end_ms").alias("w_end"))
 
 
-def _kept_by_watermark(spark: SparkSession, root: str, delay_ms: int) -> DataFrame:
-    r = _timed_readings(spark, root)
-    return r.where(F.col("W").isNull() | (F.col("ts") >= F.col("W") - delay_ms)).drop("W")
+def _kept_by_watermark(spark: SparkSession, root: str, delay_ms: int) -> tuple[DataFrame, Ranges | None]:
+    """Readings not behind ``W - delay_ms``, and ranges of ``ts`` for keyed work on them.
+    One pass over the parsed feed plans both orders."""
+    raw = _parsed(spark, root)
+    by_seq, by_ts = plan_orders(raw, ["seq", "ts"])
+    r = _timed_readings(spark, root, by_seq)
+    kept = r.where(F.col("W").isNull() | (F.col("ts") >= F.col("W") - delay_ms)).drop("W")
+    return kept, plan_ranges(raw, "id", "ts", buckets=by_ts) if by_ts else None
 
 
 def over_running_sum(spark: SparkSession, root: str) -> DataFrame:
     """Running sum per sensor in event-time order, readings behind a 1 s
     watermark dropped."""
-    k = _kept_by_watermark(spark, root, 1000)
-    r = over_unbounded(k, "id", ["ts", "seq"], "vc", "sum", "sum_vc")
+    k, ranges = _kept_by_watermark(spark, root, 1000)
+    r = over_unbounded(k, "id", ["ts", "seq"], "vc", "sum", "sum_vc", buckets=ranges)
     return r.select("seq", "id", "ts", F.col("sum_vc").cast("long"))
 
 
 def over_two_row_sum(spark: SparkSession, root: str) -> DataFrame:
     """Each level plus the previous kept level of the sensor in event time."""
-    k = _kept_by_watermark(spark, root, 5000)
-    return over_rows(k, "id", ["ts", "seq"], "vc", "vc_sum2").select("seq", "id", "ts", "vc_sum2")
+    k, ranges = _kept_by_watermark(spark, root, 5000)
+    return over_rows(k, "id", ["ts", "seq"], "vc", "vc_sum2", buckets=ranges).select("seq", "id", "ts", "vc_sum2")
 
 
 def event_time_timer_markers(spark: SparkSession, root: str, after_ms: int = 5000) -> DataFrame:
@@ -457,8 +471,8 @@ def levels_squared_with_resource(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- patterns
 
-def _pattern_input(spark: SparkSession, root: str) -> DataFrame:
-    """Readings kept for matching: those not behind ``W - 5 s``."""
+def _pattern_input(spark: SparkSession, root: str) -> tuple[DataFrame, Ranges | None]:
+    """Readings kept for matching, those not behind ``W - 5 s``, and their ranges of ``ts``."""
     return _kept_by_watermark(spark, root, 5000)
 
 
@@ -470,50 +484,54 @@ ORDER = ["ts", "seq"]
 
 
 def match_single(spark: SparkSession, root: str) -> DataFrame:
-    return P.match_single(_pattern_input(spark, root), _vc(">=", 100)).select("id", "seq", "ts", "vc")
+    return P.match_single(_pattern_input(spark, root)[0], _vc(">=", 100)).select("id", "seq", "ts", "vc")
 
 
 def match_conditions(spark: SparkSession, root: str) -> DataFrame:
-    m = P.match_conditions(_pattern_input(spark, root), [_vc(">=", 60), _vc("<=", 80)],
+    m = P.match_conditions(_pattern_input(spark, root)[0], [_vc(">=", 60), _vc("<=", 80)],
                            [lambda p: F.col(f"{p}vc") == 0])
     return m.select("id", "seq", "ts", "vc")
 
 
 def match_next(spark: SparkSession, root: str) -> DataFrame:
-    m = P.match_next(_pattern_input(spark, root), "id", ORDER, _vc(">=", 60), _vc("<", 60), ["seq", "ts", "vc"])
+    rows, ranges = _pattern_input(spark, root)
+    m = P.match_next(rows, "id", ORDER, _vc(">=", 60), _vc("<", 60), ["seq", "ts", "vc"], buckets=ranges)
     return m.select("id", F.col("seq").alias("a_seq"), F.col("next_seq").alias("b_seq"),
                     F.col("ts").alias("a_ts"), F.col("next_ts").alias("b_ts"))
 
 
 def match_followed_by(spark: SparkSession, root: str) -> DataFrame:
-    m = P.match_followed_by(_pattern_input(spark, root), "id", ORDER, _vc(">=", 100), _vc("<=", 80),
-                            ["seq", "ts"], "ts", 3_600_000)
+    rows, ranges = _pattern_input(spark, root)
+    m = P.match_followed_by(rows, "id", ORDER, _vc(">=", 100), _vc("<=", 80),
+                            ["seq", "ts"], "ts", 3_600_000, ranges)
     return m.select("id", F.col("seq").alias("a_seq"), F.col("b_seq"), F.col("ts").alias("a_ts"), F.col("b_ts"))
 
 
 def match_followed_by_any(spark: SparkSession, root: str) -> DataFrame:
-    m = P.match_followed_by_any(_pattern_input(spark, root), "id", _vc(">=", 100), _vc("<=", 80), "ts", "seq",
+    m = P.match_followed_by_any(_pattern_input(spark, root)[0], "id", _vc(">=", 100), _vc("<=", 80), "ts", "seq",
                                 3_600_000)
     return m.select(F.col("l_id").alias("id"), F.col("l_seq").alias("a_seq"), F.col("r_seq").alias("b_seq"),
                     F.col("l_ts").alias("a_ts"), F.col("r_ts").alias("b_ts"))
 
 
 def match_repeat(spark: SparkSession, root: str) -> DataFrame:
-    return P.match_repeat(_pattern_input(spark, root), "id", _vc(">=", 100), "ts", "seq", 600_000)
+    return P.match_repeat(_pattern_input(spark, root)[0], "id", _vc(">=", 100), "ts", "seq", 600_000)
 
 
 def match_consecutive(spark: SparkSession, root: str) -> DataFrame:
-    m = P.match_consecutive(_pattern_input(spark, root), "id", ORDER, _vc(">=", 100), ["seq", "vc"])
+    rows, ranges = _pattern_input(spark, root)
+    m = P.match_consecutive(rows, "id", ORDER, _vc(">=", 100), ["seq", "vc"], buckets=ranges)
     return m.select("id", F.col("seq").alias("first_seq"), F.col("next_seq").alias("second_seq"))
 
 
 def match_combinations(spark: SparkSession, root: str) -> DataFrame:
-    m = P.match_combinations(_pattern_input(spark, root), "id", _vc(">=", 100), "ts", "seq", 600_000)
+    m = P.match_combinations(_pattern_input(spark, root)[0], "id", _vc(">=", 100), "ts", "seq", 600_000)
     return m.select(F.col("l_id").alias("id"), F.col("l_seq").alias("first_seq"), F.col("r_seq").alias("second_seq"))
 
 
 def match_optional_next(spark: SparkSession, root: str) -> DataFrame:
-    m = P.match_optional_next(_pattern_input(spark, root), "id", ORDER, _vc(">=", 100), _vc("<=", 80), "seq")
+    rows, ranges = _pattern_input(spark, root)
+    m = P.match_optional_next(rows, "id", ORDER, _vc(">=", 100), _vc("<=", 80), "seq", buckets=ranges)
     return m.select("id", "e_seq", "a_seqs")
 
 
@@ -521,4 +539,5 @@ def match_greedy(spark: SparkSession, root: str) -> DataFrame:
     """Greedy loop of 2 to 4 readings of at least 100, then directly a
     reading of at least 60 (a reading of 100 or more extends the loop while
     it has room)."""
-    return P.match_greedy(_pattern_input(spark, root), "id", ORDER, _vc(">=", 100), _vc(">=", 60), 2, 4, "seq")
+    rows, ranges = _pattern_input(spark, root)
+    return P.match_greedy(rows, "id", ORDER, _vc(">=", 100), _vc(">=", 60), 2, 4, "seq", buckets=ranges)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from eventide.catalog import JOBS
 from eventide.plans import clickstream
 from eventide.sources.tables import read_events
 
@@ -26,3 +27,25 @@ def test_dedup_is_a_hash_aggregate(spark, root_small):
 def test_filters_reach_the_scan(spark, root_small):
     df = read_events(spark, root_small, "order_log", ["event_type", "tx_id"]).where(F.col("event_type") == "pay")
     assert "PushedFilters: [IsNotNull(event_type), EqualTo(event_type,pay)]" in _plan(df)
+
+
+def test_ordered_jobs_plan_once_on_the_feed(spark, root_small):
+    """Ranges come from the feed as it is read, so a job's own plan derives readings once
+    (for rows) and at most once more (for watermarks), however many steps follow."""
+    for name, scans in [("rolling_sum_min_max", 1), ("running_top3_levels", 1), ("retract_changelog_sums", 1),
+                        ("sensor_jump_alerts", 1), ("over_two_row_sum", 2), ("match_next", 2), ("match_followed_by", 2),
+                        ("match_greedy", 2)]:
+        plan = JOBS[name](spark, root_small)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("Relation [") == scans, (name, plan)
+
+
+def test_planning_is_one_pass(spark, root_small):
+    tracker, group = spark.sparkContext.statusTracker(), "planning"
+    spark.sparkContext.setJobGroup(group, "count the jobs of planning")
+    try:
+        JOBS["match_greedy"](spark, root_small)
+        stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup(group) for s in tracker.getJobInfo(j).stageIds]
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    # One aggregate: a scan with partial results and their sum.  Reading schemas is no pass over rows.
+    assert len([s for s in stages if s and "ordered.py" in s.name and s.numCompletedTasks]) == 2
