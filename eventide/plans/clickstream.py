@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from eventide.functions.time import with_processing_time
 from eventide.operators.aggregates import approx_distinct_window
 from eventide.operators.arrival import arrival_watermark, with_event_time
-from eventide.operators.ordered import plan_buckets, plan_ranges, prefix_aggregate
-from eventide.operators.ranking import rank_rows, top_n_per_group
+from eventide.operators.ordered import Buckets, plan_buckets, plan_ranges, prefix_aggregate
+from eventide.operators.ranking import rank_by_count, top_n_per_group
 from eventide.operators.windows import sessionize
 from eventide.session import table_path
 from eventide.sources.sinks import merge_new_rows, upsert_table
@@ -76,7 +76,9 @@ def hot_items_hourly(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
 def rank_viewed_items_per_window(spark: SparkSession, root: str) -> DataFrame:
     """Every viewed item numbered within its sliding hourly window by views."""
     counts = _windowed_view_counts(spark, root, "item_id", "1 hour", "10 minutes")
-    ranked = rank_rows(counts, ["w_end"], [F.desc("item_count"), F.asc("item_id")])
+    # Ranges of about a million views hold fewer items than that in any window.
+    ranges = plan_buckets(read_table(spark, root, "user_behavior", ["item_id"]), "item_id", min_buckets=1)
+    ranked = rank_by_count(counts, ["w_end"], "item_count", "item_id", ranges or Buckets(()))
     return ranked.select("w_end", "item_id", "item_count", F.col("rk").cast("int").alias("rk"))
 
 

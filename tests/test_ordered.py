@@ -7,7 +7,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from eventide.operators.ordered import Buckets, keyed_shift, plan_buckets, prefix_aggregate, prior_max
+from eventide.operators.ordered import Buckets, following_rows, keyed_shift, plan_buckets, prefix_aggregate, prior_max
+from eventide.operators.ranking import rank_by_count
 from eventide.operators.running import running_top_k
 
 
@@ -121,3 +122,26 @@ def test_running_top_k_runs_without_python(spark):
     top = running_top_k(df, "id", "seq", "vc", 2, "top")
     assert {r.seq: r.top for r in top.collect()} == {1: [3], 2: [3], 3: [3, 1]}
     assert "Python" not in top._jdf.queryExecution().executedPlan().toString()
+
+
+@settings(max_examples=6, deadline=None)
+@given(st.integers(0, 10_000), st.integers(1, 60), st.integers(1, 5))
+def test_following_rows_reach_over_ranges(spark, seed, n, ahead):
+    rows = _rows(seed, n, ["a", "b", None])
+    df = spark.createDataFrame(rows, "seq bigint, k string, v int")
+    for kw in ({"buckets": Buckets(tuple(range(0, 50 * n, 23)))}, {"hot_key_rows": 3, "rows_per_bucket": 4, "min_buckets": 1}, {}):
+        got = {r.seq: [x.w for x in r.ahead] for r in following_rows(df, "k", "seq", {"w": F.col("v")}, ahead, "ahead", **kw).collect()}
+        for s, k, _ in rows:
+            assert got[s] == [v for _, _, v in sorted(x for x in rows if x[1] == k and x[0] > s)[:ahead]]
+
+
+@settings(max_examples=6, deadline=None)
+@given(st.integers(0, 10_000), st.integers(1, 80))
+def test_ranks_by_count_have_no_gaps_over_ranges(spark, seed, n):
+    rnd = random.Random(seed)
+    rows = [(rnd.choice("ab"), item, rnd.choice([1, 1, 1, 2, 3])) for item in range(n)]
+    df = spark.createDataFrame(rows, "k string, item bigint, c bigint")
+    got = {(r.k, r.item): r.rk for r in rank_by_count(df, ["k"], "c", "item", Buckets((5, 9, 30))).collect()}
+    for key in "ab":
+        order = sorted((-c, item) for k, item, c in rows if k == key)
+        assert [got[key, item] for _, item in order] == list(range(1, len(order) + 1))
