@@ -27,7 +27,7 @@ from eventide.operators.udfs import (MergeableAggregate, SplitParts, code_point_
 from eventide.operators.windows import window_collect
 from eventide.session import table_path
 from eventide.sources.sensors import parse_records, readings, topic_readings
-from eventide.sources.sinks import (current_version, read_delimited, read_keyed_table, to_messages, upsert_table, write_delimited,
+from eventide.sources.sinks import (keyed_table, read_delimited, read_keyed_table, to_messages, upsert_table, write_delimited,
                                     write_documents, write_table)
 from eventide.sources.tables import one_per_position, read_table
 
@@ -382,7 +382,7 @@ def add_to_sum_store(new: DataFrame, path: str) -> DataFrame:
     the last reading added.  Readings up to that ``seq`` are in the sum already, so
     replaying any part of the input changes nothing."""
     spark, fields = new.sparkSession, "ts bigint, vc_sum bigint, last_seq bigint"
-    if current_version(spark, path) is None:
+    if not keyed_table(spark, path).version:
         old = spark.createDataFrame([], f"id string, {fields}")
     else:
         old = read_keyed_table(spark, path).select(F.col("field").alias("id"), from_json_record(F.col("value"), fields).alias("v")).select("id", "v.*")

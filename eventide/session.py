@@ -25,7 +25,7 @@ DEFAULT_CONF = {
 WAREHOUSE_CONF = "spark.eventide.warehouse"
 
 # Layout version of the tables jobs write (keyed tables, landed logs).
-TABLES_VERSION = 2
+TABLES_VERSION = 3
 
 
 def build_session(app: str = "eventide", master: str | None = None,

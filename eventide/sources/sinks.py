@@ -1,22 +1,24 @@
 """Sinks: plain and keyed tables, delimited files, message topics, hash
 stores, document indexes and JDBC tables.
 
-A keyed table is a folder of immutable versions (``v00000001`` ...), each
-marked committed by an empty marker file created after it is complete; the
-current version is the newest committed one.  An upsert writes a new version
-holding the old rows whose key is not in the update plus the update, then
-marks it, so a rerun or a replayed micro-batch leaves one row per key, and
-readers never see a half-written version or a missing pointer.
+A keyed table spreads its rows over parts by the hash of their key.  An upsert
+writes new files for the parts that hold one of its keys, and then one small
+file that names the current files of every part.  That file appears whole, so
+readers see the table before or after an upsert and never between, and files
+once written are never changed.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterable, Sequence
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _MARK = "_COMMITTED_"
+_PART = "__part"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -88,42 +90,69 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).parquet(path)
 
 
-def current_version(spark: SparkSession, path: str) -> str | None:
-    """The newest committed version folder of a keyed table, if any."""
+@dataclass
+class KeyedTable:
+    """A version of a keyed table: which version wrote each part, how many parts keys are
+    spread over, and the last micro-batch applied, if it is fed by a stream."""
+
+    version: int = 0
+    parts: dict[str, int] = field(default_factory=dict)
+    spread: int = 0
+    batch: int = -1
+
+    def files(self, path: str, parts: Iterable[str]) -> list[str]:
+        return [f"{path}/v{self.parts[p]:08d}/{_PART}={p}" for p in parts]
+
+
+def keyed_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The newest version of the keyed table at ``path`` (version 0 if there is none)."""
     done = _markers(spark, path, "v")
-    return f"v{done[-1]:08d}" if done else None
+    return KeyedTable(**json.loads(_read_text(spark, f"{path}/{_MARK}v{done[-1]}"))) if done else KeyedTable()
 
 
 def read_keyed_table(spark: SparkSession, path: str) -> DataFrame:
     """Current content of a keyed table."""
-    version = current_version(spark, path)
-    if version is None:
+    table = keyed_table(spark, path)
+    if not table.version:
         raise FileNotFoundError(f"no keyed table at {path}")
-    return spark.read.parquet(f"{path}/{version}")
+    return spark.read.parquet(*table.files(path, table.parts))
 
 
-def upsert_table(df: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
-    """Insert or replace rows of the keyed table at ``path`` by ``keys``.
+def upsert_table(df: DataFrame, path: str, keys: Sequence[str], *, spread: int = 8, batch: int | None = None,
+                 merge: Callable[[DataFrame, DataFrame], DataFrame] | None = None) -> DataFrame:
+    """Insert or replace rows of the keyed table at ``path`` by ``keys`` (null is a key).
 
-    ``df`` must hold at most one row per key.  Returns the new content.
+    ``df`` must hold at most one row per key.  Only parts that hold one of its keys are
+    rewritten; a new table gets ``spread`` of them, more for a larger table.  ``merge``
+    combines the old rows and the update where replacing is not enough (both may hold any
+    keys of the part); then give the micro-batch's number as ``batch``: a replayed batch
+    changes nothing.  Returns the new content.
     """
-    spark = df.sparkSession
-    keys = list(keys)
-    version = current_version(spark, path)
-    if version is None:
-        merged, number = df, 1
-    else:
-        number = int(version[1:]) + 1
-        # Stage the update once: it is read twice (its keys and its rows).
-        staged = f"{path}/_staging/v{number:08d}"
+    spark, keys, table = df.sparkSession, list(keys), keyed_table(df.sparkSession, path)
+    if batch is not None and batch <= table.batch:
+        return read_keyed_table(spark, path)
+    new = KeyedTable(table.version + 1, dict(table.parts), table.spread or spread, table.batch if batch is None else batch)
+    target = f"{path}/v{new.version:08d}"
+    part = F.pmod(F.xxhash64(*keys), F.lit(new.spread)).cast("int")
+    if table.version:
+        # Stage the update once: it is read for its parts, its keys and its rows.
+        staged = f"{path}/_staging/v{new.version:08d}"
         df.write.mode("overwrite").parquet(staged)
         df = spark.read.parquet(staged)
-        old = spark.read.parquet(f"{path}/{version}")
-        merged = _anti_join(old, df.select(*keys).distinct(), keys).unionByName(df)
-    target = f"v{number:08d}"
-    merged.write.mode("overwrite").parquet(f"{path}/{target}")
-    _commit(spark, path, "v", number)
-    return spark.read.parquet(f"{path}/{target}")
+        touched = [str(r[0]) for r in df.select(part).distinct().collect()]
+        old = table.files(path, [p for p in touched if p in table.parts])
+        if old:
+            rows = spark.read.parquet(*old)
+            df = merge(rows, df) if merge else _anti_join(rows, df, keys).unionByName(df)
+    (df.withColumn(_PART, part).repartition(_PART).write.mode("overwrite").partitionBy(_PART).parquet(target))
+    fs, folder = _fs(spark, target)
+    written = [st.getPath().getName() for st in fs.listStatus(folder)]
+    new.parts |= {name.split("=")[1]: new.version for name in written if name.startswith(f"{_PART}=")}
+    if not new.parts:  # a table without rows still has columns
+        df.limit(0).write.parquet(f"{target}/{_PART}=none")
+        new.parts["none"] = new.version
+    _write_text(spark, f"{path}/{_MARK}v{new.version}", json.dumps(asdict(new)))
+    return spark.read.parquet(*new.files(path, new.parts))
 
 
 def read_ledger(spark: SparkSession, path: str) -> DataFrame:
