@@ -9,10 +9,10 @@ SQL can state: the constant named after the job, or the one given in ``SAME_RESU
 import inspect
 
 from eventide.plans import ads, clickstream, events_sql, logins, marketing, orders, sensors, sensors_sql, words
-from eventide.streaming import jobs, payments
+from eventide.streaming import jobs, payments, profiles
 from eventide.streaming import sensors as live_sensors
 
-JOBS = {name: fn for module in (words, clickstream, ads, logins, marketing, orders, sensors, jobs, payments, live_sensors)
+JOBS = {name: fn for module in (words, clickstream, ads, logins, marketing, orders, sensors, jobs, payments, profiles, live_sensors)
         for name, fn in vars(module).items()
         if inspect.isfunction(fn) and fn.__module__ == module.__name__ and not name.startswith("_")
         and list(inspect.signature(fn).parameters)[:2] == ["spark", "root"]}
@@ -22,6 +22,7 @@ SAME_RESULT = {
     "keyed_process_function": "order_timeout_stream",
     "payment_receipt_window_join_stream": "payment_receipt_window_join",
     "payment_receipt_interval_join_stream": "payment_receipt_interval_join",
+    "switch_control_stream": "switch_controlled_readings",
     "late_reading_stream": "late_reading_side_output",
     "sensor_changelog_stream": "retract_changelog_sums",
 }

@@ -302,3 +302,24 @@ SELECT CAST(make_timestamp((coalesce(p.t, r.t) + 8 * 3600) * 1000000) AS DATE) A
        CASE WHEN r.t IS NULL THEN 'no_receipt' WHEN p.t IS NULL THEN 'no_payment' ELSE 'settled' END AS status,
        count(*) AS n
 FROM p FULL JOIN r USING (tx_id) GROUP BY ALL"""
+
+USER_PROFILE_STORE_SQL = """
+WITH shop AS (SELECT DISTINCT seq, user_id, item_id, behavior, ts FROM user_behavior),
+ads AS (SELECT DISTINCT seq, user_id, ts FROM ad_click_log),
+logins AS (SELECT DISTINCT seq, user_id, event_type, ts FROM login_log),
+apps AS (SELECT DISTINCT seq, user_id, behavior, channel, ts FROM marketing_log),
+seen AS (SELECT user_id, ts * 1000 AS ms FROM shop UNION ALL SELECT user_id, ts * 1000 FROM ads
+         UNION ALL SELECT user_id, ts * 1000 FROM logins UNION ALL SELECT user_id, ts FROM apps),
+users AS (SELECT user_id, min(ms) AS first_ms, max(ms) AS last_ms FROM seen GROUP BY user_id),
+views AS (SELECT user_id, count(*) FILTER (behavior = 'pv') AS views, count(*) FILTER (behavior = 'buy') AS purchases FROM shop GROUP BY user_id),
+items AS (SELECT user_id, item_id FROM shop WHERE behavior = 'pv'
+          QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY ts DESC, seq DESC) = 1),
+clicks AS (SELECT user_id, count(*) AS n FROM ads GROUP BY user_id),
+fails AS (SELECT user_id, count(*) AS n FROM logins WHERE event_type = 'fail' GROUP BY user_id),
+installs AS (SELECT user_id, channel FROM apps WHERE behavior = 'install'
+             QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY ts DESC, seq DESC) = 1)
+SELECT u.user_id, make_timestamp(first_ms * 1000) AS first_seen, make_timestamp(last_ms * 1000) AS last_seen,
+       coalesce(v.views, 0) AS views, coalesce(v.purchases, 0) AS purchases, i.item_id AS last_item,
+       coalesce(c.n, 0) AS ad_clicks, coalesce(f.n, 0) AS failed_logins, s.channel
+FROM users u LEFT JOIN views v USING (user_id) LEFT JOIN items i USING (user_id) LEFT JOIN clicks c USING (user_id)
+LEFT JOIN fails f USING (user_id) LEFT JOIN installs s USING (user_id)"""

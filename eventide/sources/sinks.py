@@ -122,7 +122,7 @@ def upsert_table(df: DataFrame, path: str, keys: Sequence[str], *, spread: int =
                  merge: Callable[[DataFrame, DataFrame], DataFrame] | None = None) -> DataFrame:
     """Insert or replace rows of the keyed table at ``path`` by ``keys`` (null is a key).
 
-    ``df`` must hold at most one row per key.  Only parts that hold one of its keys are
+    ``df`` holds all rows of each of its keys (one row, as a rule).  Only parts that hold one of its keys are
     rewritten; a new table gets ``spread`` of them, more for a larger table.  ``merge``
     combines the old rows and the update where replacing is not enough (both may hold any
     keys of the part); then give the micro-batch's number as ``batch``: a replayed batch

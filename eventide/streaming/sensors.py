@@ -21,8 +21,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
+from eventide.operators.joins import as_of_lookup
 from eventide.operators.ordered import prefix_aggregate
 from eventide.sources.sensors import parse_records
+from eventide.sources.sinks import keyed_table, read_keyed_table, upsert_table
 from eventide.streaming.jobs import persisted
 from eventide.streaming.runner import (keyed_state_store, read_batches, run_available, stream_dir, stream_table,
                                        write_batch)
@@ -101,6 +103,42 @@ def accepted_window_sums(spark: SparkSession, root: str) -> DataFrame:
     return parts.groupBy("id", "w_end").agg(F.sum("vc_sum").alias("vc_sum"))
 
 
+# ---------------------------------------------------------------- control switch
+
+def switch_control_stream(spark: SparkSession, root: str, slot_ms: int = 3_600_000, spread: int = 32) -> DataFrame:
+    """Each reading with the branch that the control switch had set at its time, both live.
+
+    Tagged readings are kept by slots of their time.  A batch tags its new readings, and
+    tags again those whose value a new control row changes: from its time to the next
+    control row.  Only slots with such readings are rewritten."""
+    base = stream_dir(spark, "switch_control_stream", root)
+    slot = F.floor(F.col("ts") / slot_ms)
+    rows = _landed_stream(spark, root).select("seq", "id", "ts", F.lit(None).cast("string").alias("value"), F.lit(True).alias("reading"))
+    switches = stream_table(spark, root, "control_switch").select("seq", F.lit(None).cast("string").alias("id"), "ts", "value", F.lit(False).alias("reading"))
+
+    def batch(b: DataFrame, bid: int) -> None:
+        write_batch(b.where("NOT reading").select("seq", "ts", "value").distinct(), f"{base}/switches/set", bid)
+        control = read_batches(spark, f"{base}/switches/set", "seq bigint, ts bigint, value string")
+        new = b.where("reading").select("seq", "id", "ts").withColumn("slot", slot)
+        first, last = b.where("NOT reading").agg(F.min("ts"), F.max("ts")).first()
+        table = f"{base}/tagged"
+        if keyed_table(spark, table).version:
+            old = read_keyed_table(spark, table).select("seq", "id", "ts", "slot")
+            changed = F.lit(False)
+            if first is not None:
+                until = control.where(F.col("ts") > last).agg(F.min("ts")).first()[0]
+                changed = F.col("slot") >= first // slot_ms
+                changed = changed if until is None else changed & (F.col("slot") <= until // slot_ms)
+            filled = new.select("slot").distinct().withColumn("filled", F.lit(True))
+            new = new.unionByName(old.join(filled, "slot", "left").where(F.col("filled").isNotNull() | changed).drop("filled"))
+        tagged = as_of_lookup(new, control, "ts", "value", "switch", min_buckets=1)
+        branch = F.when(F.col("switch") == "1", "one").when(F.col("switch") == "0", "zero").otherwise("other")
+        upsert_table(tagged.select("seq", "id", "ts", "slot", branch.alias("branch")), table, ["slot"], spread=spread, batch=bid)
+
+    run_available(rows.union(switches), f"{base}/checkpoint", batch=persisted(batch))
+    return read_keyed_table(spark, f"{base}/tagged").select("seq", "id", "ts", "branch")
+
+
 # ---------------------------------------------------------------- keyed state, arrival order
 
 class Watch(StatefulProcessor):
