@@ -1,5 +1,6 @@
 """User-function surface: registered scalar functions, table functions for
-lateral joins, per-task resources and keyed processing with state and timers.
+lateral joins, mergeable aggregates and per-task resources.  Functions with
+state and timers by key are in :mod:`eventide.streaming.keyed`.
 
 Built-in functions are preferred everywhere; these exist for user code that
 has no built-in equivalent.  All Python code runs on Arrow batches.
@@ -7,7 +8,6 @@ has no built-in equivalent.  All Python code runs on Arrow batches.
 
 from __future__ import annotations
 
-import heapq
 from collections.abc import Callable, Iterator, Sequence
 from typing import Any
 
@@ -139,141 +139,6 @@ def map_with_resource(df: DataFrame, open_fn: Callable[[], Any], fn: Callable[[A
     return df.mapInPandas(run, schema)
 
 
-class TimerContext:
-    """State and timers handed to a keyed process function."""
-
-    def __init__(self, key):
-        self.key = key
-        self.state: dict[str, Any] = {}
-        self._timers: list[int] = []
-        self._deleted: set[int] = set()
-
-    def register_timer(self, t: int) -> None:
-        heapq.heappush(self._timers, t)
-        self._deleted.discard(t)
-
-    def delete_timer(self, t: int) -> None:
-        self._deleted.add(t)
-
-    def due(self, upto: int | None) -> Iterator[int]:
-        """Pop timers at or before ``upto`` (all when ``upto`` is None)."""
-        last = None
-        while self._timers and (upto is None or self._timers[0] <= upto):
-            t = heapq.heappop(self._timers)
-            if t in self._deleted or t == last:
-                continue
-            last = t
-            yield t
-
-
-class KeyedProcessFunction:
-    """User logic: ``process(row, ctx)`` and ``on_timer(t, ctx)`` yield output
-    tuples.  Rows arrive in order; timers fire once the watermark passes them
-    and all pending timers fire at the end of input."""
-
-    def process(self, row: dict, ctx: TimerContext):
-        return ()
-
-    def on_timer(self, t: int, ctx: TimerContext):
-        return ()
-
-
-class KeyScanner:
-    """Consumes one key's rows in order: ``start(key)``, ``row(row)`` for each
-    row, ``end()``; each returns output tuples."""
-
-    def start(self, key: tuple) -> list[tuple]:
-        return []
-
-    def row(self, row: dict) -> list[tuple]:
-        return []
-
-    def end(self) -> list[tuple]:
-        return []
-
-
-def scan_sorted_keys(df: DataFrame, keys: Sequence[str], order: Sequence[str],
-                     factory: Callable[[], KeyScanner], schema: str) -> DataFrame:
-    """Run a scanner over each key's rows in ``order``.
-
-    Rows are hash-partitioned by key and sorted inside each partition; one
-    Python call handles a whole Arrow batch, and a key whose rows straddle two
-    batches keeps its scanner.  A key's rows go to one task, so this suits
-    small keys (orders, transactions), not hot entities.
-    """
-    keys, order = list(keys), list(order)
-    names = [s.strip().split(" ")[0] for s in schema.split(",")]
-
-    def run(batches):
-        current = None
-        scanner = None
-        for b in batches:
-            out: list[tuple] = []
-            for rec in b.to_dict("records"):
-                k = tuple(rec[c] for c in keys)
-                if k != current:
-                    if scanner is not None:
-                        out.extend(scanner.end())
-                    scanner = factory()
-                    current = k
-                    out.extend(scanner.start(k))
-                out.extend(scanner.row(rec))
-            if out:
-                yield pd.DataFrame(out, columns=names)
-        if scanner is not None:
-            tail = scanner.end()
-            if tail:
-                yield pd.DataFrame(tail, columns=names)
-
-    ship_package(df.sparkSession)
-    return df.repartition(*keys).sortWithinPartitions(*keys, *order).mapInPandas(run, schema)
-
-
-class _ProcessScanner(KeyScanner):
-    def __init__(self, proc: KeyedProcessFunction, time: str, delay: int, watermark: str | None):
-        self.proc, self.time, self.delay, self.watermark = proc, time, delay, watermark
-        self.wm = None
-        self.ctx = None
-
-    def start(self, key):
-        self.ctx = TimerContext(key)
-        return []
-
-    def row(self, row):
-        out: list[tuple] = []
-        if self.watermark is not None:
-            w = row[self.watermark]
-            self.wm = None if w is None or pd.isna(w) else int(w) - self.delay
-        if self.wm is not None:
-            for t in self.ctx.due(self.wm):
-                out.extend(self.proc.on_timer(t, self.ctx))
-        out.extend(self.proc.process(row, self.ctx))
-        if self.watermark is None:
-            t = row[self.time] - self.delay
-            self.wm = t if self.wm is None else max(self.wm, t)
-        return out
-
-    def end(self):
-        out: list[tuple] = []
-        for t in self.ctx.due(None):
-            out.extend(self.proc.on_timer(t, self.ctx))
-        return out
-
-
-def keyed_process(df: DataFrame, keys: Sequence[str], order: Sequence[str], time: str,
-                  factory: Callable[[], KeyedProcessFunction], schema: str, delay: int = 0,
-                  watermark: str | None = None) -> DataFrame:
-    """Run a keyed process function over each key's rows in ``order``.
-
-    Timers at or before the watermark fire before the next row is processed;
-    all timers left fire at the end of input.  The watermark is the column
-    ``watermark`` less ``delay`` when given (for example the arrival watermark
-    of the whole log), otherwise the key's own largest ``time`` so far less
-    ``delay``.
-    """
-    return scan_sorted_keys(df, keys, order, lambda: _ProcessScanner(factory(), time, delay, watermark), schema)
-
-
 def split_keep_inner_py(text: str, sep: str) -> list[str]:
     """Split keeping inner empty parts and dropping trailing ones (an empty
     text is one empty part)."""

@@ -11,9 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.time import local_day
-from eventide.operators.arrival import arrival_watermark
 from eventide.operators.joins import interval_join, match_once, window_join
-from eventide.operators.udfs import KeyedProcessFunction, keyed_process
 from eventide.session import table_path
 from eventide.sources.sinks import write_table
 from eventide.sources.tables import read_events, read_table
@@ -129,51 +127,6 @@ def connect_orders_receipts(spark: SparkSession, root: str) -> DataFrame:
     return o.unionByName(r)
 
 
-class OrderWatch(KeyedProcessFunction):
-    """Per order: a lone create or pay waits with a timer at its time +
-    ``wait``; the counterpart deletes the timer and decides paid or paid late
-    (or both timeouts when further apart than ``wait``); a timer that fires
-    first reports ``timed_out`` or ``pay_without_create``."""
-
-    def __init__(self, pay_within: int = 900, wait: int = 1200):
-        self.pay_within = pay_within
-        self.wait = wait
-
-    def process(self, row, ctx):
-        side = "create" if row["event_type"] == "create" else "pay"
-        pending = ctx.state.get("pending")
-        if pending is None:
-            ctx.state["pending"] = (side, row["ts"])
-            ctx.register_timer(row["ts"] + self.wait)
-            return []
-        if pending[0] == side:
-            return []
-        ctx.delete_timer(pending[1] + self.wait)
-        ctx.state["pending"] = None
-        c, p = (pending[1], row["ts"]) if side == "pay" else (row["ts"], pending[1])
-        if abs(p - c) <= self.wait:
-            return [(row["order_id"], "paid" if p - c <= self.pay_within else "paid_late")]
-        return [(row["order_id"], "timed_out"), (row["order_id"], "pay_without_create")]
-
-    def on_timer(self, t, ctx):
-        pending = ctx.state.get("pending")
-        if pending is None or pending[1] + self.wait != t:
-            return []
-        ctx.state["pending"] = None
-        return [(ctx.key[0], "timed_out" if pending[0] == "create" else "pay_without_create")]
-
-
-def keyed_process_function(spark: SparkSession, root: str, pay_within: int = 900, wait: int = 1200,
-                           delay: int = 20) -> DataFrame:
-    """Order watch as a keyed process function with per-order state and
-    deletable event-time timers, driven by the arrival watermark of the whole
-    log (largest earlier event time less ``delay``)."""
-    events = read_events(spark, root, "order_log", ["order_id", "event_type", "ts"])
-    timed = arrival_watermark(events, "ts")
-    return keyed_process(timed, ["order_id"], ["seq"], "ts", lambda: OrderWatch(pay_within, wait),
-                         "order_id bigint, status string", delay=delay, watermark="W")
-
-
 def unmatched_receipts(spark: SparkSession, root: str) -> DataFrame:
     """Receipts naming no payment: their ``tx_id`` (exact) appears on no
     order event.  Output ``seq, tx_id, pay_channel, ts``, one per receipt."""

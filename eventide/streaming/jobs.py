@@ -2,47 +2,31 @@
 
 Jobs whose result does not depend on arrival order use Spark's own streaming
 aggregation, deduplication and state (update mode into keyed tables, or the
-exactly-once file sink).  Jobs that drop late rows use the watermark each row
-saw on arrival: every micro-batch lands its rows together with that
-watermark (the carried maximum of earlier batches and the prefix maximum in
-the batch), keeps its state in per-batch folders, and emits only what can no
-longer change.  Batches are assumed to follow arrival order, as the segments
-of a log do.
+exactly-once file sink).  Jobs that drop late rows first take in their log
+with the watermark that each row met on arrival (``landing.py``), and then work
+by key in Spark's keyed state.  Batches are assumed to follow arrival order, as
+the segments of a log do.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from eventide.functions.text import tokens
 from eventide.functions.time import local_day, next_local_midnight_seconds
-from eventide.operators.joins import pair_alternating
 from eventide.operators.ranking import top_n_per_group
-from eventide.plans.ads import blacklist_rows
-from eventide.plans.logins import failure_pairs
 from eventide.plans.sensors import topic_window_sums
-from eventide.operators.udfs import KeyScanner, scan_sorted_keys
-from eventide.session import ship_package
 from eventide.sources.sensors import classify_lines, decode_messages
 from eventide.sources.sinks import read_keyed_table, to_messages, upsert_table
-from eventide.streaming.runner import (Progress, dedup_stream, read_batches, run_available, stream_dir,
-                                       stream_table, with_batch_watermark, write_batch)
-
-
-def persisted(fn):
-    """Run a micro-batch function on the batch kept in memory: the batch is
-    used by several actions and would otherwise be recomputed for each."""
-
-    def run(b: DataFrame, bid: int) -> None:
-        b = b.persist()
-        try:
-            fn(b, bid)
-        finally:
-            b.unpersist()
-
-    return run
+from eventide.streaming.keyed import InTimeOrder, frame, process_by_key, saved_state, unfinished
+from eventide.streaming.landing import highest_time, landed_stream
+from eventide.streaming.runner import (dedup_stream, keyed_state_store, persisted, read_batches, run_available,
+                                       stream_dir, stream_table, write_batch)
 
 
 def _keyed_result(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -127,118 +111,90 @@ def topic_count_by_id(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- match-once pairing
 
 _MATCH = "tx_id string, order_seq bigint, receipt_seq bigint, order_id bigint, pay_channel string"
-_SIDE_ROW = "struct<seq: bigint, ts: bigint, order_id: bigint, pay_channel: string>"
 
 
-def payment_reconciliation_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Match order events and receipts by transaction id as either arrives.
+class WaitingBuffer(StatefulProcessor):
+    """Per transaction one row waits.  A row of the other side takes it, a row of the same
+    side replaces it.  New rows go by time, orders before receipts."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.waiting = handle.getValueState("waiting", "side int, seq long, order_id long, pay_channel string")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        waiting, out = tuple(self.waiting.get()) if self.waiting.exists() else None, []
+        new = pd.concat(list(rows)).astype(object).sort_values(["ts", "side", "seq"])
+        for row in new.where(new.notna(), None)[["side", "seq", "order_id", "pay_channel"]].itertuples(index=False, name=None):
+            if waiting is None or waiting[0] == row[0]:
+                waiting = row
+                continue
+            order, receipt = sorted([waiting, row], key=lambda r: r[0])
+            out.append((key[0], order[1], receipt[1], order[2], receipt[3]))
+            waiting = None
+        if waiting is None:
+            self.waiting.clear()
+        else:
+            self.waiting.update(waiting)
+        yield frame(out, ["tx_id", "order_seq", "receipt_seq", "order_id", "pay_channel"])
 
-    State is the one row per transaction id still waiting (kept per batch
-    beside the checkpoint).  Each micro-batch takes the waiting rows first,
-    then its new rows by time (orders before receipts on ties) and pairs them
-    with the waiting-buffer rule; matches are written once per batch."""
-    base = stream_dir(spark, "payment_reconciliation_stream", root)
-    prog = Progress(spark, f"{base}/progress")
-    orders = stream_table(spark, root, "order_log").where(F.col("tx_id").isNotNull() & (F.col("tx_id") != ""))
-    receipts = stream_table(spark, root, "receipt_log")
-    o = orders.select("tx_id", F.lit(0).alias("__side"), "seq", "ts", "order_id",
-                      F.lit(None).cast("string").alias("pay_channel"))
-    r = receipts.select("tx_id", F.lit(1).alias("__side"), "seq", "ts", F.lit(None).cast("bigint").alias("order_id"),
-                        "pay_channel")
-    u = o.unionByName(r).dropDuplicates(["__side", "seq"])
-    wait_schema = f"tx_id string, __side int, __row {_SIDE_ROW}"
+    def close(self) -> None:
+        pass
 
-    def batch(b: DataFrame, bid: int) -> None:
-        prev = prog.before(bid).get("batch")
-        row = F.struct("seq", "ts", "order_id", "pay_channel")
-        new = b.select("tx_id", "__side", row.alias("__row"), F.lit(1).alias("__rank"))
-        if prev is not None:
-            old = read_batches(spark, f"{base}/waiting/batch_id={prev}", wait_schema)
-            new = new.unionByName(old.withColumn("__rank", F.lit(0)))
-        tagged = new.select("tx_id", "__side", "__rank", F.col("__row.ts").alias("__ts"),
-                            F.col("__row.seq").alias("__seq"),
-                            F.when(F.col("__side") == 0, F.col("__row")).alias("__l"),
-                            F.when(F.col("__side") == 1, F.col("__row")).alias("__r"), "__row")
-        m, waiting = pair_alternating(tagged, "tx_id", [F.col("__rank"), F.col("__ts"), F.col("__side"), F.col("__seq")])
-        write_batch(m.select("tx_id", F.col("__lrow.seq").alias("order_seq"), F.col("__rrow.seq").alias("receipt_seq"),
-                             F.col("__lrow.order_id").alias("order_id"),
-                             F.col("__rrow.pay_channel").alias("pay_channel")), f"{base}/matches", bid)
-        write_batch(waiting.select("tx_id", "__side", "__row"), f"{base}/waiting", bid)
-        prog.save(bid, {"batch": bid})
-
-    run_available(u, f"{base}/checkpoint", batch=persisted(batch))
+
+def payment_reconciliation_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Match order events and receipts by transaction id as either arrives, however long
+    the other takes; see :class:`WaitingBuffer`."""
+    base = stream_dir(spark, "payment_reconciliation_stream", root)
+    orders = stream_table(spark, root, "order_log").where("tx_id <> ''").select(
+        "tx_id", F.lit(0).alias("side"), "seq", "ts", "order_id", F.lit(None).cast("string").alias("pay_channel"))
+    receipts = stream_table(spark, root, "receipt_log").select(
+        "tx_id", F.lit(1).alias("side"), "seq", "ts", F.lit(None).cast("bigint").alias("order_id"), "pay_channel")
+    rows = orders.union(receipts).dropDuplicates(["side", "seq"])
+    with keyed_state_store(spark):
+        run_available(process_by_key(rows, ["tx_id"], WaitingBuffer(), _MATCH), f"{base}/checkpoint", sink=f"{base}/matches")
     return read_batches(spark, f"{base}/matches", _MATCH)
 
 
 # ---------------------------------------------------------------- arrival-watermark jobs
 
-def _batch_max(b: DataFrame, col: str, carried):
-    got = b.agg(F.max(col)).first()[0]
-    if got is None:
-        return carried
-    return got if carried is None else max(carried, got)
-
-
-def _hot_windows(landed: DataFrame, lo, hi, size_s: int, slide_s: int, delay_s: int, n: int) -> DataFrame:
-    """Top ``n`` items of the windows ending in ``(lo, hi]`` from landed
-    views ``(item_id, ts, W)``."""
-    per = size_s // slide_s
-    rows = landed
-    # Landed views are partitioned by hour of ts: the hour bounds prune them.
-    if lo is not None:
-        rows = rows.where((F.col("hour") >= (lo - size_s) // 3600) & (F.col("ts") > lo - size_s))
-    if hi is not None:
-        rows = rows.where((F.col("hour") <= hi // 3600) & (F.col("ts") < hi))
-    base = F.floor(F.col("ts") / slide_s)
-    ends = rows.select("item_id", "W", F.explode(F.sequence(F.lit(1), F.lit(per))).alias("k"), base.alias("b"))
-    ends = ends.select("item_id", "W", ((F.col("b") + F.col("k")) * slide_s).alias("e"))
-    keep = F.col("W").isNull() | (F.col("e") > F.col("W") - delay_s)
-    if lo is not None:
-        keep = keep & (F.col("e") > lo)
-    if hi is not None:
-        keep = keep & (F.col("e") <= hi)
-    counts = ends.where(keep).groupBy("e", "item_id").agg(F.count(F.lit(1)).alias("item_count"))
-    top = top_n_per_group(counts, ["e"], [F.desc("item_count"), F.asc("item_id")], n)
-    return top.select(F.timestamp_seconds("e").alias("w_end"), F.col("rk").cast("int").alias("rk"), "item_id",
-                      "item_count")
-
-
 def hot_items_sliding_stream(spark: SparkSession, root: str, size_s: int = 3600, slide_s: int = 600,
-                             n: int = 3, delay_s: int = 5, dedup_within: str | None = None) -> DataFrame:
+                             n: int = 3, delay_s: int = 5) -> DataFrame:
     """Sliding top-3 hot items as a continuous job: windows are written when
     the watermark closes them (and the rest at the end of input), upserted by
-    ``(w_end, rk)``."""
-    base = stream_dir(spark, "hot_items_sliding_stream", root)
-    landed_path, result = f"{base}/landed", f"{base}/result"
-    prog = Progress(spark, f"{base}/progress")
-    src = dedup_stream(stream_table(spark, root, "user_behavior").select("seq", "item_id", "behavior", "ts"), "seq", F.timestamp_seconds("ts"), dedup_within)
-    schema = "item_id bigint, ts bigint, W bigint, hour bigint"
+    ``(w_end, rk)``.
+
+    The watermark that a view met decides which windows it counts in.  Each batch
+    therefore keeps counts per window and item, not views, and a window that closes adds
+    up its counts."""
+    job = "hot_items_sliding_stream"
+    base = stream_dir(spark, job, root)
+    counts_path, result = f"{base}/counts", f"{base}/result"
+    closed_by = lambda high: None if high is None else (high - delay_s) // slide_s * slide_s
+
+    def top(after: int | None, upto: int | None) -> DataFrame:
+        """The best items of windows ending in ``(after, upto]``."""
+        counts = read_batches(spark, counts_path, "e bigint, item_id bigint, n bigint, day bigint")
+        if after is not None:  # days are folders, so their bounds leave the others unread
+            counts = counts.where((F.col("day") >= after // 86400) & (F.col("e") > after))
+        if upto is not None:
+            counts = counts.where((F.col("day") <= upto // 86400) & (F.col("e") <= upto))
+        summed = counts.groupBy("e", "item_id").agg(F.sum("n").alias("item_count"))
+        best = top_n_per_group(summed, ["e"], [F.desc("item_count"), F.asc("item_id")], n)
+        return best.select(F.timestamp_seconds("e").alias("w_end"), F.col("rk").cast("int").alias("rk"), "item_id", "item_count")
 
     def batch(b: DataFrame, bid: int) -> None:
-        st = prog.before(bid)
-        carried, closed = st.get("max_ts"), st.get("closed_upto")
-        wm = with_batch_watermark(b, "ts", "seq", carried)
-        views = wm.where(F.col("behavior") == "pv").select("item_id", "ts", "W",
-                                                          F.floor(F.col("ts") / 3600).alias("hour"))
-        write_batch(views, landed_path, bid, partition_by="hour")
-        new_max = _batch_max(b, "ts", carried)
-        if new_max is None:
-            prog.save(bid, st)
-            return
-        upto = ((new_max - delay_s) // slide_s) * slide_s
-        if closed is None or upto > closed:
-            top = _hot_windows(read_batches(spark, landed_path, schema), closed, upto, size_s, slide_s, delay_s, n)
-            upsert_table(top, result, ["w_end", "rk"])
-            closed = upto
-        prog.save(bid, {"max_ts": new_max, "closed_upto": closed})
-
-    run_available(src, f"{base}/checkpoint", batch=persisted(batch))
-    st = prog.latest()
-    landed = read_batches(spark, landed_path, schema)
-    if landed.head(1):
-        upsert_table(_hot_windows(landed, st.get("closed_upto"), None, size_s, slide_s, delay_s, n),
-                     result, ["w_end", "rk"])
-    return _keyed_result(spark, result, "w_end timestamp, rk int, item_id bigint, item_count bigint")
+        ends = F.transform(F.sequence(F.lit(1), F.lit(size_s // slide_s)), lambda k: (F.floor(F.col("ts") / slide_s) + k) * slide_s)
+        met = b.where(F.col("behavior") == "pv").select("item_id", "W", F.explode(ends).alias("e"))
+        counted = met.where(F.col("W").isNull() | (F.col("e") > F.col("W") - delay_s)).groupBy("e", "item_id").agg(F.count("*").alias("n"))
+        write_batch(counted.withColumn("day", F.floor(F.col("e") / 86400)), counts_path, bid, partition_by="day")
+        # The first row met the highest time of earlier batches, the last leaves that of the next.
+        before, after = b.agg(F.min_by("W", "seq"), F.greatest(F.max("W"), F.max("ts"))).first()
+        if after is not None and closed_by(before) != closed_by(after):
+            upsert_table(top(closed_by(before), closed_by(after)), result, ["w_end", "rk"])
+
+    views = landed_stream(spark, root, job, "user_behavior", "item_id", "behavior")
+    run_available(views, f"{base}/checkpoint", batch=persisted(batch))
+    upsert_table(top(closed_by(highest_time(spark, root, job)), None), result, ["w_end", "rk"])
+    return read_keyed_table(spark, result)
 
 
 def sensor_topic_window_sums(spark: SparkSession, root: str) -> DataFrame:
@@ -256,188 +212,151 @@ def sensor_topic_window_sums(spark: SparkSession, root: str) -> DataFrame:
         spark, f"{base}/messages", "msg_partition int, msg_offset bigint, msg_time timestamp, id string, ts bigint, vc int"))
 
 
-def login_alert_stream(spark: SparkSession, root: str, within_s: int = 2, delay_s: int = 5,
-                       dedup_within: str | None = None) -> DataFrame:
-    """Two failures within 2 s, continuously: late attempts (behind the
-    arrival watermark by more than 5 s) are dropped, and an alert is emitted
-    once no later attempt can come between its two failures."""
-    base = stream_dir(spark, "login_alert_stream", root)
-    prog = Progress(spark, f"{base}/progress")
-    src = dedup_stream(stream_table(spark, root, "login_log").select("seq", "user_id", "event_type", "ts"), "seq", F.timestamp_seconds("ts"), dedup_within)
-    buf_schema = "seq bigint, user_id bigint, event_type string, ts bigint"
+class FailurePairs(InTimeOrder):
+    """Two failures of a user in a row, at most ``within`` seconds apart."""
 
-    def batch(b: DataFrame, bid: int) -> None:
-        st = prog.before(bid)
-        carried, bound, prev = st.get("max_ts"), st.get("bound"), st.get("batch")
-        wm = with_batch_watermark(b, "ts", "seq", carried)
-        kept = wm.where(F.col("W").isNull() | (F.col("ts") >= F.col("W") - delay_s)).drop("W")
-        kept = kept.where(F.col("event_type").isin("fail", "success"))
-        buf = read_batches(spark, f"{base}/buffer/batch_id={prev}", buf_schema) if prev is not None else None
-        rows = kept if buf is None else buf.unionByName(kept)
-        new_max = _batch_max(b, "ts", carried)
-        new_bound = None if new_max is None else new_max - delay_s
-        pairs = failure_pairs(rows, within_s)
-        final = pairs.where(F.col("second_ts") < new_bound) if new_bound is not None else pairs.limit(0)
-        if bound is not None:
-            final = final.where(F.col("second_ts") >= bound)
-        write_batch(final, f"{base}/alerts", bid)
-        keep = rows if new_bound is None else rows.where(F.col("ts") >= new_bound - within_s)
-        write_batch(keep, f"{base}/buffer", bid)
-        prog.save(bid, {"max_ts": new_max, "bound": new_bound if new_bound is not None else bound, "batch": bid})
-
-    run_available(src, f"{base}/checkpoint", batch=persisted(batch))
-    st = prog.latest()
-    alerts = read_batches(spark, f"{base}/alerts",
-                          "user_id bigint, first_seq bigint, second_seq bigint, first_ts bigint, second_ts bigint")
-    if st.get("batch") is not None:
-        buf = read_batches(spark, f"{base}/buffer/batch_id={st['batch']}", buf_schema)
-        rest = failure_pairs(buf, within_s)
-        if st.get("bound") is not None:
-            rest = rest.where(F.col("second_ts") >= st["bound"])
-        rest.write.mode("overwrite").parquet(f"{base}/alerts_at_end")
-        alerts = alerts.unionByName(spark.read.parquet(f"{base}/alerts_at_end"))
-    return alerts
-
-
-def ad_blacklist_stream(spark: SparkSession, root: str, limit: int = 100, delay_s: int = 20,
-                        dedup_within: str | None = None) -> DataFrame:
+    row, memory, start = "ts long, seq long, failed boolean", "ts long, seq long, failed boolean", (0, 0, False)
+    columns = ["user_id", "first_seq", "second_seq", "first_ts", "second_ts"]
+
+    def __init__(self, delay: int, within: int):
+        super().__init__(delay)
+        self.within = within
+
+    def step(self, key, memory, rows):
+        pairs = zip([memory, *rows], rows)
+        return rows[-1], [(key, a[1], b[1], a[0], b[0]) for a, b in pairs if a[2] and b[2] and b[0] - a[0] <= self.within]
+
+
+def login_alert_stream(spark: SparkSession, root: str, within_s: int = 2, delay_s: int = 5) -> DataFrame:
+    """Two failures within 2 s, continuously: attempts more than 5 s behind the watermark
+    are dropped, and an alert is written once no later attempt can come between its two
+    failures.  Alerts on attempts that still wait at the end of the input are added."""
+    job, schema = "login_alert_stream", "user_id bigint, first_seq bigint, second_seq bigint, first_ts bigint, second_ts bigint"
+    base, watch = stream_dir(spark, job, root), FailurePairs(delay_s, within_s)
+    kept = landed_stream(spark, root, job, "login_log", "user_id", "event_type").where(
+        F.col("event_type").isin("fail", "success") & (F.col("W").isNull() | (F.col("ts") >= F.col("W") - delay_s)))
+    alerts = process_by_key(kept.withColumn("failed", F.col("event_type") == "fail"), ["user_id"], watch, schema)
+    with keyed_state_store(spark):
+        run_available(alerts, f"{base}/checkpoint", sink=f"{base}/alerts")
+    return read_batches(spark, f"{base}/alerts", schema).unionByName(unfinished(spark, f"{base}/checkpoint", "user_id", watch, schema))
+
+
+class ClickCount(StatefulProcessor):
+    """Numbers the clicks of a user on an ad and day up to ``limit``; forgets the day once
+    the watermark has passed its end."""
+
+    def __init__(self, limit: int, delay: int):
+        self.limit, self.delay = limit, delay
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle, self.count = handle, handle.getValueState("count", "n long")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        before, added, ends = self.count.get()[0] if self.count.exists() else 0, 0, 0
+        for part in rows:
+            added, ends = added + len(part), int(part["day_end"].iloc[0])
+        if not before:
+            self.handle.registerTimer((ends + self.delay) * 1000)
+        self.count.update((min(before + added, self.limit),))
+        yield frame([(*key, n, "warn" if n == self.limit else "pass")
+                     for n in range(before + 1, min(before + added, self.limit) + 1)],
+                    ["user_id", "ad_id", "day", "n", "route"])
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        self.count.clear()
+        return iter(())
+
+    def close(self) -> None:
+        pass
+
+
+def ad_blacklist_stream(spark: SparkSession, root: str, limit: int = 100, delay_s: int = 20) -> DataFrame:
     """Per-day click counting with one warning at ``limit``: a click is
     dropped once its local day has closed under the watermark, and the
     counts of closed days are cleared.  Warnings also go to their own
     output."""
-    base = stream_dir(spark, "ad_blacklist_stream", root)
-    prog = Progress(spark, f"{base}/progress")
-    src = dedup_stream(stream_table(spark, root, "ad_click_log").select("seq", "user_id", "ad_id", "ts"), "seq", F.timestamp_seconds("ts"), dedup_within)
-    state_schema = "user_id bigint, ad_id bigint, day date, c bigint, close_s bigint"
+    job, schema = "ad_blacklist_stream", "user_id bigint, ad_id bigint, day date, n bigint, route string"
+    base = stream_dir(spark, job, root)
+    clicks = landed_stream(spark, root, job, "ad_click_log", "user_id", "ad_id").select(
+        "user_id", "ad_id", "ts", "W", local_day(F.col("ts")).alias("day"), next_local_midnight_seconds(F.col("ts")).alias("day_end"))
+    kept = clicks.where(F.col("W").isNull() | (F.col("W") - delay_s < F.col("day_end")))
+    counted = process_by_key(kept, ["user_id", "ad_id", "day"], ClickCount(limit, delay_s), schema, F.timestamp_seconds("ts"))
 
     def batch(b: DataFrame, bid: int) -> None:
-        st = prog.before(bid)
-        carried, prev = st.get("max_ts"), st.get("batch")
-        wm = with_batch_watermark(b, "ts", "seq", carried)
-        nxt = next_local_midnight_seconds(F.col("ts"))
-        kept = wm.where(F.col("W").isNull() | (F.col("W") - delay_s < nxt))
-        add = kept.groupBy("user_id", "ad_id", local_day(F.col("ts")).alias("day")).agg(
-            F.count(F.lit(1)).alias("dc"), F.max(nxt).alias("close_s"))
-        old = read_batches(spark, f"{base}/state/batch_id={prev}", state_schema) if prev is not None else \
-            spark.createDataFrame([], state_schema)
-        j = old.join(add, ["user_id", "ad_id", "day"], "full")
-        j = j.select("user_id", "ad_id", "day", F.coalesce("c", F.lit(0)).alias("before"),
-                     (F.coalesce("c", F.lit(0)) + F.coalesce("dc", F.lit(0))).alias("after"),
-                     F.coalesce(old["close_s"], add["close_s"]).alias("close_s"))
-        grown = j.where(F.col("after") > F.col("before"))
-        emitted = blacklist_rows(grown.withColumnRenamed("after", "c"), limit).join(
-            grown.select("user_id", "ad_id", "day", "before"), ["user_id", "ad_id", "day"]).where(
-            F.col("n") > F.col("before")).drop("before")
-        emitted = emitted.persist()
-        write_batch(emitted.where(F.col("route") == "pass"), f"{base}/passes", bid)
-        write_batch(emitted.where(F.col("route") == "warn"), f"{base}/warnings", bid)
-        emitted.unpersist()
-        new_max = _batch_max(b, "ts", carried)
-        state = j.select("user_id", "ad_id", "day", F.col("after").alias("c"), "close_s")
-        if new_max is not None:
-            state = state.where(F.col("close_s") > new_max - delay_s)
-        write_batch(state, f"{base}/state", bid)
-        prog.save(bid, {"max_ts": new_max, "batch": bid})
-
-    run_available(src, f"{base}/checkpoint", batch=persisted(batch))
-    cols = "user_id bigint, ad_id bigint, day date, n bigint, route string"
-    return read_batches(spark, f"{base}/passes", cols).unionByName(read_batches(spark, f"{base}/warnings", cols))
-
-
-class _OrderDecider(KeyScanner):
-    """Per order: the pending row from state (``pending``) first, then the new
-    rows with their arrival watermark ``W`` in seq order."""
-
-    def __init__(self, pay_within: int, wait: int, delay: int, wm_end, at_end: bool):
-        self.pay_within, self.wait, self.delay, self.wm_end, self.at_end = pay_within, wait, delay, wm_end, at_end
-        self.pend = None
-        self.oid = None
-
-    def start(self, key):
-        self.oid = int(key[0])
-        self.pend = None
-        return []
-
-    def _fire(self, side):
-        return (self.oid, "timed_out" if side == "create" else "pay_without_create", None, None, None)
-
-    def row(self, r):
-        out = []
-        side = "create" if r["event_type"] == "create" else "pay"
-        cur = (side, int(r["seq"]), int(r["ts"]))
-        if r["pending"]:
-            self.pend = cur
-            return out
-        w = r["W"]
-        wmx = None if w is None or pd.isna(w) else int(w) - self.delay
-        if self.pend is not None and wmx is not None and self.pend[2] + self.wait <= wmx:
-            out.append(self._fire(self.pend[0]))
-            self.pend = None
-        if self.pend is None:
-            self.pend = cur
-        elif self.pend[0] == cur[0]:
-            self.pend = min(self.pend, cur, key=lambda x: x[2])
-        else:
-            c, p = (self.pend[2], cur[2]) if self.pend[0] == "create" else (cur[2], self.pend[2])
-            if abs(p - c) <= self.wait:
-                out.append((self.oid, "paid" if p - c <= self.pay_within else "paid_late", None, None, None))
-            else:
-                out.append((self.oid, "timed_out", None, None, None))
-                out.append((self.oid, "pay_without_create", None, None, None))
-            self.pend = None
-        return out
-
-    def end(self):
-        if self.pend is None:
-            return []
-        if self.at_end or (self.wm_end is not None and self.pend[2] + self.wait <= self.wm_end):
-            return [self._fire(self.pend[0])]
-        return [(self.oid, None, self.pend[1], self.pend[0], self.pend[2])]
-
-
-_DECIDED = "order_id bigint, status string, seq bigint, event_type string, ts bigint"
-
-
-def order_timeout_stream(spark: SparkSession, root: str, pay_within: int = 900, wait: int = 1200,
-                         delay: int = 20, dedup_within: str | None = None) -> DataFrame:
-    """Continuous order watch: a lone side waits with a timer at its time +
-    ``wait``, fired by the watermark (largest earlier event time minus
-    ``delay``); its counterpart decides paid or paid late, or both timeouts;
-    the end of input fires every timer left."""
-    ship_package(spark)
-    base = stream_dir(spark, "order_timeout_stream", root)
-    prog = Progress(spark, f"{base}/progress")
-    src = dedup_stream(stream_table(spark, root, "order_log").select("seq", "order_id", "event_type", "ts"), "seq", F.timestamp_seconds("ts"), dedup_within)
-    pend_schema = "order_id bigint, seq bigint, event_type string, ts bigint"
-
-    def decide(rows: DataFrame, wm_end, at_end: bool) -> DataFrame:
-        return scan_sorted_keys(rows, ["order_id"], ["__rank", "seq"],
-                                lambda: _OrderDecider(pay_within, wait, delay, wm_end, at_end), _DECIDED)
+        write_batch(b.where("route = 'pass'"), f"{base}/passes", bid)
+        write_batch(b.where("route = 'warn'"), f"{base}/warnings", bid)
 
-    def batch(b: DataFrame, bid: int) -> None:
-        st = prog.before(bid)
-        carried, prev = st.get("max_ts"), st.get("batch")
-        wm = (with_batch_watermark(b, "ts", "seq", carried).withColumn("pending", F.lit(False))
-              .withColumn("__rank", F.lit(1)))
-        if prev is not None:
-            old = read_batches(spark, f"{base}/pending/batch_id={prev}", pend_schema)
-            wm = wm.unionByName(old.withColumn("W", F.lit(None).cast("bigint")).withColumn("pending", F.lit(True))
-                                .withColumn("__rank", F.lit(0)))
-        new_max = _batch_max(b, "ts", carried)
-        d = decide(wm, None if new_max is None else new_max - delay, False).persist()
-        write_batch(d.where(F.col("status").isNotNull()).select("order_id", "status"), f"{base}/decisions", bid)
-        write_batch(d.where(F.col("status").isNull()).select("order_id", "seq", "event_type", "ts"),
-                    f"{base}/pending", bid)
-        d.unpersist()
-        prog.save(bid, {"max_ts": new_max, "batch": bid})
-
-    run_available(src, f"{base}/checkpoint", batch=persisted(batch))
-    st = prog.latest()
-    out = read_batches(spark, f"{base}/decisions", "order_id bigint, status string")
-    if st.get("batch") is not None:
-        left = read_batches(spark, f"{base}/pending/batch_id={st['batch']}", pend_schema)
-        fired = left.select("order_id", F.when(F.col("event_type") == "create", "timed_out")
-                            .otherwise("pay_without_create").alias("status"))
-        fired.write.mode("overwrite").parquet(f"{base}/fired_at_end")
-        out = out.unionByName(spark.read.parquet(f"{base}/fired_at_end"))
-    return out
+    with keyed_state_store(spark):
+        run_available(counted, f"{base}/checkpoint", batch=persisted(batch))
+    return read_batches(spark, f"{base}/passes", schema).unionByName(read_batches(spark, f"{base}/warnings", schema))
+
+
+class OrderWatch(StatefulProcessor):
+    """A lone create or pay waits, with a timer at its time + ``wait``.  Its counterpart
+    deletes the timer and decides ``paid`` or ``paid_late``, or both timeouts when they are
+    further apart; a timer that comes first reports ``timed_out`` or ``pay_without_create``."""
+
+    alone = {"create": "timed_out", "pay": "pay_without_create"}
+
+    def __init__(self, pay_within: int, wait: int, delay: int):
+        self.pay_within, self.wait, self.delay = pay_within, wait, delay
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle, self.pending = handle, handle.getValueState("pending", "side string, ts long")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        saved = pending = tuple(self.pending.get()) if self.pending.exists() else None
+        out = []
+        for _, kind, ts, met in sorted(r for part in rows for r in zip(part["seq"], part["event_type"], part["ts"].tolist(), part["W"])):
+            side = "create" if kind == "create" else "pay"
+            if pending and pending[1] + self.wait <= met - self.delay:
+                out.append(self.alone[pending[0]])
+                pending = None
+            if pending is None or pending[0] == side:
+                pending = (side, ts if pending is None else min(ts, pending[1]))
+                continue
+            gap = ts - pending[1] if side == "pay" else pending[1] - ts
+            out += ["timed_out", "pay_without_create"] if abs(gap) > self.wait else ["paid" if gap <= self.pay_within else "paid_late"]
+            pending = None
+        if pending != saved:
+            if saved:
+                self.handle.deleteTimer(self._due(saved))
+                self.pending.clear()
+            if pending:
+                self.handle.registerTimer(self._due(pending))
+                self.pending.update(pending)
+        yield frame([(key[0], status) for status in out], ["order_id", "status"])
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        side, _ = self.pending.get()
+        self.pending.clear()
+        yield frame([(key[0], self.alone[side])], ["order_id", "status"])
+
+    def _due(self, pending: tuple) -> int:
+        return (pending[1] + self.wait + self.delay) * 1000
+
+    def close(self) -> None:
+        pass
+
+
+def _watched_orders(spark: SparkSession, root: str, job: str, watch: StatefulProcessor) -> DataFrame:
+    base, schema = stream_dir(spark, job, root), "order_id bigint, status string"
+    orders = landed_stream(spark, root, job, "order_log", "order_id", "event_type")
+    with keyed_state_store(spark):
+        run_available(process_by_key(orders, ["order_id"], watch, schema, F.timestamp_seconds("ts")), f"{base}/checkpoint", sink=f"{base}/decisions")
+    waiting = saved_state(spark, f"{base}/checkpoint", "pending")
+    ended = waiting.select("order_id", F.when(F.col("state.side") == "create", "timed_out").otherwise("pay_without_create").alias("status"))
+    return read_batches(spark, f"{base}/decisions", schema).unionByName(ended)
+
+
+def order_timeout_stream(spark: SparkSession, root: str, pay_within: int = 900, wait: int = 1200, delay: int = 20) -> DataFrame:
+    """Continuous order watch in event time (see :class:`OrderWatch`).  Orders that still
+    wait at the end of the input are reported too, but stay open for the next run."""
+    return _watched_orders(spark, root, "order_timeout_stream", OrderWatch(pay_within, wait, delay))
+
+
+def keyed_process_function(spark: SparkSession, root: str, watch: StatefulProcessor | None = None) -> DataFrame:
+    """A user's keyed function over the order log, with state of its own and timers that it
+    sets and deletes: ``watch``, by default an :class:`OrderWatch`, returns ``order_id,
+    status`` and keeps the side that waits as ``pending``."""
+    return _watched_orders(spark, root, "keyed_process_function", watch or OrderWatch(900, 1200, 20))

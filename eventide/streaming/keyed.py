@@ -1,101 +1,108 @@
-"""Keyed process functions on a stream, with Spark's own state and timers.
-
-The same :class:`eventide.operators.udfs.KeyedProcessFunction` that runs over
-sorted tables runs here inside ``transformWithStateInPandas``: per-key state
-lives in a checkpointed value state, timers are Spark event-time timers
-(registered, deleted and fired against Spark's watermark), and output is
-append-only.  Spark's watermark advances between micro-batches, and input
-rows behind it are dropped before they reach the function.
+"""Work by key on streams, in Spark's own checkpointed state with its event-time timers.
+
+Users write a :class:`pyspark.sql.streaming.StatefulProcessor`; :func:`process_by_key` runs
+it.  :class:`InTimeOrder` is one for work that needs a key's rows in the order of their times.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Callable, Iterator, Sequence
+import sys
+from collections.abc import Iterator, Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
-from pyspark.sql.types import StringType, StructField, StructType
 
-from eventide.operators.udfs import KeyedProcessFunction
-from eventide.session import ship_package
+# Added to event times, so that no row counts as late (see process_by_key).
+_AHEAD_DAYS = 3650
 
-_STATE = StructType([StructField("blob", StringType(), True)])
 
+def frame(rows: list[tuple], columns: list[str]) -> pd.DataFrame:
+    """Output rows of a processor.  Values stay plain objects: Spark can't take the chunked
+    text columns that pandas may choose."""
+    return pd.DataFrame(rows, columns=columns, dtype=object)
 
-class _StreamContext:
-    """The timer context a keyed process function sees, backed by Spark's
-    handle.  Times are in the function's units; Spark timers are in ms."""
 
-    def __init__(self, key, handle: StatefulProcessorHandle, unit_ms: int, state: dict):
-        self.key = key
-        self.state = state
-        self._handle = handle
-        self._unit_ms = unit_ms
+def process_by_key(rows: DataFrame, keys: Sequence[str], processor: StatefulProcessor, schema: str,
+                   time: Column | None = None) -> DataFrame:
+    """Run ``processor`` over the rows of each key.
 
-    def register_timer(self, t) -> None:
-        self._handle.registerTimer(int(t) * self._unit_ms)
+    With ``time`` (a timestamp) its event-time timers fire once the largest time of earlier
+    batches has reached them.  Spark would also drop rows behind that watermark; which rows
+    are too late is for the job to say, so times are moved ahead and the watermark back by
+    as much.  Start the query within :func:`eventide.streaming.runner.keyed_state_store`.
+    """
+    # Spark also unpickles the processor in a process that doesn't see shipped packages.
+    for module in {__name__, *(cls.__module__ for cls in type(processor).__mro__)}:
+        if module.split(".")[0] not in ("builtins", "abc", "pyspark", "__main__"):
+            cloudpickle.register_pickle_by_value(sys.modules[module])
+    mode = "None"
+    if time is not None:
+        mode = "EventTime"
+        rows = rows.withColumn("__time", time + F.make_dt_interval(F.lit(_AHEAD_DAYS))).withWatermark("__time", f"{_AHEAD_DAYS} days")
+    return rows.groupBy(*keys).transformWithStateInPandas(processor, schema, "Append", mode)
 
-    def delete_timer(self, t) -> None:
-        self._handle.deleteTimer(int(t) * self._unit_ms)
 
+def saved_state(spark: SparkSession, checkpoint: str, name: str) -> DataFrame:
+    """The state variable ``name`` of a stopped query, by key: the key's columns and ``state``."""
+    saved = spark.read.format("statestore").option("stateVarName", name).load(checkpoint)
+    return saved.select("key.*", F.col("list_element" if "list_element" in saved.columns else "value").alias("state"))
 
-class _Adapter(StatefulProcessor):
-    def __init__(self, factory: Callable[[], KeyedProcessFunction], order: Sequence[str], unit_ms: int,
-                 columns: Sequence[str]):
-        self.factory, self.order, self.unit_ms, self.columns = factory, list(order), unit_ms, list(columns)
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.value = handle.getValueState("state", _STATE)
+class InTimeOrder(StatefulProcessor):
+    """Takes the rows of each key in the order of (``ts``, ``seq``).
 
-    def _load(self) -> dict:
-        if self.value.exists():
-            return json.loads(self.value.get()[0])
-        return {}
+    A row waits until no earlier one can follow: later arrivals are at most ``delay``
+    behind the watermark ``W`` that they meet.  Subclasses give ``row`` (the DDL of a waiting
+    row, ``ts`` and ``seq`` first), ``memory`` (that of what they remember), its ``start``,
+    the output ``columns``, and ``step``, which takes rows in order and returns the new
+    memory and the output rows."""
 
-    def _save(self, state: dict) -> None:
-        if any(v is not None for v in state.values()):
-            self.value.update((json.dumps(state),))
-        else:
-            self.value.clear()
+    row: str
+    memory: str
+    start: tuple
+    columns: list[str]
+
+    def __init__(self, delay: int):
+        self.delay = delay
 
-    def _frame(self, out) -> Iterator[pd.DataFrame]:
-        if out:
-            yield pd.DataFrame(out, columns=self.columns)
+    def step(self, key, memory: tuple, rows: list[tuple]) -> tuple[tuple, list[tuple]]:
+        raise NotImplementedError
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.waiting = handle.getListState("waiting", self.row)
+        self.state = handle.getValueState("memory", self.memory)
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        proc = self.factory()
-        ctx = _StreamContext(key, self.handle, self.unit_ms, self._load())
-        batch = pd.concat(list(rows)).sort_values(self.order)
-        out: list[tuple] = []
-        for row in batch.to_dict("records"):
-            out.extend(proc.process(row, ctx))
-        self._save(ctx.state)
-        yield from self._frame(out)
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        proc = self.factory()
-        ctx = _StreamContext(key, self.handle, self.unit_ms, self._load())
-        t = expiredTimerInfo.getExpiryTimeInMs() // self.unit_ms
-        out = list(proc.on_timer(t, ctx))
-        self._save(ctx.state)
-        yield from self._frame(out)
+        new = pd.concat(list(rows))
+        bound = max(new["ts"].max(), new["W"].max() if new["W"].notna().any() else 0) - self.delay
+        held = [tuple(r) for r in self.waiting.get()] if self.waiting.exists() else []
+        names = [f.split()[0] for f in self.row.split(", ")]
+        ordered = sorted(held + list(zip(*(new[c].tolist() for c in names))))
+        ready = [r for r in ordered if r[0] <= bound]
+        if ready:
+            memory, out = self.step(key[0], tuple(self.state.get()) if self.state.exists() else self.start, ready)
+            self.state.update(memory)
+            yield frame(out, self.columns)
+        if len(ready) < len(ordered):
+            self.waiting.put(ordered[len(ready):])
+        else:
+            self.waiting.clear()
 
     def close(self) -> None:
         pass
 
 
-def keyed_process_stream(df: DataFrame, keys: Sequence[str], order: Sequence[str], event_time: str, delay: str,
-                         factory: Callable[[], KeyedProcessFunction], schema: str, unit_ms: int = 1000) -> DataFrame:
-    """Run a keyed process function over a stream.
+def unfinished(spark: SparkSession, checkpoint: str, key: str, processor: InTimeOrder, schema: str) -> DataFrame:
+    """What ``processor`` would return if no row came before those that still wait."""
+    waiting = saved_state(spark, checkpoint, "waiting").withColumnRenamed("state", "row")
+    memory = saved_state(spark, checkpoint, "memory").withColumnRenamed("state", "memory")
 
-    ``event_time`` is a timestamp column and ``delay`` the watermark delay
-    (for example ``"20 seconds"``); the function's times are in units of
-    ``unit_ms`` milliseconds.  The function's state must be JSON-serialisable.
-    """
-    ship_package(df.sparkSession)
-    columns = [c.strip().split(" ")[0] for c in schema.split(",")]
-    return (df.withWatermark(event_time, delay).groupBy(*keys)
-            .transformWithStateInPandas(_Adapter(factory, order, unit_ms, columns), schema, "Append", "EventTime"))
+    def finish(group: pd.DataFrame) -> pd.DataFrame:
+        memory, rows = group["memory"].iloc[0], sorted(tuple(r.values()) for r in group["row"])
+        _, out = processor.step(group[key].iloc[0], tuple(memory.values()) if memory else processor.start, rows)
+        return pd.DataFrame(out, columns=processor.columns)
+
+    return waiting.join(memory, key, "left").groupBy(key).applyInPandas(finish, schema)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -11,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.session import checkpoint_dir, source_tag
-from eventide.sources.sinks import _fs, _read_text, _write_text
+from eventide.sources.sinks import _fs
 from eventide.sources.tables import SCHEMAS, table_location
 
 
@@ -63,6 +62,20 @@ def run_available(df: DataFrame, checkpoint: str, *, output_mode: str = "append"
     q.awaitTermination()
 
 
+def persisted(fn):
+    """Run a micro-batch function on the batch kept in memory: the batch is
+    used by several actions and would otherwise be recomputed for each."""
+
+    def run(b: DataFrame, bid: int) -> None:
+        b = b.persist()
+        try:
+            fn(b, bid)
+        finally:
+            b.unpersist()
+
+    return run
+
+
 @contextmanager
 def keyed_state_store(spark: SparkSession) -> Iterator[None]:
     """Start queries with the state store that typed keyed state needs (RocksDB)."""
@@ -100,51 +113,6 @@ def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> D
     return df.drop("batch_id")
 
 
-class Progress:
-    """Small per-batch state (a JSON object) kept beside a job's checkpoint.
-
-    Batch ``n`` reads the state left by the latest batch before ``n`` and
-    saves its own under ``n``, so replaying a batch starts from the same state.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = folder
-
-    def _saved(self) -> list[int]:
-        fs, p = _fs(self.spark, self.folder)
-        if not fs.exists(p):
-            return []
-        names = [st.getPath().getName() for st in fs.listStatus(p)]
-        return sorted(int(n[:-5]) for n in names if n.endswith(".json") and n[:-5].isdigit())
-
-    def before(self, batch_id: int) -> dict:
-        earlier = [n for n in self._saved() if n < batch_id]
-        if not earlier:
-            return {}
-        return json.loads(_read_text(self.spark, f"{self.folder}/{earlier[-1]}.json"))
-
-    def save(self, batch_id: int, state: dict) -> None:
-        """Saved once per batch; a replay of the batch computes the same
-        state and finds it already there."""
-        _write_text(self.spark, f"{self.folder}/{batch_id}.json", json.dumps(state))
-
-    def latest(self) -> dict:
-        saved = self._saved()
-        return self.before(saved[-1] + 1) if saved else {}
-
-
-def with_batch_watermark(batch: DataFrame, time: str, order, carried: int | None, out: str = "W") -> DataFrame:
-    """The arrival watermark of each row of a micro-batch: the largest ``time``
-    of earlier rows of the batch, or of earlier batches (``carried``)."""
-    from eventide.operators.arrival import arrival_watermark
-
-    wm = arrival_watermark(batch, time, order, out, min_buckets=1)
-    if carried is None:
-        return wm
-    return wm.withColumn(out, F.greatest(F.col(out), F.lit(carried).cast(batch.schema[time].dataType)))
-
-
 def dedup_stream(df: DataFrame, keys, event_time=None, within: str | None = None) -> DataFrame:
     """One row per ``keys`` on a stream.
 

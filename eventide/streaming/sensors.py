@@ -12,11 +12,9 @@ readings in the order of their times).
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
@@ -25,8 +23,8 @@ from eventide.operators.joins import as_of_lookup
 from eventide.operators.ordered import prefix_aggregate
 from eventide.sources.sensors import parse_records
 from eventide.sources.sinks import keyed_table, read_keyed_table, upsert_table
-from eventide.streaming.jobs import persisted
-from eventide.streaming.runner import (keyed_state_store, read_batches, run_available, stream_dir, stream_table,
+from eventide.streaming.keyed import InTimeOrder, frame, process_by_key, unfinished
+from eventide.streaming.runner import (keyed_state_store, persisted, read_batches, run_available, stream_dir, stream_table,
                                        write_batch)
 
 READING = "seq bigint, id string, ts bigint, vc int, W bigint, n_all bigint, n_id bigint"
@@ -169,7 +167,7 @@ class Watch(StatefulProcessor):
             previous = vc
         self.previous.update((previous,))
         self.top.put([(vc,) for vc in top])
-        yield pd.DataFrame(out, columns=["seq", "id", "vc", "prev_vc", "jump", "first_seen", "top3"])
+        yield frame(out, ["seq", "id", "vc", "prev_vc", "jump", "first_seen", "top3"])
 
     def close(self) -> None:
         pass
@@ -189,23 +187,17 @@ class Changelog(StatefulProcessor):
             total = (total or 0) + vc
             out.append((seq, key[0], True, total))
         self.total.update((total,))
-        yield pd.DataFrame(out, columns=["seq", "id", "is_add", "vc_sum"])
+        yield frame(out, ["seq", "id", "is_add", "vc_sum"])
 
     def close(self) -> None:
         pass
 
 
-def _with_state(spark: SparkSession, readings: DataFrame, processor: StatefulProcessor, schema: str) -> DataFrame:
-    # Spark also unpickles the processor in a process that doesn't see shipped packages.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    return readings.groupBy("id").transformWithStateInPandas(processor, schema, "Append", "None")
-
-
 def sensor_watch_stream(spark: SparkSession, root: str, threshold: int = 10, k: int = 3) -> DataFrame:
     """Watch every sensor: jump alerts and first-seen levels also go to outputs of their own."""
     base, schema = stream_dir(spark, "sensor_watch_stream", root), ("seq bigint, id string, vc int, prev_vc int, jump boolean, "
                                                                     "first_seen boolean, top3 array<int>")
-    watched = _with_state(spark, _landed_stream(spark, root), Watch(threshold, k), schema)
+    watched = process_by_key(_landed_stream(spark, root), ["id"], Watch(threshold, k), schema)
 
     def batch(b: DataFrame, bid: int) -> None:
         write_batch(b, f"{base}/watch", bid)
@@ -220,7 +212,7 @@ def sensor_watch_stream(spark: SparkSession, root: str, threshold: int = 10, k:
 def sensor_changelog_stream(spark: SparkSession, root: str, least: int = 20) -> DataFrame:
     """Publish every change of the sensors' sums of levels of at least ``least``."""
     base, schema = stream_dir(spark, "sensor_changelog_stream", root), "seq bigint, id string, is_add boolean, vc_sum bigint"
-    log = _with_state(spark, _landed_stream(spark, root).where(F.col("vc") >= least), Changelog(), schema)
+    log = process_by_key(_landed_stream(spark, root).where(F.col("vc") >= least), ["id"], Changelog(), schema)
     with keyed_state_store(spark):
         run_available(log, f"{base}/checkpoint", sink=f"{base}/log")
     return read_batches(spark, f"{base}/log", schema)
@@ -228,49 +220,10 @@ def sensor_changelog_stream(spark: SparkSession, root: str, least: int = 20) ->
 
 # ---------------------------------------------------------------- keyed state, event-time order
 
-class InTimeOrder(StatefulProcessor):
-    """Takes each sensor's readings in the order of (``ts``, ``seq``).
-
-    A reading waits until no earlier one can follow: later arrivals are at most ``delay``
-    ms behind the watermark.  Subclasses give ``memory`` (the DDL of what they remember),
-    its ``start`` and ``step``, which takes rows in order and returns the new memory and
-    the output rows."""
-
-    memory: str
-    start: tuple
-
-    def __init__(self, delay: int):
-        self.delay = delay
-
-    def step(self, sensor: str, memory: tuple, rows: list[tuple]) -> tuple[tuple, list[tuple]]:
-        raise NotImplementedError
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.waiting = handle.getListState("waiting", "ts long, seq long, vc int")
-        self.state = handle.getValueState("memory", self.memory)
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        new = pd.concat(list(rows))
-        bound = max(new["ts"].max(), new["W"].max() if new["W"].notna().any() else 0) - self.delay
-        held = [tuple(r) for r in self.waiting.get()] if self.waiting.exists() else []
-        ordered = sorted(held + [tuple(map(int, r)) for r in new[["ts", "seq", "vc"]].itertuples(index=False)])
-        ready = [r for r in ordered if r[0] <= bound]
-        if ready:
-            memory, out = self.step(key[0], tuple(self.state.get()) if self.state.exists() else self.start, ready)
-            self.state.update(memory)
-            yield pd.DataFrame(out, columns=self.columns)
-        if len(ready) < len(ordered):
-            self.waiting.put(ordered[len(ready):])
-        else:
-            self.waiting.clear()
-
-    def close(self) -> None:
-        pass
-
-
 class LevelSums(InTimeOrder):
     """Running sums and sums of two successive levels."""
 
+    row = "ts long, seq long, vc int"
     memory, start = "total long, previous int", (0, 0)
     columns = ["seq", "id", "ts", "sum_vc", "sum2_vc"]
 
@@ -287,6 +240,7 @@ class LevelMatches(InTimeOrder):
     """Falls (a high level, then the first low one within ``fall_ms``) and repeats (successive
     high levels within ``repeat_ms``, any others between skipped)."""
 
+    row = "ts long, seq long, vc int"
     memory, start = "highs array<long>, high_ts array<long>, open array<long>, open_ts array<long>", ([], [], [], [])
     columns = ["id", "pattern", "first_seq", "n", "seqs"]
 
@@ -318,18 +272,8 @@ def _in_time_order(spark: SparkSession, root: str, job: str, processor: InTimeOr
     base = stream_dir(spark, job, root)
     kept = _landed_stream(spark, root).where(F.col("W").isNull() | (F.col("ts") >= F.col("W") - processor.delay))
     with keyed_state_store(spark):
-        run_available(_with_state(spark, kept, processor, schema), f"{base}/checkpoint", sink=f"{base}/rows")
-    saved = lambda name: spark.read.format("statestore").option("stateVarName", name).load(f"{base}/checkpoint")
-    waiting = saved("waiting").select("key.id", F.struct("list_element.*").alias("row"))
-    memory = saved("memory").select("key.id", F.col("value").alias("memory"))
-
-    def finish(group: pd.DataFrame) -> pd.DataFrame:
-        memory, rows = group["memory"].iloc[0], sorted((r["ts"], r["seq"], r["vc"]) for r in group["row"])
-        _, out = processor.step(group["id"].iloc[0], tuple(memory.values()) if memory else processor.start, rows)
-        return pd.DataFrame(out, columns=processor.columns)
-
-    return read_batches(spark, f"{base}/rows", schema).unionByName(
-        waiting.join(memory, "id", "left").groupBy("id").applyInPandas(finish, schema))
+        run_available(process_by_key(kept, ["id"], processor, schema), f"{base}/checkpoint", sink=f"{base}/rows")
+    return read_batches(spark, f"{base}/rows", schema).unionByName(unfinished(spark, f"{base}/checkpoint", "id", processor, schema))
 
 
 def sensor_level_sums_stream(spark: SparkSession, root: str) -> DataFrame:

@@ -1,31 +1,46 @@
-"""A keyed process function on Spark's streaming state and event-time timers."""
-
-from pyspark.sql import functions as F
-
-from eventide.plans.orders import OrderWatch
-from eventide.streaming.keyed import keyed_process_stream
-
-
-def test_order_watch_on_stream_timers(spark, tmp_path):
-    src = tmp_path / "orders"
-    # Order events made up for the test; times in seconds after t0 (Spark's
-    # first watermark is the epoch, and rows at it count as late).
-    t0 = 1_772_409_600
-    first = [(1, 1, "create", "", t0), (2, 1, "pay", "t1", t0 + 100), (3, 2, "create", "", t0),
-             (4, 3, "pay", "t3", t0 + 10)]
-    second = [(5, 4, "create", "", t0 + 1900), (6, 5, "create", "", t0 + 2000), (7, 5, "pay", "t5", t0 + 2600)]
-    schema = "seq bigint, order_id bigint, event_type string, tx_id string, ts bigint"
-    spark.createDataFrame(first, schema).coalesce(1).write.parquet(str(src / "a"))
-    spark.createDataFrame(second, schema).coalesce(1).write.parquet(str(src / "b"))
-    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).option("recursiveFileLookup", "true")
-              .parquet(str(src)).withColumn("t", F.timestamp_seconds("ts")))
-    out = keyed_process_stream(stream, ["order_id"], ["seq"], "t", "20 seconds", OrderWatch,
-                               "order_id bigint, status string")
-    q = (out.writeStream.format("parquet").option("path", str(tmp_path / "out"))
-         .option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).start())
-    q.awaitTermination()
-    got = sorted(map(tuple, spark.read.parquet(str(tmp_path / "out")).collect()))
-    # 1 paid in time; 2 and 3 fire once the second file moves the watermark
-    # to t0 + 2580 s; 5 pays 600 s after its create; 4 still waits (timer at
-    # t0 + 3100 s).
-    assert got == [(1, "paid"), (2, "timed_out"), (3, "pay_without_create"), (5, "paid")]
+"""Keyed state and event-time timers: what fires when, across batches and stops."""
+
+from eventide.streaming.jobs import ad_blacklist_stream, login_alert_stream, order_timeout_stream
+from eventide.streaming.keyed import saved_state
+from eventide.streaming.runner import stream_dir
+
+T0 = 1_772_409_600
+
+
+def feed(spark, root, log, schema, rows):
+    spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{root}/{log}.parquet")
+
+
+def test_order_timers(spark, tmp_path):
+    # Order events made up for the test.
+    schema, root = "seq bigint, order_id bigint, event_type string, tx_id string, ts bigint", str(tmp_path)
+    feed(spark, root, "order_log", schema, [(1, 1, "create", "", T0), (2, 1, "pay", "t1", T0 + 100), (3, 2, "create", "", T0), (4, 3, "pay", "t3", T0 + 10)])
+    # Orders that still wait are reported, but not for good.
+    assert sorted(map(tuple, order_timeout_stream(spark, root).collect())) == [(1, "paid"), (2, "timed_out"), (3, "pay_without_create")]
+    feed(spark, root, "order_log", schema, [(5, 2, "pay", "t2", T0 + 1000), (6, 4, "create", "", T0 + 2600), (7, 3, "create", "", T0 + 5)])
+    got = sorted(map(tuple, order_timeout_stream(spark, root).collect()))
+    # 2 was paid after all; the create of 3 came when its payment had timed out.
+    assert got == [(1, "paid"), (2, "paid_late"), (3, "pay_without_create"), (3, "timed_out"), (4, "timed_out")]
+
+
+def test_click_counts_are_forgotten_after_their_day(spark, tmp_path):
+    schema, root = "seq bigint, user_id bigint, ad_id bigint, province string, city string, ts bigint", str(tmp_path)
+    click = lambda seq, ts: (seq, 1, 2, "p", "c", ts)
+    feed(spark, root, "ad_click_log", schema, [click(i, T0 + i) for i in range(150)])
+    rows = ad_blacklist_stream(spark, root).collect()
+    assert sorted(r.n for r in rows) == list(range(1, 101)) and [r.n for r in rows if r.route == "warn"] == [100]
+    state = lambda: saved_state(spark, f"{stream_dir(spark, 'ad_blacklist_stream', root)}/checkpoint", "count").count()
+    assert state() == 1
+    # Two days later the first day is closed: its count goes, and a click for it is dropped.
+    feed(spark, root, "ad_click_log", schema, [click(200, T0 + 2 * 86400), click(201, T0 + 160)])
+    assert ad_blacklist_stream(spark, root).count() == 101 and state() == 1
+
+
+def test_login_alert_over_two_batches_with_a_success_between(spark, tmp_path):
+    schema, root = "seq bigint, user_id bigint, ip string, event_type string, ts bigint", str(tmp_path)
+    attempt = lambda seq, kind, ts, user=1: (seq, user, "::1", kind, T0 + ts)
+    feed(spark, root, "login_log", schema, [attempt(1, "fail", 0), attempt(2, "fail", 2), attempt(3, "fail", 0, 2)])
+    assert {(r.first_seq, r.second_seq) for r in login_alert_stream(spark, root).collect()} == {(1, 2)}
+    feed(spark, root, "login_log", schema, [attempt(4, "success", 1), attempt(5, "fail", 2, 2), attempt(6, "fail", 60)])
+    # The success arrived late, but in time to part the two failures of user 1.
+    assert {(r.first_seq, r.second_seq) for r in login_alert_stream(spark, root).collect()} == {(3, 5)}
