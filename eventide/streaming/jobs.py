@@ -12,18 +12,18 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from eventide.functions.text import tokens
 from eventide.functions.time import local_day, next_local_midnight_seconds
 from eventide.operators.ranking import top_n_per_group
+from eventide.plans.logins import failure_pairs
 from eventide.plans.sensors import topic_window_sums
 from eventide.sources.sensors import classify_lines, decode_messages
 from eventide.sources.sinks import read_keyed_table, to_messages, upsert_table
-from eventide.streaming.keyed import InTimeOrder, frame, process_by_key, saved_state, unfinished
+from eventide.streaming.keyed import InTimeOrder, named, process_by_key, saved_state
 from eventide.streaming.landing import highest_time, landed_stream
 from eventide.streaming.runner import (dedup_stream, keyed_state_store, persisted, read_batches, run_available,
                                        stream_dir, stream_table, write_batch)
@@ -120,10 +120,10 @@ class WaitingBuffer(StatefulProcessor):
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.waiting = handle.getValueState("waiting", "side int, seq long, order_id long, pay_channel string")
 
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
         waiting, out = tuple(self.waiting.get()) if self.waiting.exists() else None, []
-        new = pd.concat(list(rows)).astype(object).sort_values(["ts", "side", "seq"])
-        for row in new.where(new.notna(), None)[["side", "seq", "order_id", "pay_channel"]].itertuples(index=False, name=None):
+        for row in sorted(rows, key=lambda r: (r.ts, r.side, r.seq)):
+            row = row.side, row.seq, row.order_id, row.pay_channel
             if waiting is None or waiting[0] == row[0]:
                 waiting = row
                 continue
@@ -134,7 +134,7 @@ class WaitingBuffer(StatefulProcessor):
             self.waiting.clear()
         else:
             self.waiting.update(waiting)
-        yield frame(out, ["tx_id", "order_seq", "receipt_seq", "order_id", "pay_channel"])
+        yield from named(out, ["tx_id", "order_seq", "receipt_seq", "order_id", "pay_channel"])
 
     def close(self) -> None:
         pass
@@ -182,7 +182,8 @@ def hot_items_sliding_stream(spark: SparkSession, root: str, size_s: int = 3600,
         return best.select(F.timestamp_seconds("e").alias("w_end"), F.col("rk").cast("int").alias("rk"), "item_id", "item_count")
 
     def batch(b: DataFrame, bid: int) -> None:
-        ends = F.transform(F.sequence(F.lit(1), F.lit(size_s // slide_s)), lambda k: (F.floor(F.col("ts") / slide_s) + k) * slide_s)
+        slide = F.col("ts") - F.pmod("ts", F.lit(slide_s))
+        ends = F.sequence(slide + slide_s, slide + size_s, F.lit(slide_s).cast("long"))
         met = b.where(F.col("behavior") == "pv").select("item_id", "W", F.explode(ends).alias("e"))
         counted = met.where(F.col("W").isNull() | (F.col("e") > F.col("W") - delay_s)).groupBy("e", "item_id").agg(F.count("*").alias("n"))
         write_batch(counted.withColumn("day", F.floor(F.col("e") / 86400)), counts_path, bid, partition_by="day")
@@ -238,7 +239,10 @@ def login_alert_stream(spark: SparkSession, root: str, within_s: int = 2, delay_
     alerts = process_by_key(kept.withColumn("failed", F.col("event_type") == "fail"), ["user_id"], watch, schema)
     with keyed_state_store(spark):
         run_available(alerts, f"{base}/checkpoint", sink=f"{base}/alerts")
-    return read_batches(spark, f"{base}/alerts", schema).unionByName(unfinished(spark, f"{base}/checkpoint", "user_id", watch, schema))
+    # Attempts that wait, after the last one taken of their user: every pair ends in a waiting one.
+    waiting, last = (saved_state(spark, f"{base}/checkpoint", name).select("user_id", "state.*") for name in ("waiting", "memory"))
+    attempts = waiting.unionByName(last).withColumn("event_type", F.when(F.col("failed"), "fail").otherwise("success"))
+    return read_batches(spark, f"{base}/alerts", schema).unionByName(failure_pairs(attempts, within_s))
 
 
 class ClickCount(StatefulProcessor):
@@ -251,18 +255,17 @@ class ClickCount(StatefulProcessor):
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle, self.count = handle, handle.getValueState("count", "n long")
 
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        before, added, ends = self.count.get()[0] if self.count.exists() else 0, 0, 0
-        for part in rows:
-            added, ends = added + len(part), int(part["day_end"].iloc[0])
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        before, day_end = self.count.get()[0] if self.count.exists() else 0, next(rows).day_end
+        after = min(before + 1 + sum(1 for _ in rows), self.limit)
         if not before:
-            self.handle.registerTimer((ends + self.delay) * 1000)
-        self.count.update((min(before + added, self.limit),))
-        yield frame([(*key, n, "warn" if n == self.limit else "pass")
-                     for n in range(before + 1, min(before + added, self.limit) + 1)],
-                    ["user_id", "ad_id", "day", "n", "route"])
+            self.handle.registerTimer((day_end + self.delay) * 1000)
+        if after > before:
+            self.count.update((after,))
+        yield from named(((*key, n, "warn" if n == self.limit else "pass") for n in range(before + 1, after + 1)),
+                         ["user_id", "ad_id", "day", "n", "route"])
 
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
         self.count.clear()
         return iter(())
 
@@ -304,12 +307,12 @@ class OrderWatch(StatefulProcessor):
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle, self.pending = handle, handle.getValueState("pending", "side string, ts long")
 
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
         saved = pending = tuple(self.pending.get()) if self.pending.exists() else None
         out = []
-        for _, kind, ts, met in sorted(r for part in rows for r in zip(part["seq"], part["event_type"], part["ts"].tolist(), part["W"])):
-            side = "create" if kind == "create" else "pay"
-            if pending and pending[1] + self.wait <= met - self.delay:
+        for row in sorted(rows, key=lambda r: r.seq):
+            side, ts = "create" if row.event_type == "create" else "pay", row.ts
+            if pending and row.W is not None and pending[1] + self.wait <= row.W - self.delay:
                 out.append(self.alone[pending[0]])
                 pending = None
             if pending is None or pending[0] == side:
@@ -325,12 +328,12 @@ class OrderWatch(StatefulProcessor):
             if pending:
                 self.handle.registerTimer(self._due(pending))
                 self.pending.update(pending)
-        yield frame([(key[0], status) for status in out], ["order_id", "status"])
+        yield from named([(key[0], status) for status in out], ["order_id", "status"])
 
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
         side, _ = self.pending.get()
         self.pending.clear()
-        yield frame([(key[0], self.alone[side])], ["order_id", "status"])
+        yield from named([(key[0], self.alone[side])], ["order_id", "status"])
 
     def _due(self, pending: tuple) -> int:
         return (pending[1] + self.wait + self.delay) * 1000

@@ -7,11 +7,11 @@ it.  :class:`InTimeOrder` is one for work that needs a key's rows in the order o
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
@@ -19,10 +19,9 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 _AHEAD_DAYS = 3650
 
 
-def frame(rows: list[tuple], columns: list[str]) -> pd.DataFrame:
-    """Output rows of a processor.  Values stay plain objects: Spark can't take the chunked
-    text columns that pandas may choose."""
-    return pd.DataFrame(rows, columns=columns, dtype=object)
+def named(rows: Iterable[tuple], columns: Sequence[str]) -> Iterator[Row]:
+    """Output rows of a processor."""
+    return map(lambda values, row=Row(*columns): row(*values), rows)
 
 
 def process_by_key(rows: DataFrame, keys: Sequence[str], processor: StatefulProcessor, schema: str,
@@ -42,7 +41,7 @@ def process_by_key(rows: DataFrame, keys: Sequence[str], processor: StatefulProc
     if time is not None:
         mode = "EventTime"
         rows = rows.withColumn("__time", time + F.make_dt_interval(F.lit(_AHEAD_DAYS))).withWatermark("__time", f"{_AHEAD_DAYS} days")
-    return rows.groupBy(*keys).transformWithStateInPandas(processor, schema, "Append", mode)
+    return rows.groupBy(*keys).transformWithState(processor, schema, "Append", mode)
 
 
 def saved_state(spark: SparkSession, checkpoint: str, name: str) -> DataFrame:
@@ -75,17 +74,16 @@ class InTimeOrder(StatefulProcessor):
         self.waiting = handle.getListState("waiting", self.row)
         self.state = handle.getValueState("memory", self.memory)
 
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        new = pd.concat(list(rows))
-        bound = max(new["ts"].max(), new["W"].max() if new["W"].notna().any() else 0) - self.delay
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        new, names = list(rows), [f.split()[0] for f in self.row.split(", ")]
+        bound = max(max(r["ts"], r["W"] or 0) for r in new) - self.delay
         held = [tuple(r) for r in self.waiting.get()] if self.waiting.exists() else []
-        names = [f.split()[0] for f in self.row.split(", ")]
-        ordered = sorted(held + list(zip(*(new[c].tolist() for c in names))))
+        ordered = sorted(held + [tuple(r[c] for c in names) for r in new])
         ready = [r for r in ordered if r[0] <= bound]
         if ready:
             memory, out = self.step(key[0], tuple(self.state.get()) if self.state.exists() else self.start, ready)
             self.state.update(memory)
-            yield frame(out, self.columns)
+            yield from named(out, self.columns)
         if len(ready) < len(ordered):
             self.waiting.put(ordered[len(ready):])
         else:

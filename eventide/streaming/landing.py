@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators.arrival import arrival_watermark
+from eventide.operators.ordered import plan_buckets
 from eventide.streaming.runner import persisted, read_batches, run_available, stream_dir, stream_table, write_batch
 
 _HIGH = "last_seq bigint, max_ts bigint"
@@ -29,7 +30,7 @@ def landed_stream(spark: SparkSession, root: str, job: str, log: str, *columns:
     def batch(b: DataFrame, bid: int) -> None:
         last, high = _high(spark, folder, bid - 1)
         new = (b if last is None else b.where(F.col("seq") > last)).distinct().persist()
-        met = arrival_watermark(new, "ts", "seq", min_buckets=1)
+        met = arrival_watermark(new, "ts", "seq", buckets=plan_buckets(b, "seq", min_buckets=1))
         write_batch(met.withColumn("W", F.greatest("W", F.lit(high).cast("long"))), f"{folder}/rows", bid)
         now = new.agg(F.greatest(F.max("seq"), F.lit(last).cast("long")).alias("last_seq"),
                       F.greatest(F.max("ts"), F.lit(high).cast("long")).alias("max_ts"))

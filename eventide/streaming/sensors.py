@@ -14,8 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
@@ -23,7 +22,7 @@ from eventide.operators.joins import as_of_lookup
 from eventide.operators.ordered import prefix_aggregate
 from eventide.sources.sensors import parse_records
 from eventide.sources.sinks import keyed_table, read_keyed_table, upsert_table
-from eventide.streaming.keyed import InTimeOrder, frame, process_by_key, unfinished
+from eventide.streaming.keyed import InTimeOrder, named, process_by_key, unfinished
 from eventide.streaming.runner import (keyed_state_store, persisted, read_batches, run_available, stream_dir, stream_table,
                                        write_batch)
 
@@ -151,14 +150,13 @@ class Watch(StatefulProcessor):
         self.levels = handle.getMapState("levels", "vc int", "seen boolean")
         self.top = handle.getListState("top", "vc int")
 
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        new = pd.concat(list(rows)).sort_values("seq")
-        levels = [int(vc) for vc in new["vc"]]
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        new = sorted((r.seq, r.vc) for r in rows)
         previous = self.previous.get()[0] if self.previous.exists() else 0
         top = [vc for (vc,) in self.top.get()] if self.top.exists() else []
-        seen = {vc for vc in set(levels) if self.levels.containsKey((vc,))}
+        seen = {vc for vc in {vc for _, vc in new} if self.levels.containsKey((vc,))}
         out = []
-        for seq, vc in zip(new["seq"], levels):
+        for seq, vc in new:
             top = sorted([*top, vc], reverse=True)[:self.k]
             out.append((seq, key[0], vc, previous, abs(vc - previous) >= self.threshold, vc not in seen, top))
             if vc not in seen:
@@ -167,7 +165,7 @@ class Watch(StatefulProcessor):
             previous = vc
         self.previous.update((previous,))
         self.top.put([(vc,) for vc in top])
-        yield frame(out, ["seq", "id", "vc", "prev_vc", "jump", "first_seen", "top3"])
+        yield from named(out, ["seq", "id", "vc", "prev_vc", "jump", "first_seen", "top3"])
 
     def close(self) -> None:
         pass
@@ -179,15 +177,15 @@ class Changelog(StatefulProcessor):
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.total = handle.getValueState("total", "vc_sum long")
 
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
         total, out = self.total.get()[0] if self.total.exists() else None, []
-        for seq, vc in sorted((int(s), int(v)) for part in rows for s, v in zip(part["seq"], part["vc"])):
+        for seq, vc in sorted((r.seq, r.vc) for r in rows):
             if total is not None:
                 out.append((seq, key[0], False, total))
             total = (total or 0) + vc
             out.append((seq, key[0], True, total))
         self.total.update((total,))
-        yield frame(out, ["seq", "id", "is_add", "vc_sum"])
+        yield from named(out, ["seq", "id", "is_add", "vc_sum"])
 
     def close(self) -> None:
         pass
