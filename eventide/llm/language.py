@@ -117,7 +117,8 @@ def fit_languages(docs: DataFrame, rows: int = SAMPLE_ROWS) -> LanguageModel:
 def predict(model: LanguageModel, texts: list[str | None]) -> dict[str, list]:
     names, chances = [], []
     for text in texts:
-        words = LETTERS.findall((text or "").lower())
+        # The pattern also takes numerals such as ½, ① and Ⅷ, which are no letters.
+        words = [w for w in LETTERS.findall((text or "").lower()) if w.isalpha() or any(map(str.isalpha, w))]
         if not words or not model.languages:
             names.append(UNKNOWN)
             chances.append(0.0)

@@ -105,3 +105,10 @@ def test_toxicity_scores_equal_a_plain_sum_of_weights(spark):
         for name, weight in model.weights.items():
             total += weight * math.log1p(sum(w + " " == name or w[:len(name)] == name and len(name) in (4, 5, 6, 7) for w in words))
         assert r.score == pytest.approx(1 / (1 + math.exp(-total)), abs=1e-12)
+
+
+def test_texts_of_numerals_have_no_language(spark):
+    learn = spark.createDataFrame([(i, f"garden number{i % 5}", "a") for i in range(50)], "doc_id long, text string, lang string")
+    texts = ["½", "x²", "① Ⅷ ²", "garden", "12 ½ !", "é"]
+    found = identify_language(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), fit_languages(learn))
+    assert {texts[r.doc_id] for r in found.collect() if r.lang_pred == "und"} == {"½", "① Ⅷ ²", "12 ½ !"}
