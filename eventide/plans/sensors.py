@@ -30,6 +30,7 @@ from eventide.sources.sensors import parse_records, readings, topic_readings
 from eventide.sources.sinks import (keyed_table, read_delimited, read_keyed_table, to_messages, upsert_table, write_delimited,
                                     write_documents, write_table)
 from eventide.sources.tables import one_per_position, read_table
+from eventide.streaming.runner import stream_table
 
 WINDOW_MS = 5000
 
@@ -47,9 +48,11 @@ def parse_sensor_lines(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def read_sensor_lines(spark: SparkSession, root: str) -> DataFrame:
-    """The raw feed as one text value per line, copies included."""
-    return read_table(spark, root, "sensor_lines", ["line"]).select(F.col("line").alias("value"))
+def read_sensor_lines(spark: SparkSession, root: str, streaming: bool = False) -> DataFrame:
+    """The raw feed as one text value per line, copies included; with ``streaming`` as a
+    stream, which run to the end of the input gives the same lines."""
+    lines = stream_table(spark, root, "sensor_lines") if streaming else read_table(spark, root, "sensor_lines", ["line"])
+    return lines.select(F.col("line").alias("value"))
 
 
 def sensor_csv_count_by_id(spark: SparkSession, root: str) -> DataFrame:

@@ -60,3 +60,12 @@ def test_hot_items_ties_and_short_windows(spark, tmp_path):
     # (W = t0 + 7200) is left out; 'PV' is not an exact view.
     assert first == [(1, 7, 2), (2, 9, 2), (3, 8, 1)]
     assert len({r.w_end for r in got}) == 6
+
+
+def test_streamed_sensor_lines_equal_the_table(spark, root_odd, tmp_path):
+    from eventide.plans.sensors import read_sensor_lines
+    from eventide.streaming.runner import run_available
+
+    run_available(read_sensor_lines(spark, root_odd, streaming=True), str(tmp_path / "ck"), sink=str(tmp_path / "out"))
+    lines = lambda df: sorted((r.value for r in df.collect()), key=str)
+    assert lines(spark.read.parquet(str(tmp_path / "out"))) == lines(read_sensor_lines(spark, root_odd))
