@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from eventide.functions.text import tokens
 from eventide.functions.time import local_day, next_local_midnight_seconds
+from eventide.operators.ordered import join_on
 from eventide.operators.ranking import top_n_per_group
 from eventide.plans.logins import failure_pairs
 from eventide.plans.sensors import topic_window_sums
@@ -245,52 +246,35 @@ def login_alert_stream(spark: SparkSession, root: str, within_s: int = 2, delay_
     return read_batches(spark, f"{base}/alerts", schema).unionByName(failure_pairs(attempts, within_s))
 
 
-class ClickCount(StatefulProcessor):
-    """Numbers the clicks of a user on an ad and day up to ``limit``; forgets the day once
-    the watermark has passed its end."""
-
-    def __init__(self, limit: int, delay: int):
-        self.limit, self.delay = limit, delay
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle, self.count = handle, handle.getValueState("count", "n long")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        before, day_end = self.count.get()[0] if self.count.exists() else 0, next(rows).day_end
-        after = min(before + 1 + sum(1 for _ in rows), self.limit)
-        if not before:
-            self.handle.registerTimer((day_end + self.delay) * 1000)
-        if after > before:
-            self.count.update((after,))
-        yield from named(((*key, n, "warn" if n == self.limit else "pass") for n in range(before + 1, after + 1)),
-                         ["user_id", "ad_id", "day", "n", "route"])
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
-        self.count.clear()
-        return iter(())
-
-    def close(self) -> None:
-        pass
-
-
 def ad_blacklist_stream(spark: SparkSession, root: str, limit: int = 100, delay_s: int = 20) -> DataFrame:
     """Per-day click counting with one warning at ``limit``: a click is
     dropped once its local day has closed under the watermark, and the
     counts of closed days are cleared.  Warnings also go to their own
     output."""
     job, schema = "ad_blacklist_stream", "user_id bigint, ad_id bigint, day date, n bigint, route string"
-    base = stream_dir(spark, job, root)
-    clicks = landed_stream(spark, root, job, "ad_click_log", "user_id", "ad_id").select(
-        "user_id", "ad_id", "ts", "W", local_day(F.col("ts")).alias("day"), next_local_midnight_seconds(F.col("ts")).alias("day_end"))
-    kept = clicks.where(F.col("W").isNull() | (F.col("W") - delay_s < F.col("day_end")))
-    counted = process_by_key(kept, ["user_id", "ad_id", "day"], ClickCount(limit, delay_s), schema, F.timestamp_seconds("ts"))
+    base, keys = stream_dir(spark, job, root), ["user_id", "ad_id", "window"]
+    clicks = landed_stream(spark, root, job, "ad_click_log", "user_id", "ad_id").withColumn(
+        "time", F.timestamp_seconds("ts")).withWatermark("time", f"{delay_s} seconds")
+    kept = clicks.where(F.col("W").isNull() | (F.col("W") - delay_s < next_local_midnight_seconds(F.col("ts"))))
+    # Days at UTC+8 begin at 16:00 UTC.  As windows, they leave the state once the watermark has passed their end.
+    counts = kept.groupBy("user_id", "ad_id", F.window("time", "1 day", startTime="16 hours").alias("window")).agg(F.count("*").alias("count"))
 
     def batch(b: DataFrame, bid: int) -> None:
-        write_batch(b.where("route = 'pass'"), f"{base}/passes", bid)
-        write_batch(b.where("route = 'warn'"), f"{base}/warnings", bid)
+        """Write the clicks that are new since the counts of the batch before."""
+        if b.isEmpty():
+            return
+        numbered = b.withColumn("before", F.lit(0))
+        if bid:
+            earlier = saved_state(spark, f"{base}/checkpoint", "count", bid - 1)
+            numbered = join_on(b, earlier.withColumnRenamed("state", "before"), keys)
+        upto, after = F.least("count", F.lit(limit)), F.coalesce("before", F.lit(0)).cast("long")
+        rows = numbered.where(after < upto).select(
+            "user_id", "ad_id", local_day(F.unix_seconds("window.start")).alias("day"), F.explode(F.sequence(after + 1, upto)).alias("n"))
+        write_batch(rows.where(F.col("n") < limit).withColumn("route", F.lit("pass")), f"{base}/passes", bid)
+        write_batch(rows.where(F.col("n") == limit).withColumn("route", F.lit("warn")), f"{base}/warnings", bid)
 
     with keyed_state_store(spark):
-        run_available(counted, f"{base}/checkpoint", batch=persisted(batch))
+        run_available(counts, f"{base}/checkpoint", output_mode="update", batch=persisted(batch))
     return read_batches(spark, f"{base}/passes", schema).unionByName(read_batches(spark, f"{base}/warnings", schema))
 
 

@@ -44,9 +44,16 @@ def process_by_key(rows: DataFrame, keys: Sequence[str], processor: StatefulProc
     return rows.groupBy(*keys).transformWithState(processor, schema, "Append", mode)
 
 
-def saved_state(spark: SparkSession, checkpoint: str, name: str) -> DataFrame:
-    """The state variable ``name`` of a stopped query, by key: the key's columns and ``state``."""
-    saved = spark.read.format("statestore").option("stateVarName", name).load(checkpoint)
+def saved_state(spark: SparkSession, checkpoint: str, name: str, batch: int | None = None) -> DataFrame:
+    """The state variable ``name`` of a query, or its aggregate of that name, by key: the
+    key's columns and ``state``, as of the last batch or of ``batch``."""
+    reader = spark.read.format("statestore")
+    if batch is not None:
+        reader = reader.option("batchId", batch)
+    operator = spark.read.format("state-metadata").load(checkpoint).first()["operatorName"]
+    if operator == "stateStoreSave":
+        return reader.load(checkpoint).select("key.*", F.col("value")[name].alias("state"))
+    saved = reader.option("stateVarName", name).load(checkpoint)
     return saved.select("key.*", F.col("list_element" if "list_element" in saved.columns else "value").alias("state"))
 
 

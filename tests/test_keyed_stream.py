@@ -1,8 +1,10 @@
 """Keyed state and event-time timers: what fires when, across batches and stops."""
 
-from eventide.streaming.jobs import ad_blacklist_stream, login_alert_stream, order_timeout_stream
+from types import SimpleNamespace
+
+from eventide.streaming.jobs import OrderWatch, ad_blacklist_stream, hot_items_sliding_stream, login_alert_stream, order_timeout_stream
 from eventide.streaming.keyed import saved_state
-from eventide.streaming.runner import stream_dir
+from eventide.streaming.runner import read_batches, stream_dir
 
 T0 = 1_772_409_600
 
@@ -44,3 +46,16 @@ def test_login_alert_over_two_batches_with_a_success_between(spark, tmp_path):
     feed(spark, root, "login_log", schema, [attempt(4, "success", 1), attempt(5, "fail", 2, 2), attempt(6, "fail", 60)])
     # The success arrived late, but in time to part the two failures of user 1.
     assert {(r.first_seq, r.second_seq) for r in login_alert_stream(spark, root).collect()} == {(3, 5)}
+
+
+def test_click_counts_go_on_in_the_next_batch_without_python_state(spark, tmp_path):
+    # Clicks made up for the test: 60 of a day, then 90 more and one of another user.
+    schema, root = "seq bigint, user_id bigint, ad_id bigint, province string, city string, ts bigint", str(tmp_path)
+    click = lambda seq, user=1: (seq, user, 2, "p", "c", T0 + seq)
+    feed(spark, root, "ad_click_log", schema, [click(i) for i in range(60)])
+    assert ad_blacklist_stream(spark, root).count() == 60
+    feed(spark, root, "ad_click_log", schema, [click(i) for i in range(60, 150)] + [click(150, 3)])
+    rows = ad_blacklist_stream(spark, root).collect()
+    assert sorted((r.user_id, r.n, r.route) for r in rows) == [(1, n, "pass") for n in range(1, 100)] + [(1, 100, "warn"), (3, 1, "pass")]
+    checkpoint = f"{stream_dir(spark, 'ad_blacklist_stream', root)}/checkpoint"
+    assert spark.read.format("state-metadata").load(checkpoint).first().operatorName == "stateStoreSave"
