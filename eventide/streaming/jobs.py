@@ -163,9 +163,9 @@ def hot_items_sliding_stream(spark: SparkSession, root: str, size_s: int = 3600,
     the watermark closes them (and the rest at the end of input), upserted by
     ``(w_end, rk)``.
 
-    The watermark that a view met decides which windows it counts in.  Each batch
-    therefore keeps counts per window and item, not views, and a window that closes adds
-    up its counts."""
+    The watermark that a view met decides which windows it counts in: those from the first
+    that was open until the last that holds it.  Each batch therefore keeps counts per item
+    and such span of windows, not views, and a window that closes adds up its counts."""
     job = "hot_items_sliding_stream"
     base = stream_dir(spark, job, root)
     counts_path, result = f"{base}/counts", f"{base}/result"
@@ -173,28 +173,34 @@ def hot_items_sliding_stream(spark: SparkSession, root: str, size_s: int = 3600,
 
     def top(after: int | None, upto: int | None) -> DataFrame:
         """The best items of windows ending in ``(after, upto]``."""
-        counts = read_batches(spark, counts_path, "e bigint, item_id bigint, n bigint, day bigint")
+        counts = read_batches(spark, counts_path, "first bigint, last bigint, item_id bigint, n bigint, day bigint")
+        first, last = F.col("first"), F.col("last")
         if after is not None:  # days are folders, so their bounds leave the others unread
-            counts = counts.where((F.col("day") >= after // 86400) & (F.col("e") > after))
+            counts = counts.where((F.col("day") >= after // 86400) & (last > after))
+            first = F.greatest(first, F.lit(after + slide_s))
         if upto is not None:
-            counts = counts.where((F.col("day") <= upto // 86400) & (F.col("e") <= upto))
-        summed = counts.groupBy("e", "item_id").agg(F.sum("n").alias("item_count"))
+            counts = counts.where((F.col("day") <= (upto + size_s) // 86400) & (F.col("first") <= upto))
+            last = F.least(last, F.lit(upto))
+        # Counts move to their item before they are repeated for each window, to more tasks the more there are.
+        parts = max(spark.sparkContext.defaultParallelism, counts.count() >> 18)
+        ends = F.explode(F.sequence(first, last, F.lit(slide_s).cast("long"))).alias("e")
+        summed = counts.repartition(parts, "item_id").select("item_id", "n", ends).groupBy("item_id", "e").agg(F.sum("n").alias("item_count"))
         best = top_n_per_group(summed, ["e"], [F.desc("item_count"), F.asc("item_id")], n)
         return best.select(F.timestamp_seconds("e").alias("w_end"), F.col("rk").cast("int").alias("rk"), "item_id", "item_count")
 
     def batch(b: DataFrame, bid: int) -> None:
-        slide = F.col("ts") - F.pmod("ts", F.lit(slide_s))
-        ends = F.sequence(slide + slide_s, slide + size_s, F.lit(slide_s).cast("long"))
-        met = b.where(F.col("behavior") == "pv").select("item_id", "W", F.explode(ends).alias("e"))
-        counted = met.where(F.col("W").isNull() | (F.col("e") > F.col("W") - delay_s)).groupBy("e", "item_id").agg(F.count("*").alias("n"))
-        write_batch(counted.withColumn("day", F.floor(F.col("e") / 86400)), counts_path, bid, partition_by="day")
+        slide, bound = F.col("ts") - F.pmod("ts", F.lit(slide_s)), F.col("W") - delay_s
+        first = F.greatest(slide, bound - F.pmod(bound, F.lit(slide_s))) + slide_s
+        met = b.where(F.col("behavior") == "pv").select("item_id", first.alias("first"), (slide + size_s).alias("last"))
+        counted = met.where("first <= last").groupBy("first", "last", "item_id").agg(F.count("*").alias("n"))
+        write_batch(counted.withColumn("day", F.floor(F.col("last") / 86400)), counts_path, bid, partition_by="day")
         # The first row met the highest time of earlier batches, the last leaves that of the next.
         before, after = b.agg(F.min_by("W", "seq"), F.greatest(F.max("W"), F.max("ts"))).first()
         if after is not None and closed_by(before) != closed_by(after):
             upsert_table(top(closed_by(before), closed_by(after)), result, ["w_end", "rk"])
 
     views = landed_stream(spark, root, job, "user_behavior", "item_id", "behavior")
-    run_available(views, f"{base}/checkpoint", batch=persisted(batch))
+    run_available(views, f"{base}/checkpoint", batch=batch)
     upsert_table(top(closed_by(highest_time(spark, root, job)), None), result, ["w_end", "rk"])
     return read_keyed_table(spark, result)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from eventide.operators.arrival import arrival_watermark
 from eventide.operators.ordered import plan_buckets
-from eventide.streaming.runner import persisted, read_batches, run_available, stream_dir, stream_table, write_batch
+from eventide.streaming.runner import read_batches, run_available, stream_dir, stream_table, write_batch
 
 _HIGH = "last_seq bigint, max_ts bigint"
 
@@ -20,7 +20,8 @@ def _high(spark: SparkSession, folder: str, batch: int) -> tuple[int | None, int
 
 def landed_stream(spark: SparkSession, root: str, job: str, log: str, *columns: str) -> DataFrame:
     """Take in what has arrived in ``log`` for ``job``, and return it as a stream of
-    ``seq, ts``, ``columns`` and ``W``, the largest ``ts`` of the rows that arrived before.
+    ``seq, ts``, ``columns``, ``W``, the largest ``ts`` of the rows that arrived before, and
+    ``high``, that of all rows up to the end of the batch: later ones meet at least this.
 
     Segments must arrive in the order of ``seq``: a row whose ``seq`` is not beyond those of
     earlier batches is a copy.  What a batch needs of earlier ones is one saved row."""
@@ -29,17 +30,17 @@ def landed_stream(spark: SparkSession, root: str, job: str, log: str, *columns:
 
     def batch(b: DataFrame, bid: int) -> None:
         last, high = _high(spark, folder, bid - 1)
-        new = (b if last is None else b.where(F.col("seq") > last)).distinct().persist()
-        met = arrival_watermark(new, "ts", "seq", buckets=plan_buckets(b, "seq", min_buckets=1))
-        write_batch(met.withColumn("W", F.greatest("W", F.lit(high).cast("long"))), f"{folder}/rows", bid)
-        now = new.agg(F.greatest(F.max("seq"), F.lit(last).cast("long")).alias("last_seq"),
-                      F.greatest(F.max("ts"), F.lit(high).cast("long")).alias("max_ts"))
-        write_batch(now, f"{folder}/high", bid)
-        new.unpersist()
-
-    run_available(rows, f"{folder}/checkpoint", batch=persisted(batch))
-    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema) + ", W bigint"
-    return spark.readStream.schema(schema).parquet(f"{folder}/rows").select("seq", "ts", *columns, "W")
+        new = (b if last is None else b.where(F.col("seq") > last)).distinct()
+        # Copies don't change a maximum, so maxima are taken of the rows as they came.
+        now = b.agg(F.greatest(F.max("seq"), F.lit(last).cast("long")), F.greatest(F.max("ts"), F.lit(high).cast("long"))).first()
+        met = arrival_watermark(new, "ts", "seq", buckets=plan_buckets(b, "seq", min_buckets=1), summary_from=b)
+        met = met.withColumn("W", F.greatest("W", F.lit(high).cast("long"))).withColumn("high", F.lit(now[1]).cast("long"))
+        write_batch(met, f"{folder}/rows", bid)
+        write_batch(spark.createDataFrame([tuple(now)], _HIGH), f"{folder}/high", bid)
+
+    run_available(rows, f"{folder}/checkpoint", batch=batch)
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema) + ", W bigint, high bigint"
+    return spark.readStream.schema(schema).parquet(f"{folder}/rows").select("seq", "ts", *columns, "W", "high")
 
 
 def highest_time(spark: SparkSession, root: str, job: str) -> int | None:

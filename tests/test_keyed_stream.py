@@ -59,3 +59,11 @@ def test_click_counts_go_on_in_the_next_batch_without_python_state(spark, tmp_pa
     assert sorted((r.user_id, r.n, r.route) for r in rows) == [(1, n, "pass") for n in range(1, 100)] + [(1, 100, "warn"), (3, 1, "pass")]
     checkpoint = f"{stream_dir(spark, 'ad_blacklist_stream', root)}/checkpoint"
     assert spark.read.format("state-metadata").load(checkpoint).first().operatorName == "stateStoreSave"
+
+
+def test_a_view_is_kept_once_for_all_its_windows(spark, tmp_path):
+    # Views made up for the test.
+    schema, root = "seq bigint, user_id bigint, item_id bigint, category_id int, behavior string, ts bigint", str(tmp_path)
+    feed(spark, root, "user_behavior", schema, [(i, 1, i, 1, "pv", T0 + i) for i in range(5)])
+    assert hot_items_sliding_stream(spark, root).count() == 6 * 3
+    assert read_batches(spark, f"{stream_dir(spark, 'hot_items_sliding_stream', root)}/counts").count() == 5
