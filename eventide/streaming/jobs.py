@@ -287,7 +287,8 @@ def ad_blacklist_stream(spark: SparkSession, root: str, limit: int = 100, delay_
 class OrderWatch(StatefulProcessor):
     """A lone create or pay waits, with a timer at its time + ``wait``.  Its counterpart
     deletes the timer and decides ``paid`` or ``paid_late``, or both timeouts when they are
-    further apart; a timer that comes first reports ``timed_out`` or ``pay_without_create``."""
+    further apart; a timer that comes first reports ``timed_out`` or ``pay_without_create``.
+    An order whose time is over by the end of its batch needs no timer."""
 
     alone = {"create": "timed_out", "pay": "pay_without_create"}
 
@@ -311,6 +312,9 @@ class OrderWatch(StatefulProcessor):
             gap = ts - pending[1] if side == "pay" else pending[1] - ts
             out += ["timed_out", "pay_without_create"] if abs(gap) > self.wait else ["paid" if gap <= self.pay_within else "paid_late"]
             pending = None
+        if pending and pending[1] + self.wait <= row.high - self.delay:  # no later row comes in time
+            out.append(self.alone[pending[0]])
+            pending = None
         if pending != saved:
             if saved:
                 self.handle.deleteTimer(self._due(saved))

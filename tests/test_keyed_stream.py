@@ -67,3 +67,13 @@ def test_a_view_is_kept_once_for_all_its_windows(spark, tmp_path):
     feed(spark, root, "user_behavior", schema, [(i, 1, i, 1, "pv", T0 + i) for i in range(5)])
     assert hot_items_sliding_stream(spark, root).count() == 6 * 3
     assert read_batches(spark, f"{stream_dir(spark, 'hot_items_sliding_stream', root)}/counts").count() == 5
+
+
+def test_an_order_overdue_by_the_end_of_its_batch_sets_no_timer():
+    class NoState:
+        exists = staticmethod(lambda: False)
+
+    watch = OrderWatch(900, 1200, 20)
+    watch.pending, watch.handle = NoState(), None
+    row = SimpleNamespace(seq=1, event_type="create", ts=T0, W=None, high=T0 + 1220)
+    assert [r.status for r in watch.handleInputRows((1,), [row], None)] == ["timed_out"]
