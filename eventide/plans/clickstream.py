@@ -17,7 +17,7 @@ from eventide.operators.ranking import rank_by_count, top_n_per_group
 from eventide.operators.windows import sessionize
 from eventide.session import table_path
 from eventide.sources.sinks import merge_new_rows, upsert_table
-from eventide.sources.tables import read_events, read_table, views_exact
+from eventide.sources.tables import one_per_position, read_events, read_table, views_exact
 
 _COLS = ["user_id", "item_id", "category_id", "behavior", "ts"]
 
@@ -162,12 +162,15 @@ def approx_daily_visitors_merged(spark: SparkSession, root: str, lg_k: int = 14)
 
 def hourly_behavior_funnel(spark: SparkSession, root: str) -> DataFrame:
     """Per hour and normalised behaviour: events and distinct users."""
-    ev = read_events(spark, root, "user_behavior", ["user_id", "behavior", "ts"])
-    norm = ev.select("user_id", F.lower(F.trim("behavior")).alias("behavior"),
-                     F.window(F.timestamp_seconds("ts"), "1 hour").start.alias("w_start"))
+    raw = read_table(spark, root, "user_behavior", ["seq", "user_id", "behavior", "ts"])
+    norm = raw.select("seq", "user_id", F.lower(F.trim("behavior")).alias("behavior"), "ts",
+                      F.window(F.timestamp_seconds("ts"), "1 hour").start.alias("w_start"))
     kept = norm.where(F.col("behavior").isin("pv", "cart", "fav", "buy"))
-    return kept.groupBy("w_start", "behavior").agg(F.count(F.lit(1)).alias("n_events"),
-                                                   F.count_distinct("user_id").alias("n_users"))
+    # Copies and a user's events of an hour meet in one task; more events make more tasks, not larger ones.
+    parts = max(spark.sparkContext.defaultParallelism, raw.count() >> 18)
+    events = one_per_position(kept.repartition(parts, "user_id", "w_start"))
+    users = events.groupBy("w_start", "behavior", "user_id").agg(F.count(F.lit(1)).alias("n"))
+    return users.groupBy("w_start", "behavior").agg(F.sum("n").alias("n_events"), F.count("user_id").alias("n_users"))
 
 
 def user_behavior_sessions(spark: SparkSession, root: str, gap_s: int = 1800) -> DataFrame:

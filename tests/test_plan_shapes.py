@@ -2,9 +2,10 @@
 
 from pyspark.sql import functions as F
 
-from eventide.catalog import JOBS
+from eventide.catalog import JOBS, REFERENCE_SQL
 from eventide.plans import clickstream
 from eventide.sources.tables import read_events
+from tests.reference_check import compare
 
 
 def _plan(df) -> str:
@@ -49,3 +50,9 @@ def test_planning_is_one_pass(spark, root_small):
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     # One aggregate: a scan with partial results and their sum.  Reading schemas is no pass over rows.
     assert len([s for s in stages if s and "ordered.py" in s.name and s.numCompletedTasks]) == 2
+
+
+def test_funnel_deals_events_before_it_holds_any(spark, root_small):
+    """Tasks that hash events get a bounded number of them, and reading tasks hash none."""
+    plan = _plan(clickstream.hourly_behavior_funnel(spark, root_small))
+    assert "HashAggregate" not in plan[plan.rindex("REPARTITION_BY_NUM"):]
