@@ -83,11 +83,15 @@ def sessionize(df: DataFrame, keys, time: str, gap, order: Sequence[str] | None
     if ranges is None:
         return df.withColumn(out, F.lit(None).cast("long"))
     b = _with_bucket(df, keys, order[0], ranges)
-    w = Window.partitionBy(*keys, BUCKET).orderBy(*order)
+    # Rows of whole keys stay dealt by key, so that what follows by key needs no shuffle.
+    whole = ranges.hot is not None and not ranges.hot_count
+    w = Window.partitionBy(*keys, *[] if whole else [BUCKET]).orderBy(*order)
     prev_t = F.lag(time).over(w)
     local = (b.withColumn("__first", prev_t.isNull())
              .withColumn("__gap", F.when(~F.col("__first") & (F.col(time) - prev_t > gap), 1).otherwise(0))
              .withColumn("__inner", F.sum("__gap").over(w.rowsBetween(Window.unboundedPreceding, 0))))
+    if whole:
+        return local.select(*df.columns, (F.col("__inner") + 1).cast("long").alias(out))
     pos = F.struct(*[F.col(o) for o in order])
     summary = local.where("__split").groupBy(*keys, BUCKET).agg(F.min_by(time, pos).alias("__t0"), F.max_by(time, pos).alias("__t1"),
                                                F.sum("__gap").alias("__gaps"))

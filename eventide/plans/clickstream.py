@@ -6,13 +6,15 @@ seconds).  A view is ``behavior = 'pv'`` unless a job says otherwise.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.time import with_processing_time
 from eventide.operators.aggregates import approx_distinct_window
 from eventide.operators.arrival import arrival_watermark, with_event_time
-from eventide.operators.ordered import Buckets, plan_buckets, plan_ranges, prefix_aggregate
+from eventide.operators.ordered import Buckets, Ranges, plan_buckets, plan_ranges, prefix_aggregate
 from eventide.operators.ranking import rank_by_count, top_n_per_group
 from eventide.operators.windows import sessionize
 from eventide.session import table_path
@@ -173,15 +175,21 @@ def hourly_behavior_funnel(spark: SparkSession, root: str) -> DataFrame:
     return users.groupBy("w_start", "behavior").agg(F.sum("n").alias("n_events"), F.count("user_id").alias("n_users"))
 
 
-def user_behavior_sessions(spark: SparkSession, root: str, gap_s: int = 1800) -> DataFrame:
+def user_behavior_sessions(spark: SparkSession, root: str, gap_s: int = 1800, **range_kw) -> DataFrame:
     """Per-user sessions split by more than ``gap_s`` seconds of inactivity:
     start, end (last event + gap), events, views and distinct items."""
-    ev = read_events(spark, root, "user_behavior", ["user_id", "item_id", "behavior", "ts"])
-    ranges = plan_ranges(read_table(spark, root, "user_behavior", ["user_id", "ts"]), "user_id", "ts")
-    s = sessionize(ev, "user_id", "ts", gap_s, ["ts", "seq"], buckets=ranges)
-    g = s.groupBy("user_id", "session").agg(
-        F.min("ts").alias("first"), F.max("ts").alias("last"), F.count(F.lit(1)).alias("n_events"),
-        F.count(F.when(F.col("behavior") == "pv", 1)).alias("n_views"), F.count_distinct("item_id").alias("n_items"))
+    raw = read_table(spark, root, "user_behavior", ["seq", "user_id", "item_id", "behavior", "ts"])
+    ranges = plan_ranges(raw, "user_id", "ts", **range_kw)
+    rows = raw.select("seq", "user_id", "item_id", (F.col("behavior") == "pv").alias("viewed"), "ts")
+
+    def sessions(rows: DataFrame, ranges: Ranges | None) -> DataFrame:
+        s = sessionize(one_per_position(rows), "user_id", "ts", gap_s, ["ts", "seq"], buckets=ranges)
+        return s.groupBy("user_id", "session").agg(
+            F.min("ts").alias("first"), F.max("ts").alias("last"), F.count(F.lit(1)).alias("n_events"),
+            F.count_if("viewed").alias("n_views"), F.count_distinct("item_id").alias("n_items"))
+
+    parts = ranges.parted(rows, ["user_id"]) if ranges else [(rows, None)]
+    g = reduce(DataFrame.unionByName, [sessions(*part) for part in parts])
     return g.select("user_id", F.timestamp_seconds("first").alias("s_start"),
                     F.timestamp_seconds(F.col("last") + gap_s).alias("s_end"), "n_events", "n_views", "n_items")
 

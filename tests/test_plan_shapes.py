@@ -56,3 +56,12 @@ def test_funnel_deals_events_before_it_holds_any(spark, root_small):
     """Tasks that hash events get a bounded number of them, and reading tasks hash none."""
     plan = _plan(clickstream.hourly_behavior_funnel(spark, root_small))
     assert "HashAggregate" not in plan[plan.rindex("REPARTITION_BY_NUM"):]
+
+
+def test_a_hot_user_does_not_cost_others_a_shuffle(spark, root_small):
+    got = clickstream.user_behavior_sessions(spark, root_small, hot_key_rows=50)
+    lines = _plan(got).split("Union\n")[1].splitlines()
+    others = [line for line in lines if line[lines[0].index(":")] == ":"]
+    # One for copies of an event, one for the events of a user.
+    assert sum("Exchange hashpartitioning" in line for line in others) == 2
+    assert compare(got, REFERENCE_SQL["user_behavior_sessions"], root_small) is None
