@@ -1,11 +1,14 @@
 """Token records: exact round trips, damage, and shuffled reads."""
 
+import json
 import os
+import random
 import zlib
 
 import numpy as np
 import pytest
 
+from eventide.llm import records
 from eventide.llm.common import read_documents
 from eventide.llm.records import (Encoder, default_tokenizer, read_file, read_index, read_records, read_shuffled, token_records,
                                   write_records)
@@ -39,6 +42,37 @@ def test_chunked_encoding_equals_whole_texts(tokenizer):
     assert got == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
 
 
+def test_new_words_are_encoded_many_in_a_call(tokenizer, monkeypatch):
+    with open(default_tokenizer(), encoding="utf-8") as f:
+        coder = Encoder(f.read())
+    alone, packed = [], coder.packed
+    monkeypatch.setattr(coder, "packed", lambda texts: alone.extend(texts) or packed(texts))
+    pick = random.Random(1)
+    texts = [" ".join("".join(pick.choices("aeinorstñж", k=9)) + pick.choice(["", ",", "...\n"]) for _ in range(300)) for _ in range(5)]
+    got = [np.frombuffer(b, "<u2").tolist() for b in coder.encode(texts)]
+    assert got == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    assert len(alone) < 10
+
+
+@pytest.mark.parametrize("merge", [None, ("e", ","), ("Ċ", "e"), ("Ā", "e")])
+def test_cuts_and_merges_across_pieces(merge, monkeypatch):
+    """Ids equal plain ones for any white space, a full memory, and merges that only the split prevents."""
+    from tokenizers import Tokenizer
+
+    monkeypatch.setattr(records, "REMEMBERED", 500)
+    with open(default_tokenizer(), encoding="utf-8") as f:
+        parts = json.load(f)
+    if merge:
+        parts["model"]["vocab"]["".join(merge)] = len(parts["model"]["vocab"])
+        parts["model"]["merges"].insert(0, merge)
+    coder, plain, pick = Encoder(json.dumps(parts)), Tokenizer.from_str(json.dumps(parts)), random.Random(2)
+    signs = [*"  \n\n\t\r\0\x85\u2003e,.…5½日ж'", "the", "'s", "don't"]
+    for _ in range(20):
+        texts = ["".join(pick.choices(signs, k=pick.randint(0, 12))) for _ in range(200)]
+        got = [np.frombuffer(b, f"<u{coder.width}").tolist() for b in coder.encode(texts)]
+        assert got == [e.ids for e in plain.encode_batch(texts, add_special_tokens=False)]
+
+
 def test_round_trip_of_odd_rows(spark, tokenizer):
     rows = [(i * 3 - 5, t) for i, t in enumerate(TEXTS)] + [(4, "again"), (4, "again"), (4, "other")]
     docs = spark.createDataFrame([(*r, "x", 1) for r in rows], "doc_id long, text string, file string, start int")
